@@ -9,7 +9,7 @@ from lineweave.operators.executions import with_verdict
 
 def harvest_quarantine(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     """One row per execution, ``reason`` and ``detail``; ``n`` counts the leaves concerned, or is 1."""
-    return _skipped_commands(runs).unionByName(_skipped_leaves(runs, plan_nodes))
+    return _skipped_commands(runs).unionByName(skipped_leaves(runs, plan_nodes))
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def _skipped_commands(runs: DataFrame) -> DataFrame:
     )
 
 
-def _skipped_leaves(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
+def skipped_leaves(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
+    """The part of the quarantine that concerns the leaves of processes."""
     hbase_name = hbase.name(hbase.table("options['catalog']"))
     skipped = f"""leaf_kind NOT IN ({listed(mentions.KNOWN_LEAVES)})
                   OR leaf_kind = 'HBaseRelation' AND {hbase_name} IS NULL"""

@@ -38,7 +38,7 @@ def rename_walks(events: DataFrame) -> DataFrame:
         "nvl(next.effect, 'live') AS fate",
         "IF(next.effect = 'moved', next.event_id, NULL) AS onward",
     )
-    return iterate(materialize(walks), _extend_walks, unfinished="onward IS NOT NULL").drop("onward")
+    return iterate(walks, _extend_walks, unfinished="onward IS NOT NULL").drop("onward")
 
 
 def _name_events(events: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def rename_outcomes(changes: DataFrame) -> DataFrame:
             "IF(before.side = 'save', before.event_id, NULL) AS saved",
         )
     )
-    answered = iterate(materialize(lookups), _shorten_lookups, unfinished="ask IS NOT NULL")
+    answered = iterate(lookups, _shorten_lookups, unfinished="ask IS NOT NULL")
     return _both_sides(answered).selectExpr("event_id", "old_saved AS moved", "new_saved AS replaced")
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from lineweave.functions import exprs
 from lineweave.functions.entities import KEY
 from lineweave.operators.graph import DatasetGraph, with_mirror_image, with_names
-from lineweave.plans.iteration import HOPS_PER_PASS, cut_lineage, propagate
+from lineweave.plans.iteration import HOPS_PER_PASS, propagate
 from lineweave.plans.joins import join_summary
-from lineweave.plans.staging import materialize
+from lineweave.plans.staging import materialize, materialize_as_table
 
 _PIVOT_LANES = 16
 _RANK_STEPS_PER_PASS = 5
@@ -46,10 +46,14 @@ def components(edges: DataFrame) -> DataFrame:
     links = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
     merges = []
     for pass_number in count(1):
-        merges.append(cut_lineage(_lowest_nearby(links, pass_number), pass_number))
-        links = cut_lineage(relabel(links, merges[-1]).where("src != dst").distinct(), pass_number)
+        merges.append(materialize_as_table(_lowest_nearby(links, pass_number)))
+        links = materialize_as_table(relabel(links, merges[-1]).where("src != dst").distinct())
         if links.isEmpty():
-            break
+            return compose_merges(merges)
+
+
+def compose_merges(merges: list[DataFrame]) -> DataFrame:
+    """Chain mappings from ``node`` to ``label``, each on the labels of the one before; smallest first."""
 
     def compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
         merged = earlier.join(later.toDF("label", "final"), "label", "left")
@@ -77,7 +81,7 @@ def loops(graph: DatasetGraph) -> DataFrame:
     """
     found, edges = [], graph.edges.select("src", "dst")
     for pass_number in count(1):
-        edges = cut_lineage(_trim(edges), pass_number)
+        edges = materialize_as_table(_trim(edges))
         if found and edges.isEmpty():
             break
         verdicts = _meet_pivots(edges, pass_number)

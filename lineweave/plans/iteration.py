@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -10,24 +9,15 @@ from lineweave.functions import exprs
 from lineweave.plans.staging import materialize, materialize_as_table
 
 HOPS_PER_PASS = 4
-_PASSES_PER_TABLE = 6
 
+Step = Callable[[DataFrame], DataFrame]
 
-def cut_lineage(state: DataFrame, pass_number: int) -> DataFrame:
-    """Materialize the state of a loop after the pass with this number, counted from 1.
 
-    A checkpoint inherits the size estimate of its plan, which self-joins raise to a power in every
-    pass until the number itself is costly to compute. A written table now and then resets it.
-    """
-    return materialize(state) if pass_number % _PASSES_PER_TABLE else materialize_as_table(state)
-
-
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: str) -> DataFrame:
-    """Apply ``step`` at least once, and again while any row meets the condition ``unfinished``."""
-    for pass_number in count(1):
-        state = cut_lineage(step(state), pass_number)
-        if state.where(unfinished).isEmpty():
-            break
+def iterate(state: DataFrame, step: Step, unfinished: str, keep: Step = materialize_as_table) -> DataFrame:
+    """Apply ``step`` while any row meets the condition ``unfinished``, and ``keep`` the state each time."""
+    state = keep(state)
+    while not state.where(unfinished).isEmpty():
+        state = keep(step(state))
     return state
 
 
@@ -64,5 +54,5 @@ def propagate(
             .selectExpr("origin", "node", "value", "NOT value <=> known AS changed")
         )
 
-    start = materialize(seeds.selectExpr("origin", "node", "value", "true AS changed"))
-    return iterate(start, step, unfinished="changed").drop("changed")
+    start = seeds.selectExpr("origin", "node", "value", "true AS changed")
+    return iterate(start, step, unfinished="changed", keep=materialize).drop("changed")

@@ -37,7 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: readers can prune columns and know the true size."""
+    """Like ``materialize``, but as Parquet, so that later plans know the true size.
+
+    Loops that join their state to itself need this. A checkpoint inherits the size estimate of its
+    plan, which each pass would raise to a power until merely computing the number stalls the planner.
+    """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
