@@ -62,13 +62,13 @@ def dangling_relations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def store_log_compaction(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a log of only the calls that still matter, after checking that it gives the same store."""
+    """Store a new ``store_calls`` log of the calls that still matter, once it is known to give the same store."""
     calls = _calls(spark, input_dir)
     kept = materialize(store.compact(calls))
     changed = store.differences(store.current_entities(calls), store.current_entities(kept)).first()
     if changed:
         raise CompactionError(f"compaction would change {changed.type_name} {changed.qualified_name!r}")
-    published = Warehouse(spark, output_dir).publish(compacted_store_calls=kept)
+    published = Warehouse(spark, output_dir).publish(store_calls=kept)
     return store.keyed_calls(published).selectExpr("call_id", "op", *KEY)
 
 

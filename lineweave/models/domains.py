@@ -1,4 +1,4 @@
-"""Grouping linked tables into domains, by greedy modularity merging done for all groups at once."""
+"""Grouping linked tables into domains by maximising modularity, with all groups acting at once."""
 
 from itertools import count
 
@@ -6,31 +6,74 @@ from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs
 from lineweave.operators.structure import compose_merges, relabel
+from lineweave.plans.joins import join_summary
 from lineweave.plans.staging import materialize, materialize_as_table
 
+# Tables keep moving between domains while a sweep adds at least this much modularity.
+WORTHWHILE_GAIN = 0.01
+
 
 def find_domains(edges: DataFrame) -> DataFrame:
-    """One ``label`` per ``node`` of the edges, taken as undirected and unweighted links.
+    """One ``label`` per ``node`` of the edges, taken as undirected and unweighted links."""
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct()
+    links = materialize_as_table(both_ways.selectExpr("*", "1L AS weight"))
+    total = links.count()
+    if not total:
+        return links.selectExpr("src AS node", "src AS label")
+    return _move_tables(links, _merge_groups(links, total), total)
+
+
+def _merge_groups(links: DataFrame, total: int) -> DataFrame:
+    """Merge groups, starting from single tables, for as long as that raises modularity.
 
-    In each pass every group picks the neighbour whose merger would add most modularity. Two groups
-    that pick each other merge, and take along those up to two picks away. The graph of groups shrinks
-    with every pass; merging stops when it no longer raises modularity.
+    In each pass every group picks the neighbour whose merger would add most. Two groups that pick
+    each other merge, and take along those up to two picks away, so the graph of groups shrinks fast.
     """
-    links = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct().selectExpr("*", "1L AS weight")
-    merges = [links.selectExpr("src AS node", "src AS label").distinct()]
-    best = float("-inf")
+    merges, best = [], float("-inf")
     for pass_number in count(1):
-        links = materialize_as_table(links)
-        groups = links.groupBy("src").agg(*exprs("sum(weight) AS volume", "sum(IF(src = dst, weight, 0)) AS inside"))
-        total, inside, squares = groups.selectExpr("sum(volume)", "sum(inside)", "sum(pow(volume, 2))").first()
-        if not total:
-            return merges[0]
-        modularity = inside / total - squares / total**2
+        groups = _group_sizes(links)
+        modularity = _modularity(groups, total)
         if modularity <= best:
-            return compose_merges(merges[:-1])
+            return compose_merges(merges[:-1] or merges)
         best = modularity
         merges.append(materialize(_merge_targets(links, groups, total, pass_number)))
-        links = relabel(links, merges[-1]).groupBy("src", "dst").agg(*exprs("sum(weight) AS weight"))
+        merged = relabel(links, merges[-1]).groupBy("src", "dst").agg(*exprs("sum(weight) AS weight"))
+        links = materialize_as_table(merged)
+
+
+def _move_tables(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """Undo hasty merges: every table moves to the neighbouring domain in which it adds most modularity."""
+    kept, best = labels, float("-inf")
+    degrees = links.groupBy(*exprs("src AS node")).agg(*exprs("count(*) AS degree"))
+    while True:
+        ties = materialize_as_table(
+            links.join(labels.withColumnRenamed("node", "dst"), "dst")
+            .selectExpr("src AS node", "label AS dst", "weight")
+            .union(labels.selectExpr("node", "label", "0"))
+            .groupBy("node", "dst")
+            .agg(*exprs("sum(weight) AS weight"))
+            .join(labels.withColumnRenamed("label", "src"), "node")
+        )
+        groups = _group_sizes(ties)
+        modularity = _modularity(groups, total)
+        if modularity < best + WORTHWHILE_GAIN:
+            return labels if modularity > best else kept
+        kept, best = labels, modularity
+        gain = f"weight - double(degree) * (volume - IF(src = dst, degree, 0)) / {total}"
+        labels = materialize(
+            join_summary(join_summary(ties, degrees, "node"), groups.withColumnRenamed("src", "dst"), "dst")
+            .groupBy("node")
+            .agg(*exprs(f"max_by(dst, struct({gain} AS gain, src = dst AS stays, dst)) AS label"))
+        )
+
+
+def _group_sizes(links: DataFrame) -> DataFrame:
+    return links.groupBy("src").agg(*exprs("sum(weight) AS volume", "sum(IF(src = dst, weight, 0)) AS inside"))
+
+
+def _modularity(groups: DataFrame, total: int) -> float:
+    inside, squares = groups.selectExpr("sum(inside)", "sum(CAST(volume AS decimal(18)) * volume)").first()
+    return inside / total - int(squares) / total**2
 
 
 def _merge_targets(links: DataFrame, groups: DataFrame, total: int, pass_number: int) -> DataFrame:

@@ -1,9 +1,11 @@
 """The input tables, read with their stated schemas."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lineweave.session import apply_defaults
 from lineweave.sources.schemas import SCHEMAS, ddl
+from lineweave.sources.warehouse import Table
 
 
 class SchemaError(ValueError):
@@ -11,7 +13,11 @@ class SchemaError(ValueError):
 
 
 class Feeds:
-    """The tables of an input folder: ``feeds["executions"]`` reads ``executions.parquet``."""
+    """The tables of an input folder.
+
+    ``feeds["executions"]`` reads the file or folder ``executions.parquet`` or, failing that, the table
+    ``executions`` that another job has stored there.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
@@ -20,17 +26,27 @@ class Feeds:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = read_feed(self.spark, table, f"{self.folder}/{table}.parquet")
+            self._opened[table] = self._open(table)
         return self._opened[table]
 
-
-def read_feed(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read one input table. A missing column would silently read as null, so it is refused."""
-    stored = {column.lower() for column in spark.read.parquet(path).columns}
-    missing = [column for column in SCHEMAS[table] if column not in stored]
-    if missing:
-        raise SchemaError(f"{table} at {path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(ddl(table)).parquet(path)
+    def _open(self, table: str) -> DataFrame:
+        path = f"{self.folder}/{table}.parquet"
+        try:
+            self._check(table, self.spark.read.parquet(path))
+        except AnalysisException as error:
+            stored = Table(self.spark, f"{self.folder}/{table}")
+            if error.getCondition() != "PATH_NOT_FOUND" or not stored.numbers:
+                raise
+            return self._check(table, stored.read()).select(*SCHEMAS[table])
+        return self.spark.read.schema(ddl(table)).parquet(path)
+
+    def _check(self, table: str, rows: DataFrame) -> DataFrame:
+        """Refuse a table with a missing column, which would otherwise silently read as null."""
+        present = {column.lower() for column in rows.columns}
+        missing = [column for column in SCHEMAS[table] if column not in present]
+        if missing:
+            raise SchemaError(f"{table} in {self.folder} lacks the columns {', '.join(missing)}")
+        return rows
 
 
 def stream_feed(spark: SparkSession, table: str, folder: str, max_files: int | None = None) -> DataFrame:
