@@ -13,7 +13,8 @@ from lineweave.sources.warehouse import Warehouse
 from lineweave.streaming.base import StreamJob
 from lineweave.streaming.catalog import CatalogChanges, CatalogEntities, DdlActivity
 from lineweave.streaming.eventlog import LoggedExecutions, SinkPaths
-from lineweave.streaming.lineage import EdgeLedger, LineageEdges
+from lineweave.streaming.ledger import EdgeLedger
+from lineweave.streaming.lineage import LineageEdges
 from lineweave.streaming.replay import backfill
 from lineweave.streaming.store import StoreUpserts
 

@@ -103,11 +103,8 @@ def _habitual_inputs(writes: DataFrame, inputs: DataFrame, named: DataFrame, wor
         .groupBy(*exprs("type_name AS input_type", "qualified_name AS input_qn"))
         .agg(*exprs(f"min(IF(kind = 'jdbc', lower(item), {hbase.name(hbase.table('item'))})) AS word"))
     )
-    habits = (
-        join_summary(readers, writers, _OUTPUT)
-        .where(f"readers >= writers * {HABIT_SHARE}")
-        .join(spellings, _INPUT, "left")
-    )
+    habits = join_summary(readers, writers, _OUTPUT).where(f"readers >= writers * {HABIT_SHARE}")
+    habits = join_summary(habits, spellings, _INPUT, "left")
     said = words.selectExpr("process_qn", "lower(word) AS word", "true AS said").distinct()
     return (
         writes.join(habits, _OUTPUT)

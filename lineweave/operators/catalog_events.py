@@ -9,6 +9,7 @@ from lineweave.plans.joins import join_summary
 from lineweave.plans.timeline import Timeline, previous
 
 ORDER = ["ts", "event_id"]
+IS_DROP_STEP = "verdict IN ('remember_db', 'drop_db')"
 
 # Spark's catalog events that mean something, with their verdicts.
 VERDICTS = {
@@ -78,7 +79,7 @@ def database_drops(events: DataFrame, catalog_databases: DataFrame) -> DataFrame
     Once a database is dropped its location can't be looked up, so the folder is known only if the
     same application announced the drop beforehand. One announcement serves one drop.
     """
-    steps = events.where("verdict IN ('remember_db', 'drop_db')").distinct()
+    steps = events.where(IS_DROP_STEP).distinct()
     drops = (
         Timeline.of(steps, ["app_id", "db_name"], ORDER)
         .scan(step_before=previous("verdict"))

@@ -17,7 +17,7 @@ hbase                         null               JSON catalog option
 
 from pyspark.sql import DataFrame
 
-from lineweave.functions import hbase, jdbc, listed, once, paths, tables
+from lineweave.functions import exprs, hbase, jdbc, listed, once, paths, tables
 from lineweave.operators.executions import with_verdict
 from lineweave.operators.settings import NAMING
 
@@ -62,7 +62,8 @@ _TYPE_NAME = f"""
 def name_datasets(mentions: DataFrame) -> DataFrame:
     """Add ``type_name`` and ``qualified_name``, and drop the mentions that name nothing."""
     return (
-        mentions.selectExpr("*", f"{once(_QUALIFIED_NAME)} AS qualified_name")
+        mentions.selectExpr("*", f"{_QUALIFIED_NAME} AS qualified_name")
+        .withColumn("qualified_name", *exprs(once("qualified_name")))
         .where("qualified_name IS NOT NULL")
         .selectExpr("*", f"{_TYPE_NAME} AS type_name")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lineweave.functions import entities, exprs, listed
 from lineweave.operators import mentions
 from lineweave.operators.executions import apply_custom_rules, with_verdict
-from lineweave.plans.joins import join_summary
+from lineweave.plans.joins import join_summary, reshuffled
 
 EDGE = ["input_type", "input_qn", "output_type", "output_qn"]
 
@@ -85,10 +85,10 @@ def lineage_edges(roles: DataFrame, spans: DataFrame | None = None) -> DataFrame
     inputs = inputs.selectExpr("process_qn", "type_name AS input_type", "qualified_name AS input_qn")
     outputs = roles.where("role = 'output'").drop("role")
     outputs = outputs.withColumnsRenamed({"type_name": "output_type", "qualified_name": "output_qn"})
-    edges = inputs.join(outputs, "process_qn")
-    if spans is None:
-        return edges
-    return join_summary(edges.hint("rebalance"), spans.selectExpr("process_qn", "ended_at"), "process_qn")
+    if spans is not None:
+        ended = join_summary(outputs, spans.selectExpr("process_qn", "ended_at"), "process_qn")
+        outputs = reshuffled(ended, "process_qn")
+    return inputs.join(outputs, "process_qn")
 
 
 def harvest_edges(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:

@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.functions import exprs
+from lineweave.functions import exprs, once
 
 _STRIDE = 4096
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to an aggregate by the same key.
+def reshuffled(rows: DataFrame, key: str) -> DataFrame:
+    """Hide that ``rows`` are already partitioned by ``key``, so that a join on it shuffles them anew.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate would lend the join its own partitioning and so pin the hot key to one task.
+    aggregation or an earlier join would lend the join its partitioning and pin a hot key to one task.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.withColumn(key, F.expr(once(key)))
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to an aggregate by the same key."""
+    return rows.join(reshuffled(summary, on if isinstance(on, str) else on[-1]), on, how)
 
 
 def first_per_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:

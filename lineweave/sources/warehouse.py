@@ -7,20 +7,25 @@ A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from lineweave.functions import exprs
+from lineweave.plans.joins import join_summary
 from lineweave.plans.staging import concurrently, scratch_folder
 
-DELTAS_PER_SNAPSHOT = 32
-
 _FOLDER_NAME = re.compile(r"/(-?\d+)-(full|delta)-\w+$")
-_BOOKKEEPING = StructType([StructField("_version", LongType()), StructField("_retires", BooleanType())])
+
+# In the deltas of a keyed table: the number of the write, whether the row retires the earlier rows of
+# its key, and whether it is there for that purpose only.
+_BOOKKEEPING = StructType(
+    [StructField("_version", LongType()), StructField("_retires", BooleanType()), StructField("_blank", BooleanType())]
+)
 
 
 class Version(NamedTuple):
@@ -29,30 +34,28 @@ class Version(NamedTuple):
     folder: str
 
 
+@dataclass
 class Table:
     """A table as it was when opened, plus what has been written through this object since.
 
-    Its content is the latest full version and the deltas after it. If it has a ``key``, a delta
-    retires the earlier rows of the keys that it names; several rows may share a key. A table that
-    ``compacts`` writes a full version now and then, so that reading it stays cheap.
+    Its content is the latest full version and the deltas after it. Once there are ``max_deltas`` of
+    those, a new full version is written, so that reading stays cheap.
+
+    ``key`` names the columns by which upserts retire earlier rows; several rows may share a key.
+    ``combine`` folds the rows on reading, for tables to which batches add partial aggregates.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str] = (),
-        file_format: str = "parquet",
-        schema: StructType | None = None,
-        compacts: bool = True,
-    ):
-        self.spark = spark
-        self.folder = folder
-        self.key = list(key)
-        self.file_format = file_format
-        self.compacts = compacts
-        self._schema = schema
-        self._versions = _finished_versions(spark, folder)
+    spark: SparkSession
+    folder: str
+    key: Sequence[str] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    file_format: str = "parquet"
+    schema: StructType | None = None
+    max_deltas: int | None = 32
+    _versions: list[Version] = field(init=False)
+
+    def __post_init__(self) -> None:
+        self._versions = _finished_versions(self.spark, self.folder)
 
     @property
     def numbers(self) -> list[int]:
@@ -61,28 +64,27 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, self._next_number(), is_full=True)
+        self._write(rows, self._number_or_next(None), is_full=True)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows`` as batch ``number``, unless that batch is there already."""
-        number = self._next_number() if number is None else number
+        number = self._number_or_next(number)
         if number in self.numbers:
             return
         if self._versions and number < self.numbers[-1]:
             raise ValueError(f"batch {number} is older than the last one in {self.folder}")
         self._write(rows, number, is_full=False)
-        if self.compacts and len(self._visible()) > DELTAS_PER_SNAPSHOT:
+        if self.max_deltas and len(self._visible()) > self.max_deltas:
             self._write(self.read(), number, is_full=True)
 
     def upsert(self, rows: DataFrame, number: int | None = None, retire: DataFrame | None = None) -> None:
-        """Add ``rows`` in place of the stored rows of their keys, or of the keys in ``retire``."""
-        number = self._next_number() if number is None else number
-        delta = rows.selectExpr("*", f"{number}L AS _version")
-        if self._versions and retire is None:
-            delta = delta.selectExpr("*", "false AS _retires")
-        elif self._versions:
-            markers = retire.selectExpr(*self.key, f"{number}L AS _version", "true AS _retires")
-            delta = delta.unionByName(markers, allowMissingColumns=True)
+        """Add ``rows`` in place of the stored rows of their own keys or, if given, of the keys in ``retire``."""
+        number = self._number_or_next(number)
+        version = f"{number}L AS _version"
+        delta = rows.selectExpr("*", version, f"{bool(self._versions) and retire is None} AS _retires")
+        if self._versions and retire is not None:
+            blanks = retire.selectExpr(*self.key, version, "true AS _retires", "true AS _blank")
+            delta = delta.unionByName(blanks, allowMissingColumns=True)
         self.append(delta, number)
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -92,11 +94,9 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
         stored = self._load(visible)
         if self.key and len(visible) > 1:
-            retired = stored.where("_retires IS NOT NULL")
-            retired = retired.selectExpr(*(f"{column} AS _{column}" for column in [*self.key, "_version"]))
-            same_key = " AND ".join(f"{column} = _{column}" for column in self.key)
-            stored = stored.join(retired, F.expr(f"{same_key} AND nvl(_version < __version, true)"), "anti")
-        return self._data(stored)
+            retired = stored.where("_retires").groupBy(*self.key).agg(*exprs("max(_version) AS _since"))
+            stored = join_summary(stored, retired, list(self.key), "left").where("_since IS NULL OR _version >= _since")
+        return self.combine(self._data(stored)) if self.combine else self._data(stored)
 
     def batch(self, number: int) -> DataFrame:
         """The rows that one append or upsert added."""
@@ -104,35 +104,39 @@ class Table:
 
     def _visible(self, as_of: int | None = None) -> list[Version]:
         versions = [version for version in self._versions if as_of is None or version.number <= as_of]
-        return versions[max((i for i, version in enumerate(versions) if version.is_full), default=0) :]
+        last_full = max((place for place, version in enumerate(versions) if version.is_full), default=0)
+        return versions[last_full:]
 
     def _load(self, versions: list[Version]) -> DataFrame:
-        if self._schema is None:
-            newest = self.spark.read.load(versions[-1].folder, self.file_format)
-            self._schema = newest.drop(*_BOOKKEEPING.names).schema
-        schema = StructType(self._schema.fields + (_BOOKKEEPING.fields if self.key else []))
+        if self.schema is None:
+            self.schema = _data_schema(self.spark.read.load(versions[-1].folder, self.file_format))
+        schema = StructType(self.schema.fields + (_BOOKKEEPING.fields if self.key else []))
         return self.spark.read.load([version.folder for version in versions], self.file_format, schema)
 
     def _data(self, stored: DataFrame) -> DataFrame:
-        return stored.where("_retires IS NOT TRUE").drop(*_BOOKKEEPING.names) if self.key else stored
+        return stored.where("_blank IS NULL").selectExpr(*self.schema.names) if self.key else stored
 
-    def _next_number(self) -> int:
-        return max(self.numbers, default=-1) + 1
+    def _number_or_next(self, number: int | None) -> int:
+        return max(self.numbers, default=-1) + 1 if number is None else number
 
     def _write(self, rows: DataFrame, number: int, is_full: bool) -> None:
         folder = f"{self.folder}/{number:06d}-{'full' if is_full else 'delta'}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.file_format)
-        self._schema = StructType([field for field in rows.schema if field.name not in _BOOKKEEPING.names])
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder, self.file_format)
+        self.schema = _data_schema(rows)
         self._versions.append(Version(number, is_full, folder))
 
 
+def _data_schema(rows: DataFrame) -> StructType:
+    return StructType([column for column in rows.schema if column.name not in _BOOKKEEPING.names])
+
+
 def _finished_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """Should two attempts at one write both have finished, only one of them counts."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
     markers = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    folders = [marker.getPath().getParent().toString() for marker in markers]
-    names = filter(None, map(_FOLDER_NAME.search, folders))
-    return sorted(Version(int(name[1]), name[2] == "full", name.string) for name in names)
+    names = filter(None, (_FOLDER_NAME.search(marker.getPath().getParent().toString()) for marker in markers))
+    attempts = sorted(Version(int(name[1]), name[2] == "full", name.string) for name in names)
+    return list({(version.number, version.is_full): version for version in attempts}.values())
 
 
 class Warehouse:
@@ -142,11 +146,11 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder or scratch_folder(spark))
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", key)
+    def table(self, name: str, key: Sequence[str] = (), **options: object) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", key, **options)
 
     def publish(self, **contents: DataFrame) -> DataFrame:
         """Replace the content of each named table, and return the first one as it is stored."""
         tables = [self.table(name) for name in contents]
-        concurrently(self.spark, *map(partial, (table.replace for table in tables), contents.values()))
+        concurrently(self.spark, *(partial(table.replace, rows) for table, rows in zip(tables, contents.values())))
         return tables[0].read()

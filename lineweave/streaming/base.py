@@ -1,12 +1,13 @@
 """What all streaming jobs share: landing folders in, a stored table out, and safe restarts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lineweave.functions import exprs
 from lineweave.plans.joins import join_summary
 from lineweave.sources.feeds import Feeds, stream_feed
 from lineweave.sources.warehouse import Table, Warehouse
@@ -38,7 +39,12 @@ class StreamJob(ABC):
         self.landing_dir = landing_dir
         self.output = Warehouse(self.spark, output_dir)
         self.max_files_per_batch = max_files_per_batch
-        self.stored = self.output.table(self.name, self.key)
+        self.stored = self.table_in(self.output)
+
+    @classmethod
+    def table_in(cls, output: Warehouse) -> Table:
+        """The table that this job keeps current, for the job itself and for its readers."""
+        return output.table(cls.name, cls.key)
 
     @abstractmethod
     def flows(self) -> dict[str, Flow]:
@@ -71,18 +77,35 @@ class StreamJob(ABC):
     def stream(self, feed: str) -> DataFrame:
         return stream_feed(self.spark, feed, f"{self.landing_dir}/{feed}", self.max_files_per_batch)
 
-    def side_table(self, purpose: str, key: list[str] | tuple[()] = ()) -> Table:
+    def side_table(self, purpose: str, key: Sequence[str] = ()) -> Table:
         return self.output.table(f"{self.name}_{purpose}", key)
 
-    def store_updates(self, updates: DataFrame, number: int) -> None:
-        """Upsert the rows that a stateful query emits."""
-        if number in self.stored.numbers:
-            # Stored before a crash. Spark saves the batch's state only if the batch is consumed.
-            updates.write.format("noop").mode("append").save()
-        else:
-            self.stored.upsert(updates, number)
+    def stateful_flow(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> Flow:
+        """A flow with Spark state, which is saved only if each batch is consumed, even one stored before a crash."""
+
+        def consume(batch: DataFrame, number: int) -> None:
+            if number in self.stored.numbers:
+                batch.write.format("noop").mode("append").save()
+            else:
+                store(batch, number)
+
+        return Flow(rows, consume)
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a row that is
+    delivered countless times doesn't flood one task. In a stream, the current time is that of the batch.
+    """
+    seen = stream.selectExpr("*", "current_timestamp() AS _batch").groupBy(*stream.columns)
+    return seen.agg(*exprs("min(_batch) = max(_batch) AS _is_new")).where("_is_new").drop("_is_new")
 
 
 def concerning(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with a row of ``touched`` in all of its columns."""
-    return join_summary(rows, touched, touched.columns, "left_semi")
+    """The ``rows`` that agree with a row of ``touched`` in all of its columns.
+
+    Where ``touched`` comes from a written batch, Spark knows its size and broadcasts it if it is small,
+    so that the history in ``rows`` is scanned but not shuffled.
+    """
+    return join_summary(rows, touched.distinct(), touched.columns, "left_semi")

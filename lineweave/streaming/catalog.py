@@ -2,22 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from lineweave.functions import exprs, times
+from lineweave.functions import exprs, listed, times
 from lineweave.operators import catalog_events
 from lineweave.operators.catalog_state import CatalogFold
 from lineweave.operators.definitions import DATABASE_KEY
 from lineweave.plans.staging import concurrently, materialize
-from lineweave.streaming.base import Flow, StreamJob, concerning
+from lineweave.sources.warehouse import Table, Warehouse
+from lineweave.streaming.base import Flow, StreamJob, concerning, first_deliveries
 
 
-class _CatalogJob(StreamJob):
-    feeds = ("catalog_events",)
-
-    def events(self) -> DataFrame:
-        return catalog_events.triage(self.stream("catalog_events"), self.static["app_settings"])
-
-
-class CatalogChanges(_CatalogJob):
+class CatalogChanges(StreamJob):
     """Entity changes, stored by event so that an event delivered again replaces its own rows.
 
     The two events of a database drop are remembered in a journal. Whenever one arrives, the drops
@@ -27,6 +21,7 @@ class CatalogChanges(_CatalogJob):
 
     name = "live_catalog_changes"
     key = ["event_id"]
+    feeds = ("catalog_events",)
 
     def flows(self) -> dict[str, Flow]:
         journal, quarantine = self.side_table("drop_steps"), self.side_table("quarantine", self.key)
@@ -34,19 +29,20 @@ class CatalogChanges(_CatalogJob):
 
         def store(batch: DataFrame, number: int) -> None:
             arrived = materialize(batch)
-            steps = arrived.where("verdict IN ('remember_db', 'drop_db')")
+            journal.append(arrived.where(catalog_events.IS_DROP_STEP), number)
+            related = concerning(journal.read(), journal.batch(number).select("app_id", "db_name"))
+            changes = catalog_events.all_changes(arrived.unionByName(related), databases, tables)
             concurrently(
                 self.spark,
-                lambda: journal.append(steps, number),
+                lambda: self.stored.upsert(changes, number),
                 lambda: quarantine.upsert(catalog_events.rejected(arrived), number),
             )
-            affected = arrived.unionByName(concerning(journal.read(), steps.select("app_id", "db_name").distinct()))
-            self.stored.upsert(catalog_events.all_changes(affected, databases, tables), number)
 
-        return {"changes": Flow(self.events(), store)}
+        events = catalog_events.triage(self.stream("catalog_events"), self.static["app_settings"])
+        return {"changes": Flow(events, store)}
 
 
-class CatalogEntities(_CatalogJob):
+class CatalogEntities(StreamJob):
     """The current catalog entities.
 
     A late event can alter what all later renames in its database did, but nothing outside that
@@ -55,6 +51,7 @@ class CatalogEntities(_CatalogJob):
 
     name = "live_catalog_entities"
     key = ["catalog_key", "scope"]
+    feeds = ("catalog_events",)
 
     # Dotted names can spell the same qualified name from two databases, so those share a scope.
     _SCOPE = "substring_index(db_name, '.', 1) AS scope"
@@ -68,28 +65,39 @@ class CatalogEntities(_CatalogJob):
             folded = CatalogFold(concerning(journal.read(), touched).distinct()).entities()
             self.stored.upsert(folded.selectExpr("*", self._SCOPE), number, retire=touched)
 
-        return {"entities": Flow(self.events(), store)}
+        events = catalog_events.triage(self.stream("catalog_events"), self.static["app_settings"])
+        return {"entities": Flow(events, store)}
 
 
-class DdlActivity(_CatalogJob):
-    """Counts of saves, renames and drops per database and hour of the events' own time."""
+class DdlActivity(StreamJob):
+    """Counts of saves, renames and drops per database and hour of the events' own time.
+
+    Spark's state lets each event through once, and each batch adds its own counts to the table. The
+    settings are joined per batch, where the join of a busy application can be split.
+    """
 
     name = "live_ddl_activity"
     key = [*DATABASE_KEY, "hour_start"]
+    feeds = ("catalog_events",)
+
+    COUNTED = {"n_saves": ("save_db", "save_table"), "n_renames": ("rename",), "n_drops": ("drop_db", "drop_table")}
+
+    @classmethod
+    def table_in(cls, output: Warehouse) -> Table:
+        return output.table(cls.name, combine=cls._add_up)
+
+    @classmethod
+    def _add_up(cls, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*cls.key).agg(*exprs(*(f"sum({count}) AS {count}" for count in cls.COUNTED)))
 
     def flows(self) -> dict[str, Flow]:
-        counts = (
-            self.events()
-            .where("verdict IN ('save_db', 'save_table', 'rename', 'drop_db', 'drop_table')")
-            .selectExpr("event_id", *DATABASE_KEY, f"{times.utc_hour('ts')} AS hour_start", "verdict")
-            .dropDuplicates(["event_id"])
-            .groupBy(*self.key)
-            .agg(
-                *exprs(
-                    "count_if(verdict IN ('save_db', 'save_table')) AS n_saves",
-                    "count_if(verdict = 'rename') AS n_renames",
-                    "count_if(verdict IN ('drop_db', 'drop_table')) AS n_drops",
-                )
-            )
-        )
-        return {"counts": Flow(counts, self.store_updates)}
+        settings = self.static["app_settings"]
+        flags = [f"int(verdict IN ({listed(verdicts)})) AS {count}" for count, verdicts in self.COUNTED.items()]
+
+        def store(batch: DataFrame, number: int) -> None:
+            events = catalog_events.triage(batch, settings)
+            flagged = events.selectExpr(*DATABASE_KEY, f"{times.utc_hour('ts')} AS hour_start", *flags)
+            self.stored.append(self._add_up(flagged.where(" + ".join(self.COUNTED) + " > 0")), number)
+
+        meaningful = self.stream("catalog_events").where(f"event IN ({listed(catalog_events.VERDICTS)})")
+        return {"counts": self.stateful_flow(first_deliveries(meaningful.drop("received_at")), store)}

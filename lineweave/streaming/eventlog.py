@@ -20,10 +20,11 @@ class LoggedExecutions(StreamJob):
             .where("start IS NOT NULL AND end IS NOT NULL")
             .selectExpr(*self.key, "root_execution_id", "started_at", "ended_at", "duration_ms", "status")
         )
-        return {
-            "executions": Flow(finished, self.store_updates),
-            "quarantine": Flow(lines, lambda batch, number: quarantine.upsert(eventlog.malformed_lines(batch), number)),
-        }
+
+        def set_aside(batch: DataFrame, number: int) -> None:
+            quarantine.upsert(eventlog.malformed_lines(batch), number)
+
+        return {"executions": self.stateful_flow(finished, self.stored.upsert), "quarantine": Flow(lines, set_aside)}
 
 
 class SinkPaths(StreamJob):
@@ -38,7 +39,7 @@ class SinkPaths(StreamJob):
 
         def store(batch: DataFrame, number: int) -> None:
             journal.append(batch, number)
-            touched = journal.batch(number).select(*self.key).distinct()
-            self.stored.upsert(eventlog.sink_totals(concerning(journal.read(), touched)), number)
+            reports = concerning(journal.read(), journal.batch(number).select(*self.key))
+            self.stored.upsert(eventlog.sink_totals(reports), number)
 
         return {"sinks": Flow(eventlog.sink_reports(self.stream("listener_log"), self.static["app_settings"]), store)}

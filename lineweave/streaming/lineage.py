@@ -1,22 +1,17 @@
-"""Lineage that is kept current while executions arrive, as a stream or in weekly batches."""
+"""Lineage edges, kept current from the streams of executions and of their plan nodes."""
 
 from pyspark.sql import DataFrame
 
-from lineweave.functions import exprs, times
-from lineweave.functions.entities import KEY
-from lineweave.operators import mentions, processes
+from lineweave.operators import processes
 from lineweave.operators.executions import judge, with_verdict
-from lineweave.operators.processes import EDGE
-from lineweave.plans.joins import join_summary
-from lineweave.plans.staging import materialize
-from lineweave.sources.warehouse import Warehouse
+from lineweave.plans.staging import materialize_as_table
 from lineweave.streaming.base import Flow, StreamJob, concerning
 
 _FREE_TEXT = ("details", "spark_plan", "query_text")
 
 
 class LineageEdges(StreamJob):
-    """Lineage edges from two streams, of executions and of their plan nodes.
+    """The edges of all processes seen so far.
 
     Either side may come first, and a late input can turn a stored output into a cycle, so edges must
     be withdrawn as well as added. What matters of both streams goes to a journal, and the processes
@@ -29,92 +24,28 @@ class LineageEdges(StreamJob):
 
     def flows(self) -> dict[str, Flow]:
         journal = self.side_table("journal")
-        runs = with_verdict(judge(self.stream("executions"), self.static["app_settings"]), "process")
-        leaves = self.stream("plan_nodes").where("is_leaf AND leaf_kind IS NOT NULL")
-        arrivals = runs.drop(*_FREE_TEXT).selectExpr("execution_id", "struct(*) AS run")
-        arrivals = arrivals.unionByName(leaves.selectExpr("execution_id", "struct(*) AS leaf"), allowMissingColumns=True)
 
         def store(batch: DataFrame, number: int) -> None:
             journal.append(batch, number)
-            received = journal.read()
-            all_runs = received.selectExpr("run.*").where("execution_id IS NOT NULL")
-            all_leaves = received.selectExpr("leaf.*")
-            changed_runs = concerning(all_runs, journal.batch(number).select("execution_id").distinct())
-            affected = materialize(concerning(all_runs, changed_runs.select("process_qn").distinct()))
-            edges = processes.harvest_edges(affected, all_leaves)
+            runs = journal.read().where("root_id IS NOT NULL").drop("leaf")
+            leaves = journal.read().where("root_id IS NULL")
+            roots = materialize_as_table(_by_id(runs, journal.batch(number), "execution_id").select("root_id"))
+            affected = materialize_as_table(_by_id(runs, roots, "root_id").selectExpr("run.*"))
+            edges = processes.harvest_edges(affected, _by_id(leaves, affected, "execution_id").selectExpr("leaf.*"))
             self.stored.upsert(edges, number, retire=affected.select("process_qn").distinct())
 
-        return {"edges": Flow(arrivals, store)}
-
-
-class EdgeLedger:
-    """The stored dataset graph, into which batches of executions are merged.
-
-    A batch is numbered by its last ``received_at``, so the numbers of the finished writes are the
-    record of what is done. It is applied in two atomic steps: first to the datasets of its processes,
-    then to the graph. A run that stopped between the two is completed by the next one.
-    """
-
-    def __init__(self, output: Warehouse):
-        self.datasets = output.table("merged_process_datasets", ["process_qn"])
-        self.edges = output.table("merged_dataset_edges", EDGE)
-
-    def merge_weeks(self, runs: DataFrame, plan_nodes: DataFrame, max_batches: int | None = None) -> None:
-        """Merge the runs that arrived since the last batch, one UTC week of arrival at a time."""
-        for number in self.datasets.numbers:
-            if number not in self.edges.numbers:
-                self._update_graph(number)
-        runs = runs.selectExpr("*", "unix_micros(received_at) AS arrival", f"{times.utc_week('received_at')} AS week")
-        if self.datasets.numbers:
-            runs = runs.where(f"received_at > timestamp_micros({self.datasets.numbers[-1]})")
-        weeks = runs.groupBy("week").agg(*exprs("max(arrival) AS number")).orderBy("week").collect()[:max_batches]
-        if not weeks:
-            return
-        # The plans are read once for all the weeks to catch up on.
-        facts = materialize(process_facts(runs.where(f"week <= DATE '{weeks[-1].week}'"), plan_nodes, "week"))
-        for week, number in weeks:
-            self.merge(facts.where(f"week = DATE '{week}'").drop("week"), number)
-
-    def merge(self, facts: DataFrame, number: int) -> None:
-        """Merge one batch of ``process_facts``. Facts that are already known change nothing."""
-        if self.datasets.numbers:
-            known = concerning(self.datasets.read(), facts.select("process_qn").distinct())
-            facts = facts.unionByName(known.selectExpr("process_qn", "role = 'input' AS is_input", *KEY, "ended_at"))
-        facts = materialize(facts)
-        ends = facts.groupBy("process_qn").agg(*exprs("max(ended_at) AS ended_at"))
-        roles = processes.assign_roles(facts.where("qualified_name IS NOT NULL"), "process_qn")
-        # The row without a dataset keeps the end of a process that has none yet.
-        rows = join_summary(roles, ends, "process_qn").unionByName(ends, allowMissingColumns=True)
-        self.datasets.upsert(rows, number)
-        self._update_graph(number)
+        return {"edges": Flow(self._arrivals(), store)}
 
-    def _update_graph(self, number: int) -> None:
-        """New processes add to the stored counts; the edges that a revised process had are counted afresh."""
-        batch = self.datasets.batch(number)
-        added = processes.dataset_edges(processes.lineage_edges(batch))
-        if number == self.datasets.numbers[0]:
-            self.edges.upsert(added, number)
-            return
-        revised = concerning(self.datasets.read(as_of=number - 1), batch.where("role IS NULL").select("process_qn"))
-        doubtful = materialize(processes.lineage_edges(revised).select(*EDGE).distinct())
-        added = materialize(added.join(doubtful, EDGE, "left_anti"))
-        rows = (
-            added.unionByName(self.edges.read().join(added, EDGE, "left_semi"))
-            .groupBy(*EDGE)
-            .agg(*exprs("sum(n_processes) AS n_processes", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen"))
+    def _arrivals(self) -> DataFrame:
+        runs = with_verdict(judge(self.stream("executions"), self.static["app_settings"]), "process")
+        runs = runs.drop(*_FREE_TEXT).selectExpr(
+            "execution_id", "nvl(root_execution_id, execution_id) AS root_id", "struct(*) AS run"
         )
-        if not doubtful.isEmpty():
-            rows = rows.unionByName(self._recount(doubtful, number))
-        self.edges.upsert(rows, number, retire=added.select(*EDGE).union(doubtful))
-
-    def _recount(self, edges: DataFrame, number: int) -> DataFrame:
-        ends = "stack(2, 'input', input_type, input_qn, 'output', output_type, output_qn) AS (role, type_name, qualified_name)"
-        involved = concerning(self.datasets.read(as_of=number), edges.selectExpr(ends).distinct())
-        return processes.dataset_edges(processes.lineage_edges(involved)).join(edges, EDGE, "left_semi")
+        leaves = self.stream("plan_nodes").where("is_leaf AND leaf_kind IS NOT NULL")
+        return runs.unionByName(leaves.selectExpr("execution_id", "struct(*) AS leaf"), allowMissingColumns=True)
 
 
-def process_facts(runs: DataFrame, plan_nodes: DataFrame, *carry: str) -> DataFrame:
-    """What runs tell about their processes: a row per dataset mentioned, and a row per ``ended_at``."""
-    named = mentions.name_datasets(processes.process_mentions(runs, plan_nodes, *carry))
-    ends = with_verdict(runs, "process").selectExpr("process_qn", "ended_at", *carry)
-    return named.selectExpr("process_qn", "is_input", *KEY, *carry).unionByName(ends, allowMissingColumns=True)
+def _by_id(journal: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The journal's rows with the wanted ids. Ids mostly rise with time, so their range skips old files."""
+    low, high = wanted.selectExpr(f"nvl(min({column}), 0)", f"nvl(max({column}), 0)").first()
+    return concerning(journal.where(f"{column} >= {low}L AND {column} <= {high}L"), wanted.select(column))

@@ -4,25 +4,33 @@ from pyspark.sql import DataFrame
 
 from lineweave.streaming.base import StreamJob
 
+MIN_PARTS = 3
+ROWS_PER_PART = 1_000_000_000
 
-def backfill(job: StreamJob, batches: int = 3) -> DataFrame:
-    """Land the archived rows of the job's feeds, unchanged, in ``batches`` parts in order of arrival.
+
+def backfill(job: StreamJob) -> DataFrame:
+    """Land the archived rows of the job's feeds, unchanged, in several parts in their order of arrival.
 
     The job catches up after each part, which bounds the work that a failure repeats. Afterwards it
-    can go on with live files from the same progress record.
+    can go on with live files from the same record of progress.
     """
-    parts = {feed: _in_arrival_order(job.static[feed], batches) for feed in job.feeds}
-    for number in range(batches):
+    archives = {feed: job.static[feed] for feed in job.feeds}
+    n_parts = max(MIN_PARTS, sum(rows.count() for rows in archives.values()) // ROWS_PER_PART)
+    parts = {feed: _in_arrival_order(rows, n_parts) for feed, rows in archives.items()}
+    for number in range(n_parts):
         for feed in job.feeds:
             parts[feed][number].write.parquet(f"{job.landing_dir}/{feed}", mode="append")
         job.catch_up()
     return job.result()
 
 
-def _in_arrival_order(rows: DataFrame, batches: int) -> list[DataFrame]:
+def _in_arrival_order(rows: DataFrame, n_parts: int) -> list[DataFrame]:
     """Parts of about equal size. Plan nodes record no arrival and go by the id of their execution."""
-    arrival = "unix_micros(received_at)" if "received_at" in rows.columns else "execution_id"
-    shares = ", ".join(str(part / batches) for part in range(1, batches + 1))
-    (limits,) = rows.selectExpr(f"percentile_approx({arrival}, array({shares}))").first()
-    part = " + ".join(["0", *(f"int({arrival} > {limit}L)" for limit in (limits or [])[:-1])])
-    return [rows.where(f"{part} = {number}") for number in range(batches)]
+    if "received_at" in rows.columns:
+        column, as_number, as_literal = "received_at", "unix_micros(received_at)", "timestamp_micros({})"
+    else:
+        column, as_number, as_literal = "execution_id", "execution_id", "{}L"
+    shares = ", ".join(str(part / n_parts) for part in range(1, n_parts))
+    (limits,) = rows.selectExpr(f"percentile_approx({as_number}, array({shares}))").first()
+    beyond = [f"{column} > {as_literal.format(limit)}" for limit in limits or [0] * (n_parts - 1)]
+    return [rows.where(f"{start} AND NOT {end}") for start, end in zip(["true", *beyond], [*beyond, "false"])]

@@ -9,7 +9,8 @@ from lineweave.operators import store
 from lineweave.sources.warehouse import Table, Warehouse
 from lineweave.streaming.catalog import CatalogChanges, CatalogEntities, DdlActivity
 from lineweave.streaming.eventlog import LoggedExecutions, SinkPaths
-from lineweave.streaming.lineage import EdgeLedger, LineageEdges, process_facts
+from lineweave.streaming.ledger import EdgeLedger, process_facts
+from lineweave.streaming.lineage import LineageEdges
 from lineweave.streaming.store import StoreUpserts
 from tests.compare import assert_same, rows_of, run_sql
 from tests.dirty_estate import dirty_tables

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from lineweave.sources import warehouse
 from lineweave.sources.warehouse import Table
 from tests.compare import rows_of
 from tests.estate import frame
@@ -32,10 +31,9 @@ def test_a_batch_is_stored_once_and_in_order(spark, tmp_path, pairs):
         Table(spark, str(tmp_path)).append(pairs(("a", 4)), 3)
 
 
-@pytest.mark.parametrize("deltas_per_snapshot", [2, 32])
-def test_upserts_replace_and_retire_whole_keys(spark, tmp_path, pairs, monkeypatch, deltas_per_snapshot):
-    monkeypatch.setattr(warehouse, "DELTAS_PER_SNAPSHOT", deltas_per_snapshot)
-    table = Table(spark, str(tmp_path), ["k"])
+@pytest.mark.parametrize("max_deltas", [2, 32])
+def test_upserts_replace_and_retire_whole_keys(spark, tmp_path, pairs, max_deltas):
+    table = Table(spark, str(tmp_path), ["k"], max_deltas=max_deltas)
     table.upsert(pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
     table.upsert(pairs(("a", 5)))
     table.upsert(pairs(), retire=pairs(("b", None), ("c", None)))
