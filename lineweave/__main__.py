@@ -1,14 +1,16 @@
-"""Run a job from the command line: ``python -m lineweave JOB INPUT_DIR [--output-dir DIR]``."""
+"""The command line: ``python -m lineweave JOB INPUT_DIR [--output-dir DIR]``."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lineweave.jobs import catalog, collector, eventlog, graph, harvest, learning, naming, store, streams, usage
 from lineweave.session import build_session
+from lineweave.sources.feeds import Feeds
 from lineweave.sources.warehouse import Warehouse
+from lineweave.streaming.base import StreamJob
 
 JOB_MODULES = (collector, harvest, naming, catalog, store, eventlog, usage, graph, streams, learning)
 
@@ -25,25 +27,38 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def find_streams() -> dict[str, type[StreamJob]]:
+    """The streaming jobs, by the name of the table that each keeps current."""
+    return {stream.name: stream for stream in StreamJob.__subclasses__()}
+
+
 def build_parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("input_dir", help="folder of input tables")
+    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
     parser = argparse.ArgumentParser(prog="lineweave", description="Lineage and metadata jobs for Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.set_defaults(job=job)
-        command.add_argument("input_dir", help="folder of input tables")
-        command.add_argument("--output-dir", help="folder for the result and the job's tables; without it, rows are shown")
-        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command = commands.add_parser(name, parents=[shared], help=job.__doc__.splitlines()[0], description=job.__doc__)
+        command.set_defaults(action=_run, job=job)
+        command.add_argument("--output-dir", help="folder for the result and the job's tables; else rows are shown")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             if option.name != "output_dir" and option.annotation in _OPTION_TYPES:
                 flag = "--" + option.name.replace("_", "-")
                 command.add_argument(flag, type=_OPTION_TYPES[option.annotation], default=option.default)
+
+    follow = commands.add_parser("follow", parents=[shared], help="Keep a table current from files as they land.")
+    follow.set_defaults(action=_follow)
+    follow.add_argument("--table", choices=find_streams(), required=True)
+    follow.add_argument("--landing-dir", required=True, help="folder with a sub-folder of Parquet files per feed")
+    follow.add_argument("--output-dir", required=True, help="folder for the table and the record of progress")
+    follow.add_argument("--max-files-per-batch", type=int)
+    follow.add_argument("--every", help="an interval such as '1 minute'; without it, catch up and stop")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    spark = build_session(args.master)
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = inspect.signature(args.job).parameters
     result = args.job(spark, **{name: value for name, value in vars(args).items() if name in accepted})
     if args.output_dir:
@@ -52,5 +67,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=80)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    static = Feeds(spark, args.input_dir)
+    job = find_streams()[args.table](static, args.landing_dir, args.output_dir, args.max_files_per_batch)
+    if args.every:
+        job.start(processingTime=args.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up()
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    args.action(build_session(args.master), args)
+
+
 if __name__ == "__main__":
     main()

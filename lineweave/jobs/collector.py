@@ -1,4 +1,4 @@
-"""The main job: both feeds into one store of entities, relations and lineage."""
+"""The main jobs, which bring several feeds together."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +28,9 @@ def collect_all_entities(spark: SparkSession, input_dir: str, output_dir: str |
         lambda: materialize(processes.process_spans(runs).select("process_qn", "ended_at")),
     )
     roles = processes.assign_roles(named, "process_qn")
+    process_entities = processes.process_entities(runs, roles)
     bodies = catalog_state.crawled_bodies(*crawls)
     sightings = [
-        processes.process_entities(runs, roles),
         collection.created_table_sightings(definitions.created_tables(runs, inputs["catalog_tables"]), bodies),
         collection.dataset_sightings(named, spans),
     ]
@@ -42,9 +42,20 @@ def collect_all_entities(spark: SparkSession, input_dir: str, output_dir: str |
 
     output = Warehouse(spark, output_dir)
     stored = output.publish(
-        entities=collection.merge_sources(from_catalog, sightings, fold.changes),
+        entities=collection.merge_sources(from_catalog, sightings, process_entities, fold.changes),
         lineage_edges=processes.lineage_edges(roles, spans),
         quarantine=skipped.union(rejected),
     )
     output.publish(relations=definitions.relations_of(stored))
     return stored.drop(*BODY)
+
+
+def combined_dataset_edges(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Store one dataset graph over the applications that report executions and those that only ship logs."""
+    inputs = Inputs(spark, input_dir, log_dir)
+    reported = inputs.lineage_edges().selectExpr("*", "false AS logged")
+    edges = reported.unionByName(inputs.logged_edges().selectExpr("*", "true AS logged"))
+    graph = processes.dataset_edges(edges, "count_if(logged) AS n_from_logs")
+    return Warehouse(spark, output_dir).publish(combined_dataset_edges=graph)

@@ -2,9 +2,9 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.operators import catalog_events, processes
+from lineweave.operators import catalog_events, logged_lineage, logged_plans, processes
 from lineweave.operators.executions import judge
 from lineweave.operators.graph import DatasetGraph
 from lineweave.plans.staging import materialize
@@ -13,7 +13,14 @@ from lineweave.sources.feeds import Feeds
 
 
 class Inputs(Feeds):
-    """An input folder, with the usual first steps applied to its tables."""
+    """An input folder, with the usual first steps applied to its tables.
+
+    Event logs come from the text files in ``log_dir`` if that is given, else from ``listener_log``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, log_dir: str | None = None):
+        super().__init__(spark, folder)
+        self.log_dir = log_dir
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -23,9 +30,15 @@ class Inputs(Feeds):
     def events(self) -> DataFrame:
         return catalog_events.triage(self["catalog_events"], self["app_settings"])
 
-    def log_lines(self, log_dir: str | None) -> DataFrame:
-        """The event logs in ``log_dir`` if that is given, else the ``listener_log`` table."""
-        return read_event_logs(self.spark, log_dir) if log_dir else self["listener_log"]
+    @cached_property
+    def log(self) -> DataFrame:
+        return read_event_logs(self.spark, self.log_dir) if self.log_dir else self["listener_log"]
+
+    def logged_plans(self) -> DataFrame:
+        return logged_plans.completed_plans(self.log) if self.log_dir else logged_plans.logged_plans(self.log)
+
+    def logged_edges(self) -> DataFrame:
+        return logged_lineage.lineage_edges(self.logged_plans(), self["app_settings"], self["connections"])
 
     def lineage_edges(self) -> DataFrame:
         return processes.harvest_edges(self.runs, self["plan_nodes"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lineweave.functions.entities import KEY
 from lineweave.jobs.inputs import Inputs
-from lineweave.operators import mentions, provenance, similarity, usage
+from lineweave.operators import health, mentions, provenance, similarity, usage
 from lineweave.sources.warehouse import Warehouse
 
 
@@ -88,3 +88,14 @@ def lineage_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 def write_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The processes of different applications that wrote one dataset at the same time."""
     return provenance.write_conflicts(Inputs(spark, input_dir).process_datasets("started_at", "ended_at", "app_id"))
+
+
+def broken_views(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The views that would fail today, because a table that they read has since been dropped or renamed."""
+    inputs = Inputs(spark, input_dir)
+    return health.broken_views(inputs.runs, inputs["plan_nodes"], inputs.events)
+
+
+def failed_refreshes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The datasets whose latest writes all failed. Lineage holds only successes and so can't show them."""
+    return health.failed_refreshes(Inputs(spark, input_dir).runs)

@@ -79,18 +79,17 @@ def _visits(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
 
 def _visits_on_other_days(visits: DataFrame) -> DataFrame:
     """Per visit and circle, the number of visits in that circle on all other days."""
-    circles = ", ".join(f"'{name}', array({', '.join(shared)})" for name, shared in _CIRCLES.items())
-    circle = ["circle", "shared"]
-    members = visits.selectExpr("visit", "day", f"stack({len(_CIRCLES)}, {circles}) AS (circle, shared)")
+    circles = ", ".join(f"'{name}', xxhash64('{name}', {', '.join(shared)})" for name, shared in _CIRCLES.items())
+    members = visits.selectExpr("visit", "day", f"stack({len(_CIRCLES)}, {circles}) AS (name, circle)")
     elsewhere = (
-        members.groupBy(*circle, "day")
+        members.groupBy("circle", "day")
         .count()
-        .selectExpr(*circle, "day", "sum(count) OVER (PARTITION BY circle, shared) - count AS others")
+        .selectExpr("circle", "day", "sum(count) OVER (PARTITION BY circle) - count AS others")
     )
     return (
-        join_summary(members, elsewhere, [*circle, "day"])
+        join_summary(members, elsewhere, ["circle", "day"])
         .groupBy("visit")
-        .agg(*exprs(*(f"sum(IF(circle = '{name}', others, 0)) AS {name}" for name in _CIRCLES)))
+        .agg(*exprs(*(f"sum(IF(name = '{name}', others, 0)) AS {name}" for name in _CIRCLES)))
     )
 
 

@@ -82,7 +82,7 @@ def examples(target: Target, executions: DataFrame, plan_nodes: DataFrame, held_
         *(f"nvl({column}, '') AS {column}" for column in target.categories),
     ).distinct()
     sizes = [f"ln(1 + nvl({name}, 0)) AS {name}" for name in PLAN_COUNTS]
-    joined = labelled.join(plans, "execution_id", "left")
+    joined = labelled.join(plans.hint("merge"), "execution_id", "left")
     return materialize(joined.selectExpr(*labelled.columns, *sizes, "double(nodes IS NULL) AS plan_lost"))
 
 

@@ -7,7 +7,7 @@ from lineweave.operators import definitions
 from lineweave.operators.catalog_events import ORDER
 from lineweave.operators.definitions import DATABASE_KEY, TABLE_KEY
 from lineweave.operators.renames import rename_outcomes
-from lineweave.plans.joins import first_per_key, join_summary
+from lineweave.plans.joins import first_per_key, join_large
 from lineweave.plans.staging import materialize
 from lineweave.plans.timeline import Timeline, following
 
@@ -91,7 +91,7 @@ def describe_entities(folded: DataFrame, bodies: DataFrame) -> DataFrame:
     """Add attributes and relations, from the definition crawled under the name ``saved_as``."""
     decided = entities.present_values({"name": "name", "owner": "owner"})
     relations = definitions.table_relations(tables.database_qn("db_name"), "qualified_name")
-    return join_summary(folded, bodies, ["type_name", "saved_as"], "left").selectExpr(
+    return join_large(folded, bodies, ["type_name", "saved_as"], "left").selectExpr(
         *folded.columns,
         f"map_concat({decided}, nvl(attributes, map())) AS attributes",
         "nvl(lists, map()) AS lists",

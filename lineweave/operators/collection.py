@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lineweave.functions import entities, exprs, hbase, paths
 from lineweave.functions.entities import BODY, KEY
 from lineweave.operators.catalog_state import describe_entities
-from lineweave.plans.joins import join_summary
+from lineweave.plans.joins import first_per_key, join_summary
 
 
 def dataset_sightings(named_mentions: DataFrame, spans: DataFrame) -> DataFrame:
@@ -30,22 +30,26 @@ def dataset_sightings(named_mentions: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def created_table_sightings(created: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Each row of ``definitions.created_tables`` as an entity, with the crawled definition if there is one."""
-    stated = {"tableType": "table_type", "provider": "provider", "location": "location"}
-    located = created.selectExpr("*", "table_name AS name", "qualified_name AS saved_as")
+    """Each table of ``definitions.created_tables`` as an entity, with the crawled definition if there is one."""
+    stated = entities.present_values({"tableType": "table_type", "provider": "provider", "location": "location"})
+    latest = first_per_key(created, KEY, "struct(-unix_micros(ended_at), execution_id)")
+    located = latest.selectExpr("*", "table_name AS name", "qualified_name AS saved_as")
     return describe_entities(located, bodies).selectExpr(
         *KEY,
-        f"IF(origin = 'statement', map_concat(attributes, {entities.present_values(stated)}), attributes) AS attributes",
+        f"IF(origin = 'statement', map_concat(attributes, {stated}), attributes) AS attributes",
         *BODY[1:],
         "ended_at AS changed_at",
     )
 
 
-def merge_sources(from_catalog: DataFrame, sightings: list[DataFrame], changes: DataFrame) -> DataFrame:
-    """Unite the catalog's entities with those sighted in executions.
+def merge_sources(
+    from_catalog: DataFrame, sightings: list[DataFrame], processes: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """Unite the catalog's entities with the datasets and the processes seen in executions.
 
-    A sighting is void if a catalog change deleted the entity at or after it. An entity takes the
-    body of its best source: the catalog, then the ``sightings`` in the order given, latest first.
+    A sighting is void if a catalog change deleted the entity at or after it. An entity takes the body
+    of its best source: the catalog, then the ``sightings`` in the order given. Nothing competes with a
+    process, so their long texts skip the shuffle.
     """
     claims = changes.where("op = 'delete'").selectExpr(*KEY, "ts AS deleted_at")
     for rank, source in enumerate([from_catalog, *sightings]):
@@ -58,7 +62,7 @@ def merge_sources(from_catalog: DataFrame, sightings: list[DataFrame], changes:
                 "max(IF(rank = 0, changed_at, NULL)) AS cataloged_at",
                 "max(IF(rank > 0, changed_at, NULL)) AS sighted_at",
                 "max(deleted_at) AS deleted_at",
-                "max_by(body, struct(-rank, changed_at, to_json(body.attributes))) AS body",
+                "min_by(body, rank) AS body",
             )
         )
         .selectExpr("*", "IF(deleted_at >= sighted_at, NULL, sighted_at) AS valid_at")
@@ -70,4 +74,5 @@ def merge_sources(from_catalog: DataFrame, sightings: list[DataFrame], changes:
             "body.*",
         )
         .where("last_seen_at IS NOT NULL")
+        .union(processes.selectExpr(*KEY, "false", "true", "changed_at", *BODY))
     )

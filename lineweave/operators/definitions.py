@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lineweave.functions import entities, exprs, listed, tables, text
 from lineweave.operators import mentions
 from lineweave.operators.settings import NAMING, application_catalogs
-from lineweave.plans.joins import first_per_key, join_summary
+from lineweave.plans.joins import first_per_key, join_large, join_summary
 
 DATABASE_KEY = ["catalog_key", "db_name"]
 TABLE_KEY = [*DATABASE_KEY, "table_name"]
@@ -112,11 +112,8 @@ def relations_of(stored: DataFrame) -> DataFrame:
 def table_references(runs: DataFrame, plan_nodes: DataFrame, catalog_tables: DataFrame, *carry: str) -> DataFrame:
     """Resolve the table name on each plan node, and find its ``table_id``. Copies of nodes are kept."""
     context = runs.selectExpr("execution_id", "session_db", *NAMING, *carry).distinct()
-    resolved = (
-        plan_nodes.where("tbl IS NOT NULL")
-        .join(context, "execution_id")
-        .selectExpr("execution_id", "node_id", *_resolved("db", "tbl"), *carry)
-    )
+    named = join_large(plan_nodes.where("tbl IS NOT NULL"), context, "execution_id")
+    resolved = named.selectExpr("execution_id", "node_id", *resolved_table("db", "tbl"), *carry)
     return join_summary(resolved, crawled_tables(catalog_tables), TABLE_KEY, "left")
 
 
@@ -140,7 +137,7 @@ def snapshot_names(catalog_tables: DataFrame, app_settings: DataFrame) -> DataFr
     )
     return (
         catalog_tables.join(styles, "catalog_key")
-        .selectExpr("table_id", *_resolved("db", "tbl", in_session=False), "n_apps")
+        .selectExpr("table_id", *resolved_table("db", "tbl", in_session=False), "n_apps")
         .groupBy("table_id", *entities.KEY)
         .agg(*exprs("sum(n_apps) AS n_apps"))
     )
@@ -165,7 +162,7 @@ def created_tables(runs: DataFrame, catalog_tables: DataFrame) -> DataFrame:
         .selectExpr(
             "execution_id",
             "ended_at",
-            *_resolved("out_db", "out_table"),
+            *resolved_table("out_db", "out_table"),
             f"command IN ({listed(_CREATES_ONLY)}) AS entity_only",
             f"{stated} AS stated",
         )
@@ -208,7 +205,8 @@ def directory_exports(runs: DataFrame) -> DataFrame:
     )
 
 
-def _resolved(db: str, table: str, in_session: bool = True) -> list[str]:
+def resolved_table(db: str, table: str, in_session: bool = True) -> list[str]:
+    """The select list of ``TABLE_KEY``, type and qualified name for a table as an application wrote it."""
     db_name = tables.database(db) if in_session else tables.folded(db)
     table_name = tables.folded(table)
     return [

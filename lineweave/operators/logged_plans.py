@@ -1,130 +1,99 @@
-"""Plans, scans and lineage from the plan trees in Spark event logs."""
+"""The plan trees in Spark event logs, as arrays and rows of nodes."""
 
 import json
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from lineweave.functions import exprs, listed
-from lineweave.operators import eventlog, processes
-from lineweave.operators.eventlog import EXECUTION_KEY
-from lineweave.operators.executions import PROCESS_COMMANDS
-from lineweave.operators.mentions import name_datasets
-from lineweave.operators.settings import with_settings
-from lineweave.plans.joins import join_summary
-from lineweave.plans.staging import materialize
+from lineweave.functions import once
+from lineweave.operators import eventlog
 
 _NODES_TYPE = """array<struct<node_no: int, parent_no: int, depth: int, node_name: string,
                               simple_string: string, location: string, is_leaf: boolean>>"""
 
-# How Spark prints tables in the names of scan nodes and in the arguments of commands.
-_TABLE_SCAN = r"r'(?s)^Scan [^ ]+ spark_catalog\.([^.]*)\.(.*)'"
-_JDBC_SCAN = r"r'(?s)^Scan JDBCRelation\((.*)\) \['"
-_TABLE_ARGUMENT = r"r'`spark_catalog`\.`([^`]*)`\.`([^`]*)`'"
-_LOCATION_ARGUMENT = r"r'Storage\(Location: ([^)]*)\)'"
-_DBTABLE_ARGUMENT = r"r'dbtable=([^\]]*)\]'"
+# How Spark prints a command's arguments and relations in the numbered blocks of a plan description.
+_COMMAND_BLOCK = r"r'(?s)\n\(2\) \w+\nArguments: (.*?)\s*(?:\n\(3\) |\z)'"
+_RELATION_BLOCK = r"r'\) (?:Logical|HiveTable)Relation\nArguments: .*?(`spark_catalog`\.`[^`]*`\.`[^`]*`)'"
+_TABLE_WITHOUT_CATALOG = r"r'(?<![^ ])`[^`]*`\.`[^`]*`(?!\.)'"
 
 
-def _found(kind: str, items: str, container: str = "NULL") -> str:
-    return f"struct({kind} AS kind, string({container}) AS container, {items} AS items)"
-
+def logged_plans(log: DataFrame, *start_fields: str) -> DataFrame:
+    """The logged executions that have a plan, with its ``nodes`` as an array in preorder."""
+    started = eventlog.with_outcome(eventlog.pair_starts_and_ends(log, "sparkPlanInfo", *start_fields))
+    return (
+        started.where("start.sparkPlanInfo IS NOT NULL")
+        .withColumn("nodes", _flattened("start.sparkPlanInfo"))
+        .withColumn("nodes", F.expr(once("nodes")))
+    )
 
-def _table_argument(position: int) -> str:
-    db, table = (f"get(regexp_extract_all(simple_string, {_TABLE_ARGUMENT}, {g}), {position})" for g in (1, 2))
-    return _found("'table'", f"array({table})", db)
 
+def plan_nodes(plans: DataFrame) -> DataFrame:
+    """One row per node of ``logged_plans``."""
+    return plans.selectExpr(*eventlog.EXECUTION_KEY, "inline(nodes)")
+
+
+def completed_plans(log: DataFrame) -> DataFrame:
+    """``logged_plans`` for files that Spark itself wrote, with each command and all it names at the root.
+
+    Spark wraps a command in an adaptive node if its query shuffles. And for commands that run no query
+    of their own, it prints arguments and relations only in the plan's description. Only the names and
+    texts of the nodes are kept.
+    """
+    description = "start.physicalPlanDescription"
+    arguments = f"regexp_extract({description}, {_COMMAND_BLOCK}, 1)"
+    arguments = f"regexp_replace({arguments}, {_TABLE_WITHOUT_CATALOG}, '`spark_catalog`.$0')"
+    command = _node("nodes[0].node_name", f"concat_ws(' ', nodes[0].node_name, {arguments})")
+    relation = _node("'Scan table ' || replace(name, '`', '')")
+    described = f"array({command}) || transform(regexp_extract_all({description}, {_RELATION_BLOCK}), name -> {relation})"
+    unwrapped = "filter(nodes, n -> NOT n.node_name <=> 'AdaptiveSparkPlan')"
+    is_bare = f"size(nodes) = 1 AND nodes[0].simple_string = nodes[0].node_name AND {description} IS NOT NULL"
+    return (
+        logged_plans(log, "physicalPlanDescription")
+        .withColumn("nodes", F.expr(f"transform({unwrapped}, n -> {_node('n.node_name', 'n.simple_string', 'n.location')})"))
+        .withColumn("nodes", F.expr(once(f"IF({is_bare}, {described}, nodes)")))
+    )
 
-def _capture(column: str, pattern: str, group: int = 1) -> str:
-    return f"array(regexp_extract({column}, {pattern}, {group}))"
 
+def _node(name: str, text: str = "NULL", location: str = "NULL") -> str:
+    return f"named_struct('node_name', {name}, 'simple_string', string({text}), 'location', string({location}))"
 
-_SCANNED_PATHS = r"split(regexp_extract(location, r'(?s)\[(.*)\]', 1), ', ')"
-_READ = f"""
-    CASE WHEN node_name RLIKE {_TABLE_SCAN} THEN {_found(
-             "'table'", _capture("node_name", _TABLE_SCAN, 2), f"regexp_extract(node_name, {_TABLE_SCAN}, 1)")}
-         WHEN node_name RLIKE {_JDBC_SCAN} THEN {_found("'jdbc'", _capture("node_name", _JDBC_SCAN))}
-         WHEN startswith(node_name, 'Scan ') THEN {_found("'path'", _SCANNED_PATHS)}
-         WHEN node_name = 'Execute LoadDataCommand'
-             THEN {_found("'path'", "array(split_part(simple_string, ', ', 2))")}
-         WHEN node_name = 'Execute CreateTableLikeCommand' THEN {_table_argument(1)} END"""
 
-_FOLDER_KIND = "IF(node_name = 'Execute InsertIntoDataSourceDirCommand', 'storage', 'path')"
-_FIRST_ARGUMENT = "array(substring_index(substr(simple_string, length(node_name) + 2), ', ', 1))"
-_WRITTEN = f"""
-    CASE WHEN simple_string RLIKE {_TABLE_ARGUMENT} THEN {_table_argument(0)}
-         WHEN simple_string RLIKE {_LOCATION_ARGUMENT}
-             THEN {_found(_FOLDER_KIND, _capture("simple_string", _LOCATION_ARGUMENT))}
-         WHEN simple_string RLIKE {_DBTABLE_ARGUMENT}
-             THEN {_found("'jdbc'", _capture("simple_string", _DBTABLE_ARGUMENT))}
-         WHEN node_name = 'Execute InsertIntoHadoopFsRelationCommand'
-             THEN {_found("'path'", _FIRST_ARGUMENT)} END"""
+def _flattened(plan_json: str) -> Column:
+    """A schema can't describe a tree of any depth, so this one step runs in Python, on Arrow batches.
 
+    The functions are local so that they travel with the task, and executors need no copy of this package.
+    """
 
-def logged_plans(log: DataFrame) -> DataFrame:
-    """The logged executions that have a plan, with its ``nodes`` as an array in preorder."""
+    def field(node: object, name: str, kind: type) -> object:
+        value = node.get(name) if isinstance(node, dict) else None
+        return value if isinstance(value, kind) else None
 
-    # A schema can't describe a tree of any depth, so this one step runs in Python. As a local
-    # function it travels with the task, and executors need no copy of this package.
-    def flatten(plan: str) -> list[tuple]:
-        def field(node: object, name: str, kind: type) -> object:
-            value = node.get(name) if isinstance(node, dict) else None
-            return value if isinstance(value, kind) else None
+    def text(node: object, name: str) -> bytes | None:
+        value = field(node, name, str)
+        # JSON can spell half a surrogate pair, which UTF-8 can't hold.
+        return None if value is None else value.encode(errors="replace")
 
-        nodes, waiting = [], [(json.loads(plan), None, 0)]
+    def preorder(plan: str) -> list[tuple]:
+        try:
+            nodes, waiting = [], [(json.loads(plan), None, 0)]
+        except ValueError:
+            return []
         while waiting:
             node, parent, depth = waiting.pop()
             if isinstance(node, dict):
                 number, children = len(nodes), field(node, "children", list) or []
-                texts = field(node, "nodeName", str), field(node, "simpleString", str)
-                location = field(node.get("metadata"), "Location", str)
-                nodes.append((number, parent, depth, *texts, location, not children))
+                texts = text(node, "nodeName"), text(node, "simpleString"), text(node.get("metadata"), "Location")
+                nodes.append((number, parent, depth, *texts, not children))
                 waiting.extend((child, number, depth + 1) for child in reversed(children))
         return nodes
 
-    started = eventlog.with_outcome(eventlog.pair_starts_and_ends(log, "sparkPlanInfo"))
-    nodes = F.udf(flatten, _NODES_TYPE, useArrow=True)("start.sparkPlanInfo")
-    return started.where("start.sparkPlanInfo IS NOT NULL").withColumn("nodes", nodes)
-
-
-def plan_nodes(plans: DataFrame) -> DataFrame:
-    """One row per node of ``logged_plans``."""
-    return plans.selectExpr(*EXECUTION_KEY, "inline(nodes)")
-
+    nodes_type = DataType.fromDDL(_NODES_TYPE)
+    arrow_type = to_arrow_type(nodes_type)
 
-def scans(plans: DataFrame, app_settings: DataFrame, connections: DataFrame) -> DataFrame:
-    """The distinct datasets that each of the ``logged_plans`` reads."""
-    found = plan_nodes(plans).selectExpr(*EXECUTION_KEY, f"inline(array({_READ}))")
-    named = _name(found, app_settings, connections)
-    return named.selectExpr(*EXECUTION_KEY, "type_name", "qualified_name").distinct()
+    def flatten(plans: pa.Array) -> pa.Array:
+        return pa.array([preorder(plan) for plan in plans.to_pylist()], arrow_type)
 
-
-def lineage_edges(plans: DataFrame, app_settings: DataFrame, connections: DataFrame) -> DataFrame:
-    """The lineage edges of the writing statements among the ``logged_plans``."""
-    writers = materialize(
-        plans.where(
-            f"""status = 'SUCCEEDED'
-                AND get(nodes, 0).node_name IN ({listed(f"Execute {command}" for command in PROCESS_COMMANDS)})
-                AND (get(nodes, 0).node_name != 'Execute CreateViewCommand'
-                     OR contains(get(nodes, 0).simple_string, 'PersistedView'))"""
-        ).selectExpr("app_id", "app_id || '.' || root_execution_id AS process_qn", "ended_at", "nodes")
-    )
-    found = (
-        writers.selectExpr("app_id", "process_qn", "inline(nodes)")
-        .selectExpr("*", "explode(IF(node_no = 0, array(true, false), array(true))) AS is_input")
-        .selectExpr("app_id", "process_qn", "is_input", f"inline(array(IF(is_input, {_READ}, {_WRITTEN})))")
-    )
-    roles = processes.assign_roles(_name(found, app_settings, connections).where("collecting"), "process_qn")
-    spans = writers.groupBy("process_qn").agg(*exprs("max(ended_at) AS ended_at"))
-    return processes.lineage_edges(roles, spans)
-
-
-def _name(found: DataFrame, app_settings: DataFrame, connections: DataFrame) -> DataFrame:
-    """Name what nodes mention. Logs hide JDBC URLs, so those come from the application's connections."""
-    urls = (
-        connections.groupBy(*exprs("app_id", "dbtable AS item"))
-        .agg(*exprs("min_by(url, conn_id) AS url"))
-    )
-    mentioned = found.selectExpr("*", "explode(items) AS item", "string(NULL) AS session_db").drop("items")
-    located = join_summary(mentioned, urls, ["app_id", "item"], "left")
-    located = located.withColumn("container", F.expr("IF(kind = 'jdbc', url, container)"))
-    return name_datasets(with_settings(located, app_settings))
+    return F.arrow_udf(flatten, nodes_type)(plan_json)

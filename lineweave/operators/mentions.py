@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from lineweave.functions import exprs, hbase, jdbc, listed, once, paths, tables
 from lineweave.operators.executions import with_verdict
 from lineweave.operators.settings import NAMING
+from lineweave.plans.joins import join_large
 
 # The relations that a plan's leaves can read.
 TABLE_LEAVES = ("HiveTableRelation", "HiveTableScanExec", "View")
@@ -91,7 +92,7 @@ def source_mentions(runs: DataFrame, *carry: str) -> DataFrame:
 def read_mentions(runs: DataFrame, plan_nodes: DataFrame, *carry: str) -> DataFrame:
     """What the tracked runs read according to their ``input_rule``."""
     readers = runs.where("tracked AND input_rule = 'leaves'").selectExpr(*_context(carry)).distinct()
-    return leaf_mentions(plan_nodes).join(readers, "execution_id").unionByName(source_mentions(runs, *carry))
+    return join_large(leaf_mentions(plan_nodes), readers, "execution_id").unionByName(source_mentions(runs, *carry))
 
 
 def write_mentions(runs: DataFrame, *carry: str) -> DataFrame:

@@ -96,11 +96,10 @@ def harvest_edges(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     return lineage_edges(process_roles(runs, plan_nodes), process_spans(runs))
 
 
-def dataset_edges(edges: DataFrame) -> DataFrame:
+def dataset_edges(edges: DataFrame, *more_aggregates: str) -> DataFrame:
     """Collapse the processes: one row per dataset that feeds another."""
-    return edges.groupBy(*EDGE).agg(
-        *exprs("count(*) AS n_processes", "min(ended_at) AS first_seen", "max(ended_at) AS last_seen")
-    )
+    seen = "min(ended_at) AS first_seen", "max(ended_at) AS last_seen"
+    return edges.groupBy(*EDGE).agg(*exprs("count(*) AS n_processes", *seen, *more_aggregates))
 
 
 def process_entities(runs: DataFrame, roles: DataFrame) -> DataFrame:

@@ -41,6 +41,17 @@ def rename_walks(events: DataFrame) -> DataFrame:
     return iterate(walks, _extend_walks, unfinished="onward IS NOT NULL").drop("onward")
 
 
+def vacated_names(events: DataFrame) -> DataFrame:
+    """The table names whose last event was a drop or a rename away from them."""
+    return (
+        _name_events(events)
+        .groupBy(*TABLE_KEY)
+        .agg(*exprs("max(struct(ts AS vacated_at, event_id, effect)) AS last"))
+        .selectExpr(*TABLE_KEY, "last.*")
+        .where("effect != 'replaced'")
+    )
+
+
 def _name_events(events: DataFrame) -> DataFrame:
     """One row per event and table name, with the ``effect`` on the table that bore the name."""
     touches = """CASE verdict

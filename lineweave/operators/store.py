@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from lineweave.functions import exprs, text
 from lineweave.functions.entities import KEY
 from lineweave.operators.definitions import relations_of
-from lineweave.plans.joins import first_per_key, join_summary
+from lineweave.plans.joins import first_per_key, join_large, join_summary
 
 POSITION = "struct(called_at, call_id)"
 
@@ -159,7 +159,7 @@ def compact(store_calls: DataFrame) -> DataFrame:
     """The calls, whole, that still determine the store; a deleted entity keeps its tombstone."""
     calls = keyed_calls(store_calls).selectExpr(*KEY, "op", "attributes", f"{POSITION} AS position")
     last_saves = calls.where("op = 'save'").groupBy(*KEY).agg(*exprs("max(position) AS last_save"))
-    since_save = join_summary(calls, last_saves, KEY).where("position >= last_save")
+    since_save = join_large(calls, last_saves, KEY).where("position >= last_save")
     purposes = "CASE WHEN op = 'update' THEN map_keys(attributes) WHEN op IN ('save', 'delete') THEN array('') END"
     kept = (
         since_save.selectExpr(*KEY, "op", "position", f"explode({purposes}) AS attribute")

@@ -137,7 +137,7 @@ def _with_attributes(wanted: DataFrame, spans: DataFrame) -> DataFrame:
     )
     entries = "collect_list(IF(attribute IS NULL, NULL, struct(attribute, value)))"
     return (
-        wanted.join(blocks, holds, "left")
+        wanted.join(blocks.hint("merge"), holds, "left")
         .groupBy(*wanted.columns)
         .agg(*exprs(f"map_from_entries(sort_array({entries})) AS attributes"))
     )

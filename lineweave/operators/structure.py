@@ -141,26 +141,35 @@ def importance(graph: DatasetGraph, damping: float, iterations: int) -> DataFram
     is held by one extra node, so an iteration is a single join and aggregation, with no action in
     between to add up the scores of the datasets without inputs.
     """
-    n = max(graph.nodes.count(), 1)
-    consumers = graph.nodes.selectExpr("node AS dst", "n_inputs")
-    along_edges = graph.edges.join(consumers, "dst").selectExpr("dst", "src AS taker", f"{damping}D / n_inputs AS part")
-    to_everyone = consumers.where("n_inputs = 0").selectExpr("dst", f"{_EVERYONE}L", f"{damping / n}D")
-    keep_alive = graph.nodes.sparkSession.range(1).selectExpr(f"{_EVERYONE}L", f"{_EVERYONE}L", "0D")
-    flows = materialize(
-        along_edges.union(to_everyone)
-        .union(keep_alive)
-        .selectExpr(f"explode(array(dst, {_EVERYONE}L)) AS node", "taker", "part")
-        .groupBy("node", "taker")
-        .agg(*exprs("sum(part) AS part", f"IF(taker = {_EVERYONE}, {(1 - damping) / n}D, 0) AS bonus"))
-    )
+    n = graph.nodes.count()
+    if n == 0:
+        return graph.nodes.selectExpr(*KEY, "0D AS score", "n_outputs AS n_consumers")
+    flows = materialize(_score_flows(graph, damping, n))
     # Grouping by the bonus too makes each join start from a shuffle, where hubs can be split.
-    takers, (received,) = exprs("taker AS node", "bonus AS given"), exprs("bonus + sum(held * part) AS held")
-    held = keep_alive.toDF("node", "taker", "part").selectExpr("node", f"{1 / n}D AS held")
+    takers, received = exprs("taker AS node", "bonus AS given"), exprs("bonus + sum(held * part) AS held")
+    held = flows.where(f"node = {_EVERYONE} AND taker = node").selectExpr("node", f"{1 / n}D AS held")
     for step in range(1, iterations + 1):
-        held = flows.join(held, "node").groupBy(*takers).agg(received)
+        held = flows.join(held, "node").groupBy(*takers).agg(*received)
         if step % _RANK_STEPS_PER_PASS == 0 or step == iterations:
             held = materialize(held)
-    share = held.where(f"node = {_EVERYONE}").first()["held"]
+    even_share = held.where(f"node = {_EVERYONE}").first().held
     return graph.nodes.join(held, "node", "left").selectExpr(
-        *KEY, f"nvl(held, 0) + {share!r}D AS score", "n_outputs AS n_consumers"
+        *KEY, f"nvl(held, 0) + {even_share!r}D AS score", "n_outputs AS n_consumers"
+    )
+
+
+def _score_flows(graph: DatasetGraph, damping: float, n: int) -> DataFrame:
+    """The ``part`` of what a ``node`` holds that goes to a ``taker``, who also gets a fixed ``bonus``.
+
+    Every dataset holds the even share too, so the extra node gives whatever any dataset gives.
+    """
+    givers = graph.nodes.selectExpr("node AS dst", "n_inputs")
+    to_inputs = graph.edges.join(givers, "dst").selectExpr("dst", "src AS taker", f"{damping}D / n_inputs AS part")
+    to_everyone = givers.selectExpr("dst", f"{_EVERYONE}L", f"IF(n_inputs = 0, {damping / n}D, 0)")
+    return (
+        to_inputs.union(to_everyone)
+        .selectExpr(f"explode(array(dst, {_EVERYONE}L)) AS node", "taker", "part")
+        .where(f"part > 0 OR node = {_EVERYONE}")
+        .groupBy("node", "taker")
+        .agg(*exprs("sum(part) AS part", f"IF(taker = {_EVERYONE}, {(1 - damping) / n}D, 0) AS bonus"))
     )

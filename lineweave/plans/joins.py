@@ -8,18 +8,27 @@ from lineweave.functions import exprs, once
 _STRIDE = 4096
 
 
-def reshuffled(rows: DataFrame, key: str) -> DataFrame:
+def reshuffled(rows: DataFrame, key: str | list[str]) -> DataFrame:
     """Hide that ``rows`` are already partitioned by ``key``, so that a join on it shuffles them anew.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
     aggregation or an earlier join would lend the join its partitioning and pin a hot key to one task.
     """
-    return rows.withColumn(key, F.expr(once(key)))
+    column = key if isinstance(key, str) else key[-1]
+    return rows.withColumn(column, F.expr(once(column)))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregate by the same key."""
-    return rows.join(reshuffled(summary, on if isinstance(on, str) else on[-1]), on, how)
+    return rows.join(reshuffled(summary, on), on, how)
+
+
+def join_large(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Like ``join_summary``, for sides that must never be broadcast.
+
+    Spark judges sizes by compressed files and overlooks exploded rows, so it can take a feed for small.
+    """
+    return left.join(reshuffled(right, on).hint("merge"), on, how)
 
 
 def first_per_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:

@@ -12,14 +12,13 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lineweave.functions import exprs
 from lineweave.plans.staging import materialize
 
 HOT_KEY_SETTING = "spark.lineweave.hotKeyRows"
 HOT_KEY_ROWS = 100_000
-_BROADCAST_KEYS = 10_000
+_LISTED_KEYS = 1000
 
 
 class Scan(NamedTuple):
@@ -72,19 +71,19 @@ class Timeline:
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
         """Find and slice the hot keys. This reads ``rows``, so materialize costly ones first."""
         conf = rows.sparkSession.conf
-        limit = int(conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-        hot = rows.groupBy(*key).agg(F.expr("count(*) AS _rows")).where(f"_rows > {limit}").drop("_rows")
-        if hot.isEmpty():
+        key_hash = f"xxhash64({', '.join(key)})"
+        sizes = rows.groupBy(*exprs(key_hash)).count()
+        hot = sizes.where(f"count > {int(conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))}").take(_LISTED_KEYS + 1)
+        if not hot:
             return cls(key, order, rows, None)
-        hot = materialize(hot)
-        if hot.count() <= _BROADCAST_KEYS:
-            hot = F.broadcast(hot)
+        # Slicing is right for any key, so if the hot ones are too many to list, all are sliced.
+        is_hot = f"{key_hash} IN ({', '.join(f'{row[0]}L' for row in hot)})" if len(hot) <= _LISTED_KEYS else "true"
         sliced = (
-            rows.join(hot, list(key), "left_semi")
+            rows.where(is_hot)
             .repartitionByRange(int(conf.get("spark.sql.shuffle.partitions")), *key, *order)
             .selectExpr("*", "spark_partition_id() AS _slice")
         )
-        return cls(key, order, rows.join(hot, list(key), "left_anti"), sliced)
+        return cls(key, order, rows.where(f"NOT {is_hot}"), sliced)
 
     @property
     def rows(self) -> DataFrame:

@@ -4,8 +4,9 @@ import pytest
 
 from lineweave import __main__ as command_line
 from lineweave.sources.warehouse import Warehouse
+from lineweave.streaming.store import StoreUpserts
 from tests.compare import rows_of
-from tests.estate import execution, leaf, write_estate
+from tests.estate import call, execution, leaf, write_estate, write_feed
 
 
 @pytest.fixture
@@ -28,3 +29,10 @@ def test_without_an_output_folder_rows_are_shown(folder, capsys):
 def test_the_help_describes_every_job():
     text = command_line.build_parser().format_help()
     assert all(name in text for name in command_line.find_jobs())
+
+
+def test_following_a_landing_folder(spark, folder, tmp_path):
+    write_feed(tmp_path / "landing" / "store_calls" / "first.parquet", "store_calls", [call(1, "save", "t")])
+    folders = ["--landing-dir", str(tmp_path / "landing"), "--output-dir", str(tmp_path / "out")]
+    command_line.main(["follow", folder, "--table", StoreUpserts.name, *folders])
+    assert rows_of(StoreUpserts.table_in(Warehouse(spark, tmp_path / "out")).read(), "qualified_name") == [("t",)]

@@ -103,3 +103,34 @@ def test_an_escaped_event_name_is_still_recognised(spark, tmp_path):
     escaped = start(0, node("Scan")).replace("ExecutionStart", "Execution\\u0053tart")
     executions = eventlog.eventlog_executions(spark, write_estate(tmp_path, listener_log=[line(1, escaped)]))
     assert rows_of(executions, "execution_id", "status") == [(0, "UNFINISHED")]
+
+
+def test_commands_are_found_where_spark_itself_prints_them(spark, tmp_path):
+    def bare(command: str, *blocks: str) -> dict:
+        name = f"Execute {command}"
+        texts = [f"{name}\nOutput: []", f"{command}\nArguments: {blocks[0]}", *blocks[1:]]
+        description = "== Physical Plan ==\n" + "".join(f"\n({n}) {text}\n" for n, text in enumerate(texts, 1))
+        return {"sparkPlanInfo": {"nodeName": name, "simpleString": name}, "physicalPlanDescription": description}
+
+    insert = node("Execute InsertIntoHiveTable", "`spark_catalog`.`db`.`a`", node("Scan orc spark_catalog.db.source"))
+    plans = [
+        {"sparkPlanInfo": node("AdaptiveSparkPlan", "isFinalPlan=false", insert)},
+        bare("CreateTableLikeCommand", "`db`.`b`, `db`.`source`, Storage(), false"),
+        bare("LoadDataCommand", "`spark_catalog`.`db`.`c`, /in/names.txt, true"),
+        bare(
+            "CreateViewCommand",
+            "`spark_catalog`.`db`.`d`, SELECT *\nFROM source, false, PersistedView",
+            "LogicalRelation\nArguments: orc, [k#1], `spark_catalog`.`db`.`source`, false",
+        ),
+    ]
+    events = [{"Event": f"{SQL_EVENT}Start", "executionId": n} | plan for n, plan in enumerate(plans)]
+    events += [{"Event": f"{SQL_EVENT}End", "executionId": n} for n in range(len(plans))]
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "app").write_text("\n".join(map(json.dumps, events)))
+    edges = eventlog.eventlog_lineage(spark, write_estate(tmp_path), log_dir=str(tmp_path / "logs"))
+    assert rows_of(edges, "output_qn", "input_qn") == [
+        ("app.db.a", "app.db.source"),
+        ("app.db.b", "app.db.source"),
+        ("app.db.c", "file:/in/names.txt"),
+        ("app.db.d", "app.db.source"),
+    ]
