@@ -1,6 +1,11 @@
 """Names of files and folders."""
 
+from lineweave.functions import listed
+
 PATH_TYPES = ("hdfs_path", "fs_path")
+IS_FILE = f"type_name IN ({listed(PATH_TYPES)})"
+# Exports to a directory are typed as storage descriptors, but named by their folder too.
+IS_LOCATION = f"type_name IN ({listed(PATH_TYPES)}, 'spark_storagedesc')"
 
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
 

@@ -4,8 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.functions import listed, quoted
-from lineweave.functions.tables import TABLE_TYPES
+from lineweave.functions import quoted
+from lineweave.functions.tables import IS_TABLE
 from lineweave.jobs.inputs import Inputs
 from lineweave.models import access, domains, forecasts, lost_lineage, owners
 from lineweave.operators import processes, structure
@@ -17,7 +17,9 @@ from lineweave.sources.warehouse import Warehouse
 _LOG_SECONDS_LIMIT = 30
 
 
-def failure_risk(spark: SparkSession, input_dir: str, output_dir: str | None = None, held_out_days: int = 7) -> DataFrame:
+def failure_risk(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, held_out_days: int = 7
+) -> DataFrame:
     """Train and save a model of failure, score the latest days with it, and store how well it ranks them."""
     output = Warehouse(spark, output_dir)
     _, scored, model_dir = _forecast("failure_risk", forecasts.FAILURE, Inputs(spark, input_dir), output, held_out_days)
@@ -59,7 +61,7 @@ def owner_suggestions(spark: SparkSession, input_dir: str, output_dir: str | Non
 def data_domains(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the tables into domains that mostly feed each other, judging by lineage alone."""
     inputs = Inputs(spark, input_dir)
-    roles = processes.process_roles(inputs.runs, inputs["plan_nodes"]).where(f"type_name IN ({listed(TABLE_TYPES)})")
+    roles = processes.process_roles(inputs.runs, inputs["plan_nodes"]).where(IS_TABLE)
     graph = DatasetGraph(processes.lineage_edges(roles).drop("process_qn"))
     return structure.name_groups(domains.find_domains(graph.edges), graph.nodes, "domain")
 

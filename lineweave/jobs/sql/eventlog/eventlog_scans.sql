@@ -15,7 +15,8 @@ logged AS (
     FROM nodes WHERE starts_with(node_name, 'Scan ') AND NOT of_table AND NOT of_jdbc
     UNION ALL SELECT app_id, execution_id, 'path', NULL, string_split(simple_string, ', ')[2]
     FROM nodes WHERE node_name = 'Execute LoadDataCommand'
-    UNION ALL SELECT app_id, execution_id, 'table', string_split(second_table, '`')[4], string_split(second_table, '`')[6]
+    UNION ALL SELECT app_id, execution_id, 'table',
+        string_split(second_table, '`')[4], string_split(second_table, '`')[6]
     FROM nodes WHERE node_name = 'Execute CreateTableLikeCommand'
 )
 SELECT * FROM ({{named_log_mentions}})

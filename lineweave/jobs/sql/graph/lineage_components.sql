@@ -1,6 +1,7 @@
 WITH RECURSIVE edges AS MATERIALIZED ({{graph_edges}}),
 nodes AS MATERIALIZED (
-    SELECT node, row_number() OVER (ORDER BY node) AS id FROM (SELECT src AS node FROM edges UNION SELECT dst FROM edges)
+    SELECT node, row_number() OVER (ORDER BY node) AS id
+    FROM (SELECT src AS node FROM edges UNION SELECT dst FROM edges)
 ),
 links AS MATERIALIZED (
     SELECT unnest([a.id, b.id]) AS src, unnest([b.id, a.id]) AS dst

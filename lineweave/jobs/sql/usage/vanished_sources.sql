@@ -3,16 +3,16 @@ WITH vacated AS (
     QUALIFY row_number() OVER (PARTITION BY catalog_key, db_name, table_name ORDER BY ts DESC, event_id DESC) = 1
         AND effect <> 'replaced'
 ),
-views AS (
+builds AS (
     SELECT d.*, ended_at FROM ({{written_datasets}}) d JOIN ({{judged_executions}}) USING (execution_id)
-    WHERE d.command = 'CreateViewCommand'
+    WHERE d.table_name IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY catalog_key, db_name, table_name
                                ORDER BY ended_at DESC, execution_id DESC) = 1
 )
-SELECT v.type_name AS view_type, v.qualified_name AS view_qn, v.execution_id, s.qualified_name AS source_qn,
-    effect AS cause, event_id, ts AS broken_at
+SELECT b.type_name, b.qualified_name, b.execution_id, s.qualified_name AS source_qn,
+    effect AS cause, event_id, ts AS vacated_at
 FROM ({{read_datasets}}) s JOIN vacated USING (catalog_key, db_name, table_name)
-JOIN views v ON v.execution_id = s.execution_id
-WHERE ts > v.ended_at AND NOT EXISTS (
-    SELECT 1 FROM vacated own WHERE own.catalog_key = v.catalog_key AND own.db_name = v.db_name
-        AND own.table_name = v.table_name AND own.ts > v.ended_at)
+JOIN builds b ON b.execution_id = s.execution_id
+WHERE ts > b.ended_at AND NOT EXISTS (
+    SELECT 1 FROM vacated own WHERE own.catalog_key = b.catalog_key AND own.db_name = b.db_name
+        AND own.table_name = b.table_name AND own.ts > b.ended_at)

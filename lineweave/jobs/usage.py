@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lineweave.functions.entities import KEY
+from lineweave.functions.paths import IS_FILE
 from lineweave.jobs.inputs import Inputs
 from lineweave.operators import health, mentions, provenance, similarity, usage
 from lineweave.sources.warehouse import Warehouse
@@ -47,7 +48,7 @@ def tables_read_together(spark: SparkSession, input_dir: str) -> DataFrame:
     """The pairs of tables that several statements read together, to suggest related tables."""
     inputs = Inputs(spark, input_dir)
     reads = mentions.inputs(inputs.runs, inputs["plan_nodes"], "process_qn")
-    return similarity.read_together(reads.where(f"NOT {usage.IS_FILE}"))
+    return similarity.read_together(reads.where(f"NOT {IS_FILE}"))
 
 
 def approx_dataset_audience(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,10 +91,10 @@ def write_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return provenance.write_conflicts(Inputs(spark, input_dir).process_datasets("started_at", "ended_at", "app_id"))
 
 
-def broken_views(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The views that would fail today, because a table that they read has since been dropped or renamed."""
+def vanished_sources(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The tables and views that can't be built as last time, because a source was dropped or renamed since."""
     inputs = Inputs(spark, input_dir)
-    return health.broken_views(inputs.runs, inputs["plan_nodes"], inputs.events)
+    return health.vanished_sources(inputs.runs, inputs["plan_nodes"], inputs.events)
 
 
 def failed_refreshes(spark: SparkSession, input_dir: str) -> DataFrame:

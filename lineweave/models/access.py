@@ -6,24 +6,26 @@ within the day. Files are compared by their folder with digits masked, since the
 
 from pyspark.sql import DataFrame
 
-from lineweave.functions import exprs, listed, paths, times
+from lineweave.functions import exprs, times
+from lineweave.functions.paths import IS_LOCATION
+from lineweave.functions.tables import IS_TABLE
 from lineweave.operators import mentions
-from lineweave.operators.reach import IS_TABLE
 from lineweave.plans.joins import join_summary
 from lineweave.plans.staging import materialize
 from lineweave.plans.timeline import Timeline, running_count
 
 EXPORT_BONUS_BITS = 2.0
 
-_IS_LOCATION = f"type_name IN ({listed((*paths.PATH_TYPES, 'spark_storagedesc'))})"
+# A dataset's family is its name without partition folders, file name and digits. The family's area is
+# its database or its parent folder.
 _FOLDER = r"regexp_replace(qualified_name, r'(?s)/[^/]*=.*|(?<=[^/])/[^/]*\.[^/]*\z|/+\z', '')"
-_FAMILY = f"regexp_replace(IF({_IS_LOCATION}, {_FOLDER}, qualified_name), '[0-9]+', '#')"
+_FAMILY = f"regexp_replace(IF({IS_LOCATION}, {_FOLDER}, qualified_name), '[0-9]+', '#')"
 _AREA = rf"""
-    CASE WHEN {_IS_LOCATION} THEN regexp_replace(family, r'/[^/]*\z', '')
+    CASE WHEN {IS_LOCATION} THEN regexp_replace(family, r'/[^/]*\z', '')
          WHEN type_name = 'spark_table' THEN regexp_replace(family, r'\.[^.]*\z', '')
          ELSE regexp_extract(family, '^[^.:]*', 0) END"""
 
-# The circles within which earlier visits are counted: a name, and what visits must share to count.
+# The circles within which other visits are counted: a name, and what visits must share to count.
 _CIRCLES = {
     f"{actor}_{reach}": [column, *shared]
     for actor, column in (("user", "exec_user"), ("job", "job"))
@@ -33,7 +35,7 @@ _VISIT = ["day", "exec_user", "job", "access", "type_name", "family"]
 
 
 def unusual_access(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
-    """The accesses that their user made on no other day, ranked by ``score``, the surprise in bits."""
+    """The accesses whose dataset is new to the user or whose area is new to the job, most surprising first."""
     visits = materialize(_visits(runs, plan_nodes))
     score = f"({_surprise('user')} + {_surprise('job')}) / 2 + IF(access = 'export', {EXPORT_BONUS_BITS}, 0)"
     reason = """CASE WHEN user_all = 0 THEN 'user_without_history'
@@ -68,11 +70,12 @@ def _visits(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     known = runs.where("exec_user IS NOT NULL")
     reads = mentions.inputs(known, plan_nodes, *carry).selectExpr("*", "'read' AS access")
     exports = mentions.outputs(known, *carry).where(f"NOT {IS_TABLE}").selectExpr("*", "'export' AS access")
+    example = "min(struct(execution_id, qualified_name))"
     return (
         reads.union(exports)
         .selectExpr("*", f"{times.utc_date('ended_at')} AS day", "app_name AS job", f"{_FAMILY} AS family")
         .groupBy(*_VISIT)
-        .agg(*exprs("count(DISTINCT execution_id) AS n_executions", "min(struct(execution_id, qualified_name)) AS example"))
+        .agg(*exprs("count(DISTINCT execution_id) AS n_executions", f"{example} AS example"))
         .selectExpr("*", f"{_AREA} AS area", "monotonically_increasing_id() AS visit")
     )
 

@@ -69,7 +69,8 @@ def examples(target: Target, executions: DataFrame, plan_nodes: DataFrame, held_
     eligible = executions.where(target.eligible)
     (latest,) = eligible.selectExpr("nvl(max(unix_micros(ended_at)), 0)").first()
     plans = (
-        plan_nodes.selectExpr("execution_id", "node_id", "node_kind", "is_leaf", "leaf_kind", "array_size(input_files) AS files")
+        plan_nodes.withColumn("files", *exprs("array_size(input_files)"))
+        .select("execution_id", "node_id", "node_kind", "is_leaf", "leaf_kind", "files")
         .distinct()
         .groupBy("execution_id")
         .agg(*exprs(*(f"{count} AS {name}" for name, count in PLAN_COUNTS.items())))

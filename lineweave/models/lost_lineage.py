@@ -6,13 +6,14 @@ plans are sound, by checking the same evidence against their real inputs.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lineweave.functions import exprs, hbase
 from lineweave.functions.entities import KEY
 from lineweave.operators import mentions, processes
 from lineweave.operators.executions import with_verdict
 from lineweave.operators.plan_nodes import plan_defects
-from lineweave.operators.processes import EDGE
+from lineweave.operators.processes import EDGE, INPUT, OUTPUT
 from lineweave.operators.quarantine import skipped_leaves
 from lineweave.operators.settings import NAMING
 from lineweave.plans.joins import join_summary
@@ -21,7 +22,6 @@ from lineweave.plans.staging import concurrently, materialize
 # An input is habitual for an output if at least this share of its sound processes read it.
 HABIT_SHARE = 0.2
 
-_INPUT, _OUTPUT = EDGE[:2], EDGE[2:]
 _NAME_IN_TEXT = r"r'(?iU)\b(?:FROM|JOIN|Relation|Scan)\s+((?:[\w:]+\.)*+[\w:]++)(?!\.)'"
 _SHARE_BANDS = 4
 
@@ -29,40 +29,44 @@ _SHARE_BANDS = 4
 def suggest_edges(runs: DataFrame, plan_nodes: DataFrame, min_confidence: float) -> DataFrame:
     """Edges that the harvest lacks and that are probably real, with their ``gap`` and ``evidence``."""
     members = with_verdict(runs, "process").where("input_rule = 'leaves'")
+    # A sound process is taken out of its own history, so that it is judged as a damaged one would be.
+    share = "try_divide(readers - int(gap IS NULL AND harvested IS TRUE), writers - int(gap IS NULL))"
+    situation = f"struct(has_text, in_text, nvl(ceil(share * {_SHARE_BANDS}), 0) AS band)"
+    candidates = _candidates(members, plan_nodes).selectExpr("*", f"{share} AS share")
+    candidates = materialize(candidates.selectExpr("*", f"{situation} AS situation"))
+    trust = (
+        candidates.groupBy("situation")
+        .agg(*exprs("(count_if(gap IS NULL AND harvested) + 0.5D) / (count_if(gap IS NULL) + 1) AS confidence"))
+        .where(f"confidence >= {min_confidence}")
+    )
+    evidence = "concat_ws('+', IF(in_text, 'text', NULL), IF(share > 0, 'history', NULL)) AS evidence"
+    missing = candidates.where("gap IS NOT NULL AND harvested IS NULL")
+    # There are at most 2 * 2 * (_SHARE_BANDS + 1) situations.
+    return missing.join(F.broadcast(trust), "situation").selectExpr("process_qn", *EDGE, "gap", evidence, "confidence")
+
+
+def _candidates(members: DataFrame, plan_nodes: DataFrame) -> DataFrame:
+    """Every edge of any process for which there is evidence, and whether it was ``harvested``."""
     named = mentions.name_datasets(processes.process_mentions(members, plan_nodes))
     named, gaps, words = concurrently(
-        runs.sparkSession,
+        members.sparkSession,
         lambda: materialize(named.selectExpr("process_qn", "is_input", "kind", "item", *KEY)),
         lambda: materialize(_gaps(members, plan_nodes)),
         lambda: materialize(_names_in_text(members)),
     )
     roles = materialize(processes.assign_roles(named, "process_qn"))
-    inputs = roles.where("role = 'input'").select("process_qn", *KEY).toDF("process_qn", *_INPUT)
-    writes = materialize(
-        roles.where("role = 'output'")
-        .select("process_qn", *KEY)
-        .toDF("process_qn", *_OUTPUT)
-        .join(gaps, "process_qn", "left")
-        .join(words.selectExpr("process_qn", "true AS has_text").distinct(), "process_qn", "left")
-    )
-    candidates = materialize(
+    inputs = roles.where("role = 'input'").select("process_qn", *KEY).toDF("process_qn", *INPUT)
+    outputs = roles.where("role = 'output'").select("process_qn", *KEY).toDF("process_qn", *OUTPUT)
+    with_text = words.selectExpr("process_qn", "true AS has_text").distinct()
+    writes = materialize(join_summary(outputs, gaps.join(with_text, "process_qn", "full"), "process_qn", "left"))
+    return (
         _habitual_inputs(writes, inputs, named, words)
         .unionByName(_tables_in_text(writes, roles, words), allowMissingColumns=True)
         .groupBy("process_qn", *EDGE, "gap", "has_text")
         .agg(*exprs("bool_or(in_text) AS in_text", "max(readers) AS readers", "max(writers) AS writers"))
         .where("input_qn != output_qn")
-        .join(inputs.selectExpr("*", "true AS harvested"), ["process_qn", *_INPUT], "left")
-        .selectExpr("*", "try_divide(readers - int(gap IS NULL AND harvested IS TRUE), writers - int(gap IS NULL)) AS share")
-        .selectExpr("*", f"struct(has_text IS TRUE AS has_text, in_text, nvl(ceil(share * {_SHARE_BANDS}), 0) AS band) AS case")
-    )
-    trust = (
-        candidates.groupBy("case")
-        .agg(*exprs("(count_if(gap IS NULL AND harvested) + 0.5D) / (count_if(gap IS NULL) + 1) AS confidence"))
-        .where(f"confidence >= {min_confidence}")
+        .join(inputs.selectExpr("*", "true AS harvested"), ["process_qn", *INPUT], "left")
     )
-    evidence = "concat_ws('+', IF(in_text, 'text', NULL), IF(share > 0, 'history', NULL)) AS evidence"
-    missing = candidates.where("gap IS NOT NULL AND harvested IS NULL")
-    return join_summary(missing, trust, "case").selectExpr("process_qn", *EDGE, "gap", evidence, "confidence")
 
 
 def _gaps(members: DataFrame, plan_nodes: DataFrame) -> DataFrame:
@@ -96,18 +100,18 @@ def _tables_in_text(writes: DataFrame, roles: DataFrame, words: DataFrame) -> Da
 def _habitual_inputs(writes: DataFrame, inputs: DataFrame, named: DataFrame, words: DataFrame) -> DataFrame:
     """The usual inputs of each write's output, and whether the text has the word that plans use for them."""
     sound = writes.where("gap IS NULL")
-    writers = sound.groupBy(*_OUTPUT).agg(*exprs("count(*) AS writers"))
+    writers = sound.groupBy(*OUTPUT).agg(*exprs("count(*) AS writers"))
     readers = sound.join(inputs, "process_qn").groupBy(*EDGE).agg(*exprs("count(*) AS readers"))
     spellings = (
         named.where("kind IN ('jdbc', 'hbase')")
         .groupBy(*exprs("type_name AS input_type", "qualified_name AS input_qn"))
         .agg(*exprs(f"min(IF(kind = 'jdbc', lower(item), {hbase.name(hbase.table('item'))})) AS word"))
     )
-    habits = join_summary(readers, writers, _OUTPUT).where(f"readers >= writers * {HABIT_SHARE}")
-    habits = join_summary(habits, spellings, _INPUT, "left")
+    habits = join_summary(readers, writers, OUTPUT).where(f"readers >= writers * {HABIT_SHARE}")
+    habits = join_summary(habits, spellings, INPUT, "left")
     said = words.selectExpr("process_qn", "lower(word) AS word", "true AS said").distinct()
     return (
-        writes.join(habits, _OUTPUT)
+        writes.join(habits, OUTPUT)
         .join(said, ["process_qn", "word"], "left")
-        .selectExpr(*writes.columns, *_INPUT, "readers", "writers", "said IS TRUE AS in_text")
+        .selectExpr(*writes.columns, *INPUT, "readers", "writers", "said IS TRUE AS in_text")
     )

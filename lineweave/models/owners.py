@@ -50,8 +50,7 @@ def suggest_owners(catalog_tables: DataFrame, runs: DataFrame, plan_nodes: DataF
         _peer_votes(described)
         .unionByName(by_users.where("candidate IS NOT NULL"))
         .groupBy("table_id", "candidate")
-        # Decimal sums are exact in any order, which keeps ties from depending on the partitioning.
-        .agg(*exprs("sum(CAST(weight * share AS decimal(12, 9))) AS support", "sum(decimal(weight * 10)) / 10 AS weight"))
+        .agg(*exprs(f"{_exact_sum('weight * share')} AS support", f"{_exact_sum('weight')} AS weight"))
         .groupBy("table_id")
         .agg(
             *exprs(
@@ -74,6 +73,11 @@ def accuracy(suggestions: DataFrame) -> DataFrame:
     )
 
 
+def _exact_sum(value: str) -> str:
+    """Decimal sums are the same in any order, which keeps ties from depending on the partitioning."""
+    return f"sum(CAST({value} AS decimal(8, 6)))"
+
+
 def _main_users(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     """Per table, the user behind most of its writes and the one behind most reads, with their shares."""
 
@@ -81,8 +85,9 @@ def _main_users(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
         user = f"(min(struct(-n, exec_user)) FILTER (WHERE {side})).exec_user"
         return f"struct({user} AS user, max(n) FILTER (WHERE {side}) / sum(n) FILTER (WHERE {side}) AS share)"
 
+    by_known_users = runs.where("tracked AND exec_user != ''")
     return (
-        mentions.all_mentions(runs.where("tracked AND exec_user != ''"), plan_nodes.where("tbl IS NOT NULL"), "exec_user")
+        mentions.all_mentions(by_known_users, plan_nodes.where("tbl IS NOT NULL"), "exec_user")
         .where("kind = 'table'")
         .selectExpr("*", f"{tables.database('container')} AS db_name", f"{tables.folded('item')} AS table_name")
         .groupBy(*TABLE_KEY, "is_input", "exec_user")
@@ -109,8 +114,9 @@ def _peer_votes(described: DataFrame) -> DataFrame:
         .groupBy(*exprs(*group, "known_owner AS candidate"))
         .agg(*exprs("count(*) AS votes"))
     )
+    place = "row_number() OVER (PARTITION BY grouping, traits ORDER BY votes DESC, candidate)"
     leaders = (
-        tallies.selectExpr("*", "row_number() OVER (PARTITION BY grouping, traits ORDER BY votes DESC, candidate) AS place")
+        tallies.selectExpr("*", f"{place} AS place")
         .where("place <= 2")
         .join(tallies.groupBy(*group).agg(*exprs("sum(votes) AS voters")), group)
     )

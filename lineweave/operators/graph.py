@@ -1,10 +1,12 @@
 """The dataset graph, with numbers in place of names so that iterations shuffle small rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs
 from lineweave.functions.entities import KEY
-from lineweave.operators.processes import EDGE
+from lineweave.operators.processes import EDGE, INPUT, OUTPUT
 from lineweave.plans.staging import materialize
 
 
@@ -16,15 +18,12 @@ class DatasetGraph:
 
     def __init__(self, lineage: DataFrame):
         named = materialize(lineage.distinct())
-        ends = "stack(2, input_type, input_qn, true, output_type, output_qn, false) AS (type_name, qualified_name, feeds)"
-        self.nodes = number_datasets(
-            named.selectExpr(ends)
-            .groupBy(*KEY)
-            .agg(*exprs("count_if(NOT feeds) AS n_inputs", "count_if(feeds) AS n_outputs"))
-        )
-        sources = self.nodes.selectExpr("node AS src", "type_name AS input_type", "qualified_name AS input_qn")
-        targets = sources.toDF("dst", "output_type", "output_qn")
-        self.edges = materialize(named.join(sources, EDGE[:2]).join(targets, EDGE[2:]).drop(*EDGE))
+        ends = named.selectExpr("stack(2, input_type, input_qn, true, output_type, output_qn, false)")
+        degrees = exprs("count_if(NOT feeds) AS n_inputs", "count_if(feeds) AS n_outputs")
+        self.nodes = number_datasets(ends.toDF(*KEY, "feeds").groupBy(*KEY).agg(*degrees))
+        numbers = self.nodes.select("node", *KEY)
+        numbered = named.join(numbers.toDF("src", *INPUT), INPUT).join(numbers.toDF("dst", *OUTPUT), OUTPUT)
+        self.edges = materialize(numbered.drop(*EDGE))
 
 
 def number_datasets(datasets: DataFrame) -> DataFrame:
@@ -33,11 +32,10 @@ def number_datasets(datasets: DataFrame) -> DataFrame:
     return materialize(ordered.selectExpr("monotonically_increasing_id() AS node", "*"))
 
 
-def with_names(rows: DataFrame, nodes: DataFrame, **names: tuple[str, str]) -> DataFrame:
+def with_names(rows: DataFrame, nodes: DataFrame, **names: Sequence[str]) -> DataFrame:
     """For each given column of node numbers, add the type and qualified name under the two names given."""
-    for column, (type_name, qualified_name) in names.items():
-        named = nodes.selectExpr(f"node AS {column}", f"type_name AS {type_name}", f"qualified_name AS {qualified_name}")
-        rows = rows.join(named, column)
+    for column, type_and_name in names.items():
+        rows = rows.join(nodes.select("node", *KEY).toDF(column, *type_and_name), column)
     return rows
 
 

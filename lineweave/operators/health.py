@@ -1,4 +1,4 @@
-"""Datasets that need attention: views that lost a source, and refreshes that keep failing."""
+"""Datasets that need attention: those that lost a source, and refreshes that keep failing."""
 
 from pyspark.sql import DataFrame
 
@@ -11,39 +11,30 @@ from lineweave.plans.joins import join_summary
 from lineweave.plans.staging import materialize
 
 
-def broken_views(runs: DataFrame, plan_nodes: DataFrame, events: DataFrame) -> DataFrame:
-    """Each existing view and source table that was dropped or renamed after the view's last definition."""
+def vanished_sources(runs: DataFrame, plan_nodes: DataFrame, events: DataFrame) -> DataFrame:
+    """Each existing table or view with each source of its latest build that was dropped or renamed since."""
     vacated = materialize(renames.vacated_names(events))
-    definitions = with_verdict(runs, "process").where("command = 'CreateViewCommand' AND out_table IS NOT NULL")
-    view = "struct(ended_at AS defined_at, execution_id, type_name AS view_type, qualified_name AS view_qn)"
-    views = (
-        definitions.selectExpr("ended_at", "execution_id", *resolved_table("out_db", "out_table"))
+    touched = materialize(
+        mentions.all_mentions(with_verdict(runs, "process"), plan_nodes.where("tbl IS NOT NULL"), "ended_at")
+        .where("kind = 'table' AND item IS NOT NULL")
+        .selectExpr("execution_id", "ended_at", "is_input", *resolved_table("container", "item"))
+        .distinct()
+    )
+    builds = (
+        touched.where("NOT is_input")
         .groupBy(*TABLE_KEY)
-        .agg(*exprs(f"max({view}) AS view"))
+        .agg(*exprs("max(struct(ended_at, execution_id, type_name, qualified_name)) AS build"))
         .join(vacated, TABLE_KEY, "left")
-        .where("(vacated_at > view.defined_at) IS NOT TRUE")
-        .select("view.*")
-    )
-    sources = (
-        mentions.read_mentions(definitions, plan_nodes)
-        .where("kind = 'table'")
-        .selectExpr("execution_id", *resolved_table("container", "item"))
-        .distinct()
+        .where("(vacated_at > build.ended_at) IS NOT TRUE")
+        .select("build.*")
     )
-    return (
-        sources.join(vacated, TABLE_KEY)
-        .join(views, "execution_id")
-        .where("vacated_at > defined_at")
-        .selectExpr(
-            "view_type",
-            "view_qn",
-            "execution_id",
-            "qualified_name AS source_qn",
-            "effect AS cause",
-            "event_id",
-            "vacated_at AS broken_at",
-        )
+    lost = (
+        touched.where("is_input")
+        .join(vacated, TABLE_KEY)
+        .where("vacated_at > ended_at")
+        .selectExpr("execution_id", "qualified_name AS source_qn", "effect AS cause", "event_id", "vacated_at")
     )
+    return builds.join(lost, "execution_id").select(*KEY, *lost.columns)
 
 
 def failed_refreshes(runs: DataFrame) -> DataFrame:

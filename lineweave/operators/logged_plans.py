@@ -46,14 +46,15 @@ def completed_plans(log: DataFrame) -> DataFrame:
     arguments = f"regexp_extract({description}, {_COMMAND_BLOCK}, 1)"
     arguments = f"regexp_replace({arguments}, {_TABLE_WITHOUT_CATALOG}, '`spark_catalog`.$0')"
     command = _node("nodes[0].node_name", f"concat_ws(' ', nodes[0].node_name, {arguments})")
-    relation = _node("'Scan table ' || replace(name, '`', '')")
-    described = f"array({command}) || transform(regexp_extract_all({description}, {_RELATION_BLOCK}), name -> {relation})"
+    scan = _node("'Scan table ' || replace(name, '`', '')")
+    scans = f"transform(regexp_extract_all({description}, {_RELATION_BLOCK}), name -> {scan})"
     unwrapped = "filter(nodes, n -> NOT n.node_name <=> 'AdaptiveSparkPlan')"
+    texts_only = _node("n.node_name", "n.simple_string", "n.location")
     is_bare = f"size(nodes) = 1 AND nodes[0].simple_string = nodes[0].node_name AND {description} IS NOT NULL"
     return (
         logged_plans(log, "physicalPlanDescription")
-        .withColumn("nodes", F.expr(f"transform({unwrapped}, n -> {_node('n.node_name', 'n.simple_string', 'n.location')})"))
-        .withColumn("nodes", F.expr(once(f"IF({is_bare}, {described}, nodes)")))
+        .withColumn("nodes", F.expr(f"transform({unwrapped}, n -> {texts_only})"))
+        .withColumn("nodes", F.expr(once(f"IF({is_bare}, array({command}) || {scans}, nodes)")))
     )
 
 

@@ -11,7 +11,9 @@ from lineweave.operators import mentions
 from lineweave.operators.executions import apply_custom_rules, with_verdict
 from lineweave.plans.joins import join_summary, reshuffled
 
-EDGE = ["input_type", "input_qn", "output_type", "output_qn"]
+INPUT = ["input_type", "input_qn"]
+OUTPUT = ["output_type", "output_qn"]
+EDGE = [*INPUT, *OUTPUT]
 
 _TYPES = f"array({listed(mentions.DATASET_TYPES)})"
 

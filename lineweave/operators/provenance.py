@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs, times
 from lineweave.functions.entities import KEY
-from lineweave.operators.usage import IS_FILE
+from lineweave.functions.paths import IS_FILE
 from lineweave.plans.joins import explode_range, join_summary
 from lineweave.plans.staging import materialize
 from lineweave.plans.timeline import Timeline, previous, running_count
@@ -132,5 +132,6 @@ def _numbered_writes(datasets: DataFrame) -> DataFrame:
         .scan(app_before=previous("IF(starts, app_id, NULL)"))
         .scan(number=running_count("starts"), turn=running_count("starts AND NOT app_id <=> app_before"))
         .rows.groupBy(*write)
-        .agg(*exprs("min(number) AS number", "max(number) AS last_number", "min(turn) AS turn", "max(turn) AS last_turn"))
+        .agg(*exprs("min(number)", "max(number)", "min(turn)", "max(turn)"))
+        .toDF(*write, "number", "last_number", "turn", "last_turn")
     )

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from lineweave.functions import exprs, listed, set_fingerprint
+from lineweave.functions import exprs, set_fingerprint
 from lineweave.functions.entities import KEY
-from lineweave.functions.tables import TABLE_TYPES
-from lineweave.operators.graph import DatasetGraph, with_mirror_image, with_names
+from lineweave.functions.tables import IS_TABLE
+from lineweave.operators.graph import DatasetGraph, number_datasets, with_mirror_image, with_names
 from lineweave.plans.iteration import propagate
 from lineweave.plans.staging import materialize
 
-IS_TABLE = f"type_name IN ({listed(TABLE_TYPES)})"
-
 _ONE_MORE_HOP = "value + 1"
 _SKETCH_LG_SIZE = 11
+_DISTANCE = -1
 
 
 def closure(graph: DatasetGraph) -> DataFrame:
@@ -58,7 +57,7 @@ def root_sources(graph: DatasetGraph) -> DataFrame:
             )
         )
     )
-    named = with_names(summary, graph.nodes, node=tuple(KEY), nearest=("nearest_type", "nearest_root_qn"))
+    named = with_names(summary, graph.nodes, node=KEY, nearest=("nearest_type", "nearest_root_qn"))
     return named.selectExpr(*KEY, "root_type", "n_roots", "nearest_hops", "farthest_hops", "nearest_root_qn")
 
 
@@ -95,7 +94,7 @@ def trace(graph: DatasetGraph, requests: DataFrame) -> DataFrame:
         .selectExpr("start", "hit", "route.*")
     )
     found = (
-        with_names(hits, graph.nodes, hit=tuple(KEY), via=("via_type", "via_qn"))
+        with_names(hits, graph.nodes, hit=KEY, via=("via_type", "via_qn"))
         .join(located, "start")
         .where("hops <= max_hops")
         .selectExpr("request_id", *KEY, "hops", "via_type", "via_qn")
@@ -119,18 +118,33 @@ def taint_spread(timed_graph: DatasetGraph, requests: DataFrame) -> DataFrame:
         .groupBy("origin", "dst")
         .agg(*exprs("min(struct(ended_at AS tainted_at, process_qn)) AS first"))
     )
-    named = with_names(hits, timed_graph.nodes, dst=tuple(KEY)).join(located, "origin")
+    named = with_names(hits, timed_graph.nodes, dst=KEY).join(located, "origin")
     starts = incidents.selectExpr("request_id", *KEY, "since", "NULL")
     return named.selectExpr("request_id", *KEY, "first.*").union(starts)
 
 
 def marked_reach(graph: DatasetGraph, marked: DataFrame) -> DataFrame:
-    """The datasets that are ``marked`` or downstream of marked ones: how near, and of how many."""
-    seeds = graph.nodes.join(marked, KEY, "left_semi").selectExpr("node AS origin", "node", "0 AS value")
+    """The datasets that are ``marked`` or downstream of marked ones: how near, and of how many.
+
+    The marks travel as bits, 64 to a row, and one more row per dataset carries the smallest distance.
+    """
+    marks = number_datasets(graph.nodes.join(marked, KEY, "left_semi").withColumnRenamed("node", "start"))
+    rows = f"stack(2, node DIV 64, shiftleft(1L, int(node & 63)), {_DISTANCE}L, 0L) AS (origin, value)"
+    is_distance = f"origin = {_DISTANCE}"
+    reached = propagate(
+        marks.selectExpr("start AS node", rows),
+        graph.edges,
+        carry=f"IF({is_distance}, value + 1, value)",
+        merge=f"IF({is_distance}, min(value), bit_or(value))",
+    )
     return (
-        propagate(seeds, graph.edges, _ONE_MORE_HOP)
-        .groupBy("node")
-        .agg(*exprs("min(value) AS hops", "count(*) AS n_marked_sources"))
+        reached.groupBy("node")
+        .agg(
+            *exprs(
+                f"int(min(value) FILTER (WHERE {is_distance})) AS hops",
+                f"sum(bit_count(value)) FILTER (WHERE NOT {is_distance}) AS n_marked_sources",
+            )
+        )
         .join(graph.nodes, "node")
         .selectExpr(*KEY, "hops", "n_marked_sources", f"NOT {IS_TABLE} AS outside_catalog")
     )
@@ -147,12 +161,12 @@ def blast_radius(graph: DatasetGraph) -> DataFrame:
     )
     upstream = graph.edges.join(graph.nodes.selectExpr("node AS src", "n_inputs = 0 AS to_root"), "src")
     upstream = materialize(upstream.selectExpr("dst AS src", "src AS dst", "to_root"))
-    union = f"theta_union_agg({{}}, {_SKETCH_LG_SIZE})"
+    union = f"theta_union_agg(value, {_SKETCH_LG_SIZE})"
     inner = propagate(own.where("n_inputs > 0"), upstream.where("NOT to_root"), merge=union)
     roots = (
         inner.join(upstream.where("to_root").withColumnRenamed("src", "node"), "node")
         .groupBy("dst")
-        .agg(*exprs(f"theta_sketch_estimate({union.format('value')})"))
+        .agg(*exprs(f"theta_sketch_estimate({union})"))
     )
     estimates = inner.selectExpr("node", "theta_sketch_estimate(value) - 1 AS others").union(roots)
     return graph.nodes.join(estimates, "node").selectExpr(
@@ -189,6 +203,7 @@ def view_bases(view_sources: DataFrame) -> DataFrame:
     return (
         propagate(views, steps.where("source_is_view"), _ONE_MORE_HOP)
         .join(steps.where("NOT source_is_view").withColumnRenamed("src", "node"), "node")
-        .groupBy(*exprs("origin.type AS view_type", "origin.qn AS view_qn", "dst.type AS base_type", "dst.qn AS base_qn"))
-        .agg(*exprs("min(value) + 1 AS depth"))
+        .groupBy("origin.type", "origin.qn", "dst.type", "dst.qn")
+        .agg(*exprs("min(value) + 1"))
+        .toDF("view_type", "view_qn", "base_type", "base_qn", "depth")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lineweave.functions import exprs, set_fingerprint
 from lineweave.functions.entities import KEY
 from lineweave.operators.graph import DatasetGraph, number_datasets, with_names
-from lineweave.plans.joins import join_summary
+from lineweave.plans.joins import join_summary, shuffle_partitions
 from lineweave.plans.staging import materialize
 from lineweave.plans.timeline import Timeline, running_count
 
@@ -71,8 +71,7 @@ def _count_pairs(members: DataFrame) -> DataFrame:
         )
         for side, other in ("ab", "ba")
     )
-    # Few rows make many pairs, so the tiles get all partitions however small they look.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(members)
     return (
         left.repartition(partitions, *tile)
         .join(right.repartition(partitions, *tile), tile)

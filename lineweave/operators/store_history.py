@@ -127,10 +127,8 @@ def _with_attributes(wanted: DataFrame, spans: DataFrame) -> DataFrame:
     Rows meet the spans of their own block of versions only, which keeps a long history linear.
     """
     size = _VERSIONS_PER_BLOCK
-    blocks = explode_range(spans, f"first_version DIV {size}", f"last_version DIV {size}", "block")
-    blocks = blocks.selectExpr(
-        "type_name AS span_type", "qualified_name AS span_qn", "block", "first_version", "last_version", "attribute", "value"
-    )
+    values = spans.drop("set_by", "ended_by").withColumnsRenamed(dict(zip(KEY, ["span_type", "span_qn"])))
+    blocks = explode_range(values, f"first_version DIV {size}", f"last_version DIV {size}", "block")
     (holds,) = exprs(
         f"""type_name = span_type AND qualified_name = span_qn AND version DIV {size} = block
             AND version BETWEEN first_version AND last_version"""

@@ -85,7 +85,7 @@ def loops(graph: DatasetGraph) -> DataFrame:
         if found and edges.isEmpty():
             break
         verdicts = _meet_pivots(edges, pass_number)
-        found.append(verdicts.where("pivot IS NOT NULL").selectExpr("node", f"struct({pass_number} AS pass, pivot) AS id"))
+        found.append(verdicts.where("pivot IS NOT NULL").selectExpr("node", f"{pass_number} AS pass", "pivot"))
         undecided = verdicts.where("pivot IS NULL")
         edges = materialize(
             edges.join(undecided.selectExpr("node AS src", "learned"), "src")
@@ -93,8 +93,8 @@ def loops(graph: DatasetGraph) -> DataFrame:
             .select("src", "dst")
         )
     members = reduce(DataFrame.union, found)
-    named = members.groupBy("id").agg(*exprs("min(node) AS label", "count(*) AS size")).where("size > 1")
-    return materialize(join_summary(members, named, "id").select("node", "label"))
+    named = members.groupBy("pass", "pivot").agg(*exprs("min(node) AS label", "count(*) AS size")).where("size > 1")
+    return materialize(join_summary(members, named, ["pass", "pivot"]).select("node", "label"))
 
 
 def _trim(edges: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def build_waves(graph: DatasetGraph) -> DataFrame:
     )
     between_units = materialize(relabel(graph.edges, units).where("src != dst").distinct())
     fed = between_units.selectExpr("0 AS origin", "dst AS node", "1 AS value").distinct()
-    waves = propagate(fed, between_units, carry="value + 1", merge="max({})")
+    waves = propagate(fed, between_units, carry="value + 1", merge="max(value)")
     return units.join(waves.withColumnRenamed("node", "label"), "label", "left").selectExpr(
         *KEY, "nvl(value, 0) AS wave", "in_loop"
     )

@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from lineweave.functions import exprs, listed, paths, times
+from lineweave.functions import exprs, paths, times
 from lineweave.functions.entities import KEY
-from lineweave.operators import definitions, mentions, processes
+from lineweave.operators import definitions, mentions
 from lineweave.plans.joins import first_per_key, innermost_folder
 from lineweave.plans.staging import materialize
 
-IS_FILE = f"type_name IN ({listed(paths.PATH_TYPES)})"
-
 _DAY = times.utc_date("ended_at")
 _SKETCH_LG_SIZE = 12
 _QUANTILE_ACCURACY = 1000
@@ -98,7 +96,7 @@ def file_handoffs(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     """Per written folder and reading statement, the number of files read and of processes that wrote it."""
     folders = (
         mentions.outputs(runs, "process_qn")
-        .where(f"{IS_FILE} OR type_name = 'spark_storagedesc'")
+        .where(paths.IS_LOCATION)
         .groupBy(*exprs(f"{paths.without_trailing_slashes('qualified_name')} AS folder"))
         .agg(*exprs("count(DISTINCT process_qn) AS n_writers"))
     )
@@ -112,7 +110,7 @@ def file_handoffs(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
 
 
 def _files_read(runs: DataFrame, plan_nodes: DataFrame, *carry: str) -> DataFrame:
-    return mentions.inputs(runs, plan_nodes.where("tbl IS NULL"), *carry).where(IS_FILE).drop("type_name")
+    return mentions.inputs(runs, plan_nodes.where("tbl IS NULL"), *carry).where(paths.IS_FILE).drop("type_name")
 
 
 def cross_system_flows(edges: DataFrame) -> DataFrame:

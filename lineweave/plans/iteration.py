@@ -22,7 +22,7 @@ def iterate(state: DataFrame, step: Step, unfinished: str, keep: Step = material
 
 
 def propagate(
-    seeds: DataFrame, edges: DataFrame, carry: str = "value", when: str = "true", merge: str = "min({})"
+    seeds: DataFrame, edges: DataFrame, carry: str = "value", when: str = "true", merge: str = "min(value)"
 ) -> DataFrame:
     """Send values along edges until none changes, for many origins at once.
 
@@ -34,7 +34,7 @@ def propagate(
     that the state is shuffled and written once per pass and not once per hop.
     """
     edges = edges.withColumnRenamed("src", "node")
-    merged, known = exprs(merge.format("value") + " AS value", "max(known) AS known")
+    merged, known = exprs(f"{merge} AS value", "max(known) AS known")
 
     def hop(front: DataFrame) -> DataFrame:
         arrived = front.join(edges, "node").where(when)

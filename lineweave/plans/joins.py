@@ -8,6 +8,11 @@ from lineweave.functions import exprs, once
 _STRIDE = 4096
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of partitions. Stating it keeps Spark from merging those that only look small."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def reshuffled(rows: DataFrame, key: str | list[str]) -> DataFrame:
     """Hide that ``rows`` are already partitioned by ``key``, so that a join on it shuffles them anew.
 
@@ -39,10 +44,11 @@ def first_per_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
-    """Repeat each row for every number from ``first`` to ``last``, without building one long array."""
+    """Repeat each row for every number from ``first`` to ``last``; long ranges are shared among tasks."""
     return (
         rows.where(f"{first} <= {last}")
         .selectExpr("*", f"explode(sequence({first}, {last}, {_STRIDE})) AS _from")
+        .repartition(shuffle_partitions(rows))
         .selectExpr("*", f"explode(sequence(_from, least(_from + {_STRIDE - 1}, {last}))) AS {name}")
         .drop("_from")
     )

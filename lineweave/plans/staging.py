@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -36,15 +40,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that later plans know the true size.
+def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later plans, also of another session, know the true size.
 
     Loops that join their state to itself need this. A checkpoint inherits the size estimate of its
     plan, which each pass would raise to a power until merely computing the number stalls the planner.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _tables_in_scope.get([]).append(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize_as_table`` wrote within, and nothing else."""
+    written: list[str] = []
+    token = _tables_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs
+from lineweave.plans.joins import shuffle_partitions
 from lineweave.plans.staging import materialize
 
 HOT_KEY_SETTING = "spark.lineweave.hotKeyRows"
@@ -70,17 +71,16 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
         """Find and slice the hot keys. This reads ``rows``, so materialize costly ones first."""
-        conf = rows.sparkSession.conf
+        limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
         key_hash = f"xxhash64({', '.join(key)})"
-        sizes = rows.groupBy(*exprs(key_hash)).count()
-        hot = sizes.where(f"count > {int(conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))}").take(_LISTED_KEYS + 1)
+        hot = rows.groupBy(*exprs(key_hash)).count().where(f"count > {limit}").take(_LISTED_KEYS + 1)
         if not hot:
             return cls(key, order, rows, None)
         # Slicing is right for any key, so if the hot ones are too many to list, all are sliced.
         is_hot = f"{key_hash} IN ({', '.join(f'{row[0]}L' for row in hot)})" if len(hot) <= _LISTED_KEYS else "true"
         sliced = (
             rows.where(is_hot)
-            .repartitionByRange(int(conf.get("spark.sql.shuffle.partitions")), *key, *order)
+            .repartitionByRange(shuffle_partitions(rows), *key, *order)
             .selectExpr("*", "spark_partition_id() AS _slice")
         )
         return cls(key, order, rows.where(f"NOT {is_hot}"), sliced)

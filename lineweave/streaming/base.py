@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lineweave.functions import exprs
 from lineweave.plans.joins import join_summary
+from lineweave.plans.staging import scratch_scope
 from lineweave.sources.feeds import Feeds, stream_feed
 from lineweave.sources.warehouse import Table, Warehouse
 
@@ -55,12 +57,16 @@ class StreamJob(ABC):
         return [
             flow.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output.folder}/_progress/{self.name}/{name}")
-            .foreachBatch(flow.store)
+            .foreachBatch(partial(self._store_batch, flow))
             .trigger(**trigger)
             .start()
             for name, flow in self.flows().items()
         ]
 
+    def _store_batch(self, flow: Flow, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            flow.store(batch, number)
+
     def catch_up(self) -> None:
         """Process everything that has landed, then stop."""
         queries = self.start(availableNow=True)

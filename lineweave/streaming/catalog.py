@@ -6,7 +6,7 @@ from lineweave.functions import exprs, listed, times
 from lineweave.operators import catalog_events
 from lineweave.operators.catalog_state import CatalogFold
 from lineweave.operators.definitions import DATABASE_KEY
-from lineweave.plans.staging import concurrently, materialize
+from lineweave.plans.staging import concurrently, materialize, materialize_as_table
 from lineweave.sources.warehouse import Table, Warehouse
 from lineweave.streaming.base import Flow, StreamJob, concerning, first_deliveries
 
@@ -73,7 +73,7 @@ class DdlActivity(StreamJob):
     """Counts of saves, renames and drops per database and hour of the events' own time.
 
     Spark's state lets each event through once, and each batch adds its own counts to the table. The
-    settings are joined per batch, where the join of a busy application can be split.
+    settings are joined outside the stateful query, where the join of a busy application can be split.
     """
 
     name = "live_ddl_activity"
@@ -95,7 +95,7 @@ class DdlActivity(StreamJob):
         flags = [f"int(verdict IN ({listed(verdicts)})) AS {count}" for count, verdicts in self.COUNTED.items()]
 
         def store(batch: DataFrame, number: int) -> None:
-            events = catalog_events.triage(batch, settings)
+            events = catalog_events.triage(materialize_as_table(batch, self.spark), settings)
             flagged = events.selectExpr(*DATABASE_KEY, f"{times.utc_hour('ts')} AS hour_start", *flags)
             self.stored.append(self._add_up(flagged.where(" + ".join(self.COUNTED) + " > 0")), number)
 

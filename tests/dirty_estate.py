@@ -12,7 +12,7 @@ from lineweave.operators.eventlog import CATALOG_PACKAGE
 from lineweave.operators.executions import RULES
 from lineweave.operators.mentions import KNOWN_LEAVES
 from lineweave.operators.settings import EMBEDDED_METASTORE
-from tests.estate import DAY, at
+from tests.estate import DAY, at, line
 
 APPS = [f"app{number}" for number in range(9)]
 METASTORES = ["thrift://meta.example", "jdbc:mysql://meta.example/hive"]
@@ -216,23 +216,25 @@ def _line(dice: _Dice, number: int) -> dict:
     sink = dice.pick(f"FileSink[{dice.choice(PATHS)}]", "FileSink]x[", "FileSink", "Console[/w]", None)
     progress = {"id": dice.pick("q", None), "batchId": dice.pick(0, 1, None), "numInputRows": dice.pick(number, None)}
     names = {"database": "db", "name": dice.choice(TABLES), "newName": dice.choice(TABLES), "kind": "table"}
+    start = timed | {"Event": "x.SparkListenerSQLExecutionStart"}
+    application = {"App Name": f"n{number}", "note": CATALOG_PACKAGE}
     fields = dice.pick(
-        timed | {"Event": "x.SparkListenerSQLExecutionStart", "sparkPlanInfo": _logged_plan(dice)},
-        timed | {"Event": "x.SparkListenerSQLExecutionStart", "rootExecutionId": 1, "sparkPlanInfo": _logged_plan(dice)},
+        start | {"sparkPlanInfo": _logged_plan(dice)},
+        start | {"rootExecutionId": 1, "sparkPlanInfo": _logged_plan(dice)},
         timed | {"Event": "x.SparkListenerSQLExecutionEnd", "errorMessage": dice.pick("", "", None, "boom")},
         timed | {"Event": "x.SparkListenerSQLExecutionEnd"},
         {"Event": "x.QueryProgressEvent", "progress": progress | {"sink": {"description": sink}}},
         {"Event": CATALOG_PACKAGE + _event_kind(dice)} | names,
-        {"Event": dice.pick("SparkListenerApplicationStart", 7, "Other"), "App Name": f"n{number}", "note": CATALOG_PACKAGE},
+        {"Event": dice.pick("SparkListenerApplicationStart", 7, "Other")} | application,
     )
     text = json.dumps(fields)
     text = dice.pick(*[text] * 30, f" {text} ", text[:-1], text + "}", f"[{text}]", text.replace('"', "'"), "")
-    return {"line_id": number, "app_id": dice.choice(APPS), "logged_at": dice.time(), "received_at": dice.time(), "line": text}
+    return line(number, text, app_id=dice.choice(APPS), logged_at=dice.time(), received_at=dice.time())
 
 
 def _call(dice: _Dice, number: int) -> dict:
-    def relation() -> dict:
-        return {"rel": dice.pick("db", None), "type_name": dice.pick("x", "y", None), "qualified_name": dice.pick(*TABLES, "z")}
+    def relation() -> tuple:
+        return dice.pick("db", None), dice.pick("x", "y", None), dice.pick(*TABLES, "z")
 
     return {
         "call_id": number,

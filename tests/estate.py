@@ -21,7 +21,8 @@ def at(seconds: float) -> datetime:
 
 def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: list[dict] | list[tuple]) -> DataFrame:
@@ -62,4 +63,5 @@ def call(number: int, op: str, qualified_name: str | None = "t", attributes: dic
 
 
 def line(number: int, text: str, **columns) -> dict:
-    return {"line_id": number, "app_id": "app", "logged_at": at(number), "received_at": at(number), "line": text} | columns
+    usual = {"app_id": "app", "logged_at": at(number), "received_at": at(number)}
+    return usual | {"line_id": number, "line": text} | columns

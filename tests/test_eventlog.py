@@ -18,6 +18,10 @@ def start(number: int, plan: dict) -> str:
     return json.dumps({"Event": f"{SQL_EVENT}Start", "executionId": number, "time": millis(10), "sparkPlanInfo": plan})
 
 
+def catalog_event(kind: str, **fields: str) -> str:
+    return json.dumps({"Event": f"{CATALOG_PACKAGE}{kind}Event", "database": "db"} | fields)
+
+
 def millis(seconds: int) -> int:
     return int(at(seconds).timestamp() * 1000)
 
@@ -37,13 +41,13 @@ def logs(tmp_path_factory):
     parts = {
         "events_2_app": [
             json.dumps({"Event": "SparkListenerApplicationStart", "App Name": "nightly", "Timestamp": millis(5)}),
-            json.dumps({"Event": f"{CATALOG_PACKAGE}CreateTableEvent", "database": "db", "name": "old"}),
+            catalog_event("CreateTable", name="old"),
             start(0, plan),
             start(1, plan)[:-1],
         ],
         "events_10_app": [
             json.dumps({"Event": f"{SQL_EVENT}End", "executionId": 0, "time": millis(12)}),
-            json.dumps({"Event": f"{CATALOG_PACKAGE}RenameTableEvent", "database": "db", "name": "old", "newName": "new"}),
+            catalog_event("RenameTable", name="old", newName="new"),
         ],
     }
     folder = tmp_path_factory.mktemp("logs")

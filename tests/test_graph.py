@@ -60,6 +60,15 @@ def test_loops(tangle):
     assert rows_of(found, "qualified_name", "loop_qn", "loop_size") == sorted(expected)
 
 
+def test_more_marks_than_fit_in_one_word_of_bits(tangle):
+    graph, hops = tangle
+    marked = [node for node in hops if node < 140]
+    nearness = {node: [hops[mark][node] for mark in marked if node in hops[mark]] for node in hops}
+    expected = [(name(node), min(found), len(found)) for node, found in nearness.items() if found]
+    reached = reach.marked_reach(graph, graph.nodes.where(f"qualified_name < '{name(140)}'"))
+    assert rows_of(reached, "qualified_name", "hops", "n_marked_sources") == sorted(expected)
+
+
 def test_blast_radius_is_exact_while_it_is_small(tangle):
     graph, hops = tangle
     estimates = rows_of(reach.blast_radius(graph), "qualified_name", "approx_downstream")

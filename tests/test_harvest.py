@@ -40,10 +40,15 @@ def test_every_command_finds_its_input_and_output(spark, tmp_path):
     folder = write_estate(
         tmp_path,
         app_settings=[{"app_id": "off", "enabled": False}],
-        executions=[execution(n, case[0], out_table="Target", out_path="/out", **case[1]) for n, case in enumerate(cases)],
+        executions=[
+            execution(n, command, out_table="Target", out_path="/out", **columns)
+            for n, (command, columns, *_) in enumerate(cases)
+        ],
         plan_nodes=[leaf(n, "SOURCE") for n in range(len(cases))],
     )
-    expected = [(f"app.{n}", *source, *target, at(n)) for n, (*_, source, targets) in enumerate(cases) for target in targets]
+    expected = [
+        (f"app.{n}", *source, *target, at(n)) for n, (*_, source, targets) in enumerate(cases) for target in targets
+    ]
     assert rows_of(harvest.lineage_edges(spark, folder)) == sorted(expected)
 
 
@@ -52,7 +57,7 @@ def test_tables_of_a_remote_metastore_go_by_their_hive_names(spark, tmp_path):
     folder = write_estate(
         tmp_path,
         app_settings=[{"app_id": "app", "cluster_name": "East"} | remote, {"app_id": "bare"} | remote],
-        executions=[execution(n, "LoadDataCommand", app_id=app, out_table="T") for n, app in enumerate(["app", "bare"])],
+        executions=[execution(0, "LoadDataCommand", out_table="T"), execution(1, app_id="bare", out_table="T")],
     )
     outputs = rows_of(harvest.execution_outputs(spark, folder), "execution_id", "type_name", "qualified_name")
     assert outputs == [(0, "hive_table", "db.t@East"), (1, "hive_table", "db.t")]

@@ -66,8 +66,8 @@ def test_owners_are_recovered_without_looking_at_a_table_s_own(spark, data_dir,
 def test_domains_have_high_modularity(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     domain = {row[:2]: row[2:4] for row in rows_of(learning.data_domains(spark, folder))}
-    edges = [row for row in rows_of(run_sql("dataset_edges", folder)) if {row[0], row[2]} <= {"hive_table", "spark_table"}]
-    links = {frozenset((row[:2], row[2:4])) for row in edges}
+    edges = rows_of(run_sql("dataset_edges", folder))
+    links = {frozenset((row[:2], row[2:4])) for row in edges if {row[0], row[2]} <= {"hive_table", "spark_table"}}
     assert set(domain) == set().union(*links)
     volumes = Counter(domain[table] for link in links for table in link)
     inside = mean(domain[a] == domain[b] for a, b in links)
@@ -80,7 +80,8 @@ def test_a_shared_table_does_not_fuse_the_domains_that_read_it(spark, tmp_path):
     executions = [execution(n, out_table=target) for n, (_, target) in enumerate(links)]
     nodes = [leaf(n, source) for n, (source, _) in enumerate(links)]
     found = learning.data_domains(spark, write_estate(tmp_path, executions=executions, plan_nodes=nodes))
-    teams = {(table[-2], domain) for table, domain in rows_of(found, "qualified_name", "domain_qn") if table[-1].isdigit()}
+    members = rows_of(found, "qualified_name", "domain_qn")
+    teams = {(table[-2], domain) for table, domain in members if table[-1].isdigit()}
     assert len(teams) == len({domain for _, domain in teams}) == 4
 
 

@@ -47,7 +47,7 @@ def test_database_names_in_jdbc_urls(spark, tmp_path):
         ("JDBC:mysql://db.example/Shop", "unsupported", ""),
         (None, "unsupported", ""),
     ]
-    connections = [{"conn_id": n, "app_id": "app", "url": url, "dbtable": "Orders"} for n, (url, *_) in enumerate(cases)]
+    connections = [(n, "app", url, "Orders") for n, (url, *_) in enumerate(cases)]
     folder = write_estate(tmp_path / "in", connections=connections)
     assert rows_of(naming.jdbc_entities(spark, folder)) == [
         (n, dialect, database, "rdbms_table", f"{database.lower()}.orders", "Orders")
@@ -97,7 +97,9 @@ def test_hbase_names_come_from_complete_json_only(spark, tmp_path):
         tmp_path,
         app_settings=[{"app_id": "app", "cluster_name": "East"}],
         executions=[execution(1)],
-        plan_nodes=[leaf(1, None, n, leaf_kind="HBaseRelation", options={"catalog": c}) for n, c in enumerate(catalogs)],
+        plan_nodes=[
+            leaf(1, None, n, leaf_kind="HBaseRelation", options={"catalog": text}) for n, text in enumerate(catalogs)
+        ],
     )
     assert rows_of(naming.hbase_inventory(spark, folder), "qualified_name", "name", "uri") == [
         ("default:plain@East", "plain", "default:plain"),

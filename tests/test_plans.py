@@ -2,7 +2,9 @@
 
 import random
 from itertools import groupby
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -57,3 +59,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=staging.CHECKPOINT_SETTING):
         staging.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scope_removes_only_the_tables_written_within_it(spark):
+    outside = staging.materialize_as_table(spark.range(3))
+    with staging.scratch_scope(spark):
+        inside = staging.materialize_as_table(spark.range(3))
+        assert inside.count() == 3
+    assert not Path(urlparse(inside.inputFiles()[0]).path).parent.exists()
+    assert outside.count() == 3

@@ -42,7 +42,8 @@ def test_lookups_now_and_as_of_their_call(spark, life):
         (11, "relation", "t"),
         (12, "missing", None),
     ]
-    assert rows_of(store_jobs.entity_lookup_as_of(spark, life))[:2] == [(4, True, 3, "a=1;b;c=3"), (7, False, None, None)]
+    answers = rows_of(store_jobs.entity_lookup_as_of(spark, life))
+    assert answers[:2] == [(4, True, 3, "a=1;b;c=3"), (7, False, None, None)]
 
 
 def test_a_value_holds_through_thousands_of_versions(spark, tmp_path, either_slicing):

@@ -72,7 +72,11 @@ def test_late_events_add_and_withdraw_the_deletion_of_a_folder(spark, tmp_path):
     databases = [{"db_id": 1, "catalog_key": "app", "name": "db", "location": "/w/db"}]
     static = Inputs(spark, write_estate(tmp_path / "in", catalog_databases=databases))
     job = CatalogChanges(static, str(tmp_path / "landing"), tmp_path / "out")
-    arrivals = [(event(9, "DropDatabase"), []), (event(1, "DropDatabasePre"), [(9,)]), (event(5, "DropDatabase"), [(5,)])]
+    arrivals = [
+        (event(9, "DropDatabase"), []),
+        (event(1, "DropDatabasePre"), [(9,)]),
+        (event(5, "DropDatabase"), [(5,)]),
+    ]
     for number, (arrival, deleting_events) in enumerate(arrivals):
         write_feed(tmp_path / "landing" / "catalog_events" / f"{number}.parquet", "catalog_events", [arrival])
         job.catch_up()
