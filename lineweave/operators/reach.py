@@ -6,70 +6,60 @@ from lineweave.functions import exprs, set_fingerprint
 from lineweave.functions.entities import KEY
 from lineweave.functions.tables import IS_TABLE
 from lineweave.operators.graph import DatasetGraph, number_datasets, with_mirror_image, with_names
-from lineweave.plans.iteration import propagate
+from lineweave.plans.iteration import STARTS_PER_ROW, breadth_first, each_start, propagate
 from lineweave.plans.staging import materialize
 
 _ONE_MORE_HOP = "value + 1"
 _SKETCH_LG_SIZE = 11
-_DISTANCE = -1
 
 
 def closure(graph: DatasetGraph) -> DataFrame:
-    """Every pair of a dataset and another one downstream of it, with the shortest distance.
-
-    Most nodes are files that nothing feeds. They stay out of the loop, and inherit the distances of
-    the datasets that they feed in one join at the end.
-    """
-    inner = graph.nodes.where("n_inputs > 0").selectExpr("node AS origin", "node", "0 AS value")
-    distances = propagate(inner, graph.edges, _ONE_MORE_HOP)
-    root_edges = graph.edges.join(graph.nodes.where("n_inputs = 0").selectExpr("node AS src"), "src")
-    pairs = distances.where("value > 0").unionByName(_one_hop_earlier(root_edges, distances))
-    named = with_names(pairs, graph.nodes, origin=("source_type", "source_qn"), node=("target_type", "target_qn"))
-    return named.selectExpr("source_type", "source_qn", "target_type", "target_qn", "value AS hops")
+    """Every pair of a dataset and another one downstream of it, with the shortest distance."""
+    levels = breadth_first(graph.nodes.where("n_outputs > 0").selectExpr("node AS start", "node"), graph.edges)
+    source, target = ("source_type", "source_qn"), ("target_type", "target_qn")
+    pairs = each_start(levels.where("hops > 0"))
+    return with_names(pairs, graph.nodes, start=source, node=target).select(*source, *target, "hops")
 
 
 def root_sources(graph: DatasetGraph) -> DataFrame:
     """Per dataset and type of root upstream of it: how many such roots there are, and how far away.
 
-    Roots of one type that feed the same datasets, like the files of one folder, are walked as one.
+    Roots of one type that feed the same datasets, like the files of one folder, are one start that
+    counts for all its members and goes by the smallest of their names.
     """
-    roots = graph.nodes.where("n_inputs = 0").selectExpr("node AS src", "type_name AS root_type")
-    groups = materialize(
-        graph.edges.join(roots, "src")
-        .groupBy("src", "root_type")
+    groups = number_datasets(
+        graph.edges.join(graph.nodes.where("n_inputs = 0").withColumnRenamed("node", "src"), "src")
+        .groupBy("src", *KEY)
         .agg(*exprs(f"{set_fingerprint('dst')} AS feeds"))
-        .groupBy("root_type", "feeds")
-        .agg(*exprs("min(src) AS origin", "count(*) AS members"))
-        .drop("feeds")
+        .groupBy("type_name", "feeds")
+        .agg(*exprs("min(src) AS root", "min(qualified_name) AS qualified_name", "count(*) AS members"))
     )
-    root_edges = graph.edges.join(groups.selectExpr("origin AS src"), "src")
-    fed = root_edges.selectExpr("dst AS origin", "dst AS node", "0 AS value").distinct()
+    place = f"int(pmod(node, {STARTS_PER_ROW}))"
+    rows_of_starts = (
+        groups.groupBy(*exprs(f"node - {place} AS origin", "type_name AS root_type", "members"))
+        .agg(*exprs(f"bit_or(shiftleft(1L, {place})) AS mask"))
+        .groupBy("origin", "root_type")
+        .agg(*exprs("bit_or(mask) AS of_type", "collect_list(struct(members, mask)) AS sizes"))
+    )
+    levels = breadth_first(groups.selectExpr("node AS start", "root AS node"), graph.edges)
     summary = (
-        _one_hop_earlier(root_edges, propagate(fed, graph.edges, _ONE_MORE_HOP))
-        .join(groups, "origin")
+        levels.join(rows_of_starts, "origin")
+        .selectExpr("*", "bits & of_type AS found")
+        .where("hops > 0 AND found != 0")
         .groupBy("node", "root_type")
         .agg(
             *exprs(
-                "sum(members) AS n_roots",
-                "min(value) AS nearest_hops",
-                "max(value) AS farthest_hops",
-                "min(struct(value, origin)).origin AS nearest",
+                "sum(aggregate(sizes, 0L, (n, size) -> n + size.members * bit_count(found & size.mask))) AS n_roots",
+                "min(hops) AS nearest_hops",
+                "max(hops) AS farthest_hops",
+                "min(struct(hops, origin + bit_count(~found & (found - 1)) AS lowest)).lowest AS nearest",
             )
         )
     )
-    named = with_names(summary, graph.nodes, node=KEY, nearest=("nearest_type", "nearest_root_qn"))
+    named = with_names(with_names(summary, graph.nodes, node=KEY), groups, nearest=("nearest_type", "nearest_root_qn"))
     return named.selectExpr(*KEY, "root_type", "n_roots", "nearest_hops", "farthest_hops", "nearest_root_qn")
 
 
-def _one_hop_earlier(edges: DataFrame, distances: DataFrame) -> DataFrame:
-    """Distances from the sources of ``edges``, given the distances from their targets."""
-    return (
-        edges.join(distances.withColumnRenamed("origin", "dst"), "dst")
-        .groupBy(*exprs("src AS origin", "node"))
-        .agg(*exprs("min(value) + 1 AS value"))
-    )
-
-
 def trace(graph: DatasetGraph, requests: DataFrame) -> DataFrame:
     """The datasets within ``max_depth`` of each request's start, and the one each is reached from.
 
@@ -124,27 +114,12 @@ def taint_spread(timed_graph: DatasetGraph, requests: DataFrame) -> DataFrame:
 
 
 def marked_reach(graph: DatasetGraph, marked: DataFrame) -> DataFrame:
-    """The datasets that are ``marked`` or downstream of marked ones: how near, and of how many.
-
-    The marks travel as bits, 64 to a row, and one more row per dataset carries the smallest distance.
-    """
-    marks = number_datasets(graph.nodes.join(marked, KEY, "left_semi").withColumnRenamed("node", "start"))
-    rows = f"stack(2, node DIV 64, shiftleft(1L, int(node & 63)), {_DISTANCE}L, 0L) AS (origin, value)"
-    is_distance = f"origin = {_DISTANCE}"
-    reached = propagate(
-        marks.selectExpr("start AS node", rows),
-        graph.edges,
-        carry=f"IF({is_distance}, value + 1, value)",
-        merge=f"IF({is_distance}, min(value), bit_or(value))",
-    )
+    """The datasets that are ``marked`` or downstream of marked ones: how near, and of how many."""
+    marks = number_datasets(graph.nodes.join(marked, KEY, "left_semi").withColumnRenamed("node", "marked"))
     return (
-        reached.groupBy("node")
-        .agg(
-            *exprs(
-                f"int(min(value) FILTER (WHERE {is_distance})) AS hops",
-                f"sum(bit_count(value)) FILTER (WHERE NOT {is_distance}) AS n_marked_sources",
-            )
-        )
+        breadth_first(marks.selectExpr("node AS start", "marked AS node"), graph.edges)
+        .groupBy("node")
+        .agg(*exprs("min(hops) AS hops", "sum(bit_count(bits)) AS n_marked_sources"))
         .join(graph.nodes, "node")
         .selectExpr(*KEY, "hops", "n_marked_sources", f"NOT {IS_TABLE} AS outside_catalog")
     )

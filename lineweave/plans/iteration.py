@@ -1,4 +1,8 @@
-"""Loops of joins that run until nothing changes, with the lineage cut after every pass."""
+"""Loops of joins that run until nothing changes, with the lineage cut after every pass.
+
+In the graph loops only what has changed travels, and it travels several hops before it meets the
+whole state, so that the state is shuffled and written once per pass and not once per hop.
+"""
 
 from collections.abc import Callable
 from functools import reduce
@@ -9,6 +13,7 @@ from lineweave.functions import exprs
 from lineweave.plans.staging import materialize, materialize_as_table
 
 HOPS_PER_PASS = 4
+STARTS_PER_ROW = 63
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -29,30 +34,69 @@ def propagate(
     ``seeds`` and the result have one row per ``origin`` and ``node``, with a ``value``. It crosses
     an edge from ``src`` to ``dst`` if ``when`` holds and arrives as ``carry``; both may use further
     columns of the edge. ``merge`` is an aggregate that may see the same value any number of times.
-
-    Only changed values travel, and they travel several hops before they meet the whole state, so
-    that the state is shuffled and written once per pass and not once per hop.
     """
-    edges = edges.withColumnRenamed("src", "node")
-    merged, known = exprs(f"{merge} AS value", "max(known) AS known")
-
-    def hop(front: DataFrame) -> DataFrame:
-        arrived = front.join(edges, "node").where(when)
-        return arrived.selectExpr("origin", "dst AS node", f"{carry} AS value")
 
     def step(state: DataFrame) -> DataFrame:
-        fronts = [hop(state.where("changed"))]
-        while len(fronts) < HOPS_PER_PASS:
-            fronts[-1] = fronts[-1].groupBy("origin", "node").agg(merged)
-            fronts.append(hop(fronts[-1]))
-        arrivals = reduce(DataFrame.union, fronts).selectExpr("*", "NULL AS known")
+        arrivals = reduce(DataFrame.union, _fronts(state.where("changed"), edges, carry, when, merge))
         return (
             state.selectExpr("origin", "node", "value", "value AS known")
-            .union(arrivals)
+            .union(arrivals.selectExpr("*", "NULL"))
             .groupBy("origin", "node")
-            .agg(merged, known)
+            .agg(*exprs(f"{merge} AS value", "max(known) AS known"))
             .selectExpr("origin", "node", "value", "NOT value <=> known AS changed")
         )
 
     start = seeds.selectExpr("origin", "node", "value", "true AS changed")
     return iterate(start, step, unfinished="changed", keep=materialize).drop("changed")
+
+
+def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Search from many starts at once, each a ``node`` with a distinct number ``start`` from 0 up.
+
+    Starts with neighbouring numbers share a row as bits (Then and others, 2014), so searches that
+    overlap share their work. A result row says that the starts ``origin + i``, for every bit ``i``
+    set in ``bits``, first reach ``node`` after ``hops`` edges.
+    """
+    hops = range(HOPS_PER_PASS + 1)
+    arrived = exprs(*(f"bit_or(IF(hop = {hop}, value, 0)) AS at_{hop}" for hop in hops))
+    seen_by = [" | ".join(f"at_{earlier}" for earlier in range(hop + 1)) for hop in hops]
+    new_at = [f"at_{hop} & ~({seen_by[hop - 1]})" for hop in hops[1:]]
+
+    place = f"pmod(start, {STARTS_PER_ROW})"
+    seeds = starts.selectExpr(f"start - {place} AS origin", "node", f"shiftleft(1L, int({place})) AS value")
+    state = materialize(seeds.selectExpr("*", "value AS seen"))
+    levels = [state.selectExpr("origin", "node", "0 AS hops", "value AS bits")]
+    while not state.where("value != 0").isEmpty():
+        fronts = _fronts(state.where("value != 0"), edges, "value", "true", "bit_or(value)")
+        parts = [state.selectExpr("origin", "node", "seen AS value"), *fronts]
+        state = materialize(
+            reduce(DataFrame.union, (part.selectExpr("*", f"{hop} AS hop") for hop, part in enumerate(parts)))
+            .groupBy("origin", "node")
+            .agg(*arrived)
+            .selectExpr("*", f"{new_at[-1]} AS value", f"{seen_by[-1]} AS seen")
+        )
+        first_hop = (len(levels) - 1) * HOPS_PER_PASS + 1
+        found = state.selectExpr("origin", "node", f"posexplode(array({', '.join(new_at)})) AS (hop, bits)")
+        levels.append(found.where("bits != 0").selectExpr("origin", "node", f"{first_hop} + hop", "bits"))
+    return reduce(DataFrame.union, levels)
+
+
+def each_start(levels: DataFrame) -> DataFrame:
+    """Unpack the rows of ``breadth_first`` into one per ``start``."""
+    return (
+        levels.selectExpr("*", f"explode(sequence(0, {STARTS_PER_ROW - 1})) AS bit")
+        .where("getbit(bits, bit) = 1")
+        .selectExpr("origin + bit AS start", "node", "hops")
+    )
+
+
+def _fronts(front: DataFrame, edges: DataFrame, carry: str, when: str, merge: str) -> list[DataFrame]:
+    """The rows (origin, node, value) that arrive after one hop, after two, and so on through a pass."""
+    edges, merged = edges.withColumnRenamed("src", "node"), exprs(f"{merge} AS value")
+    fronts = []
+    for hops_left in reversed(range(HOPS_PER_PASS)):
+        front = front.join(edges, "node").where(when).selectExpr("origin", "dst AS node", f"{carry} AS value")
+        if hops_left:
+            front = front.groupBy("origin", "node").agg(*merged)
+        fronts.append(front)
+    return fronts

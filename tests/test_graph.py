@@ -69,6 +69,16 @@ def test_more_marks_than_fit_in_one_word_of_bits(tangle):
     assert rows_of(reached, "qualified_name", "hops", "n_marked_sources") == sorted(expected)
 
 
+def test_root_sources_count_each_of_many_alike_roots(spark):
+    dice = random.Random(9)
+    edges = {tuple(dice.sample(range(40), 2)) for _ in range(60)}
+    edges |= {(root, fed) for root in range(100, 500) for fed in dice.sample(range(40), dice.choice([1, 1, 2]))}
+    hops, fed = distances(edges), {target for _, target in edges}
+    upstream = {node: [(hops[root][node], root) for root in hops.keys() - fed if node in hops[root]] for node in fed}
+    expected = [(name(node), len(up), min(up)[0], max(up)[0], name(min(up)[1])) for node, up in upstream.items()]
+    assert rows_of(reach.root_sources(graph_of(spark, edges)).drop("type_name", "root_type")) == sorted(expected)
+
+
 def test_blast_radius_is_exact_while_it_is_small(tangle):
     graph, hops = tangle
     estimates = rows_of(reach.blast_radius(graph), "qualified_name", "approx_downstream")
