@@ -1,7 +1,8 @@
 """Ranking reads and exports by how badly they fit what their user and their job usually touch.
 
-Every day is judged against all other days, so an access can't vouch for itself by being repeated
-within the day. Files are compared by their folder with digits masked, since they differ on each run.
+A *visit* is what one user and job do with one family of datasets on one day. It strays a little if
+the actor visits that family on no other day, and far if not even its area. Its surprise is how rarely
+that actor strays so far: high for a nightly job, low for an analyst who always roams.
 """
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ from lineweave.plans.timeline import Timeline, running_count
 
 EXPORT_BONUS_BITS = 2.0
 
-# A dataset's family is its name without partition folders, file name and digits. The family's area is
-# its database or its parent folder.
+# A dataset's family is its name without partition folders, file name and digits, which differ on every
+# run. The family's area is its database or its parent folder.
 _FOLDER = r"regexp_replace(qualified_name, r'(?s)/[^/]*=.*|(?<=[^/])/[^/]*\.[^/]*\z|/+\z', '')"
 _FAMILY = f"regexp_replace(IF({IS_LOCATION}, {_FOLDER}, qualified_name), '[0-9]+', '#')"
 _AREA = rf"""
@@ -25,51 +26,34 @@ _AREA = rf"""
          WHEN type_name = 'spark_table' THEN regexp_replace(family, r'\.[^.]*\z', '')
          ELSE regexp_extract(family, '^[^.:]*', 0) END"""
 
-# The circles within which other visits are counted: a name, and what visits must share to count.
-_CIRCLES = {
-    f"{actor}_{reach}": [column, *shared]
-    for actor, column in (("user", "exec_user"), ("job", "job"))
-    for reach, shared in (("all", []), ("area", ["access", "area"]), ("dataset", ["access", "type_name", "family"]))
-}
 _VISIT = ["day", "exec_user", "job", "access", "type_name", "family"]
 
+_REASON = """
+    CASE WHEN user_stray = 2 AND job_stray = 2 THEN 'area_new_to_user_and_job'
+         WHEN user_stray = 2 THEN 'area_new_to_user'
+         WHEN job_stray = 2 THEN 'area_new_to_job'
+         ELSE 'new_dataset_in_usual_area' END"""
+
 
 def unusual_access(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
-    """The accesses whose dataset is new to the user or whose area is new to the job, most surprising first."""
+    """The visits that stray, each with an example, numbered by their ``score``: the surprise in bits."""
     visits = materialize(_visits(runs, plan_nodes))
-    score = f"({_surprise('user')} + {_surprise('job')}) / 2 + IF(access = 'export', {EXPORT_BONUS_BITS}, 0)"
-    reason = """CASE WHEN user_all = 0 THEN 'user_without_history'
-                     WHEN user_area > 0 THEN 'new_dataset_in_usual_area'
-                     WHEN job_area > 0 THEN 'area_new_to_user' ELSE 'area_new_to_user_and_job' END"""
-    unusual = materialize(
-        visits.join(_visits_on_other_days(visits), "visit")
-        .where("user_dataset = 0 OR job_area = 0")
-        .selectExpr("*", f"double({score}) AS score", f"{reason} AS reason", "0 AS report")
-        .selectExpr("*", "-score AS fit")
-    )
+    by_user = _strays(visits, "exec_user").toDF("visit", "user_stray", "user_surprise")
+    by_job = _strays(visits, "job").toDF("visit", "job_stray", "job_surprise")
+    score = f"(nvl(user_surprise, 0) + nvl(job_surprise, 0)) / 2 + IF(access = 'export', {EXPORT_BONUS_BITS}D, 0)"
+    scored = visits.join(by_user.join(by_job, "visit", "full"), "visit").selectExpr("*", f"{score} AS score")
     return (
-        Timeline.of(unusual, ["report"], ["fit", *_VISIT])
+        Timeline.of(materialize(scored.selectExpr("*", "0 AS report", "-score AS fit")), ["report"], ["fit", *_VISIT])
         .scan(place=running_count())
-        .rows.selectExpr(
-            "place",
-            "score",
-            "reason",
-            *_VISIT[:-1],
-            "example.qualified_name",
-            "example.execution_id",
-            "n_executions",
-            "user_area AS user_visits_to_area",
-            "user_all AS user_visits",
-        )
+        .rows.selectExpr("place", "score", f"{_REASON} AS reason", *_VISIT[:-1], "example.*", "n_executions")
     )
 
 
 def _visits(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
-    """One row per day, user, job and family of datasets that they read, or wrote outside the catalogs."""
+    """The visits by which datasets were read, or written outside the catalogs."""
     carry = ("exec_user", "app_name", "ended_at")
-    known = runs.where("exec_user IS NOT NULL")
-    reads = mentions.inputs(known, plan_nodes, *carry).selectExpr("*", "'read' AS access")
-    exports = mentions.outputs(known, *carry).where(f"NOT {IS_TABLE}").selectExpr("*", "'export' AS access")
+    reads = mentions.inputs(runs, plan_nodes, *carry).selectExpr("*", "'read' AS access")
+    exports = mentions.outputs(runs, *carry).where(f"NOT {IS_TABLE}").selectExpr("*", "'export' AS access")
     example = "min(struct(execution_id, qualified_name))"
     return (
         reads.union(exports)
@@ -80,24 +64,16 @@ def _visits(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     )
 
 
-def _visits_on_other_days(visits: DataFrame) -> DataFrame:
-    """Per visit and circle, the number of visits in that circle on all other days."""
-    circles = ", ".join(f"'{name}', xxhash64('{name}', {', '.join(shared)})" for name, shared in _CIRCLES.items())
-    members = visits.selectExpr("visit", "day", f"stack({len(_CIRCLES)}, {circles}) AS (name, circle)")
-    elsewhere = (
-        members.groupBy("circle", "day")
-        .count()
-        .selectExpr("circle", "day", "sum(count) OVER (PARTITION BY circle) - count AS others")
-    )
-    return (
-        join_summary(members, elsewhere, ["circle", "day"])
-        .groupBy("visit")
-        .agg(*exprs(*(f"sum(IF(name = '{name}', others, 0)) AS {name}" for name in _CIRCLES)))
+def _strays(visits: DataFrame, actor: str) -> DataFrame:
+    """The visits on which a known actor strayed: how far (1 or 2), and with what surprise."""
+    placed = visits.where(f"{actor} IS NOT NULL").selectExpr(
+        "visit",
+        "day",
+        f"xxhash64({actor}) AS actor",
+        f"explode(array(xxhash64({actor}, access, area), xxhash64({actor}, access, type_name, family))) AS place",
     )
-
-
-def _surprise(actor: str) -> str:
-    """Minus log2 of a smoothed P(area | actor) times P(seen before | actor, area)."""
-    area = f"({actor}_area + 0.1D) / ({actor}_all + 1)"
-    dataset = f"({actor}_dataset + 0.25D) / ({actor}_dataset + 1)"
-    return f"-log2({area} * {dataset})"
+    places = placed.groupBy("place").agg(*exprs("min(day) = max(day) AS one_off"))
+    graded = join_summary(placed, places, "place").groupBy("visit", "actor").agg(*exprs("count_if(one_off) AS stray"))
+    habits = graded.groupBy("actor").agg(*exprs("avg(int(stray > 0)) AS at_all", "avg(int(stray = 2)) AS far"))
+    strayed = join_summary(graded.where("stray > 0"), habits, "actor")
+    return strayed.selectExpr("visit", "stray", "log2(1 / IF(stray = 2, far, at_all)) AS surprise")

@@ -103,10 +103,8 @@ def storage_entities(catalog_tables: DataFrame) -> DataFrame:
 
 def relations_of(stored: DataFrame) -> DataFrame:
     """One row per entity and complete relation that it holds."""
-    return (
-        stored.selectExpr(*entities.KEY, "inline(array_distinct(relations)) AS (rel, target_type, target_qn)")
-        .where("rel IS NOT NULL AND target_type IS NOT NULL AND target_qn IS NOT NULL")
-    )
+    held = stored.selectExpr(*entities.KEY, "inline(array_distinct(relations)) AS (rel, target_type, target_qn)")
+    return held.where("rel IS NOT NULL AND target_type IS NOT NULL AND target_qn IS NOT NULL")
 
 
 def table_references(runs: DataFrame, plan_nodes: DataFrame, catalog_tables: DataFrame, *carry: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
-    # Split the partitions of hot join keys even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept rows however late, so their state must be able to outgrow the heap.
+# Split the partitions of hot join keys even where that costs one more shuffle afterwards.
+SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Streams accept rows however late, so their state must be able to outgrow the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,9 +32,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return apply_defaults(builder.getOrCreate())
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Add the SQL settings that the jobs rely on, leaving alone any that the user has chosen."""
-    for key, value in SQL_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> SparkSession:
+    """Add settings that the jobs rely on, leaving alone any that the user has chosen."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

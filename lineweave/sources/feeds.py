@@ -3,7 +3,7 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.session import apply_defaults
+from lineweave.session import STREAM_DEFAULTS, apply_defaults
 from lineweave.sources.schemas import SCHEMAS, ddl
 from lineweave.sources.warehouse import Table
 
@@ -51,7 +51,7 @@ class Feeds:
 
 def stream_feed(spark: SparkSession, table: str, folder: str, max_files: int | None = None) -> DataFrame:
     """Follow a folder in which a feed's Parquet files land, at most ``max_files`` per batch."""
-    reader = apply_defaults(spark).readStream.schema(ddl(table))
+    reader = apply_defaults(spark, STREAM_DEFAULTS).readStream.schema(ddl(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)

@@ -5,6 +5,7 @@ there. Readers so never see half a write, and a numbered batch that is written a
 A table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -19,6 +20,8 @@ from lineweave.functions import exprs
 from lineweave.plans.joins import join_summary
 from lineweave.plans.staging import concurrently, scratch_folder
 
+_log = logging.getLogger(__name__)
+
 _FOLDER_NAME = re.compile(r"/(-?\d+)-(full|delta)-\w+$")
 
 # In the deltas of a keyed table: the number of the write, whether the row retires the earlier rows of
@@ -124,6 +127,7 @@ class Table:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder, self.file_format)
         self.schema = _data_schema(rows)
         self._versions.append(Version(number, is_full, folder))
+        _log.info("wrote %s", folder)
 
 
 def _data_schema(rows: DataFrame) -> StructType:
