@@ -1,5 +1,9 @@
 """Maps as text, and text as JSON."""
 
+# Standard JSON only, but of any depth and length.
+_JSON_OPTIONS = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                        'maxNestingDepth', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}')"""
+
 
 def entries_text(mapping: str) -> str:
     """A map as ``key=value;...`` in key order. A null value leaves the key alone; null gives ''."""
@@ -19,7 +23,6 @@ def json_object(text: str, fields: str) -> str:
     ``from_json`` stops at the first closing brace and ignores what follows. Parsing the text as
     the first element of an array makes the parser account for all of it.
     """
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = f"from_json('[' || {text} || ',null]', 'array<struct<{fields}>>', {strict})"
+    parsed = f"from_json('[' || {text} || ',null]', 'array<struct<{fields}>>', {_JSON_OPTIONS})"
     whole = f"filter(array({parsed}), pair -> size(pair) = 2 AND get(pair, 1) IS NULL)"
     return f"get(get({whole}, 0), 0)"

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.functions.entities import BODY
+from lineweave.functions.entities import BODY, KEY
 from lineweave.jobs.inputs import Inputs
 from lineweave.operators import catalog_events, catalog_state, collection, definitions, mentions, processes, quarantine
-from lineweave.plans.staging import concurrently, materialize
+from lineweave.operators.executions import slim_commands
+from lineweave.plans.staging import concurrently, materialize, materialize_as_table
 from lineweave.sources.warehouse import Warehouse
 
 
@@ -17,34 +18,34 @@ def collect_all_entities(spark: SparkSession, input_dir: str, output_dir: str |
     """
     inputs = Inputs(spark, input_dir)
     runs, plan_nodes, events = inputs.runs, inputs["plan_nodes"], inputs.events
-    crawls = inputs["catalog_databases"], inputs["catalog_tables"]
-
-    named = mentions.name_datasets(processes.process_mentions(runs, plan_nodes))
-    named = named.selectExpr("process_qn", "is_input", "kind", "item", "type_name", "qualified_name")
-    fold, named, spans = concurrently(
-        spark,
-        lambda: catalog_state.CatalogFold(catalog_events.all_changes(events, *crawls)),
-        lambda: materialize(named),
-        lambda: materialize(processes.process_spans(runs).select("process_qn", "ended_at")),
+    databases, tables = inputs["catalog_databases"], inputs["catalog_tables"]
+
+    def harvest() -> tuple[DataFrame, DataFrame]:
+        staged = materialize_as_table(slim_commands(runs))
+        found = mentions.name_datasets(processes.process_mentions(staged, plan_nodes))
+        return staged, materialize(found.select("process_qn", "is_input", "kind", "item", *KEY))
+
+    (commands, named), fold = concurrently(
+        spark, harvest, lambda: catalog_state.CatalogFold(catalog_events.all_changes(events, databases, tables))
     )
-    roles = processes.assign_roles(named, "process_qn")
-    process_entities = processes.process_entities(runs, roles)
-    bodies = catalog_state.crawled_bodies(*crawls)
-    sightings = [
-        collection.created_table_sightings(definitions.created_tables(runs, inputs["catalog_tables"]), bodies),
-        collection.dataset_sightings(named, spans),
-    ]
-    from_catalog = catalog_state.describe_entities(fold.entities(), bodies)
-    skipped = quarantine.harvest_quarantine(runs, plan_nodes).selectExpr(
-        "'executions' AS feed", "execution_id AS record_id", "reason", "detail", "n"
+    roles, spans = processes.assign_roles(named, "process_qn"), processes.process_spans(commands)
+    bodies = catalog_state.crawled_bodies(databases, tables)
+    entities = collection.merge_sources(
+        from_catalog=catalog_state.describe_entities(fold.entities(), bodies),
+        sightings=[
+            collection.created_table_sightings(definitions.created_tables(commands, tables), bodies),
+            collection.dataset_sightings(named, spans),
+        ],
+        processes=processes.process_entities(runs, roles),
+        changes=fold.changes,
     )
-    rejected = catalog_events.rejected(events).selectExpr("'catalog_events'", "event_id", "reason", "detail", "1L")
+    skipped = quarantine.harvest_quarantine(commands, plan_nodes)
 
     output = Warehouse(spark, output_dir)
     stored = output.publish(
-        entities=collection.merge_sources(from_catalog, sightings, process_entities, fold.changes),
+        entities=entities,
         lineage_edges=processes.lineage_edges(roles, spans),
-        quarantine=skipped.union(rejected),
+        quarantine=quarantine.of_both_feeds(skipped, catalog_events.rejected(events)),
     )
     output.publish(relations=definitions.relations_of(stored))
     return stored.drop(*BODY)

@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lineweave.functions.entities import KEY
 from lineweave.jobs.inputs import Inputs
 from lineweave.operators import definitions, mentions, plan_nodes, processes, quarantine, renames
+from lineweave.operators.executions import slim_commands
+from lineweave.plans.staging import materialize_as_table
 from lineweave.sources.warehouse import Warehouse
 
 
 def lineage_edges(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store which dataset fed which, through which process, and quarantine what can't be harvested."""
     inputs = Inputs(spark, input_dir)
+    nodes, runs = inputs["plan_nodes"], materialize_as_table(slim_commands(inputs.runs))
     return Warehouse(spark, output_dir).publish(
-        lineage_edges=inputs.lineage_edges(),
-        harvest_quarantine=quarantine.harvest_quarantine(inputs.runs, inputs["plan_nodes"]),
+        lineage_edges=processes.harvest_edges(runs, nodes),
+        harvest_quarantine=quarantine.harvest_quarantine(runs, nodes),
     )
 
 

@@ -19,13 +19,16 @@ KINDS = {
     "app_start": ("equal_null", "SparkListenerApplicationStart"),
 }
 
+_TYPED = ("Event", "executionId")
+
 
 def parse_lines(log: DataFrame, *fields: str) -> DataFrame:
     """Add the ``kind`` of each line and a struct ``json`` of ``Event`` and the given top-level fields.
 
-    The fields are read as text, so that one of an unexpected type can't spoil the others.
+    Fields are read as text or, where their JSON type matters, as variants. Both take any value, so one
+    of an unexpected type can't spoil the others.
     """
-    schema = ", ".join(["Event: variant", *(f"`{field}`: string" for field in fields)])
+    schema = ", ".join(f"`{field}`: {'variant' if field in _TYPED else 'string'}" for field in ("Event", *fields))
     cases = " ".join(
         f"WHEN {matches}(string(json.Event), '{marker}') THEN '{kind}'" for kind, (matches, marker) in KINDS.items()
     )
@@ -79,20 +82,22 @@ def catalog_events(log: DataFrame) -> DataFrame:
     )
 
 
-def pair_starts_and_ends(log: DataFrame, *start_fields: str) -> DataFrame:
+def pair_starts_and_ends(log: DataFrame, *start_fields: str, keep_line: bool = False) -> DataFrame:
     """One row per execution with its first ``start`` and its first ``end`` line, as structs.
 
-    This is a single aggregation, so it works on a stream as it does on a table.
+    The start also gets the given JSON fields and, on request, its raw ``line``. This is a single
+    aggregation, so it works on a stream as it does on a table.
     """
     lines = lines_of_kind(
         log, ["sql_start", "sql_end"], "executionId", "rootExecutionId", "time", "errorMessage", *start_fields
     )
     time = f"{_integer('json.time')} AS time"
-    start = ["line_id", time, f"{_integer('json.rootExecutionId')} AS root", *(f"json.{f}" for f in start_fields)]
+    extras = [f"json.{field}" for field in start_fields] + (["line"] if keep_line else [])
+    start = ["line_id", time, f"{_integer('json.rootExecutionId')} AS root", *extras]
     end = ["line_id", time, "nvl(json.errorMessage, '') = '' AS succeeded"]
     return (
-        lines.selectExpr("*", f"{_integer('json.executionId')} AS execution_id")
-        .where("execution_id IS NOT NULL")
+        lines.where("schema_of_variant(json.executionId) = 'BIGINT'")
+        .selectExpr("*", f"{_integer('json.executionId')} AS execution_id")
         .groupBy(*EXECUTION_KEY)
         .agg(
             *exprs(

@@ -65,6 +65,11 @@ def judge(executions: DataFrame, app_settings: DataFrame) -> DataFrame:
     )
 
 
+def slim_commands(runs: DataFrame) -> DataFrame:
+    """The tracked runs of commands without their long texts: all that edges and quarantine are made from."""
+    return runs.where("tracked AND command IS NOT NULL").drop("details", "spark_plan", "query_text")
+
+
 def with_verdict(runs: DataFrame, *verdicts: str) -> DataFrame:
     """The tracked runs with one of these verdicts. Testing ``tracked`` too lets the scan skip rows."""
     return runs.where(f"tracked AND verdict IN ({listed(verdicts)})")

@@ -21,11 +21,11 @@ _TABLE_WITHOUT_CATALOG = r"r'(?<![^ ])`[^`]*`\.`[^`]*`(?!\.)'"
 
 
 def logged_plans(log: DataFrame, *start_fields: str) -> DataFrame:
-    """The logged executions that have a plan, with its ``nodes`` as an array in preorder."""
-    started = eventlog.with_outcome(eventlog.pair_starts_and_ends(log, "sparkPlanInfo", *start_fields))
+    """The logged executions that have a start line, with the ``nodes`` of its plan as an array in preorder."""
+    started = eventlog.with_outcome(eventlog.pair_starts_and_ends(log, *start_fields, keep_line=True))
     return (
-        started.where("start.sparkPlanInfo IS NOT NULL")
-        .withColumn("nodes", _flattened("start.sparkPlanInfo"))
+        started.where("start IS NOT NULL")
+        .withColumn("nodes", _flattened("start.line"))
         .withColumn("nodes", F.expr(once("nodes")))
     )
 
@@ -62,7 +62,7 @@ def _node(name: str, text: str = "NULL", location: str = "NULL") -> str:
     return f"named_struct('node_name', {name}, 'simple_string', string({text}), 'location', string({location}))"
 
 
-def _flattened(plan_json: str) -> Column:
+def _flattened(line_column: str) -> Column:
     """A schema can't describe a tree of any depth, so this one step runs in Python, on Arrow batches.
 
     The functions are local so that they travel with the task, and executors need no copy of this package.
@@ -77,10 +77,10 @@ def _flattened(plan_json: str) -> Column:
         # JSON can spell half a surrogate pair, which UTF-8 can't hold.
         return None if value is None else value.encode(errors="replace")
 
-    def preorder(plan: str) -> list[tuple]:
+    def preorder(line: str) -> list[tuple]:
         try:
-            nodes, waiting = [], [(json.loads(plan), None, 0)]
-        except ValueError:
+            nodes, waiting = [], [(json.loads(line).get("sparkPlanInfo"), None, 0)]
+        except (ValueError, RecursionError):
             return []
         while waiting:
             node, parent, depth = waiting.pop()
@@ -94,7 +94,7 @@ def _flattened(plan_json: str) -> Column:
     nodes_type = DataType.fromDDL(_NODES_TYPE)
     arrow_type = to_arrow_type(nodes_type)
 
-    def flatten(plans: pa.Array) -> pa.Array:
-        return pa.array([preorder(plan) for plan in plans.to_pylist()], arrow_type)
+    def flatten(lines: pa.Array) -> pa.Array:
+        return pa.array([preorder(line) for line in lines.to_pylist()], arrow_type)
 
-    return F.arrow_udf(flatten, nodes_type)(plan_json)
+    return F.arrow_udf(flatten, nodes_type)(line_column)

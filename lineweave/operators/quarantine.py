@@ -12,6 +12,12 @@ def harvest_quarantine(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     return _skipped_commands(runs).unionByName(skipped_leaves(runs, plan_nodes))
 
 
+def of_both_feeds(executions: DataFrame, events: DataFrame) -> DataFrame:
+    """The harvest's quarantine and the rejected catalog events, by ``feed`` and ``record_id``."""
+    skipped = executions.selectExpr("'executions' AS feed", "execution_id AS record_id", "reason", "detail", "n")
+    return skipped.union(events.selectExpr("'catalog_events'", "event_id", "reason", "detail", "1L"))
+
+
 def reason_counts(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("reason", "detail").agg(*exprs("count(*) AS n_executions", "sum(n) AS n"))
 

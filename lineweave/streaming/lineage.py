@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 
 from lineweave.operators import processes
-from lineweave.operators.executions import judge, with_verdict
+from lineweave.operators.executions import judge, slim_commands, with_verdict
 from lineweave.plans.staging import materialize_as_table
 from lineweave.streaming.base import Flow, StreamJob, concerning
 
-_FREE_TEXT = ("details", "spark_plan", "query_text")
-
 
 class LineageEdges(StreamJob):
     """The edges of all processes seen so far.
@@ -38,7 +36,7 @@ class LineageEdges(StreamJob):
 
     def _arrivals(self) -> DataFrame:
         runs = with_verdict(judge(self.stream("executions"), self.static["app_settings"]), "process")
-        runs = runs.drop(*_FREE_TEXT).selectExpr(
+        runs = slim_commands(runs).selectExpr(
             "execution_id", "nvl(root_execution_id, execution_id) AS root_id", "struct(*) AS run"
         )
         leaves = self.stream("plan_nodes").where("is_leaf AND leaf_kind IS NOT NULL")

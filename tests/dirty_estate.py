@@ -212,7 +212,7 @@ def _logged_plan(dice: _Dice, depth: int = 0) -> dict:
 
 
 def _line(dice: _Dice, number: int) -> dict:
-    timed = {"executionId": dice.pick(*range(18), None), "time": dice.pick(1_741_000_000_000 + number, None)}
+    timed = {"executionId": dice.pick(*range(18), "3", 4.5, None), "time": dice.pick(1_741_000_000_000 + number, None)}
     sink = dice.pick(f"FileSink[{dice.choice(PATHS)}]", "FileSink]x[", "FileSink", "Console[/w]", None)
     progress = {"id": dice.pick("q", None), "batchId": dice.pick(0, 1, None), "numInputRows": dice.pick(number, None)}
     names = {"database": "db", "name": dice.choice(TABLES), "newName": dice.choice(TABLES), "kind": "table"}

@@ -109,3 +109,12 @@ def test_delivery_retries_resumes_and_never_repeats(spark, tmp_path, monkeypatch
     ]
     payload = json.loads(sink.read().where("type_name = 'spark_table'").first().payload)
     assert (payload["name"], payload["ts"]) == (name, "2025-03-03T00:00:01.000000Z")
+
+
+def test_any_writer_can_be_the_sink(spark, tmp_path):
+    folder = write_estate(tmp_path / "in", catalog_events=[event(1, "CreateDatabase")])
+    output = Warehouse(spark, tmp_path / "out")
+    for _ in range(2):
+        sink = sinks.WriterSink(output.table("receipts"), "orc", path=str(tmp_path / "orc"))
+        catalog.publish_changes(spark, folder, output.folder, sink)
+    assert rows_of(spark.read.orc(str(tmp_path / "orc")), "message_key", "key_seq") == [("spark_db|app.db", 1)]

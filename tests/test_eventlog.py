@@ -94,12 +94,12 @@ def test_the_catalog_jobs_read_the_events_extracted_from_logs(spark, logs, tmp_p
 
 
 def test_a_deep_plan_is_flattened_in_preorder(spark, tmp_path):
-    plan = node("Bottom")
-    for _ in range(300):
+    plan, depth = node("Bottom"), 1500
+    for _ in range(depth):
         plan = node("Join", "", plan, node("Side"))
     nodes = eventlog.eventlog_plan_nodes(spark, write_estate(tmp_path, listener_log=[line(1, start(0, plan))]))
-    spine = [(n, n - 1 if n else None, n, n == 300) for n in range(301)]
-    sides = [(301 + n, 299 - n, 300 - n, True) for n in range(300)]
+    spine = [(n, n - 1 if n else None, n, n == depth) for n in range(depth + 1)]
+    sides = [(depth + 1 + n, depth - 1 - n, depth - n, True) for n in range(depth)]
     assert rows_of(nodes, "node_no", "parent_no", "depth", "is_leaf") == spine + sides
 
 
