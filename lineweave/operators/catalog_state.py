@@ -13,43 +13,38 @@ from lineweave.plans.timeline import Timeline, following
 
 
 class CatalogFold:
-    """The result of applying entity changes to an empty store in ``(ts, event_id)`` order."""
+    """The result of applying entity changes to a store in ``(ts, event_id)`` order.
 
-    def __init__(self, changes: DataFrame):
-        self.changes = materialize(changes)
-        self._renames = self.changes.where("op = 'update'").join(rename_outcomes(self.changes), "event_id")
-
-    def entities(self) -> DataFrame:
-        """The entities present at the end. ``saved_as`` is the name under which each was last saved.
+    The store starts empty, or as the ``earlier_steps`` of another fold have left it.
+    """
 
-        Once it is known which entity each rename moves, a rename is a delete under one name and a
-        save under another, and the last change of each name decides.
-        """
-        saves = self.changes.where("op = 'save'").selectExpr(
+    def __init__(self, changes: DataFrame, earlier_steps: DataFrame | None = None):
+        self.changes = materialize(changes)
+        self._saves = self.changes.where("op = 'save'").selectExpr(
             *entities.KEY,
             *ORDER,
             "name",
             "struct(owner, event_id AS saved_event_id, qualified_name AS saved_as, catalog_key, db_name) AS saved",
         )
-        moves = self._renames.join(
-            saves.selectExpr("event_id AS moved", "type_name", "saved"), ["moved", "type_name"]
-        )
+        self._movable = self._saves
+        if earlier_steps is not None:
+            self._movable = self._saves.unionByName(materialize(_last_steps(earlier_steps)))
+        renames = self.changes.where("op = 'update'")
+        self._renames = renames.join(rename_outcomes(renames, self._movable), "event_id")
+
+    def steps(self) -> DataFrame:
+        """What each change leaves under each name that it affects: the entity ``saved``, or null.
+
+        Once it is known which entity a rename moves, it is a delete under one name and a save under another.
+        """
+        movable = self._movable.selectExpr("event_id AS moved", "type_name", "saved")
         both_names = "stack(2, qualified_name, NULL, new_qualified_name, saved) AS (qualified_name, saved)"
-        steps = saves.unionByName(moves.selectExpr("type_name", *ORDER, "name", both_names)).unionByName(
-            self.changes.where("op = 'delete'").selectExpr(*entities.KEY, *ORDER), allowMissingColumns=True
-        )
-        return (
-            steps.groupBy(*entities.KEY)
-            .agg(*exprs("max(struct(ts, event_id, name, saved)) AS last"))
-            .where("last.saved IS NOT NULL")
-            .selectExpr(
-                *entities.KEY,
-                "last.name",
-                "last.saved.*",
-                "last.event_id AS changed_event_id",
-                "last.ts AS changed_at",
-            )
-        )
+        moves = self._renames.join(movable, ["moved", "type_name"]).selectExpr("type_name", *ORDER, "name", both_names)
+        deletes = self.changes.where("op = 'delete'").selectExpr(*entities.KEY, *ORDER)
+        return self._saves.unionByName(moves).unionByName(deletes, allowMissingColumns=True)
+
+    def entities(self) -> DataFrame:
+        return entities_after(self.steps())
 
     def tables(self) -> DataFrame:
         """The table entities, with their current name as ``table_name``."""
@@ -69,6 +64,18 @@ class CatalogFold:
         )
 
 
+def entities_after(steps: DataFrame) -> DataFrame:
+    """The entities present after ``CatalogFold.steps``; ``saved_as`` is the name under which each was saved."""
+    return _last_steps(steps).selectExpr(
+        *entities.KEY, "name", "saved.*", "event_id AS changed_event_id", "ts AS changed_at"
+    )
+
+
+def _last_steps(steps: DataFrame) -> DataFrame:
+    last = steps.groupBy(*entities.KEY).agg(*exprs("max(struct(ts, event_id, name, saved)) AS last"))
+    return last.selectExpr(*entities.KEY, "last.*").where("saved IS NOT NULL")
+
+
 def crawled_bodies(catalog_databases: DataFrame, catalog_tables: DataFrame) -> DataFrame:
     """What the crawls know about each entity, apart from the name and owner that events decide."""
     crawled = (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lineweave.functions import entities, exprs, hbase, paths
 from lineweave.functions.entities import BODY, KEY
 from lineweave.operators.catalog_state import describe_entities
-from lineweave.plans.joins import first_per_key, join_summary
+from lineweave.plans.joins import join_summary, last_per_key
 
 
 def dataset_sightings(named_mentions: DataFrame, spans: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def dataset_sightings(named_mentions: DataFrame, spans: DataFrame) -> DataFrame:
 def created_table_sightings(created: DataFrame, bodies: DataFrame) -> DataFrame:
     """Each table of ``definitions.created_tables`` as an entity, with the crawled definition if there is one."""
     stated = entities.present_values({"tableType": "table_type", "provider": "provider", "location": "location"})
-    latest = first_per_key(created, KEY, "struct(-unix_micros(ended_at), execution_id)")
+    latest = last_per_key(created, KEY, "struct(ended_at, execution_id)")
     located = latest.selectExpr("*", "table_name AS name", "qualified_name AS saved_as")
     return describe_entities(located, bodies).selectExpr(
         *KEY,

@@ -122,17 +122,17 @@ def under_final_names(mentions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def rename_outcomes(changes: DataFrame) -> DataFrame:
-    """What each rename finds in a store to which all changes of tables are applied in order.
+def rename_outcomes(renames: DataFrame, saves: DataFrame) -> DataFrame:
+    """What each rename finds in a store to which the renames and saves of tables are applied in order.
 
     ``moved`` and ``replaced`` identify, by the event of their last save, the entities under the old
     and the new name; null means that there is none. Renaming an absent entity does nothing, so
     after a rename its new name holds what was moved or, failing that, what was there before.
     """
-    of_tables = changes.where("type_name = 'spark_table'")
+    of_tables = "type_name = 'spark_table'"
     sides = "stack(2, qualified_name, 'old', new_qualified_name, 'new') AS (name, side)"
-    touches = of_tables.where("op = 'update'").selectExpr(*ORDER, sides)
-    touches = touches.union(of_tables.where("op = 'save'").selectExpr(*ORDER, "qualified_name", "'save'"))
+    touches = renames.where(of_tables).selectExpr(*ORDER, sides)
+    touches = touches.union(saves.where(of_tables).selectExpr(*ORDER, "qualified_name", "'save'"))
     lookups = (
         Timeline.of(touches, ["name"], ORDER)
         .scan(before=previous("struct(event_id, side)"))

@@ -38,8 +38,17 @@ def join_large(left: DataFrame, right: DataFrame, on: str | list[str], how: str
 
 def first_per_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:
     """The row of each key that is smallest in ``order``, reduced before the shuffle."""
+    return _one_per_key(rows, key, "min_by", order)
+
+
+def last_per_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:
+    """The row of each key that is greatest in ``order``, reduced before the shuffle."""
+    return _one_per_key(rows, key, "max_by", order)
+
+
+def _one_per_key(rows: DataFrame, key: list[str], choose: str, order: str) -> DataFrame:
     others = ", ".join(f"`{column}`" for column in rows.columns if column not in key)
-    chosen = rows.groupBy(*key).agg(F.expr(f"min_by(struct({others}), {order}) AS chosen"))
+    chosen = rows.groupBy(*key).agg(F.expr(f"{choose}(struct({others}), {order}) AS chosen"))
     return chosen.selectExpr(*key, "chosen.*")
 
 

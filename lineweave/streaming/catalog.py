@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs, listed, times
+from lineweave.functions.entities import KEY
 from lineweave.operators import catalog_events
-from lineweave.operators.catalog_state import CatalogFold
+from lineweave.operators.catalog_state import CatalogFold, entities_after
 from lineweave.operators.definitions import DATABASE_KEY
+from lineweave.plans.joins import join_summary, last_per_key
 from lineweave.plans.staging import concurrently, materialize, materialize_as_table
 from lineweave.sources.warehouse import Table, Warehouse
 from lineweave.streaming.base import Flow, StreamJob, concerning, first_deliveries
@@ -14,9 +16,9 @@ from lineweave.streaming.base import Flow, StreamJob, concerning, first_deliveri
 class CatalogChanges(StreamJob):
     """Entity changes, stored by event so that an event delivered again replaces its own rows.
 
-    The two events of a database drop are remembered in a journal. Whenever one arrives, the drops
-    of that application and database are decided anew, so a folder's deletion can appear or be
-    withdrawn late.
+    The two events of a database drop are remembered in a journal. Whenever one arrives, the drops of
+    that application and database from its time on are decided anew, so a folder's deletion can appear
+    or be withdrawn late.
     """
 
     name = "live_catalog_changes"
@@ -26,47 +28,64 @@ class CatalogChanges(StreamJob):
     def flows(self) -> dict[str, Flow]:
         journal, quarantine = self.side_table("drop_steps"), self.side_table("quarantine", self.key)
         databases, tables = self.static["catalog_databases"], self.static["catalog_tables"]
+        scope = ["app_id", "db_name"]
 
         def store(batch: DataFrame, number: int) -> None:
             arrived = materialize(batch)
             journal.append(arrived.where(catalog_events.IS_DROP_STEP), number)
-            related = concerning(journal.read(), journal.batch(number).select("app_id", "db_name"))
-            changes = catalog_events.all_changes(arrived.unionByName(related), databases, tables)
+            earlier, recent = _split_at_batch(journal.read(), journal.batch(number), scope)
+            announced = last_per_key(earlier, scope, "struct(ts, event_id)").where("verdict = 'remember_db'")
+            events = arrived.unionByName(materialize(recent.unionByName(announced)))
             concurrently(
                 self.spark,
-                lambda: self.stored.upsert(changes, number),
+                lambda: self.stored.upsert(catalog_events.all_changes(events, databases, tables), number),
                 lambda: quarantine.upsert(catalog_events.rejected(arrived), number),
             )
 
-        events = catalog_events.triage(self.stream("catalog_events"), self.static["app_settings"])
-        return {"changes": Flow(events, store)}
+        triaged = catalog_events.triage(self.stream("catalog_events"), self.static["app_settings"])
+        return {"changes": Flow(triaged, store)}
 
 
 class CatalogEntities(StreamJob):
     """The current catalog entities.
 
-    A late event can alter what all later renames in its database did, but nothing outside that
-    database. So changes go to a journal, and only the databases that a batch touches are folded again.
+    A late event can alter what later renames in its database did, but nothing earlier and nothing
+    elsewhere. So a batch rewinds each database that it touches to its own earliest event there, and
+    folds only the changes since, on top of the stored steps before them.
     """
 
     name = "live_catalog_entities"
-    key = ["catalog_key", "scope"]
+    key = KEY
     feeds = ("catalog_events",)
 
-    # Dotted names can spell the same qualified name from two databases, so those share a scope.
-    _SCOPE = "substring_index(db_name, '.', 1) AS scope"
-
     def flows(self) -> dict[str, Flow]:
-        journal, tables = self.side_table("journal"), self.static["catalog_tables"]
+        journal, steps = self.side_table("changes"), self.side_table("steps", ["event_id"])
+        tables = self.static["catalog_tables"]
 
         def store(batch: DataFrame, number: int) -> None:
-            journal.append(catalog_events.entity_changes(batch, tables).selectExpr("*", self._SCOPE), number)
-            touched = journal.batch(number).select(*self.key).distinct()
-            folded = CatalogFold(concerning(journal.read(), touched).distinct()).entities()
-            self.stored.upsert(folded.selectExpr("*", self._SCOPE), number, retire=touched)
-
-        events = catalog_events.triage(self.stream("catalog_events"), self.static["app_settings"])
-        return {"entities": Flow(events, store)}
+            # Dotted names can spell the same qualified name from two databases, so those rewind together.
+            changes = catalog_events.entity_changes(batch, tables)
+            journal.append(changes.selectExpr("*", "substring_index(db_name, '.', 1) AS scope"), number)
+            _, recent = _split_at_batch(journal.read(), journal.batch(number), ["catalog_key", "scope"])
+            recent = materialize_as_table(recent.distinct())
+            names = recent.selectExpr("type_name", "explode(array(qualified_name, new_qualified_name))").toDF(*KEY)
+            names, events = names.dropna().distinct(), recent.select("event_id").distinct()
+
+            settled = None
+            if steps.numbers:
+                settled = materialize(concerning(steps.read(), names).join(events, "event_id", "left_anti"))
+            steps.upsert(CatalogFold(recent, settled).steps(), number, retire=events)
+            all_steps = steps.batch(number) if settled is None else steps.batch(number).unionByName(settled)
+            self.stored.upsert(entities_after(all_steps), number, retire=names)
+
+        triaged = catalog_events.triage(self.stream("catalog_events"), self.static["app_settings"])
+        return {"entities": Flow(triaged, store)}
+
+
+def _split_at_batch(journal: DataFrame, batch: DataFrame, scope: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The journal of the scopes in a batch: before the batch's earliest ``ts`` in each, and from it on."""
+    touched = join_summary(journal, batch.groupBy(*scope).agg(*exprs("min(ts) AS since")), scope)
+    return touched.where("ts < since").drop("since"), touched.where("ts >= since").drop("since")
 
 
 class DdlActivity(StreamJob):

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from lineweave.functions import exprs
 from lineweave.operators import eventlog
+from lineweave.sources.warehouse import Table, Warehouse
 from lineweave.streaming.base import Flow, StreamJob, concerning
 
 
@@ -28,18 +30,34 @@ class LoggedExecutions(StreamJob):
 
 
 class SinkPaths(StreamJob):
-    """The folders that streaming queries write to, with their batch and row counts."""
+    """The folders that streaming queries write to, with their batch and row counts.
+
+    A report may correct an earlier one. So each batch looks up just the reports that it repeats, and
+    adds to the table the totals with its own reports less the totals without them.
+    """
 
     name = "live_sink_paths"
     key = ["app_id", "query_id", "qualified_name"]
     feeds = ("listener_log",)
 
+    @classmethod
+    def table_in(cls, output: Warehouse) -> Table:
+        return output.table(cls.name, combine=cls._add_up)
+
+    @classmethod
+    def _add_up(cls, totals: DataFrame) -> DataFrame:
+        merges = {"n_batches": "sum", "last_batch_id": "max", "n_input_rows": "sum"}
+        merged = exprs(*(f"{merge}({column}) AS {column}" for column, merge in merges.items()))
+        return totals.groupBy(*cls.key, "type_name").agg(*merged)
+
     def flows(self) -> dict[str, Flow]:
         journal = self.side_table("reports")
 
         def store(batch: DataFrame, number: int) -> None:
-            journal.append(batch, number)
-            reports = concerning(journal.read(), journal.batch(number).select(*self.key))
-            self.stored.upsert(eventlog.sink_totals(reports), number)
+            journal.append(batch.selectExpr("*", f"{number}L AS arrived_in"), number)
+            reports = concerning(journal.read(), journal.batch(number).select(*self.key, "batch_id"))
+            counted = eventlog.sink_totals(reports.where(f"arrived_in < {number}"))
+            taken_back = counted.selectExpr(*self.key, "type_name", "-n_batches", "last_batch_id", "-n_input_rows")
+            self.stored.append(eventlog.sink_totals(reports).union(taken_back), number)
 
         return {"sinks": Flow(eventlog.sink_reports(self.stream("listener_log"), self.static["app_settings"]), store)}

@@ -1,5 +1,7 @@
 """Late arrivals, crashes and restarts."""
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -109,3 +111,17 @@ def test_weekly_merges_resume_withdraw_edges_and_ignore_replays(spark, tmp_path,
     inputs, ledger = Inputs(spark, folder), EdgeLedger(Warehouse(spark, output))
     ledger.merge(process_facts(inputs.runs, inputs["plan_nodes"]), ledger.edges.numbers[-1] + 1)
     assert merged() == [("app.db.b", 2, at(5), at(11))]
+
+
+def test_entities_are_right_after_every_batch_when_a_few_events_come_late(spark, tmp_path):
+    dice = random.Random(4)
+    kinds = ["CreateTable", "RenameTable", "RenameTable", "RenameTable", "DropDatabase"]
+    events = [event(n, dice.choice(kinds), *dice.sample("abcdefgh", 2), db=f"db{n % 30}") for n in range(900)]
+    arrivals = sorted(events, key=lambda row: row["event_id"] + dice.choice([0] * 15 + [300]))
+    job = CatalogEntities(Inputs(spark, write_estate(tmp_path / "static")), str(tmp_path / "landing"), tmp_path / "out")
+    for end in range(225, 901, 225):
+        landed = tmp_path / "landing" / "catalog_events" / f"{end}.parquet"
+        write_feed(landed, "catalog_events", arrivals[end - 225 : end])
+        job.catch_up()
+        expected = run_sql("catalog_entities", write_estate(tmp_path / str(end), catalog_events=arrivals[:end]))
+        assert_same(job.result().select(*expected.column_names).toArrow(), expected)
