@@ -13,7 +13,7 @@ from lineweave.functions.tables import IS_TABLE
 from lineweave.operators import mentions
 from lineweave.plans.joins import join_summary
 from lineweave.plans.staging import materialize
-from lineweave.plans.timeline import Timeline, running_count
+from lineweave.plans.timeline import numbered
 
 EXPORT_BONUS_BITS = 2.0
 
@@ -42,10 +42,9 @@ def unusual_access(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     by_job = _strays(visits, "job").toDF("visit", "job_stray", "job_surprise")
     score = f"(nvl(user_surprise, 0) + nvl(job_surprise, 0)) / 2 + IF(access = 'export', {EXPORT_BONUS_BITS}D, 0)"
     scored = visits.join(by_user.join(by_job, "visit", "full"), "visit").selectExpr("*", f"{score} AS score")
-    return (
-        Timeline.of(materialize(scored.selectExpr("*", "0 AS report", "-score AS fit")), ["report"], ["fit", *_VISIT])
-        .scan(place=running_count())
-        .rows.selectExpr("place", "score", f"{_REASON} AS reason", *_VISIT[:-1], "example.*", "n_executions")
+    ranked = numbered(scored.selectExpr("*", "-score AS fit"), ["fit", *_VISIT], "above")
+    return ranked.selectExpr(
+        "above + 1 AS place", "score", f"{_REASON} AS reason", *_VISIT[:-1], "example.*", "n_executions"
     )
 
 

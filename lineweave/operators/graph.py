@@ -8,6 +8,7 @@ from lineweave.functions import exprs
 from lineweave.functions.entities import KEY
 from lineweave.operators.processes import EDGE, INPUT, OUTPUT
 from lineweave.plans.staging import materialize
+from lineweave.plans.timeline import numbered
 
 
 class DatasetGraph:
@@ -22,14 +23,13 @@ class DatasetGraph:
         degrees = exprs("count_if(NOT feeds) AS n_inputs", "count_if(feeds) AS n_outputs")
         self.nodes = number_datasets(ends.toDF(*KEY, "feeds").groupBy(*KEY).agg(*degrees))
         numbers = self.nodes.select("node", *KEY)
-        numbered = named.join(numbers.toDF("src", *INPUT), INPUT).join(numbers.toDF("dst", *OUTPUT), OUTPUT)
-        self.edges = materialize(numbered.drop(*EDGE))
+        linked = named.join(numbers.toDF("src", *INPUT), INPUT).join(numbers.toDF("dst", *OUTPUT), OUTPUT)
+        self.edges = materialize(linked.drop(*EDGE))
 
 
 def number_datasets(datasets: DataFrame) -> DataFrame:
-    """Give distinct datasets a ``node`` number, from 0 up, that rises with qualified name, then type."""
-    ordered = datasets.orderBy("qualified_name", "type_name")
-    return materialize(ordered.selectExpr("monotonically_increasing_id() AS node", "*"))
+    """Give distinct datasets a ``node`` number that rises with qualified name, then type."""
+    return numbered(datasets, ["qualified_name", "type_name"], "node")
 
 
 def with_names(rows: DataFrame, nodes: DataFrame, **names: Sequence[str]) -> DataFrame:

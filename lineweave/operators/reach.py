@@ -6,7 +6,7 @@ from lineweave.functions import exprs, set_fingerprint
 from lineweave.functions.entities import KEY
 from lineweave.functions.tables import IS_TABLE
 from lineweave.operators.graph import DatasetGraph, number_datasets, with_mirror_image, with_names
-from lineweave.plans.iteration import STARTS_PER_ROW, breadth_first, each_start, propagate
+from lineweave.plans.iteration import START_BIT, START_ROW, breadth_first, each_start, propagate
 from lineweave.plans.staging import materialize
 
 _ONE_MORE_HOP = "value + 1"
@@ -34,25 +34,21 @@ def root_sources(graph: DatasetGraph) -> DataFrame:
         .groupBy("type_name", "feeds")
         .agg(*exprs("min(src) AS root", "min(qualified_name) AS qualified_name", "count(*) AS members"))
     )
-    place = f"int(pmod(node, {STARTS_PER_ROW}))"
-    rows_of_starts = (
-        groups.groupBy(*exprs(f"node - {place} AS origin", "type_name AS root_type", "members"))
-        .agg(*exprs(f"bit_or(shiftleft(1L, {place})) AS mask"))
-        .groupBy("origin", "root_type")
-        .agg(*exprs("bit_or(mask) AS of_type", "collect_list(struct(members, mask)) AS sizes"))
-    )
-    levels = breadth_first(groups.selectExpr("node AS start", "root AS node"), graph.edges)
+    starts = groups.selectExpr("node AS start", "root AS node", "type_name AS root_type", "members")
+    roots_found = "aggregate(sizes, 0L, (n, size) -> n + size.members * bit_count(found & size.mask))"
+    smallest_found = "origin + bit_count(~found & (found - 1))"
     summary = (
-        levels.join(rows_of_starts, "origin")
+        breadth_first(starts, graph.edges)
+        .join(_bit_masks(starts), "origin")
         .selectExpr("*", "bits & of_type AS found")
         .where("hops > 0 AND found != 0")
         .groupBy("node", "root_type")
         .agg(
             *exprs(
-                "sum(aggregate(sizes, 0L, (n, size) -> n + size.members * bit_count(found & size.mask))) AS n_roots",
+                f"sum({roots_found}) AS n_roots",
                 "min(hops) AS nearest_hops",
                 "max(hops) AS farthest_hops",
-                "min(struct(hops, origin + bit_count(~found & (found - 1)) AS lowest)).lowest AS nearest",
+                f"min(struct(hops, {smallest_found} AS start)).start AS nearest",
             )
         )
     )
@@ -60,12 +56,22 @@ def root_sources(graph: DatasetGraph) -> DataFrame:
     return named.selectExpr(*KEY, "root_type", "n_roots", "nearest_hops", "farthest_hops", "nearest_root_qn")
 
 
+def _bit_masks(starts: DataFrame) -> DataFrame:
+    """Per row of starts and type: the bits of that type, and the bits of each group size among them."""
+    return (
+        starts.groupBy(*exprs(f"{START_ROW} AS origin", "root_type", "members"))
+        .agg(*exprs(f"bit_or({START_BIT}) AS mask"))
+        .groupBy("origin", "root_type")
+        .agg(*exprs("bit_or(mask) AS of_type", "collect_list(struct(members, mask)) AS sizes"))
+    )
+
+
 def trace(graph: DatasetGraph, requests: DataFrame) -> DataFrame:
     """The datasets within ``max_depth`` of each request's start, and the one each is reached from.
 
     Requests with the same start and direction share one walk, as deep as the deepest of them.
     """
-    limit = "IF(max_depth IS NULL, 2147483647, max_depth)"
+    limit = f"nvl(max_depth, {2**31 - 1})"
     located = (
         requests.where("direction IN ('downstream', 'upstream')")
         .join(graph.nodes, KEY)

@@ -31,7 +31,7 @@ def unmatched_calls(store_calls: DataFrame) -> DataFrame:
 
 def history(store_calls: DataFrame) -> DataFrame:
     """Every version of every entity, with all its attributes and the period in which it held."""
-    versions = _versions(_numbered(_replay(store_calls, _WRITES, "attributes", "caller")))
+    versions = _versions(_numbered(store_calls, _WRITES))
     periods = versions.rows.selectExpr(
         "call_id",
         *KEY,
@@ -45,7 +45,7 @@ def history(store_calls: DataFrame) -> DataFrame:
 
 def lookup_as_of(store_calls: DataFrame) -> DataFrame:
     """Answer each 'get' from the version of its entity that held at the moment of the call."""
-    numbered = _numbered(_replay(store_calls, (*_WRITES, "get"), "attributes", "caller"))
+    numbered = _numbered(store_calls, (*_WRITES, "get"))
     gets = numbered.rows.where("op = 'get'").selectExpr(
         "call_id", *KEY, "version", "present AS found", "IF(present, last_change, NULL) AS version_call_id"
     )
@@ -55,7 +55,7 @@ def lookup_as_of(store_calls: DataFrame) -> DataFrame:
 
 def attribute_changes(store_calls: DataFrame) -> DataFrame:
     """One row per call and attribute whose value it changed; absent and null values count alike."""
-    spans = _attribute_spans(_versions(_numbered(_replay(store_calls, _WRITES, "attributes", "caller"))))
+    spans = _attribute_spans(_versions(_numbered(store_calls, _WRITES)))
     ends = "stack(2, set_by, NULL, value, ended_by, value, NULL) AS (call, old_value, new_value)"
     return (
         spans.where("value IS NOT NULL")
@@ -83,8 +83,9 @@ def _replay(store_calls: DataFrame, ops: tuple[str, ...], *columns: str) -> Time
     )
 
 
-def _numbered(replay: Timeline) -> Timeline:
-    """Add the ``version`` that holds after each call, and the effective calls on either side."""
+def _numbered(store_calls: DataFrame, ops: tuple[str, ...]) -> Timeline:
+    """The replay with the ``version`` that holds after each call, and the effective calls on either side."""
+    replay = _replay(store_calls, ops, "attributes", "caller")
     return replay.adding("struct(call_id, op, caller, called_at) AS call").scan(
         version=running_count("effective AND op != 'delete'"),
         last_change=previous("IF(effective, call_id, NULL)"),

@@ -1,5 +1,7 @@
 """Who reads and writes what, how often, and by which route."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs, paths, times
@@ -119,17 +121,17 @@ def cross_system_flows(edges: DataFrame) -> DataFrame:
     The members of each finest cell are made distinct first, so the cube multiplies those and not
     the edges.
     """
-    cell = ["week", "input_type", "output_type"]
+    cell, member = ["week", "input_type", "output_type"], ["measure", "member_type", "member"]
+    subtotals = [[*kept, *member] for size in range(len(cell) + 1) for kept in combinations(cell, size)]
     members = """stack(3, 'process', '', process_qn,
                           'input', input_type, input_qn,
                           'output', output_type, output_qn) AS (measure, member_type, member)"""
     labels = [f"nvl({column}, 'ALL') AS {column}" for column in cell]
     return (
         edges.selectExpr(f"string({times.utc_week('ended_at')}) AS week", "input_type", "output_type", members)
-        .groupBy(*cell, "measure", "member_type", "member")
+        .groupBy(*cell, *member)
         .agg(*exprs("count(*) AS edges"))
-        .transform(_with_subtotals, cell)
-        .groupBy(*cell, "measure", "member_type", "member")
+        .groupingSets(subtotals, *cell, *member)
         .agg(*exprs("sum(edges) AS edges"))
         .groupBy(*exprs(*labels))
         .agg(
@@ -143,21 +145,15 @@ def cross_system_flows(edges: DataFrame) -> DataFrame:
     )
 
 
-def _with_subtotals(rows: DataFrame, columns: list[str]) -> DataFrame:
-    for column in columns:
-        rows = rows.withColumn(column, *exprs(f"explode(array({column}, NULL))"))
-    return rows
-
-
 def daily_audience_sketches(runs: DataFrame, plan_nodes: DataFrame) -> DataFrame:
-    """Per dataset and day, HyperLogLog sketches of the users and the applications that read it."""
+    """Per dataset and day, theta sketches (the smallest few thousand hashes) of its users and applications."""
     return (
         mentions.inputs(runs, plan_nodes, "exec_user", "app_id", "ended_at")
         .groupBy(*exprs(*KEY, f"{_DAY} AS day"))
         .agg(
             *exprs(
-                f"hll_sketch_agg(IF(exec_user IS NULL, NULL, xxhash64(exec_user)), {_SKETCH_LG_SIZE}) AS users",
-                f"hll_sketch_agg(xxhash64(app_id), {_SKETCH_LG_SIZE}) AS apps",
+                f"theta_sketch_agg(IF(exec_user IS NULL, NULL, xxhash64(exec_user)), {_SKETCH_LG_SIZE}) AS users",
+                f"theta_sketch_agg(xxhash64(app_id), {_SKETCH_LG_SIZE}) AS apps",
             )
         )
     )
@@ -168,8 +164,8 @@ def audience(daily_sketches: DataFrame) -> DataFrame:
     return daily_sketches.groupBy(*KEY).agg(
         *exprs(
             "count(*) AS n_days",
-            "hll_sketch_estimate(hll_union_agg(users)) AS approx_users",
-            "hll_sketch_estimate(hll_union_agg(apps)) AS approx_apps",
+            "theta_sketch_estimate(theta_union_agg(users)) AS approx_users",
+            "theta_sketch_estimate(theta_union_agg(apps)) AS approx_apps",
         )
     )
 

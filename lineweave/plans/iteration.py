@@ -13,7 +13,11 @@ from lineweave.functions import exprs
 from lineweave.plans.staging import materialize, materialize_as_table
 
 HOPS_PER_PASS = 4
+
+# Where a search keeps the number `start`: in which row, and as which bit of a non-negative long.
 STARTS_PER_ROW = 63
+START_ROW = f"start - pmod(start, {STARTS_PER_ROW})"
+START_BIT = f"shiftleft(1L, int(pmod(start, {STARTS_PER_ROW})))"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -57,13 +61,13 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     overlap share their work. A result row says that the starts ``origin + i``, for every bit ``i``
     set in ``bits``, first reach ``node`` after ``hops`` edges.
     """
+    # Within a pass, at_0 holds the starts seen before it and at_n those that arrive with its n-th hop.
     hops = range(HOPS_PER_PASS + 1)
     arrived = exprs(*(f"bit_or(IF(hop = {hop}, value, 0)) AS at_{hop}" for hop in hops))
     seen_by = [" | ".join(f"at_{earlier}" for earlier in range(hop + 1)) for hop in hops]
     new_at = [f"at_{hop} & ~({seen_by[hop - 1]})" for hop in hops[1:]]
 
-    place = f"pmod(start, {STARTS_PER_ROW})"
-    seeds = starts.selectExpr(f"start - {place} AS origin", "node", f"shiftleft(1L, int({place})) AS value")
+    seeds = starts.selectExpr(f"{START_ROW} AS origin", "node", f"{START_BIT} AS value")
     state = materialize(seeds.selectExpr("*", "value AS seen"))
     levels = [state.selectExpr("origin", "node", "0 AS hops", "value AS bits")]
     while not state.where("value != 0").isEmpty():

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -133,5 +134,18 @@ class Timeline:
         return scanned.selectExpr(*rows.columns, *results)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Materialize all rows with their place in a total ``order``, from 0, whatever the partitioning was."""
+    with_gaps = f"monotonically_increasing_id() AS {name}"
+    placed = materialize(rows.orderBy(*order).selectExpr(with_gaps, "*", "spark_partition_id() AS _part"))
+    parts = sorted(placed.groupBy("_part").agg(*exprs(f"min({name})", "count(*)")).collect())
+    starts = accumulate((size for *_, size in parts), initial=0)
+    shifts = {part: start - first for (part, first, _), start in zip(parts, starts)}
+    if not any(shifts.values()):
+        return placed.drop("_part")
+    by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts) + 1))
+    return materialize(placed.withColumn(name, *exprs(f"{name} + array({by_part})[_part]")).drop("_part"))
+
+
 def _window(key: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"

@@ -1,7 +1,10 @@
 """Backfilling a streaming job from archived feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from lineweave.plans.staging import concurrently
 from lineweave.streaming.base import StreamJob
 
 MIN_PARTS = 3
@@ -17,9 +20,12 @@ def backfill(job: StreamJob) -> DataFrame:
     archives = {feed: job.static[feed] for feed in job.feeds}
     n_parts = max(MIN_PARTS, sum(rows.count() for rows in archives.values()) // ROWS_PER_PART)
     parts = {feed: _in_arrival_order(rows, n_parts) for feed, rows in archives.items()}
+
+    def land(feed: str, number: int) -> None:
+        parts[feed][number].write.parquet(f"{job.landing_dir}/{feed}", mode="append")
+
     for number in range(n_parts):
-        for feed in job.feeds:
-            parts[feed][number].write.parquet(f"{job.landing_dir}/{feed}", mode="append")
+        concurrently(job.spark, *(partial(land, feed, number) for feed in job.feeds))
         job.catch_up()
     return job.result()
 

@@ -10,7 +10,7 @@ import pytest
 
 from lineweave.plans import staging
 from lineweave.plans.joins import explode_range, join_summary
-from lineweave.plans.timeline import HOT_KEY_SETTING, Timeline, following, previous, running_count
+from lineweave.plans.timeline import HOT_KEY_SETTING, Timeline, following, numbered, previous, running_count
 from lineweave.session import apply_defaults
 from tests.compare import rows_of
 from tests.estate import frame
@@ -39,6 +39,22 @@ def test_a_hot_key_is_spread_evenly_even_if_all_its_times_are_equal(spark):
     assert sum(sizes) == 3000 and max(sizes) < 3000 / 4
 
 
+def test_with_too_many_hot_keys_to_list_all_keys_are_sliced(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, "1")
+    rows = session.range(7001).selectExpr("id DIV 7 AS k", "id").union(session.range(7001, 7003).selectExpr("-1", "id"))
+    timeline = Timeline.of(rows, ["k"], ["id"]).scan(place=running_count())
+    assert timeline.ordinary.isEmpty()
+    assert rows_of(timeline.rows.where("k >= 0"), "id", "place") == [(n, n % 7 + 1) for n in range(7001)]
+
+
+def test_numbers_have_no_gaps_between_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(1000).selectExpr("999 - id AS value")
+    assert rows_of(numbered(rows, ["value"], "place")) == [(n, n) for n in range(1000)]
+
+
 def test_a_join_to_a_summary_is_split_where_it_is_skewed(spark):
     session = apply_defaults(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
