@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from lineweave.sources.schemas import SCHEMAS
+
 # The connection class with which Hive keeps its metastore inside the application's own process.
 EMBEDDED_METASTORE = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -33,4 +35,4 @@ def application_catalogs(app_settings: DataFrame) -> DataFrame:
 
 def with_settings(rows: DataFrame, app_settings: DataFrame) -> DataFrame:
     """Add the settings and catalog of each row's application; an unlisted one has nothing set."""
-    return application_catalogs(rows.join(app_settings, "app_id", "left"))
+    return application_catalogs(rows.join(app_settings.selectExpr(*SCHEMAS["app_settings"]), "app_id", "left"))

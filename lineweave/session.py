@@ -13,7 +13,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-STARTUP_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,7 +26,7 @@ STARTUP_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("lineweave").config(map=STARTUP_DEFAULTS | (settings or {}))
+    builder = SparkSession.builder.appName("lineweave").config(map=STARTUP_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from lineweave.jobs import collector, harvest
+from lineweave.operators import processes
+from lineweave.operators.executions import judge
 from lineweave.sources.feeds import SchemaError
 from lineweave.sources.warehouse import Warehouse
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of, run_sql
 from tests.estate import at, event, execution, leaf, write_estate
 
 SOURCE, TARGET = ("spark_table", "app.db.source"), ("spark_table", "app.db.target")
@@ -126,6 +128,15 @@ def test_lineage_follows_a_table_through_a_later_rename(spark, tmp_path):
     assert outputs == [("app.db.staged", at(9)), ("app.db.target", at(1))]
 
 
+def test_operators_take_tables_with_further_columns(spark, data_dir):
+    folder = data_dir / "sf0.001"
+    executions, settings, nodes = (
+        spark.read.parquet(f"{folder}/{table}.parquet") for table in ("executions", "app_settings", "plan_nodes")
+    )
+    edges = processes.harvest_edges(judge(executions, settings), nodes)
+    assert_same(edges.toArrow(), run_sql("lineage_edges", folder))
+
+
 @pytest.mark.parametrize("job", [harvest.lineage_edges, collector.collect_all_entities])
 def test_an_input_without_a_required_column_is_refused_before_any_write(spark, tmp_path, job):
     folder = write_estate(tmp_path / "in")
