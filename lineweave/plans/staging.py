@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """This application's checkpoint folder. Only a single-process session may fall back on a temporary one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lineweave-"))
     return context.getCheckpointDir()
@@ -49,21 +51,43 @@ def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) ->
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     _tables_in_scope.get([]).append(folder)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize_as_table`` that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            _remove(table.sparkSession, folder)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that ``materialize_as_table`` wrote within, and nothing else."""
-    written: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the tables that ``materialize_as_table`` wrote within, and nothing else.
+
+    The scope yields a function that exempts one of them, typically the result.
+    """
+    outer, written = _tables_in_scope.get([]), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        written.remove(_table_folders[table])
+        outer.append(_table_folders[table])
+        return table
+
     token = _tables_in_scope.set(written)
     try:
-        yield
+        yield keep
     finally:
         _tables_in_scope.reset(token)
         for folder in written:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -1,5 +1,8 @@
 """Spark sessions and the settings that the jobs rely on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Split the partitions of hot join keys even where that costs one more shuffle afterwards.
@@ -38,3 +41,19 @@ def apply_defaults(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS)
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for the actions that run within, and restore them afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
