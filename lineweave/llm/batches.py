@@ -1,6 +1,7 @@
 """Arrow columns of texts and lists as flat NumPy arrays with offsets, for the code that runs in tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,18 @@ import pyarrow as pa
 Batches = Iterator[pa.RecordBatch]
 
 
+def frugal(task: Callable[..., Batches]) -> Callable[..., Batches]:
+    """Let a task hand its freed memory back when it ends, since its worker process lives on beside others."""
+
+    @wraps(task)
+    def run(*arguments: object) -> Batches:
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some adjacent ranges starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

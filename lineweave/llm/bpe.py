@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.functions import exprs
-from lineweave.llm.batches import Batches, flat_bytes, numbers
+from lineweave.llm.batches import Batches, flat_bytes, frugal, numbers
 from lineweave.llm.corpus import distinct_texts, stage, tuned
 from lineweave.llm.vocabulary import Vocabulary, ids_of_texts, split_words
 from lineweave.plans.joins import join_large, shuffle_partitions
@@ -54,10 +54,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = BROAD
 def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` in a ``text`` column, with its number of ``occurrences`` and its ``ids``."""
 
+    @frugal
     def count(batches: Batches) -> Batches:
         for batch in batches:
             yield pa.record_batch(split_words(batch["text"])[0].value_counts().flatten(), ["word", "occurrences"])
 
+    @frugal
     def add_ids(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.append_column("ids", vocabulary.encode_words(batch["word"]))
@@ -105,6 +107,7 @@ def _look_up(words: pa.StringArray, frequent: pa.Table) -> np.ndarray:
     return pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy()
 
 
+@frugal
 def _rare_words(frequent: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         words, offsets = split_words(batch["text"])
@@ -115,6 +118,7 @@ def _rare_words(frequent: Broadcast, batches: Batches) -> Batches:
         )
 
 
+@frugal
 def _compress(batches: Batches) -> Batches:
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
@@ -122,6 +126,7 @@ def _compress(batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "packed": pa.array(packed, pa.binary())})
 
 
+@frugal
 def _assemble(frequent: Broadcast, batches: Batches) -> Batches:
     decompress = zstandard.ZstdDecompressor().decompress
     frequent_ids = frequent.value["ids"].combine_chunks()
@@ -133,6 +138,7 @@ def _assemble(frequent: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids_of_texts(ids, offsets)})
 
 
+@frugal
 def _concatenate(batches: Batches) -> Batches:
     """Join the pieces from each position 0 up to the next. A batch's last text may go on in the next one."""
 

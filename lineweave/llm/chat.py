@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.functions import exprs
-from lineweave.llm.batches import Batches
+from lineweave.llm.batches import Batches, frugal
 from lineweave.llm.chat_parts import (
     CONTROL_STRING,
     TURN_END,
@@ -114,6 +114,7 @@ def _flatten(role: str, parts: list[dict | None] | None, expansion: Expansion) -
     return flattener
 
 
+@frugal
 def _format(vocabulary: Vocabulary, expansion: Expansion, trained_roles: frozenset[str], batches: Batches) -> Batches:
     encoder = TextEncoder(vocabulary)
     for batch in filter(len, batches):

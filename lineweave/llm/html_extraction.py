@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.functions import exprs
-from lineweave.llm.batches import Batches
+from lineweave.llm.batches import Batches, frugal
 from lineweave.llm.corpus import readable, stage, tuned
 from lineweave.llm.html_containers import Page, path_to
 from lineweave.plans.joins import join_large, join_summary
@@ -69,6 +69,7 @@ def _by_host(pages: DataFrame) -> DataFrame:
     return tuned(pages).selectExpr("bigint(page_id) page_id", "url", f"{_HOST} host", f"{readable('html')} html")
 
 
+@frugal
 def _vote(batches: Batches) -> Batches:
     schema = pa.schema({"host": pa.string(), "loose": pa.bool_(), "steps": pa.list_(pa.string())})
     for batch in batches:
@@ -81,6 +82,7 @@ def _vote(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(votes, schema)
 
 
+@frugal
 def _extract(batches: Batches) -> Batches:
     for batch in filter(len, batches):
         texts, by_consensus = zip(*map(_main_text, batch["html"].to_pylist(), batch["paths"].to_pylist()))

@@ -21,6 +21,7 @@ from lineweave.functions import exprs
 from lineweave.llm.batches import (
     Batches,
     flat_bytes,
+    frugal,
     numbers,
     offsets_of,
     run_bounds,
@@ -163,6 +164,7 @@ def _hashed_shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield own[run_bounds(own)[:-1]]
 
 
+@frugal
 def _sketch(similarity: Similarity, batches: Batches) -> Batches:
     """A signature holds the low 16 bits of the least shingle under each of some multiplicative permutations."""
     permutations = scrambled(np.arange(1, similarity.hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -193,6 +195,7 @@ def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield left[wanted], right[wanted]
 
 
+@frugal
 def _prune(similarity: Similarity, least_matches: list[int], batches: Batches) -> Batches:
     """The rows of the tiles that are in a surviving pair, the probes among them with their ``partners``."""
     for batch in whole_groups(batches, "tile"):
@@ -223,6 +226,7 @@ def _shingles(text: bytes, width: int) -> set[bytes]:
     return set(map(b" ".join, zip(*(words[place:] for place in range(width))))) or {b" ".join(words)}
 
 
+@frugal
 def _confirm(similarity: Similarity, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "tile"):
         links = np.array(list(_spanning_links(batch, similarity)), np.int64).reshape(-1, 2)

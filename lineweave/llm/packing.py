@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.functions import exprs
-from lineweave.llm.batches import Batches, offsets_of, unroll
+from lineweave.llm.batches import Batches, frugal, offsets_of, unroll
 from lineweave.llm.corpus import distinct_texts, stage
 from lineweave.llm.patterns import plan_patterns
 from lineweave.llm.vocabulary import TextEncoder, Vocabulary, ids_to_bytes
@@ -71,6 +71,7 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+@frugal
 def _cut(vocabulary: Vocabulary, capacity: int, end_id: int, batches: Batches) -> Batches:
     encoder = TextEncoder(vocabulary)
     for batch in batches:

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.functions import exprs
-from lineweave.llm.batches import Batches, flat_bytes, numbers, offsets_of, run_bounds, to_binaries, whole_groups
+from lineweave.llm.batches import (
+    Batches,
+    flat_bytes,
+    frugal,
+    numbers,
+    offsets_of,
+    run_bounds,
+    to_binaries,
+    whole_groups,
+)
 from lineweave.llm.collection_bwt import suffix_array
 from lineweave.llm.corpus import distinct_documents, distinct_texts, readable, stage
 from lineweave.llm.minimizers import SHORTEST_GRAM, cut_segments
@@ -142,6 +151,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
+@frugal
 def _cut(window: int, gram: int, batches: Batches) -> Batches:
     for batch in batches:
         segments = cut_segments(*flat_bytes(batch["data"]), window, gram)
@@ -164,6 +174,7 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
     return to_binaries(padded[np.arange(longest) < lengths[:, None]], offsets_of(lengths))
 
 
+@frugal
 def _fetch(batches: Batches) -> Batches:
     for batch in batches:
         data, offsets = flat_bytes(batch["data"])
@@ -177,6 +188,7 @@ def _fetch(batches: Batches) -> Batches:
         )
 
 
+@frugal
 def _judge(search: Search, folder: str, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "group"):
         batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineweave.functions import exprs
-from lineweave.llm.batches import Batches, to_lists
+from lineweave.llm.batches import Batches, frugal, to_lists
 from lineweave.llm.corpus import distinct_texts
 from lineweave.llm.vocabulary import TextEncoder, Vocabulary
 from lineweave.plans.joins import shuffle_partitions
@@ -118,6 +118,7 @@ class TokenStore:
         )
 
 
+@frugal
 def _encode_shard(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Batches:
     written = 0
     encoder = TextEncoder(vocabulary)
