@@ -21,6 +21,9 @@ from lineweave.plans.staging import release
 BROADCAST_WORDS = 500_000
 BROADCAST_WORD_BYTES = 32
 
+# A row costs far more than a lookup, so ids are decoded in strips of this many, each with a join of its own.
+_STRIP_IDS = 8
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
     """The token ``ids`` of each ``doc_id``, as the tokenizers library gives them without special tokens.
@@ -83,13 +86,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty text, null and unknown ids give nothing, and bytes that aren't UTF-8 give replacement characters.
     """
     table = pa.table({"id": np.arange(len(vocabulary.pieces), dtype=np.int32), "piece": vocabulary.pieces})
-    return (
+    pieces, lanes = F.broadcast(encoded.sparkSession.createDataFrame(table)), range(_STRIP_IDS)
+    strips = (
         tuned(encoded)
-        .selectExpr("bigint(doc_id) AS doc_id", "posexplode_outer(ids) AS (position, id)")
-        .join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left")
-        .selectExpr("doc_id", "nvl(position, 0) AS position", "piece")
-        .mapInArrow(_concatenate, "doc_id long, text string")
+        .selectExpr("doc_id", "ids", f"explode(sequence(0, nvl(array_size(ids), 0) DIV {_STRIP_IDS})) AS position")
+        .selectExpr("* EXCEPT (ids)", *(f"get(ids, int(position) * {_STRIP_IDS} + {lane}) id_{lane}" for lane in lanes))
     )
+    for lane in lanes:
+        strips = strips.join(pieces.toDF(f"id_{lane}", f"piece_{lane}"), f"id_{lane}", "left")
+    spelled = ", ".join(f"nvl(piece_{lane}, X'')" for lane in lanes)
+    strips = strips.selectExpr("bigint(doc_id) AS doc_id", "position", f"concat({spelled}) AS spelled")
+    return strips.mapInArrow(_concatenate, "doc_id long, text string")
 
 
 def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
@@ -140,7 +147,7 @@ def _assemble(frequent: Broadcast, batches: Batches) -> Batches:
 
 @frugal
 def _concatenate(batches: Batches) -> Batches:
-    """Join the pieces from each position 0 up to the next. A batch's last text may go on in the next one."""
+    """Join the strips from each position 0 up to the next. A batch's last text may go on in the next one."""
 
     def finished(texts: list[tuple[int, bytearray]]) -> pa.RecordBatch:
         decoded = pa.array([text.decode(errors="replace") for _, text in texts], pa.string())
@@ -152,7 +159,7 @@ def _concatenate(batches: Batches) -> Batches:
         if np.any((np.diff(positions, prepend=last_position) != 1) & (positions != 0)):
             raise RuntimeError("the join to the pieces has reordered the ids")
         last_position = positions[-1]
-        data, offsets = flat_bytes(batch["piece"])
+        data, offsets = flat_bytes(batch["spelled"])
         firsts = np.flatnonzero(positions == 0)
         rest, *beginnings = np.split(data, offsets[firsts])
         if texts:
