@@ -8,7 +8,7 @@ from lineweave.session import SQL_DEFAULTS, apply_defaults, overridden
 
 # A Python task holds a small multiple of one batch, so batches are limited by size rather than by rows.
 BATCH_DEFAULTS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "100000",
 }
 

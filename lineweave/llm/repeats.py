@@ -46,7 +46,7 @@ class Search:
 
     window: int = 100
     group_segments: int = 4096
-    buffer_bytes: int = 1 << 20
+    buffer_bytes: int = 1 << 18
 
     def __post_init__(self) -> None:
         if self.window < SHORTEST_GRAM or self.group_segments < 8:
