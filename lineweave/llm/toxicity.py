@@ -5,8 +5,10 @@ product. The model can so learn that an insult is toxic next to the mention of a
 otherwise, which no sum of weights can express. Only the text enters a score.
 """
 
+import io
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from lineweave.functions import exprs
-from lineweave.llm.batches import flat_values, run_bounds, to_lists
+from lineweave.llm.batches import Batches, flat_values, frugal, run_bounds, to_lists
 from lineweave.llm.corpus import readable, stage, tuned
 from lineweave.llm.factorization import FactorizationMachine, Training
 from lineweave.plans.staging import scratch_scope
@@ -33,9 +35,11 @@ def train(
     """Fit a model to ``labels`` (``doc_id``, ``toxic``) on the whole texts of a bounded sample of ``docs``.
 
     The sample has at most ``rows_per_label`` documents of each label, chosen by a hash of the id, and
-    the bias is corrected for that. Labels without a value or a document are ignored. Of rows that share
-    an id the greatest label and text count, and equal texts count once per label. Without both labels
-    every text gets the base rate, and without any a score of one third.
+    the bias is corrected for that. One task fits the model to it, and only the parameters are collected.
+
+    Labels without a value or a document are ignored. Of rows that share an id the greatest label and
+    text count, and equal texts count once per label. Without both labels every text gets the base rate,
+    and without any a score of one third.
     """
     docs = tuned(docs).select("doc_id", "text")
     with scratch_scope(docs.sparkSession):
@@ -51,10 +55,9 @@ def train(
             .groupBy("doc_id", "toxic")
             .agg(*exprs(f"max({readable('text')}) AS text"))
             .select(F.xxhash64("text", "toxic").alias("example"), "toxic", _terms_column("text").alias("terms"))
-            .toArrow()
         )
-    examples = examples.take(np.unique(examples["example"], return_index=True)[1])
-    model = FactorizationMachine.fit(examples["terms"].combine_chunks(), examples["toxic"].to_numpy(), training)
+        ((fitted,),) = examples.repartition(1).mapInArrow(partial(_fit, training), "parameters binary").collect()
+    model = FactorizationMachine(**np.load(io.BytesIO(fitted)))
     thinning = {label: max(1, sizes.get(label, 0) / rows_per_label) for label in (True, False)}
     return replace(model, bias=model.bias + math.log(thinning[True] / thinning[False]))
 
@@ -92,6 +95,18 @@ def hashed_terms(texts: pa.Array) -> pa.Array:
 _terms_column = F.arrow_udf(hashed_terms, ArrayType(IntegerType()))
 
 
+@frugal
+def _fit(training: Training, batches: Batches) -> Batches:
+    rows, labels = pa.array([], pa.list_(pa.int32())), np.empty(0, bool)
+    if sample := list(batches):
+        examples = pa.Table.from_batches(sample)
+        examples = examples.take(np.unique(examples["example"], return_index=True)[1])
+        rows, labels = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
+    parameters = io.BytesIO()
+    np.savez(parameters, **vars(FactorizationMachine.fit(rows, labels, training)))
+    yield pa.record_batch({"parameters": [parameters.getvalue()]})
+
+
 def _score_column(model: FactorizationMachine) -> Column:
     @F.arrow_udf(DoubleType())
     def toxicity(texts: pa.Array) -> pa.Array:
