@@ -18,31 +18,40 @@ _LOG_SECONDS_LIMIT = 30
 
 
 def failure_risk(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, held_out_days: int = 7
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    held_out_days: int = 7,
+    hash_buckets: int = forecasts.HASH_BUCKETS,
 ) -> DataFrame:
     """Train and save a model of failure, score the latest days with it, and store how well it ranks them."""
-    output = Warehouse(spark, output_dir)
-    _, scored, model_dir = _forecast("failure_risk", forecasts.FAILURE, Inputs(spark, input_dir), output, held_out_days)
+    inputs, output = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    examples = forecasts.examples(forecasts.FAILURE, inputs["executions"], inputs["plan_nodes"], held_out_days)
+    scored, about_model = _forecast("failure_risk", forecasts.FAILURE, examples, output, hash_buckets)
     area = forecasts.area_under_curve(scored)
     output.publish(
         failure_risk_report=scored.selectExpr(
             "count(*) AS n_held_out",
             "count_if(label = 1) AS n_failed",
             f"double({'NULL' if area is None else area}) AS area_under_curve",
-            f"{quoted(model_dir)} AS model_dir",
+            *about_model,
         )
     )
     return scored.selectExpr("execution_id", "label = 1 AS failed", "estimate AS risk")
 
 
 def duration_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, held_out_days: int = 7
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    held_out_days: int = 7,
+    hash_buckets: int = forecasts.HASH_BUCKETS,
 ) -> DataFrame:
     """Train and save a model of run time, predict the latest days with it, and store its error on them."""
     inputs, output = Inputs(spark, input_dir), Warehouse(spark, output_dir)
-    examples, scored, model_dir = _forecast("duration_forecast", forecasts.LOG_SECONDS, inputs, output, held_out_days)
-    report = forecasts.errors(scored, examples).selectExpr("*", f"{quoted(model_dir)} AS model_dir")
-    output.publish(duration_forecast_report=report)
+    examples = forecasts.examples(forecasts.LOG_SECONDS, inputs["executions"], inputs["plan_nodes"], held_out_days)
+    scored, about_model = _forecast("duration_forecast", forecasts.LOG_SECONDS, examples, output, hash_buckets)
+    output.publish(duration_forecast_report=forecasts.errors(scored, examples).selectExpr("*", *about_model))
     return scored.selectExpr(
         "execution_id",
         "duration_ns / 1e9 AS actual_seconds",
@@ -79,10 +88,10 @@ def lost_lineage_suggestions(spark: SparkSession, input_dir: str, min_confidence
 
 
 def _forecast(
-    name: str, target: forecasts.Target, inputs: Inputs, output: Warehouse, held_out_days: int
-) -> tuple[DataFrame, DataFrame, str]:
-    """All examples, the held-out ones as scored by the saved model, and the folder of that model."""
-    examples = forecasts.examples(target, inputs["executions"], inputs["plan_nodes"], held_out_days)
+    name: str, target: forecasts.Target, examples: DataFrame, output: Warehouse, hash_buckets: int
+) -> tuple[DataFrame, list[str]]:
+    """The held-out examples as scored by the saved model, and the columns that describe it in a report."""
     model_dir = f"{output.folder}/models/{name}-{uuid.uuid4().hex[:12]}"
-    forecasts.train(target, examples, model_dir)
-    return examples, materialize(forecasts.score(model_dir, examples.where("held_out"))), model_dir
+    iterations = forecasts.train(target, examples, model_dir, hash_buckets)
+    scored = materialize(forecasts.score(model_dir, examples.where("held_out")))
+    return scored, [f"{iterations} AS n_iterations", f"{quoted(model_dir)} AS model_dir"]

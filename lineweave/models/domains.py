@@ -7,20 +7,18 @@ from pyspark.sql import DataFrame
 from lineweave.functions import exprs
 from lineweave.operators.structure import compose_merges, relabel
 from lineweave.plans.joins import join_summary
-from lineweave.plans.staging import materialize, materialize_as_table
-
-# Tables keep moving between domains while a sweep adds at least this much modularity.
-WORTHWHILE_GAIN = 0.01
+from lineweave.plans.staging import materialize, materialize_as_table, release, scratch_scope
 
 
 def find_domains(edges: DataFrame) -> DataFrame:
     """One ``label`` per ``node`` of the edges, taken as undirected and unweighted links."""
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct()
-    links = materialize_as_table(both_ways.selectExpr("*", "1L AS weight"))
-    total = links.count()
-    if not total:
-        return links.selectExpr("src AS node", "src AS label")
-    return _move_tables(links, _merge_groups(links, total), total)
+    with scratch_scope(edges.sparkSession):
+        links = materialize_as_table(both_ways.selectExpr("*", "1L AS weight"))
+        total = links.count()
+        if not total:
+            return edges.selectExpr("src AS node", "src AS label")
+        return _move_tables(links, _merge_groups(links, total), total)
 
 
 def _merge_groups(links: DataFrame, total: int) -> DataFrame:
@@ -42,7 +40,7 @@ def _merge_groups(links: DataFrame, total: int) -> DataFrame:
 
 
 def _move_tables(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
-    """Undo hasty merges: every table moves to the neighbouring domain in which it adds most modularity."""
+    """Undo hasty merges: while modularity rises, every table moves to the neighbouring domain that gains most."""
     kept, best = labels, float("-inf")
     degrees = links.groupBy(*exprs("src AS node")).agg(*exprs("count(*) AS degree"))
     while True:
@@ -56,8 +54,8 @@ def _move_tables(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
         )
         groups = _group_sizes(ties)
         modularity = _modularity(groups, total)
-        if modularity < best + WORTHWHILE_GAIN:
-            return labels if modularity > best else kept
+        if modularity <= best:
+            return kept
         kept, best = labels, modularity
         gain = f"weight - double(degree) * (volume - IF(src = dst, degree, 0)) / {total}"
         labels = materialize(
@@ -65,6 +63,7 @@ def _move_tables(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
             .groupBy("node")
             .agg(*exprs(f"max_by(dst, struct({gain} AS gain, src = dst AS stays, dst)) AS label"))
         )
+        release(ties)
 
 
 def _group_sizes(links: DataFrame) -> DataFrame:

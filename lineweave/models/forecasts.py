@@ -31,8 +31,10 @@ PLAN_COUNTS = {
     "files": "sum(files)",
 }
 
-_HASHED_FEATURES = 1 << 16
-_MAX_ITERATIONS = 25
+HASH_BUCKETS = 1 << 16
+
+# A fit ends when it has converged, and not before.
+_CONVERGENCE = {"tol": 1e-4, "maxIter": 2**31 - 1}
 
 
 class Target(NamedTuple):
@@ -87,20 +89,22 @@ def examples(target: Target, executions: DataFrame, plan_nodes: DataFrame, held_
     return materialize(joined.selectExpr(*labelled.columns, *sizes, "double(nodes IS NULL) AS plan_lost"))
 
 
-def train(target: Target, all_examples: DataFrame, model_dir: str) -> None:
-    """Fit a model on the examples that aren't held out, and save it in a new folder."""
+def train(target: Target, all_examples: DataFrame, model_dir: str, hash_buckets: int = HASH_BUCKETS) -> int:
+    """Fit a model on the examples that aren't held out, save it in a new folder, and return its iterations."""
     training = all_examples.where("NOT held_out")
     n, varies = training.selectExpr("count(*)", "min(label) < max(label)").first()
     if varies:
         inputs = [*target.categories, *PLAN_COUNTS, "plan_lost"]
         stages = [
-            FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES),
-            target.estimator(regParam=target.ridge / n, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4),
+            FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=hash_buckets),
+            target.estimator(regParam=target.ridge / n, standardization=False, **_CONVERGENCE),
         ]
     else:
         constant = training.first().label if n else target.prior
         stages = [SQLTransformer(statement=f"SELECT *, {constant!r}D AS prediction FROM __THIS__")]
-    Pipeline(stages=stages).fit(training).save(model_dir)
+    model = Pipeline(stages=stages).fit(training)
+    model.save(model_dir)
+    return model.stages[-1].summary.totalIterations if varies else 0
 
 
 def score(model_dir: str, rows: DataFrame) -> DataFrame:
@@ -113,7 +117,7 @@ def score(model_dir: str, rows: DataFrame) -> DataFrame:
 def area_under_curve(scored: DataFrame) -> float | None:
     """The chance that a failure is scored above a success; None unless there are both."""
     (both,) = scored.selectExpr("min(label) < max(label)").first()
-    return BinaryClassificationEvaluator(rawPredictionCol="estimate").evaluate(scored) if both else None
+    return BinaryClassificationEvaluator(rawPredictionCol="estimate", numBins=0).evaluate(scored) if both else None
 
 
 def errors(scored: DataFrame, all_examples: DataFrame) -> DataFrame:

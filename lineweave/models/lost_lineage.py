@@ -19,34 +19,61 @@ from lineweave.operators.settings import NAMING
 from lineweave.plans.joins import join_summary
 from lineweave.plans.staging import concurrently, materialize
 
-# An input is habitual for an output if at least this share of its sound processes read it.
-HABIT_SHARE = 0.2
-
 _NAME_IN_TEXT = r"r'(?iU)\b(?:FROM|JOIN|Relation|Scan)\s+((?:[\w:]+\.)*+[\w:]++)(?!\.)'"
 _SHARE_BANDS = 4
 
 
 def suggest_edges(runs: DataFrame, plan_nodes: DataFrame, min_confidence: float) -> DataFrame:
-    """Edges that the harvest lacks and that are probably real, with their ``gap`` and ``evidence``."""
+    """Edges that the harvest lacks and that are probably real, with their ``gap`` and ``evidence``.
+
+    Every input that any sound process read for an output is a candidate for all writers of that output.
+    Those pairs can be very many, so they are counted per input, and listed only where they are trusted.
+    """
     members = with_verdict(runs, "process").where("input_rule = 'leaves'")
-    # A sound process is taken out of its own history, so that it is judged as a damaged one would be.
-    share = "try_divide(readers - int(gap IS NULL AND harvested IS TRUE), writers - int(gap IS NULL))"
-    situation = f"struct(has_text, in_text, nvl(ceil(share * {_SHARE_BANDS}), 0) AS band)"
-    candidates = _candidates(members, plan_nodes).selectExpr("*", f"{share} AS share")
-    candidates = materialize(candidates.selectExpr("*", f"{situation} AS situation"))
-    trust = (
-        candidates.groupBy("situation")
-        .agg(*exprs("(count_if(gap IS NULL AND harvested) + 0.5D) / (count_if(gap IS NULL) + 1) AS confidence"))
-        .where(f"confidence >= {min_confidence}")
-    )
-    evidence = "concat_ws('+', IF(in_text, 'text', NULL), IF(share > 0, 'history', NULL)) AS evidence"
-    missing = candidates.where("gap IS NOT NULL AND harvested IS NULL")
+    writes, inputs, habits, in_text = _evidence(members, plan_nodes)
     # There are at most 2 * 2 * (_SHARE_BANDS + 1) situations.
-    return missing.join(F.broadcast(trust), "situation").selectExpr("process_qn", *EDGE, "gap", evidence, "confidence")
+    trust = F.broadcast(materialize(_trust(habits, in_text).where(f"confidence >= {min_confidence}")))
+    by_text = in_text.where("gap IS NOT NULL").selectExpr("*", _situation("true", "readers", "writers"))
+    by_history = (
+        habits.selectExpr("*", "explode(array(true, false)) AS has_text")
+        .selectExpr("*", _situation("false", "readers", "writers"))
+        .join(trust, "situation")
+        .join(writes.where("gap IS NOT NULL"), [*OUTPUT, "has_text"])
+        .join(in_text, ["process_qn", *EDGE], "left_anti")
+    )
+    evidence = "concat_ws('+', IF(situation.in_text, 'text', NULL), IF(readers > 0, 'history', NULL)) AS evidence"
+    columns = "process_qn", *EDGE, "gap", evidence, "confidence"
+    suggested = by_text.join(trust, "situation").selectExpr(*columns).union(by_history.selectExpr(*columns))
+    return suggested.join(inputs, ["process_qn", *INPUT], "left_anti").select(*suggested.columns)
 
 
-def _candidates(members: DataFrame, plan_nodes: DataFrame) -> DataFrame:
-    """Every edge of any process for which there is evidence, and whether it was ``harvested``."""
+def _situation(in_text: str, readers: str, writers: str) -> str:
+    band = f"nvl(ceil(try_divide({readers}, {writers}) * {_SHARE_BANDS}), 0)"
+    return f"struct(has_text, {in_text} AS in_text, {band} AS band) AS situation"
+
+
+def _trust(habits: DataFrame, in_text: DataFrame) -> DataFrame:
+    """Per situation, how often a candidate of a sound process is one of its real inputs."""
+    by_history = """stack(4,
+        true, 1, readers_with_text, true, 0, writers_with_text - readers_with_text,
+        false, 1, readers - readers_with_text, false, 0, writers - writers_with_text - readers + readers_with_text
+    ) AS (has_text, is_real, n)"""
+    # A candidate that is in the text as well moves from one situation to the other.
+    by_text = "stack(2, 1, true, -int(readers IS NOT NULL), false)"
+    return (
+        habits.selectExpr("readers", "writers", by_history, "false AS in_text")
+        .union(in_text.where("gap IS NULL").selectExpr("readers", "writers", "has_text", "nvl(is_real, 0)", by_text))
+        .where("n != 0")
+        # A sound process is taken out of its own history, so that it is judged as a damaged one would be.
+        .selectExpr(_situation("in_text", "readers - is_real", "writers - 1"), "n", "n * is_real AS hits")
+        .union(in_text.selectExpr(_situation("true", "readers", "writers"), "0", "0"))
+        .groupBy("situation")
+        .agg(*exprs("(sum(hits) + 0.5D) / (sum(n) + 1) AS confidence"))
+    )
+
+
+def _evidence(members: DataFrame, plan_nodes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The writes and the harvested inputs of all processes, the habits of outputs, and the candidates in texts."""
     named = mentions.name_datasets(processes.process_mentions(members, plan_nodes))
     named, gaps, words = concurrently(
         members.sparkSession,
@@ -58,15 +85,18 @@ def _candidates(members: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     inputs = roles.where("role = 'input'").select("process_qn", *KEY).toDF("process_qn", *INPUT)
     outputs = roles.where("role = 'output'").select("process_qn", *KEY).toDF("process_qn", *OUTPUT)
     with_text = words.selectExpr("process_qn", "true AS has_text").distinct()
-    writes = materialize(join_summary(outputs, gaps.join(with_text, "process_qn", "full"), "process_qn", "left"))
-    return (
-        _habitual_inputs(writes, inputs, named, words)
-        .unionByName(_tables_in_text(writes, roles, words), allowMissingColumns=True)
-        .groupBy("process_qn", *EDGE, "gap", "has_text")
-        .agg(*exprs("bool_or(in_text) AS in_text", "max(readers) AS readers", "max(writers) AS writers"))
+    writes = join_summary(outputs, gaps.join(with_text, "process_qn", "full"), "process_qn", "left")
+    writes = materialize(writes.fillna({"has_text": False}))
+    habits = materialize(_habits(writes, inputs))
+    in_text = (
+        _tables_in_text(writes, roles, words)
+        .unionByName(_habits_in_text(writes, habits, named, words))
         .where("input_qn != output_qn")
-        .join(inputs.selectExpr("*", "true AS harvested"), ["process_qn", *INPUT], "left")
+        .distinct()
+        .join(habits, EDGE, "left")
+        .join(inputs.selectExpr("*", "1 AS is_real"), ["process_qn", *INPUT], "left")
     )
+    return writes, inputs, habits, materialize(in_text)
 
 
 def _gaps(members: DataFrame, plan_nodes: DataFrame) -> DataFrame:
@@ -93,25 +123,25 @@ def _tables_in_text(writes: DataFrame, roles: DataFrame, words: DataFrame) -> Da
         "substring_index(word, '.', -1) AS item",
     )
     known = join_summary(mentions.name_datasets(as_tables), roles.select(*KEY).distinct(), KEY, "left_semi")
-    found = known.selectExpr("process_qn", "type_name AS input_type", "qualified_name AS input_qn", "true AS in_text")
+    found = known.selectExpr("process_qn", "type_name AS input_type", "qualified_name AS input_qn")
     return writes.join(found, "process_qn")
 
 
-def _habitual_inputs(writes: DataFrame, inputs: DataFrame, named: DataFrame, words: DataFrame) -> DataFrame:
-    """The usual inputs of each write's output, and whether the text has the word that plans use for them."""
+def _habits(writes: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Per edge, how many sound processes wrote its output, and how many of those read its input."""
     sound = writes.where("gap IS NULL")
-    writers = sound.groupBy(*OUTPUT).agg(*exprs("count(*) AS writers"))
-    readers = sound.join(inputs, "process_qn").groupBy(*EDGE).agg(*exprs("count(*) AS readers"))
+    writers = sound.groupBy(*OUTPUT).agg(*exprs("count(*) AS writers", "count_if(has_text) AS writers_with_text"))
+    reads = sound.join(inputs, "process_qn")
+    readers = reads.groupBy(*EDGE).agg(*exprs("count(*) AS readers", "count_if(has_text) AS readers_with_text"))
+    return join_summary(readers, writers, OUTPUT)
+
+
+def _habits_in_text(writes: DataFrame, habits: DataFrame, named: DataFrame, words: DataFrame) -> DataFrame:
+    """The external tables read for a write's output before, where its text has the word that plans use for them."""
     spellings = (
         named.where("kind IN ('jdbc', 'hbase')")
         .groupBy(*exprs("type_name AS input_type", "qualified_name AS input_qn"))
         .agg(*exprs(f"min(IF(kind = 'jdbc', lower(item), {hbase.name(hbase.table('item'))})) AS word"))
     )
-    habits = join_summary(readers, writers, OUTPUT).where(f"readers >= writers * {HABIT_SHARE}")
-    habits = join_summary(habits, spellings, INPUT, "left")
-    said = words.selectExpr("process_qn", "lower(word) AS word", "true AS said").distinct()
-    return (
-        writes.join(habits, OUTPUT)
-        .join(said, ["process_qn", "word"], "left")
-        .selectExpr(*writes.columns, *INPUT, "readers", "writers", "said IS TRUE AS in_text")
-    )
+    said = writes.join(words.selectExpr("process_qn", "lower(word) AS word"), "process_qn")
+    return said.join(join_summary(habits, spellings, INPUT), [*OUTPUT, "word"]).select(*writes.columns, *INPUT)

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -91,9 +91,9 @@ def _remove(spark: SparkSession, folder: str) -> None:
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Submit independent Spark actions side by side, under the caller's job group and tags."""
+    """Submit independent Spark actions side by side, under the caller's job group, tags and scratch scope."""
     if len(actions) == 1:
         return [actions[0]()]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
