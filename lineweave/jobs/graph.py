@@ -85,5 +85,4 @@ def dataset_importance(spark: SparkSession, input_dir: str, damping: float = 0.8
 
 def similar_datasets(spark: SparkSession, input_dir: str, threshold: float = 0.75, min_inputs: int = 3) -> DataFrame:
     """The pairs of datasets built from nearly the same inputs, which may be duplicated work."""
-    exact_threshold = Fraction(threshold).limit_denominator(1000)
-    return similarity.similar_inputs(Inputs(spark, input_dir).graph(), exact_threshold, min_inputs)
+    return similarity.similar_inputs(Inputs(spark, input_dir).graph(), Fraction(str(threshold)), min_inputs)

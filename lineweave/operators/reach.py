@@ -6,7 +6,7 @@ from lineweave.functions import exprs, set_fingerprint
 from lineweave.functions.entities import KEY
 from lineweave.functions.tables import IS_TABLE
 from lineweave.operators.graph import DatasetGraph, number_datasets, with_mirror_image, with_names
-from lineweave.plans.iteration import START_BIT, START_ROW, breadth_first, each_start, propagate
+from lineweave.plans.iteration import START_BIT, START_ROW, breadth_first, each_start, propagate, search_in_waves
 from lineweave.plans.staging import materialize
 
 _ONE_MORE_HOP = "value + 1"
@@ -37,20 +37,19 @@ def root_sources(graph: DatasetGraph) -> DataFrame:
     starts = groups.selectExpr("node AS start", "root AS node", "type_name AS root_type", "members")
     roots_found = "aggregate(sizes, 0L, (n, size) -> n + size.members * bit_count(found & size.mask))"
     smallest_found = "origin + bit_count(~found & (found - 1))"
-    summary = (
-        breadth_first(starts, graph.edges)
-        .join(_bit_masks(starts), "origin")
-        .selectExpr("*", "bits & of_type AS found")
-        .where("hops > 0 AND found != 0")
-        .groupBy("node", "root_type")
-        .agg(
-            *exprs(
-                f"sum({roots_found}) AS n_roots",
-                "min(hops) AS nearest_hops",
-                "max(hops) AS farthest_hops",
-                f"min(struct(hops, {smallest_found} AS start)).start AS nearest",
-            )
+
+    def describe(levels: DataFrame) -> DataFrame:
+        by_type = levels.join(_bit_masks(starts), "origin").selectExpr("*", "bits & of_type AS found")
+        return by_type.where("hops > 0 AND found != 0").selectExpr(
+            "node", "root_type", f"{roots_found} n_roots", "hops", f"struct(hops, {smallest_found} AS start) nearest"
         )
+
+    def add_up(found: DataFrame) -> DataFrame:
+        totals = exprs("sum(n_roots) AS n_roots", "max(hops) AS hops", "min(nearest) AS nearest")
+        return found.groupBy("node", "root_type").agg(*totals)
+
+    summary = search_in_waves(starts, graph.edges, describe, add_up).selectExpr(
+        "node", "root_type", "n_roots", "nearest.hops nearest_hops", "hops farthest_hops", "nearest.start nearest"
     )
     named = with_names(with_names(summary, graph.nodes, node=KEY), groups, nearest=("nearest_type", "nearest_root_qn"))
     return named.selectExpr(*KEY, "root_type", "n_roots", "nearest_hops", "farthest_hops", "nearest_root_qn")
@@ -123,11 +122,14 @@ def marked_reach(graph: DatasetGraph, marked: DataFrame) -> DataFrame:
     """The datasets that are ``marked`` or downstream of marked ones: how near, and of how many."""
     marks = number_datasets(graph.nodes.join(marked, KEY, "left_semi").withColumnRenamed("node", "marked"))
     return (
-        breadth_first(marks.selectExpr("node AS start", "marked AS node"), graph.edges)
-        .groupBy("node")
-        .agg(*exprs("min(hops) AS hops", "sum(bit_count(bits)) AS n_marked_sources"))
+        search_in_waves(
+            marks.selectExpr("node AS start", "marked AS node"),
+            graph.edges,
+            describe=lambda levels: levels.selectExpr("node", "hops", "bit_count(bits) AS n"),
+            add_up=lambda found: found.groupBy("node").agg(*exprs("min(hops) AS hops", "sum(n) AS n")),
+        )
         .join(graph.nodes, "node")
-        .selectExpr(*KEY, "hops", "n_marked_sources", f"NOT {IS_TABLE} AS outside_catalog")
+        .selectExpr(*KEY, "hops", "n AS n_marked_sources", f"NOT {IS_TABLE} AS outside_catalog")
     )
 
 
@@ -172,19 +174,20 @@ def dead_ends(graph: DatasetGraph, writes: DataFrame, queried: DataFrame) -> Dat
 
 
 def view_bases(view_sources: DataFrame) -> DataFrame:
-    """The datasets other than views that each view finally reads, and through how few views."""
+    """The datasets other than views that each view finally reads, and through how few views.
+
+    The bases travel up to the views that read them, so the loop holds nothing but the answer.
+    """
     steps = materialize(
         view_sources.selectExpr(
-            "struct(view_type AS type, view_qn AS qn) AS src",
-            "struct(source_type AS type, source_qn AS qn) AS dst",
+            "struct(source_type AS type, source_qn AS qn) AS src",
+            "struct(view_type AS type, view_qn AS qn) AS dst",
             "source_is_view",
         )
     )
-    views = steps.selectExpr("src AS origin", "src AS node", "0 AS value").distinct()
+    direct = steps.where("NOT source_is_view").selectExpr("src AS origin", "dst AS node", "1 AS value")
     return (
-        propagate(views, steps.where("source_is_view"), _ONE_MORE_HOP)
-        .join(steps.where("NOT source_is_view").withColumnRenamed("src", "node"), "node")
-        .groupBy("origin.type", "origin.qn", "dst.type", "dst.qn")
-        .agg(*exprs("min(value) + 1"))
+        propagate(direct, steps.where("source_is_view"), _ONE_MORE_HOP)
+        .selectExpr("node.*", "origin.*", "value")
         .toDF("view_type", "view_qn", "base_type", "base_qn", "depth")
     )

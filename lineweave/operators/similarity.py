@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from lineweave.functions import exprs, set_fingerprint
 from lineweave.functions.entities import KEY
 from lineweave.operators.graph import DatasetGraph, number_datasets, with_names
-from lineweave.plans.joins import join_summary, shuffle_partitions
+from lineweave.plans.joins import explode_range, join_summary, shuffle_partitions
 from lineweave.plans.staging import materialize
-from lineweave.plans.timeline import Timeline, running_count
+from lineweave.plans.timeline import Timeline, numbered, running_count
 
 _TABLES_PER_BLOCK = 256
 
+# An input of more sets than this is popular, and a set of at most so many inputs is small.
+_POPULAR_SETS = 16
+_SMALL_SET = 128
+
 
 def read_together(reads: DataFrame) -> DataFrame:
     """The pairs of datasets that at least two statements (``process_qn``) both read, with exact counts.
@@ -84,35 +88,75 @@ def _count_pairs(members: DataFrame) -> DataFrame:
 def similar_inputs(graph: DatasetGraph, threshold: Fraction, min_inputs: int) -> DataFrame:
     """Exactly the pairs of datasets whose sets of direct inputs have a Jaccard index of ``threshold`` or more.
 
-    This is a prefix-filter join (Xiao, Wang, Lin and Yu, 2008). With every set ordered from its
-    rarest input, two sets this alike share one of their first few inputs. Popular inputs come last,
-    so they bring datasets together only if those have little else.
+    Datasets with equal sets are searched for as one, and only the answer lists their pairs.
     """
-    p, q = threshold.numerator, threshold.denominator
-    sizes = graph.nodes.where(f"n_inputs >= {min_inputs}").selectExpr("node AS dst", "n_inputs AS size")
-    popularity = graph.nodes.selectExpr("node AS src", "n_outputs AS popularity")
-    members = materialize(graph.edges.join(sizes, "dst").join(popularity, "src"))
-    ranked = Timeline.of(members, ["dst"], ["popularity", "src"]).scan(place=running_count()).rows
-    ranked = ranked.where("popularity > 1").selectExpr("src", "dst", "size", "size - place + 1 AS rest")
-    smaller = ranked.where(f"rest * {p + q} >= size * {2 * p}").toDF("src", "a", "size_a", "rest_a")
-    larger = ranked.where(f"rest * {q} >= size * {p}").toDF("src", "b", "size_b", "rest_b")
-    enough = f"{{}} * {p + q} >= (size_a + size_b) * {p}"
-    pair = ["a", "b", "size_a", "size_b"]
-    candidates = (
-        smaller.join(larger, "src")
-        .where(f"(size_a < size_b OR size_a = size_b AND a < b) AND {enough.format('least(rest_a, rest_b)')}")
-        .select(*pair)
-        .distinct()
-    )
+    contents = graph.edges.groupBy("dst").agg(*exprs(f"{set_fingerprint('src')} AS content"))
+    datasets = numbered(contents.where(f"content.size >= {min_inputs}"), ["content", "dst"], "place")
+    summary = exprs("min(dst) AS dst", "content.size AS size", "min(place) AS first", "max(place) AS last")
+    sets = materialize(datasets.groupBy("content").agg(*summary).drop("content"))
+    members = materialize(graph.edges.join(sets.select("dst", "size"), "dst"))
     similar = (
-        candidates.join(members.selectExpr("dst AS a", "src"), "a")
+        candidate_pairs(members, threshold)
+        .join(members.selectExpr("dst AS a", "src"), "a")
         .join(members.selectExpr("dst AS b", "src"), ["b", "src"])
-        .groupBy(*pair)
+        .groupBy("a", "b", "size_a", "size_b")
         .agg(*exprs("count(*) AS n_shared"))
-        .where(enough.format("n_shared"))
-        .selectExpr(
-            "least(a, b) AS a", "greatest(a, b) AS b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS jaccard"
-        )
+        .where(_at_least("n_shared", threshold, "size_a + size_b - n_shared"))
+        .selectExpr("a", "b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS jaccard")
+        .union(sets.where("first < last").selectExpr("dst", "dst", "size", "1D"))
+        .join(sets.selectExpr("dst AS a", "first AS first_a", "last AS last_a"), "a")
+        .join(sets.selectExpr("dst AS b", "first AS first_b", "last AS last_b"), "b")
+    )
+    halves = explode_range(similar, "first_a", "last_a", "place_a")
+    pairs = (
+        explode_range(halves, "IF(a = b, place_a + 1, first_b)", "last_b", "place_b")
+        .join(datasets.selectExpr("place AS place_a", "dst AS one"), "place_a")
+        .join(datasets.selectExpr("place AS place_b", "dst AS other"), "place_b")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "n_shared", "jaccard")
     )
-    named = with_names(similar, graph.nodes, a=("type_a", "qn_a"), b=("type_b", "qn_b"))
+    named = with_names(pairs, graph.nodes, a=("type_a", "qn_a"), b=("type_b", "qn_b"))
     return named.selectExpr("type_a", "qn_a", "type_b", "qn_b", "n_shared", "jaccard")
+
+
+def candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs (``a``, ``b``, ``size_a``, ``size_b``) of distinct sets (``dst``, ``size``, ``src``) to compare.
+
+    This is a prefix filter (Xiao, Wang, Lin and Yu, 2008). With every set ordered from its rarest input,
+    two similar sets share one of their first few. If even that one is popular, small sets must also share
+    a second one soon after it (Wang, Li and Feng, 2012), and meet only on the two together.
+    """
+    of_both = threshold / (1 + threshold)
+    popularity = members.groupBy("src").agg(*exprs("count(*) AS popularity"))
+    ranked = materialize(
+        Timeline.of(materialize(join_summary(members, popularity, "src")), ["dst"], ["popularity", "src"])
+        .scan(place=running_count())
+        .rows.where("popularity > 1")
+        .selectExpr("dst", "size", "src", "size - place + 1 AS rest", f"popularity > {_POPULAR_SETS} AS is_popular")
+    )
+
+    def signatures(side: str, share: Fraction, single: str, double: str) -> DataFrame:
+        """``rest`` is the most that a set can have in common with another if the signature is their first."""
+        firsts = ranked.where(_at_least("rest", share, "size"))
+        seconds = ranked.where(f"{double} AND {_at_least('rest + 1', share, 'size')}")
+        doubles = firsts.where(double).join(seconds.selectExpr("dst", "src AS second", "rest AS later"), "dst")
+        return (
+            firsts.where(single)
+            .selectExpr("src", "src", "dst", "size", "rest")
+            .union(doubles.where("later < rest").selectExpr("src", "second", "dst", "size", "later + 1"))
+            .toDF("src", "second", side, f"size_{side}", f"rest_{side}")
+        )
+
+    needs_two = f"is_popular AND size <= {_SMALL_SET} AND NOT {_at_least('1', 2 * of_both, 'size')}"
+    smaller = signatures("a", 2 * of_both, f"NOT ({needs_two})", needs_two)
+    larger = signatures("b", threshold, "true", f"is_popular AND {_at_least(str(_SMALL_SET), threshold, 'size')}")
+    return (
+        smaller.join(larger, ["src", "second"])
+        .where("size_a < size_b OR size_a = size_b AND a < b")
+        .where(_at_least("least(rest_a, rest_b, size_b - 1)", of_both, "size_a + size_b"))
+        .select("a", "b", "size_a", "size_b")
+        .distinct()
+    )
+
+
+def _at_least(part: str, share: Fraction, whole: str) -> str:
+    return f"(({part}) * {share.denominator}BD >= ({whole}) * {share.numerator}BD)"

@@ -10,7 +10,7 @@ from lineweave.functions.entities import KEY
 from lineweave.operators.graph import DatasetGraph, with_mirror_image, with_names
 from lineweave.plans.iteration import HOPS_PER_PASS, propagate
 from lineweave.plans.joins import join_summary
-from lineweave.plans.staging import materialize, materialize_as_table
+from lineweave.plans.staging import materialize, materialize_as_table, release, scratch_scope
 
 _PIVOT_LANES = 16
 _RANK_STEPS_PER_PASS = 5
@@ -45,11 +45,13 @@ def components(edges: DataFrame) -> DataFrame:
     """
     links = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
     merges = []
-    for pass_number in count(1):
-        merges.append(materialize_as_table(_lowest_nearby(links, pass_number)))
-        links = materialize_as_table(relabel(links, merges[-1]).where("src != dst").distinct())
-        if links.isEmpty():
-            return compose_merges(merges)
+    with scratch_scope(edges.sparkSession):
+        for pass_number in count(1):
+            merges.append(materialize_as_table(_lowest_nearby(links, pass_number)))
+            links, before = materialize_as_table(relabel(links, merges[-1]).where("src != dst").distinct()), links
+            release(before)
+            if links.isEmpty():
+                return compose_merges(merges)
 
 
 def compose_merges(merges: list[DataFrame]) -> DataFrame:

@@ -10,12 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs
-from lineweave.plans.staging import materialize, materialize_as_table
+from lineweave.plans.joins import join_summary
+from lineweave.plans.staging import materialize, materialize_as_table, release
 
 HOPS_PER_PASS = 4
 
 # Where a search keeps the number `start`: in which row, and as which bit of a non-negative long.
 STARTS_PER_ROW = 63
+STARTS_PER_WAVE = 1024 * STARTS_PER_ROW
 START_ROW = f"start - pmod(start, {STARTS_PER_ROW})"
 START_BIT = f"shiftleft(1L, int(pmod(start, {STARTS_PER_ROW})))"
 
@@ -26,7 +28,8 @@ def iterate(state: DataFrame, step: Step, unfinished: str, keep: Step = material
     """Apply ``step`` while any row meets the condition ``unfinished``, and ``keep`` the state each time."""
     state = keep(state)
     while not state.where(unfinished).isEmpty():
-        state = keep(step(state))
+        state, before = keep(step(state)), state
+        release(before)
     return state
 
 
@@ -72,6 +75,9 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     levels = [state.selectExpr("origin", "node", "0 AS hops", "value AS bits")]
     while not state.where("value != 0").isEmpty():
         fronts = _fronts(state.where("value != 0"), edges, "value", "true", "bit_or(value)")
+        # What a finished search has seen is of no further use.
+        if len(levels) > 1:
+            state = join_summary(state, state.where("value != 0").select("origin").distinct(), "origin", "left_semi")
         parts = [state.selectExpr("origin", "node", "seen AS value"), *fronts]
         state = materialize(
             reduce(DataFrame.union, (part.selectExpr("*", f"{hop} AS hop") for hop, part in enumerate(parts)))
@@ -85,12 +91,23 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
+def search_in_waves(starts: DataFrame, edges: DataFrame, describe: Step, add_up: Step) -> DataFrame:
+    """``breadth_first`` for a summary, holding the searches of only ``STARTS_PER_WAVE`` starts at a time.
+
+    ``describe`` turns a wave's result into rows that ``add_up`` folds, together with the totals so far.
+    """
+    totals = None
+    for first in range(0, max(starts.count(), 1), STARTS_PER_WAVE):
+        found = describe(breadth_first(starts.where(f"start >= {first} AND start < {first + STARTS_PER_WAVE}"), edges))
+        totals = add_up(found if totals is None else found.unionByName(materialize(totals)))
+    return totals
+
+
 def each_start(levels: DataFrame) -> DataFrame:
     """Unpack the rows of ``breadth_first`` into one per ``start``."""
-    return (
-        levels.selectExpr("*", f"explode(sequence(0, {STARTS_PER_ROW - 1})) AS bit")
-        .where("getbit(bits, bit) = 1")
-        .selectExpr("origin + bit AS start", "node", "hops")
+    # The place of the n-th set bit is the number of binary digits to its right.
+    return levels.selectExpr("*", "bin(bits) AS digits", "explode(sequence(1, bit_count(bits))) AS nth").selectExpr(
+        "origin + octet_length(substring_index(digits, '1', -nth)) AS start", "node", "hops"
     )
 
 

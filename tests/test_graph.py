@@ -9,6 +9,7 @@ import pytest
 
 from lineweave.operators import reach, similarity, structure
 from lineweave.operators.graph import DatasetGraph
+from lineweave.plans import iteration
 from tests.compare import rows_of
 from tests.estate import frame
 
@@ -60,7 +61,8 @@ def test_loops(tangle):
     assert rows_of(found, "qualified_name", "loop_qn", "loop_size") == sorted(expected)
 
 
-def test_more_marks_than_fit_in_one_word_of_bits(tangle):
+def test_more_marks_than_fit_in_one_word_of_bits_or_one_wave(tangle, monkeypatch):
+    monkeypatch.setattr(iteration, "STARTS_PER_WAVE", 100)
     graph, hops = tangle
     marked = [node for node in hops if node < 140]
     nearness = {node: [hops[mark][node] for mark in marked if node in hops[mark]] for node in hops}
@@ -69,7 +71,8 @@ def test_more_marks_than_fit_in_one_word_of_bits(tangle):
     assert rows_of(reached, "qualified_name", "hops", "n_marked_sources") == sorted(expected)
 
 
-def test_root_sources_count_each_of_many_alike_roots(spark):
+def test_root_sources_count_each_of_many_alike_roots(spark, monkeypatch):
+    monkeypatch.setattr(iteration, "STARTS_PER_WAVE", 100)
     dice = random.Random(9)
     edges = {tuple(dice.sample(range(40), 2)) for _ in range(60)}
     edges |= {(root, fed) for root in range(100, 500) for fed in dice.sample(range(40), dice.choice([1, 1, 2]))}
@@ -97,16 +100,35 @@ def test_components_of_very_long_chains(spark):
     assert rows_of(found.select("component_qn", "component_size").distinct()) == [(name(0), 5000), (name(5000), 15_000)]
 
 
-def test_similar_inputs_finds_every_true_pair(spark):
+@pytest.mark.parametrize("threshold, min_inputs", [("0.75", 3), ("0.3333333333333334", 1)])
+def test_similar_inputs_finds_every_true_pair(spark, threshold, min_inputs):
     dice = random.Random(11)
     inputs = {100 + n: {0, *dice.sample(range(1, 11), dice.randrange(1, 9))} for n in range(120)}
     graph = graph_of(spark, [(source, target) for target, sources in inputs.items() for source in sources])
     expected = [
         (name(a), name(b), len(x & y))
         for (a, x), (b, y) in combinations(inputs.items(), 2)
-        if min(len(x), len(y)) >= 3 and 4 * len(x & y) >= 3 * len(x | y)
+        if min(len(x), len(y)) >= min_inputs and len(x & y) >= Fraction(threshold) * len(x | y)
     ]
-    assert rows_of(similarity.similar_inputs(graph, Fraction(3, 4), 3), "qn_a", "qn_b", "n_shared") == expected
+    found = similarity.similar_inputs(graph, Fraction(threshold), min_inputs)
+    assert rows_of(found, "qn_a", "qn_b", "n_shared") == expected
+
+
+def test_sets_of_a_few_shared_tables_meet_only_if_they_share_two(spark):
+    dice = random.Random(2)
+    sets = list({frozenset(dice.sample(range(200), 3 + number % 2)) for number in range(20_000)})
+    members = [(number, len(own), table) for number, own in enumerate(sets) for table in own]
+    pairs = rows_of(similarity.candidate_pairs(frame(spark, "dst long, size long, src long", members), Fraction(3, 4)))
+    assert 0 < len(pairs) < 2 * len(sets) and all(len(sets[a] & sets[b]) >= 2 for a, b, *_ in pairs)
+
+
+def test_a_chain_of_views_never_holds_more_rows_than_its_answer(spark, monkeypatch):
+    held, materialize = [], iteration.materialize
+    monkeypatch.setattr(iteration, "materialize", lambda rows: held.append(materialize(rows)) or held[-1])
+    schema = "view_type string, view_qn string, source_type string, source_qn string, source_is_view boolean"
+    bases = reach.view_bases(frame(spark, schema, [("t", name(n + 1), "t", name(n), n > 0) for n in range(12)]))
+    assert rows_of(bases, "view_qn", "base_qn", "depth") == [(name(n), name(0), n) for n in range(1, 13)]
+    assert max(state.count() for state in held) == 12
 
 
 def test_a_statement_that_reads_everything_counts_without_being_paired_up(spark):
