@@ -8,9 +8,12 @@ A table has one writer at a time.
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+import zlib
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +25,8 @@ from lineweave.plans.staging import concurrently, scratch_folder
 
 _log = logging.getLogger(__name__)
 
-_FOLDER_NAME = re.compile(r"/(-?\d+)-(full|delta)-\w+$")
+# The number of the write, its kind, a checksum of the partition expression if there is one, and a unique ending.
+_FOLDER_NAME = re.compile(r"/(-?\d+)-(full|delta|merged(\d+))-(?:by(\d+)-)?\w+$")
 
 # In the deltas of a keyed table: the number of the write, whether the row retires the earlier rows of
 # its key, and whether it is there for that purpose only.
@@ -32,115 +36,183 @@ _BOOKKEEPING = StructType(
 
 
 class Version(NamedTuple):
+    """One write. In the partitions that it holds, it stands for all earlier ones of a lower ``level``."""
+
     number: int
     is_full: bool
-    folder: str
+    level: int
+    layout: int
+    folders: dict[int, str]
 
 
 @dataclass
 class Table:
     """A table as it was when opened, plus what has been written through this object since.
 
-    Its content is the latest full version and the deltas after it. Once there are ``max_deltas`` of
-    those, a new full version is written, so that reading stays cheap.
+    Its content is the latest full version and the deltas after it. ``max_deltas`` of those are merged
+    into one, as many merged ones into one of the next level, and so on. Reading so stays cheap, and the
+    number of times that a row is rewritten grows only with the logarithm of the number of batches.
 
     ``key`` names the columns by which upserts retire earlier rows; several rows may share a key.
     ``combine`` folds the rows on reading, for tables to which batches add partial aggregates.
+    ``partition`` is SQL for an integer, equal for rows of one key. Partitions are read and merged apart.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
+    partition: str = ""
     file_format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
     schema: StructType | None = None
     max_deltas: int | None = 32
     _versions: list[Version] = field(init=False)
 
     def __post_init__(self) -> None:
-        self._versions = _finished_versions(self.spark, self.folder)
+        # Should two attempts at one write both have finished, only one of them counts.
+        finished = (path.removesuffix("/_SUCCESS") for path in matching_paths(self.spark, f"{self.folder}/*/_SUCCESS"))
+        attempts = [self._version_in(folder) for folder in finished if _FOLDER_NAME.search(folder)]
+        self._versions = sorted({version[:3]: version for version in attempts}.values())
 
     @property
     def numbers(self) -> list[int]:
         """The numbers of the finished writes, oldest first."""
         return sorted({version.number for version in self._versions})
 
+    @property
+    def has_rows(self) -> bool:
+        """Whether any write has left a partition. A partitioned table can't tell its columns before."""
+        return any(version.folders for version in self._versions)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, self._number_or_next(None), is_full=True)
+        self._write(self._placed(rows), self._number_or_next(None), "full")
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows`` as batch ``number``, unless that batch is there already."""
-        number = self._number_or_next(number)
+        number, self.schema = self._number_or_next(number), _data_schema(rows)
         if number in self.numbers:
             return
         if self._versions and number < self.numbers[-1]:
             raise ValueError(f"batch {number} is older than the last one in {self.folder}")
-        self._write(rows, number, is_full=False)
-        if self.max_deltas and len(self._visible()) > self.max_deltas:
-            self._write(self.read(), number, is_full=True)
+        self._write(self._placed(rows), number, "delta")
+        if self.max_deltas:
+            self._merge_crowded(number)
 
     def upsert(self, rows: DataFrame, number: int | None = None, retire: DataFrame | None = None) -> None:
         """Add ``rows`` in place of the stored rows of their own keys or, if given, of the keys in ``retire``."""
         number = self._number_or_next(number)
-        version = f"{number}L AS _version"
-        delta = rows.selectExpr("*", version, f"{bool(self._versions) and retire is None} AS _retires")
-        if self._versions and retire is not None:
-            blanks = retire.selectExpr(*self.key, version, "true AS _retires", "true AS _blank")
-            delta = delta.unionByName(blanks, allowMissingColumns=True)
-        self.append(delta, number)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current content, or that after the last write numbered at most ``as_of``."""
-        visible = self._visible(as_of)
-        if not visible:
-            raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        stored = self._load(visible)
-        if self.key and len(visible) > 1:
-            retired = stored.where("_retires").groupBy(*self.key).agg(*exprs("max(_version) AS _since"))
-            stored = join_summary(stored, retired, list(self.key), "left").where("_since IS NULL OR _version >= _since")
-        return self.combine(self._data(stored)) if self.combine else self._data(stored)
+        retires_own = bool(self._versions) and retire is None
+        self.append(_delta(rows, number, retires_own, retire if self._versions else None), number)
+
+    def read(self, as_of: int | None = None, near: DataFrame | None = None, since: int | None = None) -> DataFrame:
+        """The current content, or that after the last write numbered at most ``as_of``.
+
+        If given, only the partitions to which rows of ``near`` belong are opened, or those from ``since`` on.
+        """
+        partitions = {part for version in self._versions for part in version.folders if since is None or part >= since}
+        if near is not None and len(partitions) > 1:
+            partitions &= {part for (part,) in self._placed(near).select("_part").distinct().collect()}
+        return self._content(self._visible(partitions, as_of))
 
     def batch(self, number: int) -> DataFrame:
         """The rows that one append or upsert added."""
-        return self._data(self._load([v for v in self._versions if v.number == number and not v.is_full]))
+        deltas = [version for version in self._versions if version[:3] == (number, False, 0)]
+        return self._data(self._load([folder for version in deltas for folder in version.folders.values()]))
 
-    def _visible(self, as_of: int | None = None) -> list[Version]:
+    def _visible(self, partitions: Collection[int], as_of: int | None = None) -> list[Version]:
+        """The versions that make up some partitions, each with only those of its folders that count."""
         versions = [version for version in self._versions if as_of is None or version.number <= as_of]
-        last_full = max((place for place, version in enumerate(versions) if version.is_full), default=0)
-        return versions[last_full:]
+        if not versions:
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        visible, levels = [], dict.fromkeys(partitions, 0)
+        for version in reversed(versions):
+            parts = [part for part in version.folders if part in levels and version.level >= levels[part]]
+            if parts:
+                visible.append(version._replace(folders={part: version.folders[part] for part in parts}))
+                levels |= dict.fromkeys(parts, version.level)
+            if version.is_full:
+                break
+        return visible
+
+    def _merge_crowded(self, number: int) -> None:
+        for level in count(1):
+            lower = [version for version in self._visible(self._versions[-1].folders) if version.level < level]
+            sizes = Counter(part for version in lower for part in version.folders)
+            crowded = [part for part, size in sizes.items() if size >= self.max_deltas]
+            if not crowded:
+                return
+            lower = [version for version in self._visible(crowded) if version.level < level]
+            merged = self._placed(self._content(lower))
+            if self.key:
+                retired = self._load(_folders(lower)).where("_retires").drop(*_BOOKKEEPING.names)
+                retired = self._placed(retired).select(*self.key, *(["_part"] if self.partition else []))
+                merged = _delta(merged, number, False, retired.distinct())
+            self._write(merged, number, f"merged{level}")
+
+    def _content(self, versions: list[Version]) -> DataFrame:
+        stored = self._load(_folders(versions))
+        if self.key and len(versions) > 1:
+            retired = stored.where("_retires").groupBy(*self.key).agg(*exprs("max(_version) AS _since"))
+            stored = join_summary(stored, retired, list(self.key), "left").where("_since IS NULL OR _version >= _since")
+        return self.combine(self._data(stored)) if self.combine else self._data(stored)
 
-    def _load(self, versions: list[Version]) -> DataFrame:
+    def _load(self, folders: list[str]) -> DataFrame:
         if self.schema is None:
-            self.schema = _data_schema(self.spark.read.load(versions[-1].folder, self.file_format))
+            self.schema = _data_schema(self.spark.read.load(_folders(self._versions)[-1:], self.file_format))
         schema = StructType(self.schema.fields + (_BOOKKEEPING.fields if self.key else []))
-        return self.spark.read.load([version.folder for version in versions], self.file_format, schema)
+        return self.spark.read.load(folders, self.file_format, schema, **self.options)
 
     def _data(self, stored: DataFrame) -> DataFrame:
         return stored.where("_blank IS NULL").selectExpr(*self.schema.names) if self.key else stored
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if any(version.layout != zlib.crc32(self.partition.encode()) for version in self._versions):
+            raise ValueError(f"{self.folder} was written with other partitions")
+        return rows.selectExpr("*", f"{self.partition} AS _part") if self.partition else rows
+
     def _number_or_next(self, number: int | None) -> int:
         return max(self.numbers, default=-1) + 1 if number is None else number
 
-    def _write(self, rows: DataFrame, number: int, is_full: bool) -> None:
-        folder = f"{self.folder}/{number:06d}-{'full' if is_full else 'delta'}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder, self.file_format)
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        layout = f"by{zlib.crc32(self.partition.encode())}-" if self.partition else ""
+        folder = f"{self.folder}/{number:06d}-{kind}-{layout}{uuid.uuid4().hex[:12]}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, self.file_format, partitionBy="_part" if self.partition else None, **self.options)
         self.schema = _data_schema(rows)
-        self._versions.append(Version(number, is_full, folder))
+        self._versions.append(self._version_in(folder))
         _log.info("wrote %s", folder)
 
+    def _version_in(self, folder: str) -> Version:
+        number, kind, level, layout = _FOLDER_NAME.search(folder).groups()
+        parts = {0: folder}
+        if layout:
+            parts = {int(path.rpartition("=")[2]): path for path in matching_paths(self.spark, f"{folder}/_part=*")}
+        return Version(int(number), kind == "full", int(level or 0), int(layout or 0), parts)
 
-def _data_schema(rows: DataFrame) -> StructType:
-    return StructType([column for column in rows.schema if column.name not in _BOOKKEEPING.names])
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, on any file system that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(status.getPath().toString() for status in found)
 
 
-def _finished_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """Should two attempts at one write both have finished, only one of them counts."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    markers = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    names = filter(None, (_FOLDER_NAME.search(marker.getPath().getParent().toString()) for marker in markers))
-    attempts = sorted(Version(int(name[1]), name[2] == "full", name.string) for name in names)
-    return list({(version.number, version.is_full): version for version in attempts}.values())
+def _folders(versions: list[Version]) -> list[str]:
+    return [folder for version in versions for folder in version.folders.values()]
+
+
+def _delta(rows: DataFrame, number: int, retires_own: bool, retire: DataFrame | None) -> DataFrame:
+    delta = rows.selectExpr("*", f"{number}L AS _version", f"{retires_own} AS _retires")
+    if retire is None:
+        return delta
+    blanks = retire.selectExpr("*", f"{number}L AS _version", "true AS _retires", "true AS _blank")
+    return delta.unionByName(blanks, allowMissingColumns=True)
+
+
+def _data_schema(rows: DataFrame) -> StructType:
+    return StructType([column for column in rows.schema if column.name not in (*_BOOKKEEPING.names, "_part")])
 
 
 class Warehouse:

@@ -42,3 +42,26 @@ def test_upserts_replace_and_retire_whole_keys(spark, tmp_path, pairs, max_delta
     assert rows_of(reopened.read()) == [("a", 7), ("c", 6)]
     assert rows_of(reopened.read(as_of=1)) == [("a", 5), ("b", 3), ("c", 4)]
     assert rows_of(reopened.batch(2)) == []
+
+
+def test_many_batches_neither_read_nor_rewrite_the_partitions_that_they_leave_alone(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), ["k"], partition="length(k)")
+    table.upsert(pairs(("old", 0), ("a", 0)))
+    for number in range(1, 35):
+        table.upsert(pairs(("ab"[number % 2], number)))
+    assert len(list(tmp_path.glob("*/_part=3"))) == len(list(tmp_path.glob("*merged*/_part=1"))) == 1
+    touched = table.read(near=pairs(("b", None)))
+    assert rows_of(touched) == [("a", 34), ("b", 33)] and not any("_part=3" in file for file in touched.inputFiles())
+    assert rows_of(Table(spark, str(tmp_path), ["k"]).read()) == [("a", 34), ("b", 33), ("old", 0)]
+    with pytest.raises(ValueError, match="other partitions"):
+        Table(spark, str(tmp_path), ["k"], partition="length(k) % 2").upsert(pairs(("a", 0)))
+
+
+def test_merges_leave_older_levels_alone_and_go_on_retiring_their_rows(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), ["k"], max_deltas=2)
+    for key in "abcde":
+        table.upsert(pairs((key, 1)))
+    table.upsert(pairs(("b", 2)), retire=pairs(("a", None), ("b", None)))
+    merges = sorted(folder.name[5:14] for folder in tmp_path.glob("*merged*"))
+    assert merges == ["1-merged1", "3-merged1", "3-merged2", "5-merged1"]
+    assert rows_of(Table(spark, str(tmp_path), ["k"]).read()) == [("b", 2), ("c", 1), ("d", 1), ("e", 1)]
