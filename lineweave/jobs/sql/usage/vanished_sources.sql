@@ -1,18 +1,30 @@
-WITH vacated AS (
-    SELECT * FROM ({{name_events}})
+WITH members AS (
+    SELECT execution_id, process_qn, max(ended_at) OVER (PARTITION BY process_qn) AS ended_at
+    FROM ({{judged_executions}}) WHERE verdict = 'process'
+),
+touched AS MATERIALIZED (
+    SELECT DISTINCT process_qn, ended_at, is_input, type_name, qualified_name, catalog_key, db_name, table_name
+    FROM (SELECT *, true AS is_input FROM ({{read_datasets}})
+          UNION ALL BY NAME SELECT *, false AS is_input FROM ({{written_datasets}}))
+    JOIN members USING (execution_id) WHERE table_name IS NOT NULL
+),
+fates AS (
+    SELECT * FROM (
+        SELECT catalog_key, db_name, table_name, ts, event_id, effect FROM ({{name_events}})
+        UNION SELECT catalog_key, db_name, t.table_name, ts, event_id, 'dropped_with_database'
+        FROM ({{judged_events}}) JOIN touched t USING (catalog_key, db_name) WHERE verdict = 'drop_db')
     QUALIFY row_number() OVER (PARTITION BY catalog_key, db_name, table_name ORDER BY ts DESC, event_id DESC) = 1
-        AND effect <> 'replaced'
+),
+judged AS MATERIALIZED (
+    SELECT *, coalesce(effect <> 'replaced' AND ts > ended_at, false) AS has_gone
+    FROM touched LEFT JOIN fates USING (catalog_key, db_name, table_name)
 ),
 builds AS (
-    SELECT d.*, ended_at FROM ({{written_datasets}}) d JOIN ({{judged_executions}}) USING (execution_id)
-    WHERE d.table_name IS NOT NULL
+    SELECT * FROM judged WHERE NOT is_input
     QUALIFY row_number() OVER (PARTITION BY catalog_key, db_name, table_name
-                               ORDER BY ended_at DESC, execution_id DESC) = 1
+                               ORDER BY ended_at DESC, process_qn DESC) = 1
 )
-SELECT b.type_name, b.qualified_name, b.execution_id, s.qualified_name AS source_qn,
-    effect AS cause, event_id, ts AS vacated_at
-FROM ({{read_datasets}}) s JOIN vacated USING (catalog_key, db_name, table_name)
-JOIN builds b ON b.execution_id = s.execution_id
-WHERE ts > b.ended_at AND NOT EXISTS (
-    SELECT 1 FROM vacated own WHERE own.catalog_key = b.catalog_key AND own.db_name = b.db_name
-        AND own.table_name = b.table_name AND own.ts > b.ended_at)
+SELECT b.type_name, b.qualified_name, process_qn, s.qualified_name AS source_qn,
+    s.effect AS cause, s.event_id, s.ts AS vacated_at
+FROM builds b JOIN judged s USING (process_qn)
+WHERE s.is_input AND s.has_gone AND NOT b.has_gone

@@ -4,37 +4,34 @@ from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs, listed
 from lineweave.functions.entities import KEY
-from lineweave.operators import mentions, renames
+from lineweave.operators import mentions, processes, renames
 from lineweave.operators.definitions import TABLE_KEY, resolved_table
-from lineweave.operators.executions import PROCESS_COMMANDS, with_verdict
-from lineweave.plans.joins import join_summary
+from lineweave.operators.executions import PROCESS_COMMANDS
+from lineweave.plans.joins import join_summary, last_per_key
 from lineweave.plans.staging import materialize
 
 
 def vanished_sources(runs: DataFrame, plan_nodes: DataFrame, events: DataFrame) -> DataFrame:
-    """Each existing table or view with each source of its latest build that was dropped or renamed since."""
-    vacated = materialize(renames.vacated_names(events))
-    touched = materialize(
-        mentions.all_mentions(with_verdict(runs, "process"), plan_nodes.where("tbl IS NOT NULL"), "ended_at")
+    """Each existing table or view with each source of its latest build that has gone since, and the ``cause``.
+
+    A build is a whole process. A source has gone if it was 'dropped', 'moved' to another name, or
+    'dropped_with_database' after the process ended, and no table has taken its name again.
+    """
+    mentioned = (
+        processes.process_mentions(runs, plan_nodes.where("tbl IS NOT NULL"))
         .where("kind = 'table' AND item IS NOT NULL")
-        .selectExpr("execution_id", "ended_at", "is_input", *resolved_table("container", "item"))
+        .selectExpr("process_qn", "is_input", *resolved_table("container", "item"))
         .distinct()
     )
-    builds = (
-        touched.where("NOT is_input")
-        .groupBy(*TABLE_KEY)
-        .agg(*exprs("max(struct(ended_at, execution_id, type_name, qualified_name)) AS build"))
-        .join(vacated, TABLE_KEY, "left")
-        .where("(vacated_at > build.ended_at) IS NOT TRUE")
-        .select("build.*")
-    )
-    lost = (
-        touched.where("is_input")
-        .join(vacated, TABLE_KEY)
-        .where("vacated_at > ended_at")
-        .selectExpr("execution_id", "qualified_name AS source_qn", "effect AS cause", "event_id", "vacated_at")
+    dated = join_summary(mentioned, processes.process_spans(runs).select("process_qn", "ended_at"), "process_qn")
+    has_gone = "(last.effect != 'replaced' AND last.ts > ended_at) IS TRUE AS has_gone"
+    touched = materialize(renames.with_last_event(dated, events).selectExpr("*", has_gone))
+    builds = last_per_key(touched.where("NOT is_input"), TABLE_KEY, "struct(ended_at, process_qn)")
+    lost = touched.where("is_input AND has_gone").selectExpr(
+        "process_qn", "qualified_name AS source_qn", "last.effect AS cause", "last.event_id", "last.ts AS vacated_at"
     )
-    return builds.join(lost, "execution_id").select(*KEY, *lost.columns)
+    standing = builds.where("NOT has_gone").select(*KEY, "process_qn")
+    return standing.join(lost, "process_qn").select(*KEY, *lost.columns)
 
 
 def failed_refreshes(runs: DataFrame) -> DataFrame:

@@ -41,15 +41,13 @@ def rename_walks(events: DataFrame) -> DataFrame:
     return iterate(walks, _extend_walks, unfinished="onward IS NOT NULL").drop("onward")
 
 
-def vacated_names(events: DataFrame) -> DataFrame:
-    """The table names whose last event was a drop or a rename away from them."""
-    return (
-        _name_events(events)
-        .groupBy(*TABLE_KEY)
-        .agg(*exprs("max(struct(ts AS vacated_at, event_id, effect)) AS last"))
-        .selectExpr(*TABLE_KEY, "last.*")
-        .where("effect != 'replaced'")
-    )
+def with_last_event(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the ``last`` (ts, event_id, effect) that befell each row's table name, a drop of its database included."""
+    of_name = _name_events(events).groupBy(*TABLE_KEY).agg(*exprs("max(struct(ts, event_id, effect)) AS of_name"))
+    drop = "max(struct(ts, event_id, 'dropped_with_database' AS effect)) AS of_database"
+    of_database = events.where("verdict = 'drop_db'").groupBy(*DATABASE_KEY).agg(*exprs(drop))
+    both = join_summary(join_summary(rows, of_name, TABLE_KEY, "left"), of_database, DATABASE_KEY, "left")
+    return both.selectExpr(*rows.columns, "greatest(of_name, of_database) AS last")
 
 
 def _name_events(events: DataFrame) -> DataFrame:
