@@ -6,7 +6,8 @@ from lineweave.functions.entities import BODY, KEY
 from lineweave.jobs.inputs import Inputs
 from lineweave.operators import catalog_events, catalog_state, collection, definitions, mentions, processes, quarantine
 from lineweave.operators.executions import slim_commands
-from lineweave.plans.staging import concurrently, materialize, materialize_as_table
+from lineweave.plans.joins import join_summary
+from lineweave.plans.staging import concurrently, materialize_as_table, scratch_scope
 from lineweave.sources.warehouse import Warehouse
 
 
@@ -19,44 +20,50 @@ def collect_all_entities(spark: SparkSession, input_dir: str, output_dir: str |
     inputs = Inputs(spark, input_dir)
     runs, plan_nodes, events = inputs.runs, inputs["plan_nodes"], inputs.events
     databases, tables = inputs["catalog_databases"], inputs["catalog_tables"]
+    bodies = catalog_state.crawled_bodies(databases, tables)
 
-    def harvest() -> tuple[DataFrame, DataFrame]:
+    def harvest() -> tuple[DataFrame, DataFrame, DataFrame]:
         staged = materialize_as_table(slim_commands(runs))
-        found = mentions.name_datasets(processes.process_mentions(staged, plan_nodes))
-        return staged, materialize(found.select("process_qn", "is_input", "kind", "item", *KEY))
-
-    (commands, named), fold = concurrently(
-        spark, harvest, lambda: catalog_state.CatalogFold(catalog_events.all_changes(events, databases, tables))
-    )
-    roles, spans = processes.assign_roles(named, "process_qn"), processes.process_spans(commands)
-    bodies = catalog_state.crawled_bodies(databases, tables)
-    entities = collection.merge_sources(
-        from_catalog=catalog_state.describe_entities(fold.entities(), bodies),
-        sightings=[
-            collection.created_table_sightings(definitions.created_tables(commands, tables), bodies),
-            collection.dataset_sightings(named, spans),
-        ],
-        processes=processes.process_entities(runs, roles),
-        changes=fold.changes,
-    )
-    skipped = quarantine.harvest_quarantine(commands, plan_nodes)
+        found = mentions.name_datasets(processes.process_mentions(staged, plan_nodes, "ended_at"))
+        found = materialize_as_table(found.drop("catalog_mode", "cluster_name", "default_fs", "working_dir"))
+        return staged, found, collection.dataset_sightings(found, staged, processes.process_spans(staged), tables)
 
     output = Warehouse(spark, output_dir)
-    stored = output.publish(
-        entities=entities,
-        lineage_edges=processes.lineage_edges(roles, spans),
-        quarantine=quarantine.of_both_feeds(skipped, catalog_events.rejected(events)),
-    )
+    with scratch_scope(spark):
+        (commands, named, touched), fold = concurrently(
+            spark, harvest, lambda: catalog_state.CatalogFold(catalog_events.all_changes(events, databases, tables))
+        )
+        roles = processes.assign_roles(named, "process_qn")
+        created = collection.created_table_sightings(definitions.created_tables(commands, tables), bodies)
+        entities = collection.merge_sources(
+            from_catalog=catalog_state.describe_entities(fold.entities(), bodies),
+            sightings=[created, touched],
+            processes=processes.process_entities(runs, roles),
+            changes=fold.changes,
+        )
+        skipped = quarantine.harvest_quarantine(commands, plan_nodes)
+        stored = output.publish(
+            entities=entities,
+            lineage_edges=processes.lineage_edges(roles, processes.process_spans(commands)),
+            quarantine=quarantine.of_both_feeds(skipped, catalog_events.rejected(events)),
+        )
     output.publish(relations=definitions.relations_of(stored))
     return stored.drop(*BODY)
 
 
 def combined_dataset_edges(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, log_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    stock_logs: bool = False,
 ) -> DataFrame:
     """Store one dataset graph over the applications that report executions and those that only ship logs."""
     inputs = Inputs(spark, input_dir, log_dir)
-    reported = inputs.lineage_edges().selectExpr("*", "false AS logged")
-    edges = reported.unionByName(inputs.logged_edges().selectExpr("*", "true AS logged"))
-    graph = processes.dataset_edges(edges, "count_if(logged) AS n_from_logs")
-    return Warehouse(spark, output_dir).publish(combined_dataset_edges=graph)
+    with scratch_scope(spark):
+        # The log of an application that also reports would count its statements a second time.
+        inputs.log = join_summary(inputs.log, inputs["executions"].select("app_id").distinct(), "app_id", "left_anti")
+        reported = inputs.lineage_edges().selectExpr("*", "false AS logged")
+        edges = reported.unionByName(inputs.logged_edges(stock_logs).selectExpr("*", "true AS logged"))
+        graph = processes.dataset_edges(edges, "count_if(logged) AS n_from_logs")
+        return Warehouse(spark, output_dir).publish(combined_dataset_edges=graph)

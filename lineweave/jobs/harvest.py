@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lineweave.functions.entities import KEY
 from lineweave.jobs.inputs import Inputs
-from lineweave.operators import definitions, mentions, plan_nodes, processes, quarantine, renames
+from lineweave.operators import datasets, definitions, mentions, plan_nodes, processes, quarantine, renames
 from lineweave.operators.executions import slim_commands
-from lineweave.plans.staging import materialize_as_table
+from lineweave.operators.messages import LINEAGE_SCHEMA, lineage_messages
+from lineweave.plans.staging import concurrently, materialize_as_table, scratch_scope
+from lineweave.sources.sinks import JsonLinesSink, Sink, drain_outbox
 from lineweave.sources.warehouse import Warehouse
 
 
 def lineage_edges(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store which dataset fed which, through which process, and quarantine what can't be harvested."""
     inputs = Inputs(spark, input_dir)
-    nodes, runs = inputs["plan_nodes"], materialize_as_table(slim_commands(inputs.runs))
-    return Warehouse(spark, output_dir).publish(
-        lineage_edges=processes.harvest_edges(runs, nodes),
-        harvest_quarantine=quarantine.harvest_quarantine(runs, nodes),
-    )
+    with scratch_scope(spark):
+        nodes, runs = inputs["plan_nodes"], materialize_as_table(slim_commands(inputs.runs))
+        return Warehouse(spark, output_dir).publish(
+            lineage_edges=processes.harvest_edges(runs, nodes),
+            harvest_quarantine=quarantine.harvest_quarantine(runs, nodes),
+        )
 
 
 def dataset_edges(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,20 +44,40 @@ def process_entities(spark: SparkSession, input_dir: str, output_dir: str | None
     roles = processes.process_roles(inputs.runs, inputs["plan_nodes"])
     stored = Warehouse(spark, output_dir).table("process_entities", KEY)
     stored.upsert(processes.process_entities(inputs.runs, roles))
-    return stored.read().selectExpr(
-        "qualified_name AS process_qn",
-        "attributes.name",
-        "bigint(attributes.executionId) AS execution_id",
-        "attributes.currUser AS curr_user",
-        "attributes.remoteUser AS remote_user",
-        "changed_at AS ended_at",
-        r"array_join(lists.inputs, '\n') AS inputs",
-        r"array_join(lists.outputs, '\n') AS outputs",
-        "boolean(attributes.hadCycle) AS had_cycle",
-        "attributes.details",
-        "attributes.sparkPlanDescription AS spark_plan_description",
-        "attributes.queryText AS query_text",
-    )
+    return processes.as_text(stored.read())
+
+
+def dataset_entities(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert the full entity of every dataset that processes touch, and of crawled tables' databases and storage."""
+    output = Warehouse(spark, output_dir)
+    stored = output.table("dataset_entities", KEY)
+    with scratch_scope(spark):
+        stored.upsert(_dataset_entities(Inputs(spark, input_dir)))
+    output.publish(dataset_relations=definitions.relations_of(stored.read()))
+    return datasets.attributes_as_text(stored.read()).selectExpr(*KEY, "inline(texts)")
+
+
+def publish_lineage(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sink: Sink | None = None
+) -> DataFrame:
+    """Deliver each process exactly once, bundled with every entity that it depends on; by default as JSON lines.
+
+    A process is sent as it is known when it is first seen. The result is what the JSON folder holds
+    or, for another sink, the outbox.
+    """
+    inputs, output = Inputs(spark, input_dir), Warehouse(spark, output_dir)
+    outbox = output.table("lineage_outbox")
+    with scratch_scope(spark):
+        runs = inputs.runs.join(outbox.read(), "process_qn", "left_anti") if outbox.numbers else inputs.runs
+        roles, described = concurrently(
+            spark,
+            lambda: materialize_as_table(processes.process_roles(runs, inputs["plan_nodes"])),
+            lambda: materialize_as_table(_dataset_entities(inputs)),
+        )
+        outbox.append(lineage_messages(processes.process_entities(runs, roles), roles, described))
+    folder = JsonLinesSink(spark, f"{output.folder}/lineage_messages", LINEAGE_SCHEMA)
+    drain_outbox(outbox, sink or folder)
+    return outbox.read() if sink else folder.read()
 
 
 def process_datasets(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -119,3 +142,10 @@ def harvest_quarantine(spark: SparkSession, input_dir: str, output_dir: str | No
     skipped = output.publish(harvest_quarantine=quarantine.harvest_quarantine(inputs.runs, inputs["plan_nodes"]))
     output.publish(harvest_quarantine_counts=quarantine.reason_counts(skipped))
     return skipped
+
+
+def _dataset_entities(inputs: Inputs) -> DataFrame:
+    named = mentions.name_datasets(processes.process_mentions(inputs.runs, inputs["plan_nodes"], "ended_at"))
+    last, tables = datasets.last_mentions(named.selectExpr("*", "ended_at AS changed_at")), inputs["catalog_tables"]
+    dependencies = datasets.table_dependencies(last, inputs["catalog_databases"], tables)
+    return datasets.dataset_entities(last, inputs.runs, tables).unionByName(dependencies)

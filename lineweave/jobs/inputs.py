@@ -4,9 +4,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.operators import catalog_events, logged_lineage, logged_plans, processes
+from lineweave.operators import catalog_events, processes
 from lineweave.operators.executions import judge
 from lineweave.operators.graph import DatasetGraph
+from lineweave.operators.logged_lineage import COMMAND_ROOTS, LoggedStatements
 from lineweave.plans.staging import materialize
 from lineweave.sources.event_logs import read_event_logs
 from lineweave.sources.feeds import Feeds
@@ -34,11 +35,10 @@ class Inputs(Feeds):
     def log(self) -> DataFrame:
         return read_event_logs(self.spark, self.log_dir) if self.log_dir else self["listener_log"]
 
-    def logged_plans(self) -> DataFrame:
-        return logged_plans.completed_plans(self.log) if self.log_dir else logged_plans.logged_plans(self.log)
-
-    def logged_edges(self) -> DataFrame:
-        return logged_lineage.lineage_edges(self.logged_plans(), self["app_settings"], self["connections"])
+    def logged_edges(self, stock_logs: bool) -> DataFrame:
+        """The lineage edges of the logged commands, without V2 writes."""
+        tables = self.log, self["app_settings"], self["connections"]
+        return LoggedStatements(*tables, stock_logs, roots=COMMAND_ROOTS).lineage_edges()
 
     def lineage_edges(self) -> DataFrame:
         return processes.harvest_edges(self.runs, self["plan_nodes"])

@@ -1,34 +1,5 @@
-WITH writers AS MATERIALIZED (
-    SELECT e.app_id, execution_id, e.app_id || '.' || root_execution_id AS process_qn, ended_at,
-        node_name[9:] AS command, simple_string AS text,
-        string_split(regexp_extract(simple_string, '`spark_catalog`\.`[^`]*`\.`[^`]*`'), '`') AS target
-    FROM ({{eventlog_executions}}) e JOIN ({{eventlog_plan_nodes}}) n USING (app_id, execution_id)
-    LEFT JOIN app_settings s ON s.app_id = e.app_id
-    WHERE status = 'SUCCEEDED' AND s.enabled IS NOT FALSE AND node_no = 0 AND starts_with(node_name, 'Execute ')
-        AND command IN ('InsertIntoHiveTable', 'InsertIntoHadoopFsRelationCommand',
-            'CreateHiveTableAsSelectCommand', 'CreateDataSourceTableAsSelectCommand',
-            'InsertIntoHiveDirCommand', 'InsertIntoDataSourceDirCommand', 'WriteToDataSourceV2Exec',
-            'LoadDataCommand', 'CreateViewCommand', 'InsertIntoDataSourceCommand',
-            'SaveIntoDataSourceCommand', 'CreateTableLikeCommand')
-        AND (command <> 'CreateViewCommand' OR contains(simple_string, 'PersistedView'))
-),
-kinds AS (
-    SELECT *, CASE WHEN len(target) > 1 THEN 'table'
-                   WHEN text LIKE '%Storage(Location: %)%' THEN 'location'
-                   WHEN text LIKE '%dbtable=%]%' THEN 'jdbc'
-                   WHEN command = 'InsertIntoHadoopFsRelationCommand' THEN 'path' END AS offered
-    FROM writers
-),
-logged AS (
-    SELECT app_id, execution_id, target[4] AS db,
-        CASE WHEN offered <> 'location' THEN offered
-             WHEN command = 'InsertIntoDataSourceDirCommand' THEN 'storage' ELSE 'path' END AS kind,
-        CASE offered WHEN 'table' THEN target[6]
-                     WHEN 'location' THEN split_part(split_part(text, 'Storage(Location: ', 2), ')', 1)
-                     WHEN 'jdbc' THEN split_part(split_part(text, 'dbtable=', 2), ']', 1)
-                     ELSE split_part(text[length(command) + 10:], ', ', 1) END AS item
-    FROM kinds WHERE offered IS NOT NULL
-),
+WITH writers AS MATERIALIZED (SELECT * FROM ({{logged_writers}}) WHERE status = 'SUCCEEDED' AND NOT is_v2),
+logged AS ({{logged_outputs}}),
 ins AS (SELECT DISTINCT process_qn, type_name, qualified_name
         FROM ({{eventlog_scans}}) JOIN writers USING (app_id, execution_id)),
 outs AS (SELECT DISTINCT process_qn, type_name, qualified_name

@@ -2,31 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from lineweave.functions import entities, exprs, hbase, paths
+from lineweave.functions import entities, exprs
 from lineweave.functions.entities import BODY, KEY
+from lineweave.operators import datasets
 from lineweave.operators.catalog_state import describe_entities
 from lineweave.plans.joins import join_summary, last_per_key
 
 
-def dataset_sightings(named_mentions: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each dataset that a process touched, as an entity, at the end of the last such process."""
-    table = hbase.table("item")
-    is_file = "kind = 'path'"
-    attributes = {
-        "name": f"""CASE kind WHEN 'path' THEN {paths.name("qualified_name")} WHEN 'jdbc' THEN nvl(item, '')
-                              WHEN 'hbase' THEN {hbase.name(table)} END""",
-        "path": f"IF({is_file}, {paths.name('qualified_name')}, NULL)",
-        "clusterName": f"IF({is_file}, {paths.cluster_name('qualified_name')}, NULL)",
-        "uri": f"IF(kind = 'hbase', {hbase.uri(table)}, NULL)",
-        "location": "IF(kind = 'storage', item, NULL)",
-    }
-    return (
-        join_summary(named_mentions, spans.selectExpr("process_qn", "ended_at"), "process_qn")
-        .groupBy(*KEY)
-        .agg(*exprs("max(struct(ended_at AS changed_at, kind, item)) AS last"))
-        .selectExpr(*KEY, "last.*")
-        .selectExpr(*KEY, *entities.body(attributes), "changed_at")
-    )
+def dataset_sightings(named: DataFrame, runs: DataFrame, spans: DataFrame, catalog_tables: DataFrame) -> DataFrame:
+    """Each dataset that a process touched, as a full entity, at the end of the last such process."""
+    dated = join_summary(named, spans.selectExpr("process_qn", "ended_at AS changed_at"), "process_qn")
+    return datasets.dataset_entities(datasets.last_mentions(dated), runs, catalog_tables)
 
 
 def created_table_sightings(created: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -34,7 +20,10 @@ def created_table_sightings(created: DataFrame, bodies: DataFrame) -> DataFrame:
     stated = entities.present_values({"tableType": "table_type", "provider": "provider", "location": "location"})
     latest = last_per_key(created, KEY, "struct(ended_at, execution_id)")
     located = latest.selectExpr("*", "table_name AS name", "qualified_name AS saved_as")
-    return describe_entities(located, bodies).selectExpr(
+    # Names with dots can spell the qualified name of another, crawled table, whose body must not be taken.
+    uncrawled = describe_entities(located.where("origin != 'catalog'"), bodies.where("false"))
+    described = describe_entities(located.where("origin = 'catalog'"), bodies).union(uncrawled)
+    return described.selectExpr(
         *KEY,
         f"IF(origin = 'statement', map_concat(attributes, {stated}), attributes) AS attributes",
         *BODY[1:],

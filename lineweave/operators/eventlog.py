@@ -21,6 +21,12 @@ KINDS = {
 
 _TYPED = ("Event", "executionId")
 
+_CATALOG_FIELDS = {"database": "db", "name": "name", "newName": "new_name", "kind": "alter_kind"}
+_CATALOG_EVENT = [
+    f"substr(string(json.Event), {len(CATALOG_PACKAGE) + 1}) AS event",
+    *(f"json.{field} AS {column}" for field, column in _CATALOG_FIELDS.items()),
+]
+
 
 def parse_lines(log: DataFrame, *fields: str) -> DataFrame:
     """Add the ``kind`` of each line and a struct ``json`` of ``Event`` and the given top-level fields.
@@ -37,10 +43,14 @@ def parse_lines(log: DataFrame, *fields: str) -> DataFrame:
     return parsed.selectExpr("*", f"{once(kind)} AS kind")
 
 
+def may_spell(*markers: str) -> str:
+    """A cheap condition that a ``line`` meets if its JSON holds one of the markers, plain or escaped."""
+    return " OR ".join(f"contains(line, r'{marker}')" for marker in (*markers, r"\u00"))
+
+
 def lines_of_kind(log: DataFrame, kinds: list[str], *fields: str) -> DataFrame:
     """``parse_lines`` for some kinds. Lines that can't spell their marker aren't parsed at all."""
-    markers = [f"contains(line, '{KINDS[kind][1]}')" for kind in kinds]
-    candidates = log.where(" OR ".join([*markers, r"contains(line, '\\u00')"]))
+    candidates = log.where(may_spell(*(KINDS[kind][1] for kind in kinds)))
     return parse_lines(candidates, *fields).where(" OR ".join(f"kind = '{kind}'" for kind in kinds))
 
 
@@ -65,34 +75,37 @@ def malformed_lines(log: DataFrame) -> DataFrame:
 
 def catalog_events(log: DataFrame) -> DataFrame:
     """The catalog events in the layout of the catalog feed, with ``line_id`` as ``event_id``."""
-    return (
-        lines_of_kind(log, ["catalog"], "database", "name", "newName", "kind")
-        .selectExpr(
-            "line_id AS event_id",
-            "app_id",
-            "logged_at AS ts",
-            "received_at",
-            f"substr(string(json.Event), {len(CATALOG_PACKAGE) + 1}) AS event",
-            "json.database AS db",
-            "json.name AS name",
-            "json.newName AS new_name",
-            "json.kind AS alter_kind",
-        )
-        .distinct()
+    lines = lines_of_kind(log, ["catalog"], *_CATALOG_FIELDS)
+    return lines.selectExpr("line_id event_id", "app_id", "logged_at ts", "received_at", *_CATALOG_EVENT).distinct()
+
+
+def indexed_lines(log: DataFrame) -> DataFrame:
+    """Add each line's kind, the time that it states, its execution and statement, and its catalog event."""
+    lines = parse_lines(log, "time", "Timestamp", "executionId", "rootExecutionId", *_CATALOG_FIELDS)
+    stated_at = _instant(f"greatest({_integer('json.time')}, {_integer('json.Timestamp')})")
+    execution_id = f"IF(schema_of_variant(json.executionId) = 'BIGINT', {_integer('json.executionId')}, NULL)"
+    return lines.selectExpr(
+        *log.columns,
+        "kind",
+        f"IF(kind = 'malformed', NULL, {stated_at}) AS stated_at",
+        f"{execution_id} AS execution_id",
+        f"nvl({_integer('json.rootExecutionId')}, {execution_id}) AS root_id",
+        *_CATALOG_EVENT,
     )
 
 
-def pair_starts_and_ends(log: DataFrame, *start_fields: str, keep_line: bool = False) -> DataFrame:
+def pair_starts_and_ends(log: DataFrame, *start_fields: str, keep_line: str | None = None) -> DataFrame:
     """One row per execution with its first ``start`` and its first ``end`` line, as structs.
 
-    The start also gets the given JSON fields and, on request, its raw ``line``. This is a single
-    aggregation, so it works on a stream as it does on a table.
+    The start also gets the given JSON fields and its raw ``line`` if that meets the condition
+    ``keep_line``. This is a single aggregation, so it works on a stream as it does on a table.
     """
     lines = lines_of_kind(
         log, ["sql_start", "sql_end"], "executionId", "rootExecutionId", "time", "errorMessage", *start_fields
     )
     time = f"{_integer('json.time')} AS time"
-    extras = [f"json.{field}" for field in start_fields] + (["line"] if keep_line else [])
+    extras = [f"json.{field}" for field in start_fields]
+    extras += [f"IF({keep_line}, line, NULL) AS line"] if keep_line else []
     start = ["line_id", time, f"{_integer('json.rootExecutionId')} AS root", *extras]
     end = ["line_id", time, "nvl(json.errorMessage, '') = '' AS succeeded"]
     return (
@@ -120,19 +133,23 @@ def with_outcome(paired: DataFrame) -> DataFrame:
     )
 
 
-def executions(log: DataFrame) -> DataFrame:
-    """One row per execution that has a start or an end line, with its application's name and user."""
+def with_application(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Add the ``app_name`` and ``exec_user`` with which each row's application first introduced itself."""
     applications = (
         lines_of_kind(log, ["app_start"], "App Name", "User")
         .groupBy("app_id")
-        .agg(*exprs("min_by(struct(json.`App Name` AS name, json.User AS user), line_id) AS app"))
+        .agg(*exprs("min_by(struct(json.`App Name` AS app_name, json.User AS exec_user), line_id) AS app"))
     )
-    described = with_outcome(pair_starts_and_ends(log, "description"))
-    return join_summary(described, applications, "app_id", "left").selectExpr(
+    return join_summary(rows, applications.select("app_id", "app.*"), "app_id", "left")
+
+
+def executions(log: DataFrame) -> DataFrame:
+    """One row per execution that has a start or an end line, with its application's name and user."""
+    return with_application(with_outcome(pair_starts_and_ends(log, "description")), log).selectExpr(
         *EXECUTION_KEY,
         "root_execution_id",
-        "app.name AS app_name",
-        "app.user AS exec_user",
+        "app_name",
+        "exec_user",
         "start.description",
         "started_at",
         "ended_at",

@@ -1,26 +1,35 @@
-"""Scans and lineage from the names and texts of logged plan nodes."""
+"""Scans, processes, lineage and its gaps from the names and texts of logged plan nodes."""
 
 from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs, listed
 from lineweave.functions.entities import KEY
 from lineweave.operators import processes
-from lineweave.operators.eventlog import EXECUTION_KEY
-from lineweave.operators.executions import PROCESS_COMMANDS
-from lineweave.operators.logged_plans import plan_nodes
+from lineweave.operators.eventlog import EXECUTION_KEY, may_spell, pair_starts_and_ends, with_application
+from lineweave.operators.executions import PROCESS_COMMANDS, RULES
+from lineweave.operators.logged_plans import logged_plans, plan_nodes
 from lineweave.operators.mentions import name_datasets
-from lineweave.operators.settings import with_settings
+from lineweave.operators.settings import application_catalogs, with_settings
 from lineweave.plans.joins import join_summary
-from lineweave.plans.staging import materialize
+from lineweave.plans.staging import materialize_as_table
 
 # How Spark prints datasets in the names of scan nodes and in the arguments of commands.
 _TABLE_SCAN = r"r'(?s)^Scan [^ ]+ spark_catalog\.([^.]*)\.(.*)'"
 _JDBC_SCAN = r"r'(?s)^Scan JDBCRelation\((.*)\) \['"
 _PATH_LIST = r"r'(?s)\[(.*)\]'"
+_PATH_COUNT = r"r'\(([0-9]+) paths\)'"
 _TABLE_ARGUMENT = r"r'`spark_catalog`\.`([^`]*)`\.`([^`]*)`'"
 _LOCATION_ARGUMENT = r"r'Storage\(Location: ([^)]*)\)'"
 _DBTABLE_ARGUMENT = r"r'dbtable=([^\]]*)\]'"
 
+# The roots of the plans of DataSource V2 writes.
+V2_WRITES = ("AppendData", "OverwriteByExpression", "OverwritePartitionsDynamic")
+COMMAND_ROOTS = tuple(f"Execute {command}" for command in PROCESS_COMMANDS)
+
+# Spark ends a list of paths that it has shortened with three dots.
+_LISTED_PATHS = f"filter(split(regexp_extract(location, {_PATH_LIST}, 1), ', '), it -> it NOT IN ('', '...'))"
+_ROOT = "get(nodes, 0)"
+
 
 def scans(plans: DataFrame, app_settings: DataFrame, connections: DataFrame) -> DataFrame:
     """The distinct datasets that each of the logged plans reads."""
@@ -28,27 +37,113 @@ def scans(plans: DataFrame, app_settings: DataFrame, connections: DataFrame) ->
     return _name(found, app_settings, connections).selectExpr(*EXECUTION_KEY, *KEY).distinct()
 
 
-def lineage_edges(plans: DataFrame, app_settings: DataFrame, connections: DataFrame) -> DataFrame:
-    """The lineage edges of the writing statements among the logged plans."""
-    writers = materialize(
-        plans.selectExpr("*", "get(nodes, 0) AS root")
-        .where(f"status = 'SUCCEEDED' AND root.node_name IN ({listed(f'Execute {c}' for c in PROCESS_COMMANDS)})")
-        .where("root.node_name != 'Execute CreateViewCommand' OR contains(root.simple_string, 'PersistedView')")
-        .selectExpr("app_id", "app_id || '.' || root_execution_id AS process_qn", "ended_at", "nodes")
+class LoggedStatements:
+    """The successful writing statements of the collecting applications in a log: those with one of the ``roots``.
+
+    ``stock_logs`` reads the log as an unmodified Spark writes it. Commands are then also found where
+    it prints them, and a statement's nested write to the folder of its own output is no second output.
+    """
+
+    def __init__(
+        self,
+        log: DataFrame,
+        app_settings: DataFrame,
+        connections: DataFrame,
+        stock_logs: bool = False,
+        roots: tuple[str, ...] = COMMAND_ROOTS + V2_WRITES,
+    ):
+        self._log, self._stock_logs = log, stock_logs
+        wanted = may_spell(*sorted({root.split()[0] for root in roots}))
+        plans = logged_plans(log, stock_logs=stock_logs, wanted=wanted)
+        taken = _collected(plans.where(f"status = 'SUCCEEDED' AND {_is_writer(roots)}"), app_settings)
+        self._writers = materialize_as_table(
+            taken.selectExpr(*EXECUTION_KEY, "app_id || '.' || root_execution_id AS process_qn", "ended_at", "nodes")
+        )
+        self._named = _named_mentions(self._writers, app_settings, connections)
+
+    def lineage_edges(self) -> DataFrame:
+        """One row per statement, input and output, in the layout of the harvested edges."""
+        spans = self._writers.groupBy("process_qn").agg(*exprs("max(ended_at) AS ended_at"))
+        return processes.lineage_edges(self._roles(), spans)
+
+    def process_entities(self) -> DataFrame:
+        """Each statement as a 'spark_process' entity, with the description of its first execution as details."""
+        texts = pair_starts_and_ends(self._log, "description", "physicalPlanDescription").selectExpr(
+            *EXECUTION_KEY, "start.description details", "start.physicalPlanDescription spark_plan", "NULL query_text"
+        )
+        members = with_application(self._writers.join(texts, EXECUTION_KEY), self._log)
+        return processes.describe_processes(members, self._roles())
+
+    def _roles(self) -> DataFrame:
+        named = self._named
+        if self._stock_logs:
+            is_file_write = "kind = 'path' AND node_name = 'Execute InsertIntoHadoopFsRelationCommand'"
+            outer = named.where(f"NOT is_input AND NOT ({is_file_write})").selectExpr("process_qn", "true AS has_outer")
+            named = join_summary(named, outer.distinct(), "process_qn", "left")
+            named = named.where(f"is_input OR NOT ({is_file_write}) OR has_outer IS NULL")
+        return processes.assign_roles(named, "process_qn")
+
+
+def lineage_gaps(plans: DataFrame, app_settings: DataFrame, connections: DataFrame) -> DataFrame:
+    """What the logged plans that didn't fail hide of their lineage: per execution, ``reason`` and node name."""
+    columns = *EXECUTION_KEY, "status", "nodes", f"{_is_writer(COMMAND_ROOTS + V2_WRITES)} AS is_writer"
+    plans = materialize_as_table(_collected(plans.where("status != 'FAILED'"), app_settings).selectExpr(*columns))
+    of_plan = f"""CASE WHEN size(nodes) = 0 THEN 'no_plan'
+                       WHEN is_writer AND status = 'UNFINISHED' THEN 'unfinished'
+                       WHEN startswith({_ROOT}.node_name, 'Execute ')
+                            AND {_ROOT}.node_name NOT IN ({listed(f"Execute {command}" for command in RULES)})
+                           THEN 'unknown_command' END"""
+
+    writers = plans.where("is_writer AND status = 'SUCCEEDED'")
+    findings = "any(is_input) AS reads", "any(NOT is_input) AS writes", "any(kind = 'jdbc' AND url IS NULL) AS no_url"
+    named = _named_mentions(writers, app_settings, connections).groupBy(*EXECUTION_KEY, "place").agg(*exprs(*findings))
+    should_read = "node_name LIKE ANY ('Scan %', 'Execute LoadDataCommand', 'Execute CreateTableLikeCommand')"
+    lists_paths = f"node_name LIKE 'Scan %' AND node_name NOT RLIKE {_TABLE_SCAN} AND node_name NOT RLIKE {_JDBC_SCAN}"
+    stated_paths = f"try_cast(regexp_extract(location, {_PATH_COUNT}, 1) AS bigint)"
+    of_node = f"""explode(array(
+        IF(place = 0 AND writes IS NOT TRUE, 'missing_output', NULL),
+        IF(({should_read}) AND reads IS NOT TRUE, 'unnamed_input', NULL),
+        IF(no_url, 'missing_url', NULL),
+        IF({lists_paths} AND size({_LISTED_PATHS}) < {stated_paths}, 'shortened_paths', NULL)
+    ))"""
+    return (
+        _placed_nodes(writers)
+        .join(named, [*EXECUTION_KEY, "place"], "left")
+        .selectExpr(*EXECUTION_KEY, f"{of_node} AS reason", "node_name AS detail")
+        .union(plans.selectExpr(*EXECUTION_KEY, of_plan, f"nvl({_ROOT}.node_name, '')"))
+        .where("reason IS NOT NULL")
+        .groupBy(*EXECUTION_KEY, "reason", "detail")
+        .agg(*exprs("count(*) AS n"))
     )
+
+
+def _is_writer(roots: tuple[str, ...]) -> str:
+    is_stored = f"{_ROOT}.node_name != 'Execute CreateViewCommand' OR contains({_ROOT}.simple_string, 'PersistedView')"
+    return f"({_ROOT}.node_name IN ({listed(roots)}) AND ({is_stored}))"
+
+
+def _collected(plans: DataFrame, app_settings: DataFrame) -> DataFrame:
+    return plans.join(application_catalogs(app_settings).where("NOT collecting"), "app_id", "left_anti")
+
+
+def _placed_nodes(writers: DataFrame) -> DataFrame:
+    return writers.selectExpr("* EXCEPT (nodes)", "posexplode(nodes) AS (place, node)").selectExpr("*", "node.*")
+
+
+def _named_mentions(writers: DataFrame, app_settings: DataFrame, connections: DataFrame) -> DataFrame:
+    """What each node reads, and what each root writes."""
     found = (
-        writers.selectExpr("app_id", "process_qn", "posexplode(nodes) AS (place, node)")
-        .selectExpr("*", "node.*", "explode(IF(place = 0, array(true, false), array(true))) AS is_input")
+        _placed_nodes(writers)
+        .selectExpr("*", "explode(IF(place = 0, array(true, false), array(true))) AS is_input")
         .selectExpr("*", f"inline(array(IF(is_input, {_read_by_node()}, {_written_by_root()})))")
     )
-    roles = processes.assign_roles(_name(found, app_settings, connections).where("collecting"), "process_qn")
-    return processes.lineage_edges(roles, writers.groupBy("process_qn").agg(*exprs("max(ended_at) AS ended_at")))
+    return _name(found, app_settings, connections)
 
 
 def _read_by_node() -> str:
     table = _found("'table'", _captured("node_name", _TABLE_SCAN, 2), f"regexp_extract(node_name, {_TABLE_SCAN}, 1)")
     jdbc_table = _found("'jdbc'", _captured("node_name", _JDBC_SCAN))
-    files = _found("'path'", f"split(regexp_extract(location, {_PATH_LIST}, 1), ', ')")
+    files = _found("'path'", _LISTED_PATHS)
     loaded_file = _found("'path'", "array(split_part(simple_string, ', ', 2))")
     return f"""CASE WHEN node_name RLIKE {_TABLE_SCAN} THEN {table}
                     WHEN node_name RLIKE {_JDBC_SCAN} THEN {jdbc_table}

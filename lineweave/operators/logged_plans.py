@@ -1,6 +1,7 @@
 """The plan trees in Spark event logs, as arrays and rows of nodes."""
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,14 +21,19 @@ _RELATION_BLOCK = r"r'\) (?:Logical|HiveTable)Relation\nArguments: .*?(`spark_ca
 _TABLE_WITHOUT_CATALOG = r"r'(?<![^ ])`[^`]*`\.`[^`]*`(?!\.)'"
 
 
-def logged_plans(log: DataFrame, *start_fields: str) -> DataFrame:
-    """The logged executions that have a start line, with the ``nodes`` of its plan as an array in preorder."""
-    started = eventlog.with_outcome(eventlog.pair_starts_and_ends(log, *start_fields, keep_line=True))
-    return (
-        started.where("start IS NOT NULL")
+def logged_plans(log: DataFrame, *start_fields: str, stock_logs: bool = False, wanted: str = "true") -> DataFrame:
+    """The logged executions, with the ``nodes`` of their plans as arrays in preorder; empty without a plan.
+
+    A start ``line`` that doesn't meet the condition ``wanted`` is neither shuffled nor flattened, and
+    counts as having no plan. For ``stock_logs``, see ``_completed``.
+    """
+    fields = dict.fromkeys([*start_fields, "physicalPlanDescription"] if stock_logs else start_fields)
+    plans = (
+        eventlog.with_outcome(eventlog.pair_starts_and_ends(log, *fields, keep_line=wanted))
         .withColumn("nodes", _flattened("start.line"))
         .withColumn("nodes", F.expr(once("nodes")))
     )
+    return _completed(plans) if stock_logs else plans
 
 
 def plan_nodes(plans: DataFrame) -> DataFrame:
@@ -35,8 +41,8 @@ def plan_nodes(plans: DataFrame) -> DataFrame:
     return plans.selectExpr(*eventlog.EXECUTION_KEY, "inline(nodes)")
 
 
-def completed_plans(log: DataFrame) -> DataFrame:
-    """``logged_plans`` for files that Spark itself wrote, with each command and all it names at the root.
+def _completed(plans: DataFrame) -> DataFrame:
+    """Plans as an unmodified Spark logs them, with each command and all that it names moved to the root.
 
     Spark wraps a command in an adaptive node if its query shuffles. And for commands that run no query
     of their own, it prints arguments and relations only in the plan's description. Only the names and
@@ -51,11 +57,8 @@ def completed_plans(log: DataFrame) -> DataFrame:
     unwrapped = "filter(nodes, n -> NOT n.node_name <=> 'AdaptiveSparkPlan')"
     texts_only = _node("n.node_name", "n.simple_string", "n.location")
     is_bare = f"size(nodes) = 1 AND nodes[0].simple_string = nodes[0].node_name AND {description} IS NOT NULL"
-    return (
-        logged_plans(log, "physicalPlanDescription")
-        .withColumn("nodes", F.expr(f"transform({unwrapped}, n -> {texts_only})"))
-        .withColumn("nodes", F.expr(once(f"IF({is_bare}, array({command}) || {scans}, nodes)")))
-    )
+    plans = plans.withColumn("nodes", F.expr(f"transform({unwrapped}, n -> {texts_only})"))
+    return plans.withColumn("nodes", F.expr(once(f"IF({is_bare}, array({command}) || {scans}, nodes)")))
 
 
 def _node(name: str, text: str = "NULL", location: str = "NULL") -> str:
@@ -77,11 +80,27 @@ def _flattened(line_column: str) -> Column:
         # JSON can spell half a surrogate pair, which UTF-8 can't hold.
         return None if value is None else value.encode(errors="replace")
 
-    def preorder(line: str) -> list[tuple]:
+    def parse_deep(line: str) -> object:
+        """For valid JSON that is nested too deeply for Python's parser. Values other than strings become None."""
+        levels = [[]]
+        for token in re.findall(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s,:\[\]{}"]++', line):
+            if token in ("[", "{"):
+                levels.append([])
+            elif token in ("]", "}"):
+                items = levels.pop()
+                levels[-1].append(items if token == "]" else dict(zip(items[::2], items[1::2])))
+            else:
+                levels[-1].append(json.loads(token) if token.startswith('"') else None)
+        return levels[0][0]
+
+    def preorder(line: str | None) -> list[tuple]:
         try:
-            nodes, waiting = [], [(json.loads(line).get("sparkPlanInfo"), None, 0)]
-        except (ValueError, RecursionError):
-            return []
+            event = json.loads(line or "{}")
+        except RecursionError:
+            event = parse_deep(line)
+        except ValueError:
+            event = {}
+        nodes, waiting = [], [(event.get("sparkPlanInfo"), None, 0)]
         while waiting:
             node, parent, depth = waiting.pop()
             if isinstance(node, dict):

@@ -106,12 +106,13 @@ def dataset_edges(edges: DataFrame, *more_aggregates: str) -> DataFrame:
 
 def process_entities(runs: DataFrame, roles: DataFrame) -> DataFrame:
     """Each process as a 'spark_process' entity, described by its first execution."""
-    lead = "struct(execution_id, app_id, app_name, exec_user, details, spark_plan, query_text)"
-    described = (
-        with_verdict(runs, "process")
-        .groupBy("process_qn")
-        .agg(*exprs(f"min_by({lead}, execution_id) AS lead", "max(ended_at) AS changed_at"))
-    )
+    return describe_processes(with_verdict(runs, "process"), roles)
+
+
+def describe_processes(members: DataFrame, roles: DataFrame) -> DataFrame:
+    """``process_entities`` for executions that are known to belong to processes, whether reported or logged."""
+    lead = "min_by(struct(execution_id, app_id, app_name, exec_user, details, spark_plan, query_text), execution_id)"
+    described = members.groupBy("process_qn").agg(*exprs(f"{lead} AS lead", "max(ended_at) AS changed_at"))
     datasets = roles.groupBy("process_qn").agg(
         *exprs(
             "sort_array(collect_set(IF(role = 'input', qualified_name, NULL))) AS inputs",
@@ -138,6 +139,24 @@ def process_entities(runs: DataFrame, roles: DataFrame) -> DataFrame:
     )
 
 
+def as_text(stored: DataFrame) -> DataFrame:
+    """Process entities for display: one column per attribute, and lists as lines."""
+    return stored.selectExpr(
+        "qualified_name AS process_qn",
+        "attributes.name",
+        "bigint(attributes.executionId) AS execution_id",
+        "attributes.currUser AS curr_user",
+        "attributes.remoteUser AS remote_user",
+        "changed_at AS ended_at",
+        r"array_join(lists.inputs, '\n') AS inputs",
+        r"array_join(lists.outputs, '\n') AS outputs",
+        "boolean(attributes.hadCycle) AS had_cycle",
+        "attributes.details",
+        "attributes.sparkPlanDescription AS spark_plan_description",
+        "attributes.queryText AS query_text",
+    )
+
+
 def custom_rule_datasets(runs: DataFrame, plan_nodes: DataFrame, custom_rules: DataFrame) -> DataFrame:
     """The datasets of the runs that users' rules cover. A rule without a process yields its 'entity'."""
     found = mentions.all_mentions(apply_custom_rules(runs, custom_rules), plan_nodes, "command", "emits_process")

@@ -1,46 +1,80 @@
-"""Spark event logs as text files, in the layout of the ``listener_log`` table."""
+"""Spark event logs as text files, in the layout of the ``listener_log`` table.
+
+A line's id is the sum of a hash of its application, the number of its file within that application's
+log, and its place in the file. Ids so rise within a log, and stay the same when it grows or others appear.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.plans.staging import materialize
+from lineweave.plans.staging import materialize_as_table
 from lineweave.plans.timeline import Timeline, previous, running_count
 
-# The application of a file: from a folder `app_id=ID` or `eventlog_v2_ID`, else from the file's name.
-_APP_ID = r"""url_decode(replace(nvl(
-    nullif(regexp_extract(_metadata.file_path, '/(?:app_id=|eventlog_v2_)([^/]+)/', 1), ''),
-    regexp_replace(_metadata.file_name, r'(\.(inprogress|log|txt|json|jsonl|gz|bz2|zst|zstd))+$', '')), '+', '%2B'))"""
 
-# Rolled logs are named events_1_ID, events_2_ID and so on.
-_PART = "try_cast(regexp_extract(_metadata.file_name, '^events_([0-9]+)_', 1) AS bigint)"
+def _unescaped(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
+# The application of a file: from a folder `app_id=ID`, which Spark escapes once more than a path, from a
+# folder `eventlog_v2_ID`, or else from the file's name.
+_PARTITION_VALUE = _unescaped(_unescaped("nullif(regexp_extract(file.file_path, '/app_id=([^/]+)/', 1), '')"))
+_APP_ID = f"""coalesce(
+    replace({_PARTITION_VALUE}, '__HIVE_DEFAULT_PARTITION__'),
+    {_unescaped("nullif(regexp_extract(file.file_path, '/eventlog_v2_([^/]+)/', 1), '')")},
+    {_unescaped("regexp_replace(file.file_name, '([.](inprogress|log|txt|json|jsonl|gz|bz2|zst|zstd))+$', '')")})"""
+
+# The parts of a log are files named events_1_ID, events_2_ID and so on, or lie in folders part=1, part=2 and so on.
+_PART = """coalesce(
+    try_cast(regexp_extract(file.file_name, '^events_([0-9]{1,9})_', 1) AS bigint),
+    try_cast(regexp_extract(file.file_path, '/part=([0-9]{1,9})/', 1) AS bigint),
+    0)"""
+_LINE_ID = "shiftrightunsigned(xxhash64(app_id), 2) + shiftleft(part, 32) + place AS line_id"
 
 _TIME_FIELDS = "time bigint, Timestamp bigint, `Submission Time` bigint, `Completion Time` bigint"
 _OWN_TIME = "timestamp_micros(try_multiply(coalesce(time, Timestamp, `Submission Time`, `Completion Time`), 1000))"
 
+_FILE_COLUMNS = "value AS line", "_metadata AS file"
+
 
 def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files below ``folder``, one event per line.
 
-    Lines are numbered by application and then in the order in which they were written, so the same
-    files always give the same ``line_id``. Catalog events state no time: a line without one takes
-    the last time stated before it in its application's log, or else its file's modification time.
+    Catalog events state no time: a line without one takes the last time stated before it in its
+    application's log, or else its file's modification time.
     """
-    lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True)
-        .selectExpr(
-            f"{_APP_ID} AS app_id",
-            f"""struct({_PART} AS part, _metadata.file_path, _metadata.file_block_start,
-                       monotonically_increasing_id() AS read_as) AS position""",
-            "_metadata.file_modification_time AS received_at",
-            "value AS line",
-            f"inline(array(from_json(value, '{_TIME_FIELDS}')))",
-        )
-        .selectExpr("0 AS log", "app_id", "position", "received_at", "line", f"{_OWN_TIME} AS own_time")
-    )
-    earlier_time = "IF(stated.app_id = app_id, stated.own_time, NULL)"
+    lines = _located(spark.read.text(folder, recursiveFileLookup=True).selectExpr(*_FILE_COLUMNS))
+    timed = lines.selectExpr("*", f"inline(array(from_json(line, '{_TIME_FIELDS}')))")
     return (
-        Timeline.of(lines, ["log"], ["app_id", "position"])
-        .scan(line_id=running_count(), stated=previous("IF(own_time IS NULL, NULL, struct(app_id, own_time))"))
-        .rows.selectExpr(
-            "line_id", "app_id", f"coalesce(own_time, {earlier_time}, received_at) AS logged_at", "received_at", "line"
-        )
+        Timeline.of(timed.selectExpr(*lines.columns, f"{_OWN_TIME} AS own_time"), ["app_id"], ["part", "position"])
+        .scan(stated=previous("own_time"))
+        .split_by("part")
+        .scan(place=running_count())
+        .rows.selectExpr(_LINE_ID, "app_id", "coalesce(own_time, stated, received_at) logged_at", "received_at", "line")
     )
+
+
+def stream_event_logs(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Follow the finished logs and parts of logs that land below ``folder``; see ``numbered_lines``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+    lines = reader.text(folder, recursiveFileLookup=True).selectExpr(*_FILE_COLUMNS)
+    # A file is read only once, so one that Spark is still writing waits for its final name.
+    return lines.where("NOT endswith(file.file_name, '.inprogress')")
+
+
+def numbered_lines(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """A batch of ``stream_event_logs`` with the ``line_id``, ``app_id`` and ``part`` of each ``line``."""
+    lines = Timeline.of(_located(batch, spark), ["app_id", "part"], ["position"]).scan(place=running_count())
+    return lines.rows.selectExpr(_LINE_ID, "app_id", "part", "line")
+
+
+def write_log_part(lines: DataFrame, folder: str) -> None:
+    """Write rows of ``listener_log`` as one text file per application, each line once and in order."""
+    # To JSON a tab is what a line break is: white space between tokens, and an error within a string.
+    distinct = lines.selectExpr("app_id", "line_id", r"regexp_replace(line, '[\r\n]', '\t') AS line").distinct()
+    in_order = distinct.repartition("app_id").sortWithinPartitions("app_id", "line_id")
+    in_order.drop("line_id").write.partitionBy("app_id").mode("append").text(folder)
+
+
+def _located(lines: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    position = "struct(file.file_path, file.file_block_start, monotonically_increasing_id() AS read_as) AS position"
+    columns = f"{_APP_ID} AS app_id", f"{_PART} AS part", position, "file.file_modification_time AS received_at"
+    return materialize_as_table(lines.selectExpr(*columns, "line"), reader)

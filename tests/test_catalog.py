@@ -118,3 +118,11 @@ def test_any_writer_can_be_the_sink(spark, tmp_path):
         sink = sinks.WriterSink(output.table("receipts"), "orc", path=str(tmp_path / "orc"))
         catalog.publish_changes(spark, folder, output.folder, sink)
     assert rows_of(spark.read.orc(str(tmp_path / "orc")), "message_key", "key_seq") == [("spark_db|app.db", 1)]
+
+
+def test_a_save_that_arrives_after_its_delete_was_delivered_is_marked_late(spark, tmp_path):
+    events = [event(5, "DropDatabase"), event(1, "CreateDatabase"), event(9, "CreateDatabase")]
+    for known in (events[:1], events):
+        messages = catalog.publish_changes(spark, write_estate(tmp_path / "in", catalog_events=known), tmp_path / "out")
+    payloads = [json.loads(payload) for _, payload in rows_of(messages, "key_seq", "payload")]
+    assert [(payload["event_id"], payload.get("late")) for payload in payloads] == [(5, None), (1, True), (9, None)]
