@@ -10,7 +10,8 @@ from lineweave.jobs import catalog, collector, eventlog, graph, harvest, learnin
 from lineweave.session import build_session
 from lineweave.sources.feeds import Feeds
 from lineweave.sources.warehouse import Warehouse
-from lineweave.streaming.base import StreamJob
+from lineweave.streaming.base import KEY_BUCKETS, StreamJob
+from lineweave.streaming.collector import LogCollector
 
 JOB_MODULES = (collector, harvest, naming, catalog, store, eventlog, usage, graph, streams, learning)
 
@@ -44,16 +45,20 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(action=_run, job=job)
         command.add_argument("--output-dir", help="folder for the result and the job's tables; else rows are shown")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            if option.name != "output_dir" and option.annotation in _OPTION_TYPES:
-                flag = "--" + option.name.replace("_", "-")
+            flag = "--" + option.name.replace("_", "-")
+            if option.annotation is bool:
+                command.add_argument(flag, action="store_true")
+            elif option.name != "output_dir" and option.annotation in _OPTION_TYPES:
                 command.add_argument(flag, type=_OPTION_TYPES[option.annotation], default=option.default)
 
     follow = commands.add_parser("follow", parents=[shared], help="Keep a table current from files as they land.")
     follow.set_defaults(action=_follow)
     follow.add_argument("--table", choices=find_streams(), required=True)
-    follow.add_argument("--landing-dir", required=True, help="folder with a sub-folder of Parquet files per feed")
+    follow.add_argument("--landing-dir", required=True, help="folder of event logs, or with a sub-folder per feed")
     follow.add_argument("--output-dir", required=True, help="folder for the table and the record of progress")
     follow.add_argument("--max-files-per-batch", type=int)
+    follow.add_argument("--key-buckets", type=int, default=KEY_BUCKETS, help="partitions of what the job remembers")
+    follow.add_argument("--stock-logs", action="store_true", help="the event logs are those of an unmodified Spark")
     follow.add_argument("--every", help="an interval such as '1 minute'; without it, catch up and stop")
     return parser
 
@@ -68,8 +73,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    static = Feeds(spark, args.input_dir)
-    job = find_streams()[args.table](static, args.landing_dir, args.output_dir, args.max_files_per_batch)
+    kind, static = find_streams()[args.table], Feeds(spark, args.input_dir)
+    options = {"stock_logs": args.stock_logs} if kind is LogCollector else {}
+    job = kind(static, args.landing_dir, args.output_dir, args.max_files_per_batch, args.key_buckets, **options)
     if args.every:
         job.start(processingTime=args.every)
         spark.streams.awaitAnyTermination()

@@ -12,10 +12,11 @@ from lineweave.operators import processes, store
 from lineweave.sources.warehouse import Warehouse
 from lineweave.streaming.base import StreamJob
 from lineweave.streaming.catalog import CatalogChanges, CatalogEntities, DdlActivity
+from lineweave.streaming.collector import LogCollector
 from lineweave.streaming.eventlog import LoggedExecutions, SinkPaths
 from lineweave.streaming.ledger import EdgeLedger
 from lineweave.streaming.lineage import LineageEdges
-from lineweave.streaming.replay import backfill
+from lineweave.streaming.replay import backfill, backfill_logs
 from lineweave.streaming.store import StoreUpserts
 
 
@@ -28,7 +29,7 @@ def incremental_edge_merge(
     ledger.merge_weeks(inputs.runs, inputs["plan_nodes"], max_batches)
     if not ledger.edges.numbers:
         return processes.dataset_edges(inputs.lineage_edges()).where("false")
-    return ledger.edges.read()
+    return ledger.graph()
 
 
 def stream_lineage_edges(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,6 +67,23 @@ def stream_sink_paths(spark: SparkSession, input_dir: str, output_dir: str | Non
     return _backfill(SinkPaths, spark, input_dir, output_dir)
 
 
+def stream_eventlog_collector(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow raw event logs as text files, and keep one store of catalog entities, processes and lineage current."""
+    folder = Warehouse(spark, output_dir).folder
+    job = LogCollector(Inputs(spark, input_dir), f"{folder}/landing/{LogCollector.name}", folder)
+    return backfill_logs(job).selectExpr(
+        *job.key,
+        "attributes.name",
+        "nvl(attributes.owner, attributes.currUser) AS owner",
+        "changed_at",
+        r"array_join(lists.inputs, '\n') AS inputs",
+        r"array_join(lists.outputs, '\n') AS outputs",
+        "attributes.schemaDesc AS schema_desc",
+        "attributes.location",
+        *(f"get(filter(relations, it -> it.rel = '{rel}'), 0).qualified_name AS {rel}_qn" for rel in ("db", "sd")),
+    )
+
+
 def _backfill(job: type[StreamJob], spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:
     folder = Warehouse(spark, output_dir).folder
     return backfill(job(Inputs(spark, input_dir), f"{folder}/landing/{job.name}", folder))

@@ -14,6 +14,9 @@ from lineweave.plans.staging import scratch_scope
 from lineweave.sources.feeds import Feeds, stream_feed
 from lineweave.sources.warehouse import Table, Warehouse
 
+IDS_PER_PARTITION = 1 << 22
+KEY_BUCKETS = 16
+
 
 class Flow(NamedTuple):
     """A streaming DataFrame and the function that stores each of its batches, given its number."""
@@ -27,6 +30,9 @@ class StreamJob(ABC):
 
     Static tables come from ``static``. Progress is recorded beside the output, and every table
     write carries its batch's number, so a batch that is run again after a crash changes nothing.
+
+    What a job remembers is partitioned by ranges of ids, by time or into ``key_buckets`` buckets, and
+    a batch opens only the partitions that it touches. The number of buckets is fixed for an output folder.
     """
 
     name: str
@@ -34,13 +40,19 @@ class StreamJob(ABC):
     feeds: tuple[str, ...]
 
     def __init__(
-        self, static: Feeds, landing_dir: str, output_dir: str | None = None, max_files_per_batch: int | None = None
+        self,
+        static: Feeds,
+        landing_dir: str,
+        output_dir: str | None = None,
+        max_files_per_batch: int | None = None,
+        key_buckets: int = KEY_BUCKETS,
     ):
         self.spark = static.spark
         self.static = static
         self.landing_dir = landing_dir
         self.output = Warehouse(self.spark, output_dir)
         self.max_files_per_batch = max_files_per_batch
+        self.key_buckets = key_buckets
         self.stored = self.table_in(self.output)
 
     @classmethod
@@ -83,8 +95,12 @@ class StreamJob(ABC):
     def stream(self, feed: str) -> DataFrame:
         return stream_feed(self.spark, feed, f"{self.landing_dir}/{feed}", self.max_files_per_batch)
 
-    def side_table(self, purpose: str, key: Sequence[str] = ()) -> Table:
-        return self.output.table(f"{self.name}_{purpose}", key)
+    def side_table(self, purpose: str, key: Sequence[str] = (), partition: str = "") -> Table:
+        return self.output.table(f"{self.name}_{purpose}", key, partition=partition)
+
+    def bucket(self, *columns: str) -> str:
+        """SQL for the partition of a row that is looked up by these columns."""
+        return f"pmod(xxhash64({', '.join(columns)}), {self.key_buckets})"
 
     def stateful_flow(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> Flow:
         """A flow with Spark state, which is saved only if each batch is consumed, even one stored before a crash."""
@@ -98,6 +114,11 @@ class StreamJob(ABC):
         return Flow(rows, consume)
 
 
+def id_range(number: str) -> str:
+    """SQL for the partition of a row that is looked up by an id which mostly rises with time."""
+    return f"{number} DIV {IDS_PER_PARTITION}"
+
+
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it.
 

@@ -1,11 +1,19 @@
 """Streaming jobs on catalog events."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs, listed, times
 from lineweave.functions.entities import KEY
 from lineweave.operators import catalog_events
-from lineweave.operators.catalog_state import CatalogFold, entities_after
+from lineweave.operators.catalog_state import (
+    CatalogFold,
+    crawled_bodies,
+    describe_changes,
+    describe_entities,
+    entities_after,
+)
 from lineweave.operators.definitions import DATABASE_KEY
 from lineweave.plans.joins import join_summary, last_per_key
 from lineweave.plans.staging import concurrently, materialize, materialize_as_table
@@ -26,57 +34,85 @@ class CatalogChanges(StreamJob):
     feeds = ("catalog_events",)
 
     def flows(self) -> dict[str, Flow]:
-        journal, quarantine = self.side_table("drop_steps"), self.side_table("quarantine", self.key)
-        databases, tables = self.static["catalog_databases"], self.static["catalog_tables"]
         scope = ["app_id", "db_name"]
+        journal = self.side_table("drop_steps", partition=self.bucket(*scope))
+        quarantine = self.side_table("quarantine", self.key)
+        crawls = self.static["catalog_databases"], self.static["catalog_tables"]
 
         def store(batch: DataFrame, number: int) -> None:
-            arrived = materialize(batch)
-            journal.append(arrived.where(catalog_events.IS_DROP_STEP), number)
-            earlier, recent = _split_at_batch(journal.read(), journal.batch(number), scope)
-            announced = last_per_key(earlier, scope, "struct(ts, event_id)").where("verdict = 'remember_db'")
-            events = arrived.unionByName(materialize(recent.unionByName(announced)))
-            concurrently(
-                self.spark,
-                lambda: self.stored.upsert(catalog_events.all_changes(events, databases, tables), number),
-                lambda: quarantine.upsert(catalog_events.rejected(arrived), number),
-            )
+            arrived = materialize_as_table(batch, self.spark)
+            drop_steps = arrived.where(catalog_events.IS_DROP_STEP)
+
+            def store_changes() -> None:
+                journal.append(drop_steps, number)
+                earlier, recent = _split_at_batch(journal.read(near=drop_steps), drop_steps, scope)
+                announced = last_per_key(earlier, scope, "struct(ts, event_id)").where("verdict = 'remember_db'")
+                events = arrived.unionByName(materialize(recent.unionByName(announced)))
+                self.stored.upsert(describe_changes(catalog_events.all_changes(events, *crawls), self._bodies), number)
+
+            concurrently(self.spark, store_changes, lambda: quarantine.upsert(catalog_events.rejected(arrived), number))
 
         triaged = catalog_events.triage(self.stream("catalog_events"), self.static["app_settings"])
         return {"changes": Flow(triaged, store)}
 
+    @cached_property
+    def _bodies(self) -> DataFrame:
+        return materialize(crawled_bodies(self.static["catalog_databases"], self.static["catalog_tables"]))
 
-class CatalogEntities(StreamJob):
-    """The current catalog entities.
+
+class CatalogHistory:
+    """What a job must remember of catalog events to keep their entities current.
 
     A late event can alter what later renames in its database did, but nothing earlier and nothing
     elsewhere. So a batch rewinds each database that it touches to its own earliest event there, and
     folds only the changes since, on top of the stored steps before them.
     """
 
+    def __init__(self, job: StreamJob):
+        self._crawls = job.static["catalog_databases"], job.static["catalog_tables"]
+        self._changes = job.side_table("changes", partition=f"unix_micros(ts) DIV {times.DAY_MICROS}")
+        self._steps = job.side_table("steps", ["event_id", *KEY], job.bucket(*KEY))
+
+    def add(self, events: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        """Take in a batch of triaged events; return the full entities under the names it affects, and those names."""
+        # Dotted names can spell the same qualified name from two databases, so those rewind together.
+        changes = catalog_events.entity_changes(events, self._crawls[1])
+        self._changes.append(changes.selectExpr("*", "substring_index(db_name, '.', 1) AS scope"), number)
+        arrived = self._changes.batch(number)
+        (first_day,) = arrived.selectExpr(f"nvl(min({self._changes.partition}), {2**63 - 1})").first()
+        _, recent = _split_at_batch(self._changes.read(since=first_day), arrived, ["catalog_key", "scope"])
+        recent = materialize_as_table(recent.distinct())
+        both_names = "explode(array(qualified_name, new_qualified_name)) AS qualified_name"
+        touches = recent.selectExpr("event_id", "type_name", both_names).dropna()
+        names = touches.select(*KEY).distinct()
+
+        settled = None
+        if self._steps.has_rows:
+            stored = concerning(self._steps.read(near=touches), names)
+            settled = materialize(stored.join(recent.select("event_id"), "event_id", "left_anti"))
+        self._steps.upsert(CatalogFold(recent, settled).steps(), number, retire=touches)
+        steps = self._steps.batch(number)
+        entities = entities_after(steps if settled is None else steps.unionByName(settled))
+        return describe_entities(entities, self._bodies), names
+
+    @cached_property
+    def _bodies(self) -> DataFrame:
+        return materialize(crawled_bodies(*self._crawls))
+
+
+class CatalogEntities(StreamJob):
+    """The current catalog entities, with their attributes and relations."""
+
     name = "live_catalog_entities"
     key = KEY
     feeds = ("catalog_events",)
 
     def flows(self) -> dict[str, Flow]:
-        journal, steps = self.side_table("changes"), self.side_table("steps", ["event_id"])
-        tables = self.static["catalog_tables"]
+        history = CatalogHistory(self)
 
         def store(batch: DataFrame, number: int) -> None:
-            # Dotted names can spell the same qualified name from two databases, so those rewind together.
-            changes = catalog_events.entity_changes(batch, tables)
-            journal.append(changes.selectExpr("*", "substring_index(db_name, '.', 1) AS scope"), number)
-            _, recent = _split_at_batch(journal.read(), journal.batch(number), ["catalog_key", "scope"])
-            recent = materialize_as_table(recent.distinct())
-            names = recent.selectExpr("type_name", "explode(array(qualified_name, new_qualified_name))").toDF(*KEY)
-            names, events = names.dropna().distinct(), recent.select("event_id").distinct()
-
-            settled = None
-            if steps.numbers:
-                settled = materialize(concerning(steps.read(), names).join(events, "event_id", "left_anti"))
-            steps.upsert(CatalogFold(recent, settled).steps(), number, retire=events)
-            all_steps = steps.batch(number) if settled is None else steps.batch(number).unionByName(settled)
-            self.stored.upsert(entities_after(all_steps), number, retire=names)
+            entities, names = history.add(materialize_as_table(batch, self.spark), number)
+            self.stored.upsert(entities, number, retire=names)
 
         triaged = catalog_events.triage(self.stream("catalog_events"), self.static["app_settings"])
         return {"entities": Flow(triaged, store)}

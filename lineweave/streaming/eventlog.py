@@ -51,11 +51,12 @@ class SinkPaths(StreamJob):
         return totals.groupBy(*cls.key, "type_name").agg(*merged)
 
     def flows(self) -> dict[str, Flow]:
-        journal = self.side_table("reports")
+        journal = self.side_table("reports", partition=self.bucket("query_id", "batch_id"))
 
         def store(batch: DataFrame, number: int) -> None:
             journal.append(batch.selectExpr("*", f"{number}L AS arrived_in"), number)
-            reports = concerning(journal.read(), journal.batch(number).select(*self.key, "batch_id"))
+            arrived = journal.batch(number).select(*self.key, "batch_id")
+            reports = concerning(journal.read(near=arrived), arrived)
             counted = eventlog.sink_totals(reports.where(f"arrived_in < {number}"))
             taken_back = counted.selectExpr(*self.key, "type_name", "-n_batches", "last_batch_id", "-n_input_rows")
             self.stored.append(eventlog.sink_totals(reports).union(taken_back), number)

@@ -5,72 +5,88 @@ from pyspark.sql import DataFrame
 from lineweave.functions import exprs, times
 from lineweave.functions.entities import KEY
 from lineweave.operators import mentions, processes
-from lineweave.operators.executions import with_verdict
-from lineweave.operators.processes import EDGE
+from lineweave.operators.executions import slim_commands, with_verdict
+from lineweave.operators.processes import EDGE, OUTPUT
 from lineweave.plans.joins import join_summary
-from lineweave.plans.staging import materialize_as_table
+from lineweave.plans.staging import materialize_as_table, scratch_scope
 from lineweave.sources.warehouse import Warehouse
-from lineweave.streaming.base import concerning
+from lineweave.streaming.base import concerning, id_range
+
+_ID_RANGE = id_range("bigint(substring_index(process_qn, '.', -1))")
 
 
 class EdgeLedger:
-    """The stored graph (``edges``) and the datasets of each process, from which it can be corrected.
+    """The stored graph, and the datasets of each process, from which it can be corrected.
+
+    Both are kept per range of execution ids. A batch opens only the ranges of its own processes, and
+    if it revises a process, counts only the edges into that process's outputs again, within its range.
 
-    A batch is numbered by its last ``received_at``, so the numbers of the finished writes are the
-    record of what is done. It is applied in two atomic steps: first to the datasets of its processes,
-    then to the graph. A run that stopped between the two is completed by the next one.
+    A batch is applied in three atomic steps: to the datasets, to the graph, and to the record of the
+    executions that are done. A run that stopped in between is completed by the next one.
     """
 
     def __init__(self, output: Warehouse):
-        self.datasets = output.table("merged_process_datasets", ["process_qn"])
-        self.edges = output.table("merged_dataset_edges", EDGE, combine=_add_up)
+        self.datasets = output.table("merged_process_datasets", ["process_qn"], partition=_ID_RANGE)
+        self.edges = output.table("merged_dataset_edges", ["id_range", *OUTPUT])
+        self.done = output.table("merged_executions")
+
+    def graph(self) -> DataFrame:
+        """The dataset edges of all batches merged so far."""
+        totals = "sum(n_processes) AS n_processes", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen"
+        return self.edges.read().groupBy(*EDGE).agg(*exprs(*totals))
 
     def merge_weeks(self, runs: DataFrame, plan_nodes: DataFrame, max_batches: int | None = None) -> None:
-        """Merge the runs that arrived since the last batch, one UTC week of arrival at a time."""
-        self._complete_last_batch()
-        if self.datasets.numbers:
-            runs = runs.where(f"received_at > timestamp_micros({self.datasets.numbers[-1]})")
-        runs = runs.selectExpr("*", f"{times.utc_week('received_at')} AS week")
-        pending = runs.groupBy("week").agg(*exprs("unix_micros(max(received_at))"))
-        weeks = sorted(pending.collect())[:max_batches]
-        if not weeks:
-            return
-        # The plans are read once for all the weeks to catch up on.
-        facts = materialize_as_table(process_facts(runs.where(f"week <= DATE '{weeks[-1].week}'"), plan_nodes, "week"))
-        for week, number in weeks:
-            self.merge(facts.where(f"week = DATE '{week}'").drop("week"), number)
-
-    def merge(self, facts: DataFrame, number: int) -> None:
+        """Merge the runs that aren't done, whenever they arrived, one UTC week of arrival at a time."""
+        with scratch_scope(runs.sparkSession):
+            for number in set(self.datasets.numbers) - set(self.edges.numbers):
+                self._update_graph(number, self._known_before(number, self.datasets.batch(number)))
+            runs = slim_commands(with_verdict(runs, "process"))
+            if self.done.numbers:
+                runs = runs.join(self.done.read(), "execution_id", "left_anti")
+            runs = materialize_as_table(runs.selectExpr("*", f"{times.utc_week('received_at')} AS week"))
+            weeks = [f"DATE '{week}'" for (week,) in sorted(runs.select("week").distinct().collect())][:max_batches]
+            if not weeks:
+                return
+            # The plans are read once for all the weeks to catch up on.
+            facts = materialize_as_table(process_facts(runs.where(f"week <= {weeks[-1]}"), plan_nodes, "week"))
+            for week in weeks:
+                self.merge(facts.where(f"week = {week}").drop("week"))
+                self.done.append(runs.where(f"week = {week}").select("execution_id"))
+
+    def merge(self, facts: DataFrame) -> None:
         """Merge one batch of ``process_facts``. Facts that are already known change nothing."""
+        number = max(self.datasets.numbers, default=-1) + 1
         known = self._known_before(number, facts)
-        revised = known.select("process_qn").distinct()
-        if not known.isEmpty():
-            both = known.unionByName(concerning(facts, revised)).selectExpr("*", "role = 'input' AS is_input")
+        revised = facts.select("process_qn").where("false")
+        if known is not None:
+            revised = known.where("role IS NULL").select("process_qn")
+            both = known.unionByName(facts.join(revised, "process_qn")).selectExpr("*", "role = 'input' AS is_input")
             united = _gather(both.where("role IS NOT NULL"), both)
-            facts = join_summary(facts, revised, "process_qn", "left_anti").unionByName(united)
+            facts = facts.join(revised, "process_qn", "left_anti").unionByName(united)
         self.datasets.upsert(facts, number, retire=revised)
         self._update_graph(number, known)
 
-    def _complete_last_batch(self) -> None:
-        for number in set(self.datasets.numbers) - set(self.edges.numbers):
-            self._update_graph(number, self._known_before(number, self.datasets.batch(number)))
-
-    def _known_before(self, number: int, facts: DataFrame) -> DataFrame:
-        """What earlier batches have stored about the processes in ``facts``."""
+    def _known_before(self, number: int, facts: DataFrame) -> DataFrame | None:
+        """What earlier batches have stored about the processes in ``facts``, if anything."""
         if min(self.datasets.numbers, default=number) >= number:
-            return facts.where("false")
-        processes_in_batch = facts.where("role IS NULL").select("process_qn")
-        return materialize_as_table(concerning(self.datasets.read(as_of=number - 1), processes_in_batch))
-
-    def _update_graph(self, number: int, known: DataFrame) -> None:
-        """New processes only add to the counts. Edges that a revised process had are counted afresh."""
-        edges = processes.lineage_edges(self.datasets.batch(number))
-        doubtful = processes.lineage_edges(known).select(*EDGE).distinct()
-        if not known.isEmpty():
-            ends = known.where("role IN ('input', 'output')").select("role", *KEY)
-            recounted = processes.lineage_edges(concerning(self.datasets.read(as_of=number), ends))
-            edges = join_summary(edges, doubtful, EDGE, "left_anti").unionByName(concerning(recounted, doubtful))
-        self.edges.upsert(processes.dataset_edges(edges), number, retire=doubtful)
+            return None
+        in_batch = facts.where("role IS NULL").select("process_qn")
+        known = materialize_as_table(self.datasets.read(number - 1, near=in_batch).join(in_batch, "process_qn"))
+        return None if known.isEmpty() else known
+
+    def _update_graph(self, number: int, known: DataFrame | None) -> None:
+        """New processes only add to the counts. The edges into what a revised one wrote are counted afresh."""
+        ranged = "*", f"{_ID_RANGE} AS id_range"
+        edges = processes.lineage_edges(self.datasets.batch(number).selectExpr(*ranged))
+        doubtful = edges.select(*self.edges.key).where("false")
+        if known is not None:
+            written = known.where("role = 'output'").selectExpr(*ranged).select("id_range", *KEY)
+            stored = self.datasets.read(number, near=known).selectExpr(*ranged)
+            roles = concerning(stored.where("role = 'output'"), written).unionByName(stored.where("role = 'input'"))
+            doubtful = written.toDF(*self.edges.key)
+            edges = edges.join(doubtful, list(self.edges.key), "left_anti").unionByName(processes.lineage_edges(roles))
+        counts = "count(*) AS n_processes", "min(ended_at) AS first_seen", "max(ended_at) AS last_seen"
+        self.edges.upsert(edges.groupBy("id_range", *EDGE).agg(*exprs(*counts)), number, retire=doubtful)
 
 
 def process_facts(runs: DataFrame, plan_nodes: DataFrame, *batch: str) -> DataFrame:
@@ -84,9 +100,3 @@ def _gather(datasets: DataFrame, times_seen: DataFrame, *batch: str) -> DataFram
     unit = ["process_qn", *batch]
     ends = times_seen.groupBy(*unit).agg(*exprs("max(ended_at) AS ended_at"))
     return join_summary(processes.assign_roles(datasets, *unit), ends, unit).unionByName(ends, allowMissingColumns=True)
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*EDGE).agg(
-        *exprs("sum(n_processes) AS n_processes", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
-    )

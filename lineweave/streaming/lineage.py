@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lineweave.operators import processes
 from lineweave.operators.executions import judge, slim_commands, with_verdict
 from lineweave.plans.staging import materialize_as_table
-from lineweave.streaming.base import Flow, StreamJob, concerning
+from lineweave.streaming.base import Flow, StreamJob, concerning, id_range
 
 
 class LineageEdges(StreamJob):
@@ -21,29 +21,26 @@ class LineageEdges(StreamJob):
     feeds = ("executions", "plan_nodes")
 
     def flows(self) -> dict[str, Flow]:
-        journal = self.side_table("journal")
+        journal = self.side_table("journal", partition=id_range("id"))
+
+        def filed_under(ids: DataFrame, entry: str) -> DataFrame:
+            return concerning(journal.read(near=ids).where(f"{entry} IS NOT NULL"), ids)
 
         def store(batch: DataFrame, number: int) -> None:
             journal.append(batch, number)
-            runs = journal.read().where("root_id IS NOT NULL").drop("leaf")
-            leaves = journal.read().where("root_id IS NULL")
-            roots = materialize_as_table(_by_id(runs, journal.batch(number), "execution_id").select("root_id"))
-            affected = materialize_as_table(_by_id(runs, roots, "root_id").selectExpr("run.*"))
-            edges = processes.harvest_edges(affected, _by_id(leaves, affected, "execution_id").selectExpr("leaf.*"))
+            roots = filed_under(journal.batch(number).select("id"), "root_id").selectExpr("root_id AS id")
+            affected = materialize_as_table(filed_under(materialize_as_table(roots), "run").selectExpr("run.*"))
+            leaves = filed_under(affected.selectExpr("execution_id AS id"), "leaf").selectExpr("leaf.*")
+            edges = processes.harvest_edges(affected, leaves)
             self.stored.upsert(edges, number, retire=affected.select("process_qn").distinct())
 
         return {"edges": Flow(self._arrivals(), store)}
 
     def _arrivals(self) -> DataFrame:
+        """A run is filed under the id of its statement; that ``root_id`` and its leaves under its own."""
         runs = with_verdict(judge(self.stream("executions"), self.static["app_settings"]), "process")
-        runs = slim_commands(runs).selectExpr(
-            "execution_id", "nvl(root_execution_id, execution_id) AS root_id", "struct(*) AS run"
-        )
+        root_id = "nvl(root_execution_id, execution_id)"
+        entries = f"stack(2, {root_id}, NULL, run, execution_id, {root_id}, NULL) AS (id, root_id, run)"
+        runs = slim_commands(runs).selectExpr("*", "struct(*) AS run").selectExpr(entries)
         leaves = self.stream("plan_nodes").where("is_leaf AND leaf_kind IS NOT NULL")
-        return runs.unionByName(leaves.selectExpr("execution_id", "struct(*) AS leaf"), allowMissingColumns=True)
-
-
-def _by_id(journal: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The journal's rows with the wanted ids. Ids mostly rise with time, so their range skips old files."""
-    low, high = wanted.selectExpr(f"nvl(min({column}), 0)", f"nvl(max({column}), 0)").first()
-    return concerning(journal.where(f"{column} >= {low}L AND {column} <= {high}L"), wanted.select(column))
+        return runs.unionByName(leaves.selectExpr("execution_id AS id", "struct(*) AS leaf"), allowMissingColumns=True)

@@ -1,41 +1,79 @@
-"""Backfilling a streaming job from archived feeds."""
+"""Backfilling a streaming job from archived feeds.
+
+The archived rows are landed, unchanged, in several parts, and the job catches up after each, which
+bounds the work that a failure repeats. Rows that have landed before are left out, so a rerun lands only
+what the archive has gained. Afterwards the job can go on with live files from the same record of progress.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lineweave.plans.staging import concurrently
+from lineweave.sources.event_logs import write_log_part
+from lineweave.sources.warehouse import matching_paths
 from lineweave.streaming.base import StreamJob
 
 MIN_PARTS = 3
 ROWS_PER_PART = 1_000_000_000
 
+# The columns in which only copies of a feed's row agree.
+_ROW_IDS = {
+    "catalog_events": ["event_id"],
+    "executions": ["execution_id"],
+    "listener_log": ["line_id"],
+    "plan_nodes": ["execution_id", "node_id"],
+    "store_calls": ["call_id"],
+}
+
 
 def backfill(job: StreamJob) -> DataFrame:
-    """Land the archived rows of the job's feeds, unchanged, in several parts in their order of arrival.
+    """Land the job's feeds as Parquet in their order of arrival. Plan nodes record none and go by their execution."""
+
+    def not_landed(feed: str) -> DataFrame:
+        rows, folder = job.static[feed], f"{job.landing_dir}/{feed}"
+        if not matching_paths(job.spark, folder):
+            return rows
+        return rows.join(job.spark.read.schema(rows.schema).parquet(folder), _ROW_IDS[feed], "left_anti")
+
+    def land(feed: str, part: DataFrame) -> None:
+        part.write.parquet(f"{job.landing_dir}/{feed}", mode="append")
 
-    The job catches up after each part, which bounds the work that a failure repeats. Afterwards it
-    can go on with live files from the same record of progress.
-    """
-    archives = {feed: job.static[feed] for feed in job.feeds}
-    n_parts = max(MIN_PARTS, sum(rows.count() for rows in archives.values()) // ROWS_PER_PART)
-    parts = {feed: _in_arrival_order(rows, n_parts) for feed, rows in archives.items()}
+    waiting = [not_landed(feed) for feed in job.feeds]
+    n_rows = sum(rows.count() for rows in waiting)
+    if job.stored.numbers and not n_rows:
+        job.catch_up()
+        return job.result()
+    n_parts = max(MIN_PARTS, n_rows // ROWS_PER_PART)
+    columns = ["received_at" if "received_at" in rows.columns else "execution_id" for rows in waiting]
+    for parts in zip(*(_in_order(rows, column, n_parts) for rows, column in zip(waiting, columns))):
+        concurrently(job.spark, *(partial(land, feed, part) for feed, part in zip(job.feeds, parts)))
+        job.catch_up()
+    return job.result()
 
-    def land(feed: str, number: int) -> None:
-        parts[feed][number].write.parquet(f"{job.landing_dir}/{feed}", mode="append")
 
-    for number in range(n_parts):
-        concurrently(job.spark, *(partial(land, feed, number) for feed in job.feeds))
+def backfill_logs(job: StreamJob) -> DataFrame:
+    """Land ``listener_log`` as text logs. A part's lines are recorded first, so that it is the same if tried again."""
+    lines, landed = job.static["listener_log"], job.side_table("landed_lines")
+    waiting = lines.select("line_id").distinct()
+    if landed.numbers:
+        waiting = waiting.join(landed.read(), "line_id", "left_anti")
+    if (n_rows := waiting.count()) or not landed.numbers:
+        for part in _in_order(waiting, "line_id", max(MIN_PARTS, n_rows // ROWS_PER_PART)):
+            landed.append(part)
+    missing = [n for n in landed.numbers if not matching_paths(job.spark, f"{job.landing_dir}/part={n}/_SUCCESS")]
+    for number in missing:
+        write_log_part(lines.join(landed.batch(number), "line_id"), f"{job.landing_dir}/part={number}")
+        job.catch_up()
+    if not missing:
         job.catch_up()
     return job.result()
 
 
-def _in_arrival_order(rows: DataFrame, n_parts: int) -> list[DataFrame]:
-    """Parts of about equal size. Plan nodes record no arrival and go by the id of their execution."""
-    if "received_at" in rows.columns:
-        column, as_number, as_literal = "received_at", "unix_micros(received_at)", "timestamp_micros({})"
-    else:
-        column, as_number, as_literal = "execution_id", "execution_id", "{}L"
+def _in_order(rows: DataFrame, column: str, n_parts: int) -> list[DataFrame]:
+    """Parts of about equal size, by ascending ranges of a timestamp or an id."""
+    is_time = dict(rows.dtypes)[column] == "timestamp"
+    as_number, as_literal = (f"unix_micros({column})", "timestamp_micros({})") if is_time else (column, "{}L")
     shares = ", ".join(str(part / n_parts) for part in range(1, n_parts))
     (limits,) = rows.selectExpr(f"percentile_approx({as_number}, array({shares}))").first()
     beyond = [f"{column} > {as_literal.format(limit)}" for limit in limits or [0] * (n_parts - 1)]

@@ -16,13 +16,13 @@ class StoreUpserts(StreamJob):
     feeds = ("store_calls",)
 
     def flows(self) -> dict[str, Flow]:
-        state = self.side_table("marks", KEY)
+        state = self.side_table("marks", KEY, self.bucket(*KEY))
 
         def merge(batch: DataFrame, number: int) -> None:
             marks = materialize(batch)
             touched = marks.select(*KEY).distinct()
-            if state.numbers:
-                marks = marks.unionByName(concerning(state.read(), touched))
+            if state.has_rows:
+                marks = marks.unionByName(concerning(state.read(near=touched), touched))
             state.upsert(store.latest_marks(marks), number)
             self.stored.upsert(store.assemble(state.batch(number)), number, retire=touched)
 

@@ -1,15 +1,19 @@
 """Event logs as folders of text files. The logs are made up, and some lines corrupted, for the tests."""
 
 import json
+import subprocess
+import sys
 
 import pytest
 
-from lineweave.jobs import catalog, eventlog
+from lineweave.jobs import catalog, collector, eventlog
+from lineweave.jobs.inputs import Inputs
 from lineweave.operators.eventlog import CATALOG_PACKAGE
 from lineweave.sources.event_logs import read_event_logs
 from lineweave.sources.warehouse import Warehouse
-from tests.compare import rows_of
-from tests.estate import at, line, write_estate
+from lineweave.streaming.collector import LogCollector
+from tests.compare import assert_same, rows_of, run_sql
+from tests.estate import at, execution, leaf, line, write_estate
 
 SQL_EVENT = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecution"
 
@@ -18,6 +22,10 @@ def start(number: int, plan: dict) -> str:
     return json.dumps({"Event": f"{SQL_EVENT}Start", "executionId": number, "time": millis(10), "sparkPlanInfo": plan})
 
 
+def end(number: int, **fields: str) -> str:
+    return json.dumps({"Event": f"{SQL_EVENT}End", "executionId": number, "time": millis(12)} | fields)
+
+
 def catalog_event(kind: str, **fields: str) -> str:
     return json.dumps({"Event": f"{CATALOG_PACKAGE}{kind}Event", "database": "db"} | fields)
 
@@ -59,16 +67,18 @@ def logs(tmp_path_factory):
 
 
 def test_lines_are_numbered_in_order_and_dated_by_their_neighbours(spark, logs, either_slicing):
-    lines = rows_of(read_event_logs(spark, logs), "line_id", "app_id", "logged_at", "received_at")
-    assert [row[:3] for row in lines[:6]] == [(n + 1, "app", at(s)) for n, s in enumerate([5, 5, 10, 10, 12, 12])]
-    assert lines[6][:3] == (7, "other", lines[6][3])
+    *lines, other = rows_of(read_event_logs(spark, logs), "app_id", "line_id", "logged_at", "received_at")
+    assert [(row[0], row[2]) for row in lines] == [("app", at(seconds)) for seconds in [5, 5, 10, 10, 12, 12]]
+    assert other[0] == "other" and other[2] == other[3]
 
 
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     (tmp_path / "app").write_text("".join(f"{number}\n" for number in range(1, 2001)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    assert rows_of(read_event_logs(session, str(tmp_path)), "line_id", "line") == [(n, str(n)) for n in range(1, 2001)]
+    lines = rows_of(read_event_logs(session, str(tmp_path)), "line_id", "line")
+    assert lines == [(lines[0][0] + n, str(n + 1)) for n in range(2000)]
+    assert lines == rows_of(read_event_logs(spark, str(tmp_path)), "line_id", "line")
 
 
 def test_lineage_and_executions_from_text_files(spark, logs, tmp_path):
@@ -79,7 +89,8 @@ def test_lineage_and_executions_from_text_files(spark, logs, tmp_path):
         ("app.db.source", "app.db.target", at(12)),
         ("shop.orders", "app.db.target", at(12)),
     ]
-    assert rows_of(Warehouse(spark, tmp_path / "out").table("malformed_lines").read(), "line_id") == [(4,), (7,)]
+    (no_json,), (cut,) = rows_of(Warehouse(spark, tmp_path / "out").table("malformed_lines").read(), "detail")
+    assert no_json == "log rolled" and json.loads(cut + "}")["executionId"] == 1
     executions = eventlog.eventlog_executions(spark, folder, log_dir=logs)
     assert rows_of(executions, "app_name", "duration_ms", "status") == [("nightly", 2000, "SUCCEEDED")]
 
@@ -131,10 +142,113 @@ def test_commands_are_found_where_spark_itself_prints_them(spark, tmp_path):
     events += [{"Event": f"{SQL_EVENT}End", "executionId": n} for n in range(len(plans))]
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "app").write_text("\n".join(map(json.dumps, events)))
-    edges = eventlog.eventlog_lineage(spark, write_estate(tmp_path), log_dir=str(tmp_path / "logs"))
+    folder = write_estate(tmp_path, listener_log=[line(n, json.dumps(event)) for n, event in enumerate(events)])
+    by_default = eventlog.eventlog_lineage(spark, folder, log_dir=str(tmp_path / "logs"))
+    assert rows_of(by_default) == rows_of(eventlog.eventlog_lineage(spark, folder)) == []
+    edges = eventlog.eventlog_lineage(spark, folder, log_dir=str(tmp_path / "logs"), stock_logs=True)
     assert rows_of(edges, "output_qn", "input_qn") == [
         ("app.db.a", "app.db.source"),
         ("app.db.b", "app.db.source"),
         ("app.db.c", "file:/in/names.txt"),
         ("app.db.d", "app.db.source"),
     ]
+
+
+def test_a_plan_too_deep_for_a_recursive_parser_loses_no_node(spark, tmp_path):
+    level = '{"nodeName": "a \\"[{", "size": -1.5e3, "metadata": {"Location": null}, "children": ['
+    text = start(0, "PLAN").replace('"PLAN"', level * 20_000 + json.dumps(node("Bottom")) + "]}" * 20_000)
+    nodes = eventlog.eventlog_plan_nodes(spark, write_estate(tmp_path, listener_log=[line(1, text)]))
+    assert rows_of(nodes, "depth", "node_name") == [*((depth, 'a "[{') for depth in range(20_000)), (20_000, "Bottom")]
+
+
+def test_each_change_is_published_once_while_logs_grow_and_appear(spark, tmp_path):
+    folder, logs = write_estate(tmp_path / "in"), tmp_path / "logs"
+    (tmp_path / "in" / "catalog_events.parquet").unlink()
+    logs.mkdir()
+    created, dropped = catalog_event("CreateDatabase"), catalog_event("DropDatabase")
+    for files in ({"app_b": [created]}, {"app_a": [created], "app_b": [created, dropped]}):
+        for name, lines in files.items():
+            (logs / name).write_text("\n".join([end(0), *lines]))
+        eventlog.eventlog_catalog_events(spark, folder, output_dir=folder, log_dir=str(logs))
+        messages = catalog.publish_changes(spark, folder, tmp_path / "out")
+    assert rows_of(messages, "message_key", "key_seq", "op") == [
+        ("spark_db|app_a.db", 1, "save"),
+        ("spark_db|app_b.db", 1, "save"),
+        ("spark_db|app_b.db", 2, "delete"),
+    ]
+
+
+def test_a_stream_joins_the_parts_of_a_rolled_log_across_a_restart(spark, tmp_path):
+    plan = node("AppendData", "`spark_catalog`.`db`.`new`", node("Scan orc spark_catalog.db.source"))
+    parts = [[start(0, plan), catalog_event("CreateTable", name="old")]]
+    parts.append([catalog_event("RenameTable", name="old", newName="new"), end(0)])
+    static, log = Inputs(spark, write_estate(tmp_path / "in")), tmp_path / "logs" / "eventlog_v2_app"
+    log.mkdir(parents=True)
+    for number, lines in enumerate(parts, 1):
+        (log / f"events_{number}_app").write_text("\n".join(lines))
+        job = LogCollector(static, str(log.parent), tmp_path / "out")
+        job.catch_up()
+    assert rows_of(job.result(), "qualified_name", "changed_at") == [
+        ("app.0", at(12)),
+        ("app.db", at(10)),
+        ("app.db.new", at(10)),
+        ("app.db.new.storageFormat", at(10)),
+    ]
+    assert rows_of(job.edges.read(), "input_qn", "output_qn") == [("app.db.source", "app.db.new")]
+
+
+def test_an_application_in_both_feeds_counts_once(spark, tmp_path):
+    plan = node("Execute InsertIntoHiveTable", "`spark_catalog`.`db`.`b`", node("Scan orc spark_catalog.db.a"))
+    lines = [line(1, start(7, plan)), line(2, end(7)), line(3, start(7, plan), app_id="x"), line(4, end(7), app_id="x")]
+    reported = {"executions": [execution(1, out_table="b")], "plan_nodes": [leaf(1, "a")]}
+    edges = collector.combined_dataset_edges(spark, write_estate(tmp_path, listener_log=lines, **reported))
+    assert rows_of(edges, "output_qn", "n_processes", "n_from_logs") == [("app.db.b", 1, 0), ("x.db.b", 1, 1)]
+
+
+def test_every_kind_of_gap_is_reported(spark, tmp_path):
+    jdbc = node("Scan JDBCRelation(t) [numPartitions=1]")
+    shortened = node("Scan csv ") | {"metadata": {"Location": "InMemoryFileIndex(3 paths)[/a, /b, ...]"}}
+    texts = [end(0), start(1, node("Execute Vacuum")), start(2, node("AppendData")), start(3, node("AppendData"))]
+    texts += [end(3, errorMessage="failed"), start(4, node("AppendData", "", jdbc, jdbc, shortened, node("Scan X")))]
+    folder = write_estate(tmp_path, listener_log=[line(n, text) for n, text in enumerate([*texts, end(4)])])
+    gaps = eventlog.eventlog_lineage_gaps(spark, folder)
+    assert rows_of(gaps.drop("app_id")) == [
+        (0, "no_plan", "", 1),
+        (1, "unknown_command", "Execute Vacuum", 1),
+        (2, "unfinished", "AppendData", 1),
+        (4, "missing_output", "AppendData", 1),
+        (4, "missing_url", jdbc["nodeName"], 2),
+        (4, "shortened_paths", "Scan csv ", 1),
+        (4, "unnamed_input", "Scan X", 1),
+    ]
+    assert_same(gaps.toArrow(), run_sql("eventlog_lineage_gaps", folder))
+
+
+LOGGED_APPLICATION = """
+from pyspark.sql import SparkSession
+
+settings = {"ui.enabled": False, "eventLog.enabled": True, "eventLog.dir": "logs", "eventLog.compress": False}
+spark = SparkSession.builder.master("local[1]").config(map={f"spark.{k}": v for k, v in settings.items()}).getOrCreate()
+spark.range(6).selectExpr("id", "id AS part").write.partitionBy("part").parquet("files")
+spark.read.parquet(*(f"files/part={part}" for part in range(6))).write.saveAsTable("a")
+spark.sql("CREATE TABLE b USING parquet AS SELECT DISTINCT id FROM a")
+spark.sql("INSERT OVERWRITE DIRECTORY 'export' USING parquet SELECT * FROM b")
+spark.table("b").write.format("noop").mode("append").save()
+spark.stop()
+"""
+
+
+def test_a_log_that_spark_itself_wrote(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    subprocess.run([sys.executable, "-c", LOGGED_APPLICATION], cwd=tmp_path, check=True, timeout=300)
+    output = Warehouse(spark, tmp_path / "out")
+    found = eventlog.eventlog_process_entities(
+        spark, write_estate(tmp_path / "in"), output.folder, str(tmp_path / "logs"), stock_logs=True
+    )
+    _, saved, created, exported, discarded = found.orderBy("execution_id").collect()
+    assert all("/files/part=" in path for path in saved.inputs.splitlines())
+    assert saved.outputs == created.inputs and created.inputs.endswith(".default.a")
+    assert created.outputs == exported.inputs == discarded.inputs and created.outputs.endswith(".default.b")
+    assert len(exported.outputs.splitlines()) == 1 and exported.outputs.endswith("/export")
+    gaps = rows_of(output.table("logged_lineage_gaps").read(), "reason", "detail")
+    assert {("shortened_paths", "Scan parquet "), ("missing_output", "AppendData")} <= set(gaps)

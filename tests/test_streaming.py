@@ -5,18 +5,21 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lineweave.jobs import streams
+from lineweave.functions.entities import BODY, KEY
+from lineweave.jobs import catalog, streams
 from lineweave.jobs.inputs import Inputs
 from lineweave.operators import store
 from lineweave.sources.warehouse import Table, Warehouse
+from lineweave.streaming.base import IDS_PER_PARTITION
 from lineweave.streaming.catalog import CatalogChanges, CatalogEntities, DdlActivity
+from lineweave.streaming.collector import LogCollector
 from lineweave.streaming.eventlog import LoggedExecutions, SinkPaths
 from lineweave.streaming.ledger import EdgeLedger, process_facts
 from lineweave.streaming.lineage import LineageEdges
 from lineweave.streaming.store import StoreUpserts
 from tests.compare import assert_same, rows_of, run_sql
 from tests.dirty_estate import dirty_tables
-from tests.estate import DAY, at, event, execution, leaf, write_estate, write_feed
+from tests.estate import DAY, at, call, event, execution, leaf, write_estate, write_feed
 
 
 def crash_once(monkeypatch, table_name: str, batch: int, after_writing: bool) -> None:
@@ -109,7 +112,7 @@ def test_weekly_merges_resume_withdraw_edges_and_ignore_replays(spark, tmp_path,
     assert merged() == [("app.db.b", 2, at(5), at(11))]
 
     inputs, ledger = Inputs(spark, folder), EdgeLedger(Warehouse(spark, output))
-    ledger.merge(process_facts(inputs.runs, inputs["plan_nodes"]), ledger.edges.numbers[-1] + 1)
+    ledger.merge(process_facts(inputs.runs, inputs["plan_nodes"]))
     assert merged() == [("app.db.b", 2, at(5), at(11))]
 
 
@@ -125,3 +128,66 @@ def test_entities_are_right_after_every_batch_when_a_few_events_come_late(spark,
         job.catch_up()
         expected = run_sql("catalog_entities", write_estate(tmp_path / str(end), catalog_events=arrivals[:end]))
         assert_same(job.result().select(*expected.column_names).toArrow(), expected)
+
+
+def test_executions_that_turn_up_with_an_equal_or_older_arrival_are_merged_once(spark, tmp_path):
+    arrivals = {1: 100, 2: 100, 3: 50}
+    for known in ([1], [1, 2, 3], [1, 2, 3]):
+        executions = [execution(number, out_table="b", received_at=at(arrivals[number])) for number in known]
+        folder = write_estate(tmp_path / "in", executions=executions, plan_nodes=[leaf(n, "a") for n in arrivals])
+        assert rows_of(streams.incremental_edge_merge(spark, folder, tmp_path / "out"), "n_processes") == [(len(known),)]
+    assert EdgeLedger(Warehouse(spark, tmp_path / "out")).done.numbers == [0, 1]
+
+
+def test_a_late_node_opens_only_the_journal_partition_of_its_own_execution(spark, tmp_path):
+    old, untouched, recent = (1 + number * IDS_PER_PARTITION for number in range(3))
+    executions = [execution(number, out_table="out", ended_at=at(0)) for number in (old, untouched, recent)]
+    job = LineageEdges(Inputs(spark, write_estate(tmp_path / "static")), str(tmp_path / "landing"), tmp_path / "out")
+    write_feed(tmp_path / "landing/executions/0.parquet", "executions", executions)
+    write_feed(tmp_path / "landing/plan_nodes/0.parquet", "plan_nodes", [leaf(untouched, "b")])
+    job.catch_up()
+
+    # Corrupted for the test, so that reading them would fail.
+    files = list(tmp_path.glob(f"out/{job.name}_journal/*/_part=1/*.parquet"))
+    assert [file.write_bytes(b"unreadable") for file in files]
+    write_feed(tmp_path / "landing/plan_nodes/1.parquet", "plan_nodes", [leaf(old, "a"), leaf(recent, "c")])
+    job.catch_up()
+    assert rows_of(job.result(), "input_qn") == [("app.db.a",), ("app.db.b",), ("app.db.c",)]
+
+
+def test_a_second_backfill_lands_only_what_the_archive_has_gained(spark, tmp_path):
+    for n_calls in (4, 4, 5):
+        folder = write_estate(tmp_path / "in", store_calls=[call(n, "save", f"t{n}") for n in range(n_calls)])
+        assert streams.stream_store_upserts(spark, folder, tmp_path / "out").count() == n_calls
+        assert spark.read.parquet(f"{tmp_path}/out/landing/{StoreUpserts.name}/store_calls").count() == n_calls
+
+
+@pytest.mark.parametrize(
+    "kind, batch_job", [(CatalogEntities, catalog.catalog_entities), (CatalogChanges, catalog.catalog_changes)]
+)
+def test_streams_store_the_same_attributes_and_relations_as_the_batch_jobs(spark, tmp_path, kind, batch_job):
+    tables = dirty_tables(seed=2)
+    folder = write_estate(tmp_path / "in", **tables)
+    write_feed(tmp_path / "landing/catalog_events/all.parquet", "catalog_events", tables["catalog_events"])
+    job = kind(Inputs(spark, folder), str(tmp_path / "landing"), tmp_path / "out")
+    job.catch_up()
+    batch_job(spark, folder, tmp_path / "out")
+    stored = Warehouse(spark, tmp_path / "out").table(batch_job.__name__).read()
+    streamed, expected = (sorted(map(str, rows.select(*KEY, *BODY).collect())) for rows in (job.result(), stored))
+    assert streamed == expected and "schemaDesc" in str(streamed) and "rel='sd'" in str(streamed)
+
+
+def test_a_backfill_of_text_logs_survives_a_crash_and_lands_each_line_once(spark, tmp_path, monkeypatch):
+    tables = dirty_tables(seed=3)
+    folder, output = write_estate(tmp_path / "in", **tables), Warehouse(spark, tmp_path / "out")
+    crash_once(monkeypatch, LogCollector.name, 1, after_writing=False)
+    with pytest.raises(StreamingQueryException):
+        streams.stream_eventlog_collector(spark, folder, output.folder)
+    result = streams.stream_eventlog_collector(spark, folder, output.folder)
+
+    assert_same(result.toArrow(), run_sql("collected_log_entities", folder))
+    job = LogCollector(Inputs(spark, folder), f"{output.folder}/landing/{LogCollector.name}", output.folder)
+    assert_same(job.edges.read().toArrow(), run_sql("eventlog_lineage", folder))
+    assert {("malformed_line",), ("unknown_event",)} <= set(rows_of(job.quarantine.read(), "reason"))
+    landed = spark.read.text(job.landing_dir, recursiveFileLookup=True)
+    assert landed.count() == len({row["line_id"] for row in tables["listener_log"]})
