@@ -34,20 +34,28 @@ _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """The words of all texts, each with the white space before it, and the offsets of each text's words.
 
-    A text is cut only where the byte-level pre-tokenizer cuts under any version of Unicode: before
-    ASCII white space that follows something else, and between an ASCII letter or digit and a stop.
-    The tokenizer makes the remaining cuts within a word, so a text's ids are those of its words.
+    Texts are cut only at ``_safe_cuts``. The tokenizer makes the remaining cuts within a word, so a
+    text's ids are those of its words.
     """
     data, offsets = flat_bytes(texts)
+    is_cut = _safe_cuts(data)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each byte and for the end, whether the byte-level pre-tokenizer cuts there under any version of Unicode.
+
+    That is so before ASCII white space that follows something else, and between an ASCII letter or digit and a stop.
+    """
     kinds = _BYTE_KINDS[data]
     is_cut = np.append(kinds >= _STOP, True)
     places = np.flatnonzero(is_cut[:-1])
     before = kinds[places - 1]
     after_space = (before == _SPACE) | (_IN_WIDE_SPACE[data.take(places - 2, mode="clip")] & (before == _OTHER))
     is_cut[places] = np.where(kinds[places] == _SPACE, ~after_space, before == _ALPHANUMERIC)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return to_binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+    return is_cut
 
 
 def ids_of_texts(ids_of_words: pa.ListArray, word_offsets: np.ndarray) -> pa.ListArray:
@@ -93,13 +101,16 @@ class Vocabulary:
         """The ids that the tokenizers library gives each word."""
         # Spark has given the task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        calls = (words[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(words), _WORDS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        encoded = (encode([call], is_pretokenized=True, add_special_tokens=False)[0].ids for call in calls)
+        # The library is faster on one long text, so words with a safe cut between them are handed over together.
+        data, offsets = flat_bytes(words)
+        starts_call = ~_safe_cuts(data)[offsets]
+        starts_call[::_WORDS_PER_CALL] = starts_call[-1] = True
+        calls = to_binaries(data, offsets[starts_call]).view(pa.string()).to_pylist()
+        encoded = (self._tokenizer.encode_batch_fast([call], add_special_tokens=False)[0].ids for call in calls)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         # The pieces spell the words byte for byte, so their lengths tell where each word's ids end.
         spelled = offsets_of(np.diff(flat_bytes(self.pieces)[1])[ids])
-        return to_lists(ids, np.searchsorted(spelled, flat_bytes(words)[1]))
+        return to_lists(ids, np.searchsorted(spelled, offsets))
 
 
 class TextEncoder:
