@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.functions import exprs
-from lineweave.llm.batches import Batches, flat_bytes, frugal, numbers
+from lineweave.llm.batches import Batches, flat_bytes, frugal, numbers, offsets_of
 from lineweave.llm.corpus import distinct_texts, stage, tuned
 from lineweave.llm.vocabulary import Vocabulary, ids_of_texts, split_words
 from lineweave.plans.joins import join_large, shuffle_partitions
@@ -48,9 +48,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = BROAD
     )
     release(words)
 
-    # Compressed texts cross the network at about half the size that the shuffle's own codec reaches.
-    packed = texts.mapInArrow(_compress, "doc_id long, packed binary").repartition(shuffle_partitions(docs), "doc_id")
-    joined = join_large(packed, rare_ids, "doc_id", "left")
+    # A text meets its rare words as an outline, which takes about two bytes a word.
+    outlines = texts.mapInArrow(partial(_outlines, frequent), "doc_id long, outline binary")
+    joined = join_large(outlines.repartition(shuffle_partitions(docs), "doc_id"), rare_ids, "doc_id", "left")
     return joined.mapInArrow(partial(_assemble, frequent), "doc_id long, ids array<int>")
 
 
@@ -106,7 +106,8 @@ def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
     levels = sorted(short.groupBy("level").count().collect(), reverse=True)
     totals = accumulate(size for _, size in levels)
     fitting = [level for (level, _), total in zip(levels, totals) if total <= limit]
-    return short.where(F.col("level").isin(fitting)).select("word", "ids").toArrow().combine_chunks()
+    frequent = short.where(F.col("level").isin(fitting)).drop("level").toArrow()
+    return frequent.sort_by([("occurrences", "descending")]).select(["word", "ids"]).combine_chunks()
 
 
 def _look_up(words: pa.StringArray, frequent: pa.Table) -> np.ndarray:
@@ -126,20 +127,24 @@ def _rare_words(frequent: Broadcast, batches: Batches) -> Batches:
 
 
 @frugal
-def _compress(batches: Batches) -> Batches:
+def _outlines(frequent: Broadcast, batches: Batches) -> Batches:
+    """Each word's row in ``frequent``, compressed with the bytes of equal significance side by side."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        packed = [compress(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "packed": pa.array(packed, pa.binary())})
+    for batch in filter(len, batches):
+        words, offsets = split_words(batch["text"])
+        row_bytes = _look_up(words, frequent.value).astype("<i4").view(np.uint8).reshape(-1, 4)
+        outlines = [compress(text.T.tobytes()) for text in np.split(row_bytes, offsets[1:-1])]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "outline": outlines})
 
 
 @frugal
 def _assemble(frequent: Broadcast, batches: Batches) -> Batches:
     decompress = zstandard.ZstdDecompressor().decompress
     frequent_ids = frequent.value["ids"].combine_chunks()
-    for batch in batches:
-        words, offsets = split_words(pa.array(map(decompress, batch["packed"].to_pylist()), pa.binary()))
-        rows = _look_up(words, frequent.value)
+    for batch in filter(len, batches):
+        texts = [np.frombuffer(decompress(one), np.uint8).reshape(4, -1) for one in batch["outline"].to_pylist()]
+        offsets = offsets_of([text.shape[1] for text in texts])
+        rows = np.frombuffer(np.concatenate(texts, axis=1).T.tobytes(), "<i4")
         rows = np.where(rows < 0, len(frequent_ids) + np.cumsum(rows < 0) - 1, rows)
         ids = pa.concat_arrays([frequent_ids, batch["rare_ids"].flatten().cast(frequent_ids.type)]).take(rows)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids_of_texts(ids, offsets)})
