@@ -23,7 +23,7 @@ class Tape:
     """A sequence of cells that is read from its start and replaced as a whole.
 
     A sequence of more than ``buffer_bytes`` is a file in ``folder``. A shorter one stays in memory, as
-    all do if there is no folder or Arrow has no driver for its file system.
+    all do if there is no folder or Arrow can't open its file system.
     """
 
     def __init__(self, cell: np.dtype, folder: str | None, buffer_bytes: int):

@@ -11,6 +11,7 @@ from lineweave.llm.html_containers import Page
 from tests.llm.corpora import prose
 
 SCHEMA = "page_id long, url string, html string"
+MARKUP = [*"<p> </p> <div> </div> <a> </a> <li> <td> <svg> </svg> < > ' = &#1 x".split(), "<p hidden>"]
 BODY, OTHER = prose(1, 90), prose(2, 30)
 
 
@@ -41,7 +42,7 @@ def test_a_page_on_its_own(html, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <svg> </svg> <p\thidden> < > \" = &#1 x".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = on_its_own("".join(pieces))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -61,7 +62,8 @@ def test_a_host_outvotes_the_pages_whose_comments_outweigh_their_article(spark,
     assert on_its_own(stories[0][0]) != stories[0][1]
     rows = [(number, f"https://user@News.example:8080/{number}", html) for number, (html, _) in enumerate(stories)]
     odd = [(10, "http://news.example", f"<main><p>{BODY}"), (11, None, "<p>x"), (12, "", None), (12, "", None)]
-    pages = spark.createDataFrame([*rows, *odd, (None, "::", "")], SCHEMA).selectExpr("*", "1 host", "2 text", "3 paths")
+    pages = spark.createDataFrame([*rows, *odd, (None, "::", "")], SCHEMA)
+    pages = pages.selectExpr("*", "1 AS host", "2 AS text", "3 AS paths")
     found = html_extraction.extract(pages, broadcast_bytes=broadcast_bytes).orderBy("page_id").drop("url").collect()
     expected = [(number, text, True) for number, (_, text) in enumerate(stories)]
     assert found == [(None, "", False), *expected, (10, BODY, False), (11, "x", False), *[(12, "", False)] * 2]
@@ -73,7 +75,8 @@ def test_no_pages_give_no_rows(spark):
 
 def test_the_job_finds_every_sample_article(spark, sample_dir):
     def article(html: str) -> str:
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", ""))
+        inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", inside.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
 
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()

@@ -40,7 +40,8 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
     texts += [f"{prose(2, 60)} {prose(seed, 15)}" for seed in range(100, 160)] + [prose(3, 50)] * 40
     texts += ["Two  Words", "two\nwords", "two words more", "É", "é"]
     rows = ODD_ROWS + [(number * 37 % 1009, text) for number, text in enumerate(texts)]
-    assert sorted(minhash.near_duplicates(documents(spark, rows), similarity).collect()) == brute_force(texts_by_id(rows))
+    groups = minhash.near_duplicates(documents(spark, rows), similarity)
+    assert sorted(groups.collect()) == brute_force(texts_by_id(rows))
 
 
 def test_no_documents_give_no_rows(spark):

@@ -21,12 +21,13 @@ def brute_force(vectors: dict[int, list[float]], query_ids: list[int], k: int) -
 
 def test_factor_one_is_exact_and_larger_factors_compare_less():
     rng = np.random.default_rng(0)
-    points = (rng.normal(size=(30, 12))[rng.integers(30, size=6000)] + 0.25 * rng.normal(size=(6000, 12)))
+    points = rng.normal(size=(30, 12))[rng.integers(30, size=6000)] + 0.25 * rng.normal(size=(6000, 12))
     points /= np.linalg.norm(points, axis=1, keepdims=True) * rng.uniform(1, 1.05, (6000, 1))
     ids = np.arange(6000)
     exact = np.reshape([row[2] for row in brute_force(dict(enumerate(points)), ids[:100], 10)], (100, 10))
     tree = VantageTree(ids, points, leaf_size=neighbours.LEAF_ROWS)
-    strict, usual, loose = (tree.search(ids[:100], points[:100], 10, factor) for factor in (1, neighbours.RELAXATION, 20))
+    factors = 1, neighbours.RELAXATION, 20
+    strict, usual, loose = (tree.search(ids[:100], points[:100], 10, factor) for factor in factors)
     assert (strict.ids == exact).all()
     assert np.mean([np.isin(wanted, got) for wanted, got in zip(exact, usual.ids)]) > 0.95
     assert loose.compared.sum() < usual.compared.sum() < strict.compared.sum() < 0.7 * 100 * 6000

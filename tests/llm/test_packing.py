@@ -81,6 +81,7 @@ def test_no_documents_give_no_rows_and_bad_lengths_are_refused(spark, vocabulary
 
 def test_the_job_comes_close_to_the_fewest_sequences_possible(spark, sample_dir, sample_texts, ids_of):
     rows = jobs.packed_pieces(spark, sample_dir).collect()
-    assert sorted(row[:5] for row in rows) == [(*row[:4], crc32(row[4])) for row in pieces_of(sample_texts, ids_of, 1024)]
+    expected = [(*row[:4], crc32(row[4])) for row in pieces_of(sample_texts, ids_of, 1024)]
+    assert sorted(row[:5] for row in rows) == expected
     filled = filled_without_gaps(rows, 1024)
     assert len(filled) <= 1.005 * math.ceil(filled.total() / 1024)

@@ -67,14 +67,15 @@ def test_each_window_is_in_one_segment_and_equal_ones_share_an_anchor_used_twice
     assert places == [(row, place) for row, string in enumerate(strings) for place in range(len(string) - 11)]
 
 
-@pytest.mark.parametrize("search", [Search(), Search(30, group_segments=12, buffer_bytes=0)], ids=["usual", "tiny groups"])
+@pytest.mark.parametrize("search", [Search(), Search(30, group_segments=12, buffer_bytes=0)], ids=["usual", "tiny"])
 def test_removed_bytes_equal_those_of_brute_force(spark, search):
     passage, line = prose(1, 80), "a line of sixty bytes or so that many documents have in common"
     texts = [f"{prose(seed, 20)} {passage[seed:]} {prose(-seed, 9)}" for seed in range(10, 40)] + [passage] * 30
     texts += [reworded(passage, seed, 2) for seed in range(20)]
     texts += [f"{prose(seed % 9 + 50, 4)} {line} {prose(seed % 7 + 60, 4)}" for seed in range(70)]
     digits = "".join(map(str, range(200)))
-    texts += ["a" * 100, "b" * 101, "xyz" * 900, digits[:150], digits[150:], digits[100:200], digits[:99], digits[1:101]]
+    texts += ["a" * 100, "b" * 101, "xyz" * 900]
+    texts += [digits[:150], digits[150:], digits[100:200], digits[:99], digits[1:101]]
     rows = ODD_ROWS + [(number * 37 % 1009, text) for number, text in enumerate(texts)]
     found = repeats.kept_bytes(documents(spark, rows), search)
     assert sorted(found.collect()) == brute_force(texts_by_id(rows), search.window)

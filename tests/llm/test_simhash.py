@@ -21,7 +21,8 @@ def test_each_bit_is_the_sign_of_the_weighted_votes(spark, capsys):
             votes[doc_id][bit] += min(len(term), 12) * (1 if bits >> bit & 1 else -1)
 
     prints = simhash.fingerprints(documents(spark, ODD_ROWS))
-    expected = {doc_id: f"{sum((vote > 0) << bit for bit, vote in enumerate(own)):032x}" for doc_id, own in votes.items()}
+    signs = {doc_id: sum((vote > 0) << bit for bit, vote in enumerate(own)) for doc_id, own in votes.items()}
+    expected = {doc_id: f"{bits:032x}" for doc_id, bits in signs.items()}
     assert dict(prints.collect()) == expected and expected[-6] == "0" * 32
     prints.explain()
     assert "Python" not in capsys.readouterr().out
@@ -32,7 +33,7 @@ def test_likeness_falls_with_the_share_of_changed_words(spark):
     rows = list(enumerate([text.replace("k", "K"), reworded(text, 0, 2), reworded(text, 0, 80), prose(1, 400)]))
     own = simhash.fingerprints(documents(spark, [(0, text)])).first().fingerprint
     prints = simhash.fingerprints(documents(spark, rows)).orderBy("doc_id")
-    same, near, edited, other = (row[0] for row in prints.selectExpr(simhash.likeness("fingerprint", repr(own))).collect())
+    (same,), (near,), (edited,), (other,) = prints.selectExpr(simhash.likeness("fingerprint", repr(own))).collect()
     assert 1 == same > near > 0.9 > edited > 0.68 > other
 
 

@@ -14,7 +14,8 @@ GROUPS, PLAGUES = ["martians", "hobbits", "elves"], ["pogroms", "purges", "slurs
 
 
 def test_terms_are_distinct_words_and_stems_in_any_case():
-    same, again, longer, empty = toxicity.hashed_terms(pa.array(["“Éclair”, ÉCLAIR!", "éclair", "éclairs", " "])).tolist()
+    texts = pa.array(["“Éclair”, ÉCLAIR!", "éclair", "éclairs", " "])
+    same, again, longer, empty = toxicity.hashed_terms(texts).tolist()
     assert same == again and len(same) == 2 and len(set(same) & set(longer)) == 1 and empty == []
 
 
@@ -35,7 +36,8 @@ def test_factors_learn_pairs_that_weights_alone_cannot():
 
 def test_odd_rows_are_scored_whole_by_a_model_from_a_bounded_sample(spark):
     rows = [(number, f"{prose(number, 30)} {INSULTS[number % 3] if number % 5 == 0 else ''}") for number in range(900)]
-    labels = [(number, int(number % 5 == 0)) for number in range(900)] + [(0, 0), (1, None), (None, 1), (5000, 1), (-2, 0)]
+    labels = [(number, int(number % 5 == 0)) for number in range(900)]
+    labels += [(0, 0), (1, None), (None, 1), (5000, 1), (-2, 0)]
     docs = documents(spark, rows + ODD_ROWS + [(7000, f"{'kalo ' * 50_000} vile")])
     model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), rows_per_label=400)
 
@@ -54,8 +56,8 @@ def test_without_labels_nothing_is_rejected(spark):
 
 def test_the_job_is_accurate_on_held_out_documents(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    judged = jobs.toxicity_scores(spark, folder).where("held_out").join(jobs.read_table(spark, folder, "labels"), "doc_id")
-    judged = judged.toPandas()
+    held_out = jobs.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(jobs.read_table(spark, folder, "labels"), "doc_id").toPandas()
     toxic, clean = judged[judged.toxic == 1], judged[judged.toxic == 0]
     assert (toxic.score.to_numpy()[:, None] > clean.score.to_numpy()).mean() > 0.97
     assert toxic.predicted.mean() > 0.8 and clean.predicted.mean() < 0.01
