@@ -8,7 +8,7 @@ from lineweave.operators import mentions, processes
 from lineweave.operators.executions import slim_commands, with_verdict
 from lineweave.operators.processes import EDGE, OUTPUT
 from lineweave.plans.joins import join_summary
-from lineweave.plans.staging import materialize_as_table, scratch_scope
+from lineweave.plans.staging import concurrently, materialize_as_table, scratch_scope
 from lineweave.sources.warehouse import Warehouse
 from lineweave.streaming.base import concerning, id_range
 
@@ -21,7 +21,7 @@ class EdgeLedger:
     Both are kept per range of execution ids. A batch opens only the ranges of its own processes, and
     if it revises a process, counts only the edges into that process's outputs again, within its range.
 
-    A batch is applied in three atomic steps: to the datasets, to the graph, and to the record of the
+    A batch is applied in atomic steps: first to the datasets, then to the graph and to the record of the
     executions that are done. A run that stopped in between is completed by the next one.
     """
 
@@ -50,11 +50,10 @@ class EdgeLedger:
             # The plans are read once for all the weeks to catch up on.
             facts = materialize_as_table(process_facts(runs.where(f"week <= {weeks[-1]}"), plan_nodes, "week"))
             for week in weeks:
-                self.merge(facts.where(f"week = {week}").drop("week"))
-                self.done.append(runs.where(f"week = {week}").select("execution_id"))
+                self.merge(facts.where(f"week = {week}").drop("week"), runs.where(f"week = {week}"))
 
-    def merge(self, facts: DataFrame) -> None:
-        """Merge one batch of ``process_facts``. Facts that are already known change nothing."""
+    def merge(self, facts: DataFrame, runs: DataFrame) -> None:
+        """Merge the ``process_facts`` of one batch of ``runs``. Facts that are already known change nothing."""
         number = max(self.datasets.numbers, default=-1) + 1
         known = self._known_before(number, facts)
         revised = facts.select("process_qn").where("false")
@@ -64,7 +63,8 @@ class EdgeLedger:
             united = _gather(both.where("role IS NOT NULL"), both)
             facts = facts.join(revised, "process_qn", "left_anti").unionByName(united)
         self.datasets.upsert(facts, number, retire=revised)
-        self._update_graph(number, known)
+        merged = runs.select("execution_id")
+        concurrently(runs.sparkSession, lambda: self._update_graph(number, known), lambda: self.done.append(merged))
 
     def _known_before(self, number: int, facts: DataFrame) -> DataFrame | None:
         """What earlier batches have stored about the processes in ``facts``, if anything."""

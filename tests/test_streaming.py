@@ -112,7 +112,7 @@ def test_weekly_merges_resume_withdraw_edges_and_ignore_replays(spark, tmp_path,
     assert merged() == [("app.db.b", 2, at(5), at(11))]
 
     inputs, ledger = Inputs(spark, folder), EdgeLedger(Warehouse(spark, output))
-    ledger.merge(process_facts(inputs.runs, inputs["plan_nodes"]))
+    ledger.merge(process_facts(inputs.runs, inputs["plan_nodes"]), inputs.runs)
     assert merged() == [("app.db.b", 2, at(5), at(11))]
 
 
@@ -135,7 +135,8 @@ def test_executions_that_turn_up_with_an_equal_or_older_arrival_are_merged_once(
     for known in ([1], [1, 2, 3], [1, 2, 3]):
         executions = [execution(number, out_table="b", received_at=at(arrivals[number])) for number in known]
         folder = write_estate(tmp_path / "in", executions=executions, plan_nodes=[leaf(n, "a") for n in arrivals])
-        assert rows_of(streams.incremental_edge_merge(spark, folder, tmp_path / "out"), "n_processes") == [(len(known),)]
+        edges = streams.incremental_edge_merge(spark, folder, tmp_path / "out")
+        assert rows_of(edges, "n_processes") == [(len(known),)]
     assert EdgeLedger(Warehouse(spark, tmp_path / "out")).done.numbers == [0, 1]
 
 
