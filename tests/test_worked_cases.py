@@ -18,7 +18,8 @@ def files(execution_id: int, *paths: str) -> dict:
 
 
 def crawled(table_id: int, tbl: str, location: str | None = None, **columns) -> dict:
-    return {"table_id": table_id, "catalog_key": "app", "db": "db", "tbl": tbl, "storage": {"location": location}} | columns
+    name = {"table_id": table_id, "catalog_key": "app", "db": "db", "tbl": tbl}
+    return name | {"storage": {"location": location}} | columns
 
 
 def request(request_id: int, direction: str, qualified_name: str, **columns) -> dict:
@@ -28,8 +29,9 @@ def request(request_id: int, direction: str, qualified_name: str, **columns) ->
 
 def ranks(inputs: dict[str, list[str]]) -> list[tuple]:
     scores = dict.fromkeys(inputs, 1 / len(inputs))
+    takers = {giver: own or list(inputs) for giver, own in inputs.items()}
     for _ in range(20):
-        shares = [(taker, scores[giver] / len(own or inputs)) for giver, own in inputs.items() for taker in own or inputs]
+        shares = [(taker, scores[giver] / len(own)) for giver, own in takers.items() for taker in own]
         scores = {name: 0.15 / len(inputs) + 0.85 * sum(s for taker, s in shares if taker == name) for name in inputs}
     return [(name, pytest.approx(score)) for name, score in scores.items()]
 
@@ -64,7 +66,13 @@ FLOW_CASES = {
         *[(1, A, at(0)), (1, B, at(10)), (1, C, at(20)), (1, D, at(30)), (1, E, at(50))],
         *[(2, A, at(10)), (2, B, at(40)), (2, E, at(50))],
     ],
-    "rebuild_order: qualified_name wave in_loop": [(A, 0, False), (B, 1, True), (C, 1, True), (D, 2, False), (E, 1, False)],
+    "rebuild_order: qualified_name wave in_loop": [
+        (A, 0, False),
+        (B, 1, True),
+        (C, 1, True),
+        (D, 2, False),
+        (E, 1, False),
+    ],
     "dataset_importance: qualified_name score": ranks({A: [], B: [A, C], C: [B], D: [C], E: [A]}),
     "run_provenance: process_qn qualified_name writer_qn age_seconds": [
         *[("app.10", A, None, None), ("app.20", B, "app.10", 6), ("app.30", C, None, None)],
@@ -100,7 +108,7 @@ SHARED_CATALOG_CASES = {
         ("x.12", "y.20", at(8), at(12)),
     ],
     "table_references: type_name qualified_name table_id": [("hive_table", "db.t", 0), ("hive_table", "other.u", None)],
-    "snapshot_qualified_names: qualified_name n_apps collides": [("db.t", 3, True), ("db.t", 3, True), ("db.u", 3, False)],
+    "snapshot_qualified_names: qualified_name n_apps collides": [("db.t", 3, True)] * 2 + [("db.u", 3, False)],
 }
 
 FILES_AND_VIEWS = {
@@ -148,7 +156,12 @@ PLANS = {
     "listener_log": [line(1, '{"Event": "Other"}')] * 2 + [line(2, '{"Event": "Other"'), line(3, '{"Event": 1}')],
 }
 PLANS_CASES = {
-    "output_nodes: node_id is_writer under_union": [(0, True, False), (2, False, True), (3, False, True), (4, False, False)],
+    "output_nodes: node_id is_writer under_union": [
+        (0, True, False),
+        (2, False, True),
+        (3, False, True),
+        (4, False, False),
+    ],
     "plan_feed_validation: execution_id defect n_nodes": [
         *[(1, "lost_child", 1), (2, "no_plan", 0), (3, "lost_parent", 1), (3, "no_execution", 1), (3, "root_count", 0)]
     ],
@@ -169,7 +182,7 @@ CATALOG = {
         event(19, "AlterTable", "b", alter_kind="stats"),
         event(20, "CreateFunction", "f"),
     ],
-    "executions": [execution(7, "CreateDataSourceTableAsSelectCommand", out_table="v"), execution(6, root_execution_id=7)],
+    "executions": [execution(7, "CreateHiveTableAsSelectCommand", out_table="v"), execution(6, root_execution_id=7)],
     "plan_nodes": [leaf(6, "a"), leaf(6, "gone", 2, db="old"), leaf(6, "back", 3, db="old"), leaf(6, "stays", 4)],
     "catalog_tables": [crawled(1, "b"), crawled(2, "stays")],
 }
