@@ -67,7 +67,13 @@ def numbered_lines(batch: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 def write_log_part(lines: DataFrame, folder: str) -> None:
-    """Write rows of ``listener_log`` as one text file per application, each line once and in order."""
+    """Write rows of ``listener_log`` as one text file per application, each line once and in order.
+
+    No rows give one empty file, so that a stream still sees a batch.
+    """
+    if lines.isEmpty():
+        lines.select("line").write.mode("append").text(folder)
+        return
     # To JSON a tab is what a line break is: white space between tokens, and an error within a string.
     distinct = lines.selectExpr("app_id", "line_id", r"regexp_replace(line, '[\r\n]', '\t') AS line").distinct()
     in_order = distinct.repartition("app_id").sortWithinPartitions("app_id", "line_id")
