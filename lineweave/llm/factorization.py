@@ -17,8 +17,8 @@ class Training:
 
     It keeps ``max_terms`` terms: the ``frequent_share`` of them for being the most frequent, since a term
     may matter only in pairs, and the rest for their association with the label. ``sparsity`` is the L1
-    penalty on weights and ``shrinkage`` the L2 penalty on factors. Their unit is the gradient that an
-    irrelevant term of the same frequency gets by chance, so they adapt to the size and noise of the data.
+    penalty on weights, and ``shrinkages`` are the L2 penalties on factors to choose from. Their unit is the
+    gradient that an irrelevant term of the same frequency gets by chance, so they adapt to the data.
     That chance is judged from the current error, taken to be ``least_error`` at least.
     """
 
@@ -30,7 +30,7 @@ class Training:
     batch_rows: int = 256
     learning_rate: float = 0.1
     sparsity: float = 1.5
-    shrinkage: float = 4.0
+    shrinkages: tuple[float, ...] = (16.0, 4.0)
     least_error: float = 0.1
     seed: int = 0
 
@@ -60,7 +60,23 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, rows: pa.ListArray, labels: np.ndarray, training: Training = Training()) -> FactorizationMachine:
-        """Minimise the penalised logistic loss with Adam. Without both labels, only the base rate is learned."""
+        """Fit with the strongest shrinkage that isn't clearly worse than another on a fifth of the rows set aside.
+
+        On few rows, weakly shrunk factors learn chance pairs. Without both labels, only the base rate is learned.
+        """
+        aside, errors = np.arange(len(labels)) % 5 == 0, {}
+        for shrinkage in training.shrinkages:
+            trial = cls._descend(rows.filter(~aside), labels[~aside], training, shrinkage)
+            errors[shrinkage] = ((trial.probabilities(rows.filter(aside)) - labels[aside]) ** 2).sum()
+        # The squared error is about a count of mistakes, which varies by its root.
+        tolerated = min(errors.values()) + np.sqrt(min(errors.values()) + 1)
+        return cls._descend(rows, labels, training, max(one for one, error in errors.items() if error <= tolerated))
+
+    @classmethod
+    def _descend(
+        cls, rows: pa.ListArray, labels: np.ndarray, training: Training, shrinkage: float
+    ) -> FactorizationMachine:
+        """Minimise the penalised logistic loss with Adam."""
         bias = float(np.log((labels.sum() + 0.5) / ((~labels).sum() + 1)))
         if labels.all() or not labels.any():
             return cls(np.empty(0, np.int32), bias, np.empty(0), np.empty((0, training.rank)))
@@ -81,7 +97,7 @@ class FactorizationMachine:
             gradient, squared_error = _gradient(model, rows.take(chosen), labels[chosen])
             variance += (squared_error - variance) / min(step, 20)
             noise = exposure * max(variance**0.5, training.least_error)
-            gradient[:, 1:] += training.shrinkage * noise[:, None] * model[:, 1:]
+            gradient[:, 1:] += shrinkage * noise[:, None] * model[:, 1:]
             momentum += (gradient - momentum) / min(step, 10)
             energy += (gradient**2 - energy) / min(step, 200)
             rates = pace * min(step / 20, 1 - step / steps) / (np.sqrt(energy) + 1e-7)
