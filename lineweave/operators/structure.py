@@ -83,17 +83,19 @@ def loops(graph: DatasetGraph) -> DataFrame:
     """
     found, edges = [], graph.edges.select("src", "dst")
     for pass_number in count(1):
-        edges = materialize_as_table(_trim(edges))
-        if found and edges.isEmpty():
+        trimmed = materialize_as_table(_trim(edges))
+        if found and trimmed.isEmpty():
+            release(trimmed)
             break
-        verdicts = _meet_pivots(edges, pass_number)
+        verdicts = _meet_pivots(trimmed, pass_number)
         found.append(verdicts.where("pivot IS NOT NULL").selectExpr("node", f"{pass_number} AS pass", "pivot"))
         undecided = verdicts.where("pivot IS NULL")
         edges = materialize(
-            edges.join(undecided.selectExpr("node AS src", "learned"), "src")
+            trimmed.join(undecided.selectExpr("node AS src", "learned"), "src")
             .join(undecided.selectExpr("node AS dst", "learned"), ["dst", "learned"])
             .select("src", "dst")
         )
+        release(trimmed)
     members = reduce(DataFrame.union, found)
     named = members.groupBy("pass", "pivot").agg(*exprs("min(node) AS label", "count(*) AS size")).where("size > 1")
     return materialize(join_summary(members, named, ["pass", "pivot"]).select("node", "label"))

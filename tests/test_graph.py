@@ -10,6 +10,8 @@ import pytest
 from lineweave.operators import reach, similarity, structure
 from lineweave.operators.graph import DatasetGraph
 from lineweave.plans import iteration
+from lineweave.plans.staging import shared_folder
+from lineweave.sources.warehouse import matching_paths
 from tests.compare import rows_of
 from tests.estate import frame
 
@@ -138,3 +140,11 @@ def test_a_statement_that_reads_everything_counts_without_being_paired_up(spark)
     pairs = similarity.read_together(frame(spark, "process_qn string, type_name string, qualified_name string", reads))
     expected = [(name(a), name(b), 2) for a, b in combinations(range(300), 2)] + [(name(0), name(49_999), 3)]
     assert rows_of(pairs, "qn_a", "qn_b", "n_both") == sorted(expected)
+
+
+def test_loops_and_components_leave_no_scratch_tables(spark):
+    graph, tables = graph_of(spark, [(0, 1), (1, 0), (1, 2)]), f"{shared_folder(spark)}/lineweave-*"
+    before = matching_paths(spark, tables)
+    loops, components = structure.loops(graph), structure.components(graph.edges)
+    assert matching_paths(spark, tables) == before
+    assert (loops.count(), components.count()) == (2, 3)
