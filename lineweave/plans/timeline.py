@@ -1,4 +1,4 @@
-"""Ordered scans per key (previous, following, running count) that survive hot keys.
+"""Ordered scans per key (previous, following, running sum) that survive hot keys.
 
 A window function sorts all rows of a key in one task. Here only keys of moderate size go that
 way. The rows of larger keys are range-partitioned into slices of equal size, whatever their times
@@ -45,10 +45,15 @@ def following(value: str) -> Scan:
 
 def running_count(condition: str = "true") -> Scan:
     """The number of rows that meet ``condition``, up to and including a row."""
+    return running_sum(f"IF({condition}, 1L, 0L)")
+
+
+def running_sum(value: str) -> Scan:
+    """The sum of ``value``, which must not be null, up to and including a row."""
     return Scan(
-        condition,
-        within_slice="count_if({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
-        slice_summary="count_if({value})",
+        value,
+        within_slice="sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
+        slice_summary="sum({value})",
         across_slices="sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
         combined="{own} + nvl({carried}, 0)",
     )
