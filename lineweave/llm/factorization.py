@@ -1,4 +1,4 @@
-"""A second-order factorization machine (Rendle, 2010) for rows that are sets of hashed terms."""
+"""A second-order factorization machine (Rendle, 2010) for rows that are bags of hashed terms."""
 
 from __future__ import annotations
 
@@ -19,7 +19,8 @@ class Training:
     may matter only in pairs, and the rest for their association with the label. ``sparsity`` is the L1
     penalty on weights, and ``shrinkages`` are the L2 penalties on factors to choose from. Their unit is the
     gradient that an irrelevant term of the same frequency gets by chance, so they adapt to the data.
-    That chance is judged from the current error, taken to be ``least_error`` at least.
+    That chance is judged from the current error, taken to be ``least_error`` at least. Rare terms are so
+    many that some always fit by luck, so none is penalised less than one seen ``least_frequency`` times.
     """
 
     max_terms: int = 4096
@@ -32,6 +33,7 @@ class Training:
     sparsity: float = 1.5
     shrinkages: tuple[float, ...] = (16.0, 4.0)
     least_error: float = 0.1
+    least_frequency: int = 30
     seed: int = 0
 
 
@@ -48,7 +50,7 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probabilities(self, rows: pa.ListArray) -> np.ndarray:
-        """The probability of label 1 for each list of distinct terms. Unknown terms count for nothing."""
+        """The probability of label 1 for each list of terms. A repeated one counts again, an unknown one never."""
         columns, offsets = flat_values(_known(rows, self.terms))
         sizes = np.diff(offsets)
 
@@ -86,7 +88,7 @@ class FactorizationMachine:
         # One row per term and a last one for the bias; the first column is the weight, the others are factors.
         model = random.normal(0, 0.01, (len(terms) + 1, 1 + training.rank)).astype(np.float32)
         model[:, 0], model[-1, 0] = 0, bias
-        exposure = np.append(np.sqrt(frequencies) / len(labels), 0).astype(np.float32)
+        exposure = np.append(np.sqrt(frequencies.clip(training.least_frequency)) / len(labels), 0).astype(np.float32)
         # Frequent terms occur together, so their steps add up within a row.
         pace = training.learning_rate / np.append(1 + 10 * frequencies / len(labels), 1).astype(np.float32)[:, None]
         momentum, energy, variance = np.zeros_like(model), np.zeros_like(model), 0.0
@@ -124,7 +126,7 @@ def _known(rows: pa.ListArray, terms: np.ndarray) -> pa.ListArray:
 
 
 def _choose_terms(rows: pa.ListArray, labels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that get parameters, and the number of rows that hold each."""
+    """The terms that get parameters, and how often the rows hold each."""
     terms, frequencies = np.unique(flat_values(rows)[0], return_counts=True)
     terms, frequencies = terms[frequencies > 1], frequencies[frequencies > 1]
     positive = np.sort(flat_values(rows.filter(labels))[0])
@@ -139,17 +141,17 @@ def _gradient(model: np.ndarray, rows: pa.ListArray, labels: np.ndarray) -> tupl
     """The gradient of the mean logistic loss on a few rows, and their mean squared error."""
     columns, offsets = flat_values(rows)
     sizes = np.diff(offsets)
-    present = np.zeros((len(labels), len(model) - 1), np.float32)
-    present[np.repeat(np.arange(len(labels)), sizes), columns] = 1
+    counts = np.zeros((len(labels), len(model) - 1), np.float32)
+    np.add.at(counts.ravel(), np.repeat(np.arange(len(labels)) * counts.shape[1], sizes) + columns, np.float32(1))
     scale = 1 / np.sqrt(np.maximum(sizes, 1), dtype=np.float32)
 
     factors = model[:-1, 1:]
-    totals = present @ np.column_stack([model[:-1, 0], (factors**2).sum(axis=1), factors])
+    totals = counts @ np.column_stack([model[:-1, 0], (factors**2).sum(axis=1), factors])
     linear, squares, sums = totals[:, 0], totals[:, 1], totals[:, 2:]
     log_odds = model[-1, 0] + linear + scale * ((sums**2).sum(axis=1) - squares) / 2
     errors = (_logistic(np.clip(log_odds, -20, 20)) - labels) / len(labels)
 
-    blame = present.T @ np.column_stack([errors, errors * scale, (errors * scale)[:, None] * sums])
+    blame = counts.T @ np.column_stack([errors, errors * scale, (errors * scale)[:, None] * sums])
     gradient = np.zeros_like(model)
     gradient[:, 0] = np.append(blame[:, 0], errors.sum())
     gradient[:-1, 1:] = blame[:, 2:] - blame[:, 1:2] * factors

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from lineweave.functions import exprs
-from lineweave.llm.batches import Batches, flat_values, frugal, run_bounds, to_lists
+from lineweave.llm.batches import Batches, flat_values, frugal, to_lists
 from lineweave.llm.corpus import readable, stage, tuned
 from lineweave.llm.factorization import FactorizationMachine, Training
 from lineweave.plans.staging import scratch_scope
@@ -27,6 +27,8 @@ from lineweave.plans.staging import scratch_scope
 THRESHOLD = 0.5
 SAMPLE_ROWS_PER_LABEL = 15_000
 STEM_LETTERS = 4
+# One use of a term can be chance, several are not, and very many say no more than several.
+SATURATION = 4
 
 
 def train(
@@ -76,7 +78,10 @@ def without_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float
 
 
 def hashed_terms(texts: pa.Array) -> pa.Array:
-    """The distinct 32-bit hashes of each text's terms: its words in lower case, and their first letters as stems."""
+    """The 32-bit hashes of each text's terms: its words in lower case, and their first letters as stems.
+
+    A term is listed as often as it occurs in the whole text, up to ``SATURATION`` times.
+    """
     # Most tokens between spaces repeat, so only the distinct ones are cleaned and hashed.
     tokens = pc.ascii_split_whitespace(texts)
     coded = tokens.flatten().dictionary_encode()
@@ -88,7 +93,7 @@ def hashed_terms(texts: pa.Array) -> pa.Array:
 
     terms, offsets = flat_values(by_token.take(coded.indices))
     keyed = np.sort(np.repeat(pc.list_parent_indices(tokens).to_numpy(), np.diff(offsets)) << 32 | terms)
-    keyed = keyed[run_bounds(keyed)[:-1]]
+    keyed = np.delete(keyed, np.flatnonzero(keyed[SATURATION:] == keyed[:-SATURATION]))
     return to_lists(keyed.astype(np.int32), np.searchsorted(keyed, np.arange(len(texts) + 1) << 32))
 
 

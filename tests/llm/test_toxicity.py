@@ -13,10 +13,20 @@ INSULTS, PRAISE = ["vile", "rotten", "filthy"], ["lovely", "superb", "welcome"]
 GROUPS, PLAGUES = ["martians", "hobbits", "elves"], ["pogroms", "purges", "slurs"]
 
 
-def test_terms_are_distinct_words_and_stems_in_any_case():
-    texts = pa.array(["“Éclair”, ÉCLAIR!", "éclair", "éclairs", " "])
-    same, again, longer, empty = toxicity.hashed_terms(texts).tolist()
-    assert same == again and len(same) == 2 and len(set(same) & set(longer)) == 1 and empty == []
+def test_terms_are_words_and_stems_in_any_case_counted_until_they_saturate():
+    texts = pa.array(["éclair", "“Éclair”, ÉCLAIR!", "éclair " * 100, "éclairs", " "])
+    once, twice, often, longer, empty = toxicity.hashed_terms(texts).tolist()
+    assert len(once) == 2 and len(set(once) & set(longer)) == 1 and empty == []
+    assert sorted(twice) == sorted(2 * once) and sorted(often) == sorted(toxicity.SATURATION * once)
+
+
+def test_a_run_of_insults_is_told_from_a_single_mention():
+    rng = random.Random(1)
+    uses = np.array([rng.choice([0, 0, 1, 1, 3, 4]) for _ in range(1500)])
+    texts = [f"{prose(number, 20)} {f'{rng.choice(INSULTS)} ' * count}" for number, count in enumerate(uses)]
+    rows, labels = toxicity.hashed_terms(pa.array(texts)), uses > 1
+    model = FactorizationMachine.fit(rows[:1200], labels[:1200])
+    assert ((model.probabilities(rows[1200:]) >= 0.5) == labels[1200:]).mean() > 0.98
 
 
 def test_factors_learn_pairs_that_weights_alone_cannot():
@@ -60,4 +70,4 @@ def test_the_job_is_accurate_on_held_out_documents(spark, data_dir):
     judged = held_out.join(jobs.read_table(spark, folder, "labels"), "doc_id").toPandas()
     toxic, clean = judged[judged.toxic == 1], judged[judged.toxic == 0]
     assert (toxic.score.to_numpy()[:, None] > clean.score.to_numpy()).mean() > 0.97
-    assert toxic.predicted.mean() > 0.8 and clean.predicted.mean() < 0.01
+    assert toxic.predicted.mean() > 0.9 and clean.predicted.mean() < 0.01
