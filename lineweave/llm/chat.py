@@ -1,16 +1,20 @@
 """Conversations of text, images, audio and documents as templated text with a loss mask.
 
-Turns are flattened wherever they lie, and only the finished strings are gathered by conversation.
-All positions count code points from 0.
+Turns are flattened wherever they lie, and only the finished strings are gathered, in segments of
+bounded length, so that no task holds a whole conversation. All positions count code points from 0.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import partial
+from hashlib import sha256
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lineweave.functions import exprs
 from lineweave.llm.batches import Batches, frugal
@@ -25,13 +29,27 @@ from lineweave.llm.chat_parts import (
     typed_part,
     unescape,
 )
-from lineweave.llm.corpus import readable, tuned
+from lineweave.llm.corpus import readable, stage, tuned
 from lineweave.llm.vocabulary import TextEncoder, Vocabulary
+from lineweave.plans.timeline import Timeline, running_sum
 
+SEGMENT_CHARS = 1 << 20
+
+_DIGESTS_PER_BATCH = 4096
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _ATTACHMENTS = pa.list_(
     pa.struct({"kind": pa.string(), "uri": pa.string(), "position": pa.int64(), "n_tokens": pa.int64()})
 )
+_CHECKSUMS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 _FORMATTED_TURNS = """
     conv_id long, turn long, formatted string, loss_spans array<struct<start long, end long>>,
     attachments array<struct<kind string, uri string, position long, n_tokens long>>, n_tokens long
@@ -63,32 +81,38 @@ def format_turns(
     return rows.mapInArrow(partial(_format, vocabulary, expansion, frozenset(trained_roles)), _FORMATTED_TURNS)
 
 
-def join_turns(formatted_turns: DataFrame) -> DataFrame:
-    """One row per ``conv_id``: ``n_turns``, ``formatted``, ``loss_spans``, ``attachments`` and ``n_tokens``.
+def join_turns(formatted_turns: DataFrame, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
+    """Join the turns of each ``conv_id``: ``n_turns``, ``formatted``, ``loss_spans``, ``attachments``, ``n_tokens``.
+
+    A conversation of up to ``segment_chars`` code points gives one row. A longer one continues in further
+    rows, cut between turns. ``offset`` is the length of the rows before, and positions count within a row.
 
     Turns are in the order of ``turn``, nulls last, and tied ones in that of their formatted text.
     Repeated rows are repeated turns, rows without a ``conv_id`` form one conversation, and no rows give none.
     """
-    order = "turn IS NULL, turn, formatted"
-    earlier = f"OVER (PARTITION BY conv_id ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    placed = """struct(
-        base,
-        formatted,
-        transform(loss_spans, it -> struct(base + it.start AS start, base + it.end AS end)) AS loss_spans,
-        transform(attachments, it -> named_struct(
-            'kind', it.kind, 'uri', it.uri, 'position', base + it.position, 'n_tokens', it.n_tokens
-        )) AS attachments
-    )"""
+    keyed = stage(formatted_turns).selectExpr("*", "struct(conv_id) AS conversation", "turn IS NULL AS is_unnumbered")
+    timeline = Timeline.of(keyed, ["conversation"], ["is_unnumbered", "turn", "formatted"])
+    placed = timeline.scan(reached=running_sum("char_length(formatted)")).rows
+    gathered = "sort_array(collect_list(struct(base, formatted, loss_spans, attachments))) AS turns"
+
+    def moved(column: str, fields: str) -> str:
+        fields = fields.format(shift="turn.base - offset")
+        return f"flatten(transform(turns, turn -> transform(turn.{column}, it -> named_struct({fields})))) AS {column}"
+
     return (
-        formatted_turns.withColumn("base", F.expr(f"nvl(sum(char_length(formatted)) {earlier}, 0)"))
-        .groupBy("conv_id")
-        .agg(*exprs("count(*) AS n_turns", f"sort_array(collect_list({placed})) AS turns", "sum(n_tokens) AS n_tokens"))
+        placed.selectExpr("*", "reached - char_length(formatted) AS base")
+        .groupBy(*exprs("conversation", f"base DIV {segment_chars} AS segment"))
+        .agg(*exprs("min(base) AS offset", "count(*) AS n_turns", gathered, "sum(n_tokens) AS n_tokens"))
         .selectExpr(
-            "conv_id",
+            "conversation.conv_id",
+            "offset",
             "n_turns",
             "array_join(turns.formatted, '') AS formatted",
-            "flatten(turns.loss_spans) AS loss_spans",
-            "flatten(turns.attachments) AS attachments",
+            moved("loss_spans", "'start', {shift} + it.start, 'end', {shift} + it.end"),
+            moved(
+                "attachments",
+                "'kind', it.kind, 'uri', it.uri, 'position', {shift} + it.position, 'n_tokens', it.n_tokens",
+            ),
             "n_tokens",
         )
     )
@@ -99,12 +123,55 @@ def read_back(conversations: DataFrame) -> DataFrame:
 
     @F.udf("turns array<struct<role string, text string>>, loss_text string", useArrow=True)
     def parse(formatted: str, starts: list[int], ends: list[int]) -> tuple:
-        return parse_turns(formatted), "".join(unescape(formatted[start:end]) for start, end in zip(starts, ends))
+        return parse_turns(formatted), _masked(formatted, zip(starts, ends))
 
     parsed = parse("formatted", "loss_spans.start", "loss_spans.end")
     return tuned(conversations).withColumns({"turns": parsed.turns, "loss_text": parsed.loss_text})
 
 
+def checksums(conversations: DataFrame) -> DataFrame:
+    """Read the rows of ``join_turns`` back and digest each ``conv_id``, to compare stored output with its source.
+
+    ``turns_sha256`` covers the role and the text of all ``n_turns`` turns, each followed by a line break, and
+    ``loss_sha256`` the ``loss_chars`` code points under the loss mask, all unescaped. ``formatted_chars`` is the
+    whole length. A digest is sequential, so a conversation's rows pass through it in order, one at a time.
+    """
+    rows = tuned(conversations).select("conv_id", "offset", "formatted", "loss_spans.start", "loss_spans.end")
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "offset")
+    return ordered.mapInArrow(_checksums, from_arrow_schema(_CHECKSUMS))
+
+
+def _masked(formatted: str, spans: Iterable[tuple[int, int]]) -> str:
+    return "".join(unescape(formatted[start:end]) for start, end in spans)
+
+
+@frugal
+def _checksums(batches: Batches) -> Batches:
+    segments = (segment for batch in batches for segment in batch.to_pylist())
+    digests = ({"conv_id": conv_id} | _digest(own) for conv_id, own in groupby(segments, itemgetter("conv_id")))
+    for some in batched(digests, _DIGESTS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some, _CHECKSUMS)
+
+
+def _digest(segments: Iterable[dict]) -> dict:
+    of_turns, of_loss, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
+    for segment in segments:
+        turns = parse_turns(segment["formatted"])
+        trained = _masked(segment["formatted"], zip(segment["start"], segment["end"]))
+        of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        of_loss.update(trained.encode())
+        n_turns += len(turns)
+        loss_chars += len(trained)
+        formatted_chars += len(segment["formatted"])
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": of_turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": of_loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }
+
+
 def _flatten(role: str, parts: list[dict | None] | None, expansion: Expansion) -> Flattener:
     flattener = Flattener(expansion)
     flattener.write(f"{TURN_START}{escape_role(role)}\n")

@@ -1,3 +1,6 @@
+from hashlib import sha256
+from itertools import accumulate
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,7 +52,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     assert row.n_tokens == sum(len(ids_of(text)) for text in texts) + 6 + 6 + 38 + 512 + 256 + 256
 
 
-def test_odd_turns_are_read_back_as_they_were(spark, vocabulary):
+def test_odd_turns_are_read_back_as_they_were(spark, vocabulary, either_slicing):
     ordered = [
         (0, "assistant", FORGED),
         (0, "user", "tied"),
@@ -69,6 +72,26 @@ def test_odd_turns_are_read_back_as_they_were(spark, vocabulary):
         assert row.formatted.count("<|") == 2 * row.n_turns == 14
 
 
+def test_a_long_conversation_continues_in_bounded_rows_and_keeps_its_checksums(spark, vocabulary, either_slicing):
+    said = [(("user", "assistant")[number % 2], f"{number} 😀 {FORGED}") for number in range(600)]
+    lengths = {None: 600, 1: 300, 2: 2}
+    rows = [(conv_id, number, *said[number]) for conv_id, length in lengths.items() for number in range(length)]
+    turns = chat.format_turns(chat.with_text_parts(spark.createDataFrame(rows[::-1], TURNS)), vocabulary)
+    joined = chat.join_turns(turns, segment_chars=1000)
+    segments = chat.read_back(joined).orderBy("offset").collect()
+    digests = {row.conv_id: row[1:] for row in chat.checksums(joined).collect()}
+
+    assert max(len(row.formatted) for row in segments) < 1200 and set(digests) == set(lengths)
+    for conv_id, length in lengths.items():
+        own = [row for row in segments if row.conv_id == conv_id]
+        *offsets, total = accumulate((len(row.formatted) for row in own), initial=0)
+        assert [row.offset for row in own] == offsets and [turn for row in own for turn in row.turns] == said[:length]
+        listed = "".join(f"{role}\n{text}\n" for role, text in said[:length])
+        trained = "".join(text for _, text in said[1:length:2])
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (listed, trained))
+        assert digests[conv_id] == (length, of_turns, len(trained), of_loss, total)
+
+
 def test_no_turns_give_no_conversations(spark, vocabulary):
-    turns = chat.with_text_parts(spark.createDataFrame([], TURNS))
-    assert chat.read_back(chat.join_turns(chat.format_turns(turns, vocabulary))).collect() == []
+    joined = chat.join_turns(chat.format_turns(chat.with_text_parts(spark.createDataFrame([], TURNS)), vocabulary))
+    assert chat.read_back(joined).collect() == chat.checksums(joined).collect() == []
