@@ -2,23 +2,20 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from lineweave.commands import CommandLine, Job
 from lineweave.jobs import catalog, collector, eventlog, graph, harvest, learning, naming, store, streams, usage
-from lineweave.session import build_session
 from lineweave.sources.feeds import Feeds
-from lineweave.sources.warehouse import Warehouse
 from lineweave.streaming.base import KEY_BUCKETS, StreamJob
 from lineweave.streaming.collector import LogCollector
 
 JOB_MODULES = (collector, harvest, naming, catalog, store, eventlog, usage, graph, streams, learning)
 
-_OPTION_TYPES = {int: int, int | None: int, float: float, str | None: str}
 
-
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> dict[str, Job]:
     """The public functions of the job modules, by name."""
     return {
         name: function
@@ -33,26 +30,10 @@ def find_streams() -> dict[str, type[StreamJob]]:
     return {stream.name: stream for stream in StreamJob.__subclasses__()}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("input_dir", help="folder of input tables")
-    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
-
-    parser = argparse.ArgumentParser(prog="lineweave", description="Lineage and metadata jobs for Spark.")
-    commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
-        command = commands.add_parser(name, parents=[shared], help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.set_defaults(action=_run, job=job)
-        command.add_argument("--output-dir", help="folder for the result and the job's tables; else rows are shown")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
-            flag = "--" + option.name.replace("_", "-")
-            if option.annotation is bool:
-                command.add_argument(flag, action="store_true")
-            elif option.name != "output_dir" and option.annotation in _OPTION_TYPES:
-                command.add_argument(flag, type=_OPTION_TYPES[option.annotation], default=option.default)
-
-    follow = commands.add_parser("follow", parents=[shared], help="Keep a table current from files as they land.")
-    follow.set_defaults(action=_follow)
+def build_commands() -> CommandLine:
+    """All jobs, and the command that follows a stream."""
+    commands = CommandLine("lineweave", "Lineage and metadata jobs for Spark.", find_jobs().values())
+    follow = commands.add_command("follow", "Keep a table current from files as they land.", _follow)
     follow.add_argument("--table", choices=find_streams(), required=True)
     follow.add_argument("--landing-dir", required=True, help="folder of event logs, or with a sub-folder per feed")
     follow.add_argument("--output-dir", required=True, help="folder for the table and the record of progress")
@@ -60,16 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--key-buckets", type=int, default=KEY_BUCKETS, help="partitions of what the job remembers")
     follow.add_argument("--stock-logs", action="store_true", help="the event logs are those of an unmodified Spark")
     follow.add_argument("--every", help="an interval such as '1 minute'; without it, catch up and stop")
-    return parser
-
-
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    accepted = inspect.signature(args.job).parameters
-    result = args.job(spark, **{name: value for name, value in vars(args).items() if name in accepted})
-    if args.output_dir:
-        Warehouse(spark, f"{args.output_dir}/results").table(args.job.__name__).replace(result)
-    else:
-        result.show(truncate=80)
+    return commands
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,8 +56,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    args.action(build_session(args.master), args)
+    build_commands().run(argv)
 
 
 if __name__ == "__main__":

@@ -3,6 +3,7 @@
 import pytest
 
 from lineweave import __main__ as command_line
+from lineweave import commands
 from lineweave.sources.warehouse import Warehouse
 from lineweave.streaming.store import StoreUpserts
 from tests.compare import rows_of
@@ -11,7 +12,7 @@ from tests.estate import call, execution, leaf, write_estate, write_feed
 
 @pytest.fixture
 def folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    monkeypatch.setattr(commands, "build_session", lambda master: spark)
     return write_estate(tmp_path / "in", executions=[execution(1, None)], plan_nodes=[leaf(1, "a"), leaf(1, "b", 2)])
 
 
@@ -27,7 +28,7 @@ def test_without_an_output_folder_rows_are_shown(folder, capsys):
 
 
 def test_the_help_describes_every_job():
-    text = command_line.build_parser().format_help()
+    text = command_line.build_commands().parser.format_help()
     assert all(name in text for name in command_line.find_jobs())
 
 
