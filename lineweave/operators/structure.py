@@ -14,7 +14,6 @@ from lineweave.plans.staging import materialize, materialize_as_table, release,
 
 _PIVOT_LANES = 16
 _RANK_STEPS_PER_PASS = 5
-_EVERYONE = -1
 
 
 def name_groups(members: DataFrame, nodes: DataFrame, noun: str) -> DataFrame:
@@ -141,39 +140,35 @@ def build_waves(graph: DatasetGraph) -> DataFrame:
 def importance(graph: DatasetGraph, damping: float, iterations: int) -> DataFrame:
     """PageRank against the direction of the edges: a dataset passes its score on to its inputs.
 
-    A score is split into what came along edges and the even share that every dataset has. That share
-    is held by one extra node, so an iteration is a single join and aggregation, with no action in
-    between to add up the scores of the datasets without inputs.
+    Each iteration hands all datasets an even share, which includes the scores of those without inputs.
+    Scores are linear in those shares. So one unit per dataset is sent along the edges, the shares follow
+    from how much of it strands after each hop, and a score is the sum of what arrived times the share
+    that set out then. No iteration needs a total, or a node that is joined to all others.
     """
     n = graph.nodes.count()
     if n == 0:
         return graph.nodes.selectExpr(*KEY, "0D AS score", "n_outputs AS n_consumers")
-    flows = materialize(_score_flows(graph, damping, n))
-    # Grouping by the bonus too makes each join start from a shuffle, where hubs can be split.
-    takers, received = exprs("taker AS node", "bonus AS given"), exprs("bonus + sum(held * part) AS held")
-    held = flows.where(f"node = {_EVERYONE} AND taker = node").selectExpr("node", f"{1 / n}D AS held")
-    for step in range(1, iterations + 1):
-        held = flows.join(held, "node").groupBy(*takers).agg(*received)
-        if step % _RANK_STEPS_PER_PASS == 0 or step == iterations:
-            held = materialize(held)
-    even_share = held.where(f"node = {_EVERYONE}").first().held
-    return graph.nodes.join(held, "node", "left").selectExpr(
-        *KEY, f"nvl(held, 0) + {even_share!r}D AS score", "n_outputs AS n_consumers"
-    )
-
-
-def _score_flows(graph: DatasetGraph, damping: float, n: int) -> DataFrame:
-    """The ``part`` of what a ``node`` holds that goes to a ``taker``, who also gets a fixed ``bonus``.
-
-    Every dataset holds the even share too, so the extra node gives whatever any dataset gives.
-    """
-    givers = graph.nodes.selectExpr("node AS dst", "n_inputs")
-    to_inputs = graph.edges.join(givers, "dst").selectExpr("dst", "src AS taker", f"{damping}D / n_inputs AS part")
-    to_everyone = givers.selectExpr("dst", f"{_EVERYONE}L", f"IF(n_inputs = 0, {damping / n}D, 0)")
-    return (
-        to_inputs.union(to_everyone)
-        .selectExpr(f"explode(array(dst, {_EVERYONE}L)) AS node", "taker", "part")
-        .where(f"part > 0 OR node = {_EVERYONE}")
-        .groupBy("node", "taker")
-        .agg(*exprs("sum(part) AS part", f"IF(taker = {_EVERYONE}, {(1 - damping) / n}D, 0) AS bonus"))
-    )
+    arrivals = _unit_arrivals(graph, damping, iterations)
+    at_sources = arrivals.join(graph.nodes.where("n_inputs = 0"), "node", "left_semi")
+    stranded = dict(at_sources.groupBy("hops").sum("held").collect())
+    latest_first = [1 / n]
+    for _ in range(iterations):
+        returned = sum(share * stranded.get(hops, 0) for hops, share in enumerate(latest_first))
+        latest_first.insert(0, (1 - damping + damping * returned) / n)
+    shares = ", ".join(f"{share!r}D" for share in latest_first)
+    scores = arrivals.groupBy("node").agg(*exprs(f"sum(held * array({shares})[hops]) AS score"))
+    return graph.nodes.join(scores, "node").selectExpr(*KEY, "score", "n_outputs AS n_consumers")
+
+
+def _unit_arrivals(graph: DatasetGraph, damping: float, iterations: int) -> DataFrame:
+    """What a ``node`` has ``held`` after so many ``hops``, if all start with 1 and pass it on to their inputs."""
+    givers = graph.nodes.selectExpr("node AS dst", f"try_divide({damping}D, n_inputs) AS part")
+    flows = materialize(graph.edges.join(givers, "dst").selectExpr("dst AS node", "src", "part"))
+    passes = [graph.nodes.selectExpr("node", "1D AS held", "0 AS hops")]
+    for done in range(0, iterations, _RANK_STEPS_PER_PASS):
+        steps = [passes[-1].where(f"hops = {done}")]
+        for hops in range(done + 1, min(done + _RANK_STEPS_PER_PASS, iterations) + 1):
+            passed_on = join_summary(flows, steps[-1], "node").groupBy(*exprs("src AS node"))
+            steps.append(passed_on.agg(*exprs("sum(held * part) AS held", f"{hops} AS hops")))
+        passes.append(materialize(reduce(DataFrame.union, steps[1:])))
+    return reduce(DataFrame.union, passes)
