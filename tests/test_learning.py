@@ -27,6 +27,8 @@ def test_failures_are_ranked_above_successes(spark, data_dir, tmp_path):
     assert area >= 0.7 and scored.risk.between(0, 1).all()
     report = Warehouse(spark, tmp_path).table("failure_risk_report").read().first()
     assert report.area_under_curve == pytest.approx(area, abs=0.01)
+    # This fit takes about 80 iterations to converge.
+    assert report.n_iterations > 40
 
 
 def test_durations_are_predicted_better_than_by_the_median(spark, data_dir):
@@ -120,3 +122,15 @@ def test_the_edges_of_hidden_plans_are_suggested_back(spark, data_dir, tmp_path)
     nameable = {row for row in lost if not row[1].endswith("_path")}
     assert len(suggested & lost) >= 0.95 * len(suggested)
     assert len(suggested & nameable) >= 0.9 * len(nameable)
+
+
+def test_confidence_alone_decides_whether_a_rare_input_is_suggested(spark, tmp_path):
+    executions = [execution(number, out_table="report") for number in range(31)]
+    nodes = [leaf(number, "rare" if number < 3 else "usual") for number in range(30)]
+    folder = write_estate(tmp_path, executions=executions, plan_nodes=[node | {"parent_id": None} for node in nodes])
+
+    def suggested(min_confidence: float) -> list[tuple]:
+        return rows_of(learning.lost_lineage_suggestions(spark, folder, min_confidence), "input_qn")
+
+    assert suggested(0.5) == [("app.db.usual",)]
+    assert suggested(0.05) == [("app.db.rare",), ("app.db.usual",)]
