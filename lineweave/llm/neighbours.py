@@ -1,7 +1,8 @@
 """Nearest vectors by inner product, from one vantage-point tree per shard of the vectors.
 
 Vectors are dealt into shards and queries into blocks by a hash of their ids, so that copies of one
-vector spread evenly. A task searches one shard for one block, and the shards' best are merged.
+vector spread evenly. The trees are built once, into an ordinary table that can be stored and searched
+again. A task searches one shard for one block, and the shards' best are merged.
 """
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from lineweave.functions import exprs
 from lineweave.llm.batches import flat_values, unroll
 from lineweave.llm.corpus import stage, tuned
-from lineweave.llm.vantage_tree import VantageTree
+from lineweave.llm.vantage_tree import VantageTree, arrange
 from lineweave.plans.joins import shuffle_partitions
 
 RELAXATION = 2.0
@@ -39,22 +40,49 @@ def search(
     hold null or non-finite components, take no part. Of rows that share an id the greatest vector counts.
     Shorter vectors are filled with zeros, an empty table gives no rows, and further columns are ignored.
     """
+    return search_index(stage(build_index(vectors, shard_rows, leaf_rows)), queries, k, relaxation, block_rows)
+
+
+def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS, leaf_rows: int = LEAF_ROWS) -> DataFrame:
+    """Each vector that ``search`` admits, with its ``shard``, its ``place`` in that tree, and the split there."""
+    usable, shards = _usable(vectors), vectors.count() // shard_rows + 1
+
+    def build_tree(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("vec_id")
+        order, vantages, radii = arrange(_matrix(rows), leaf_rows)
+        columns = {name: rows[name].take(order) for name in rows.column_names}
+        return pa.table(columns | {"place": np.arange(len(rows)), "vantage": vantages, "radius": radii})
+
+    embedding = usable.schema["embedding"].dataType.simpleString()
+    return (
+        usable.selectExpr("*", f"pmod(xxhash64(vec_id), {shards}) AS shard")
+        .repartition(shuffle_partitions(usable), "shard")
+        .groupBy("shard")
+        .applyInArrow(
+            build_tree, f"vec_id long, embedding {embedding}, shard long, place long, vantage long, radius double"
+        )
+    )
+
+
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, relaxation: float = RELAXATION, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Like ``search``, in all rows of a stored result of ``build_index``."""
     if relaxation < 1:
         raise ValueError("relaxation must be at least 1")
-    vectors, queries = stage(_usable(vectors)), stage(_usable(queries))
-    shards, blocks = vectors.count() // shard_rows + 1, queries.count() // block_rows + 1
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        everywhere = f"explode(sequence(0L, {n_other - 1})) AS {other}"
-        return rows.selectExpr("*", f"pmod(xxhash64(vec_id), {n_own}) AS {own}", everywhere)
+    queries = stage(_usable(queries))
+    (last_shard,), last_block = index.selectExpr("nvl(max(shard), 0)").first(), queries.count() // block_rows
+    trees = index.selectExpr("*", f"explode(sequence(0L, {last_block})) AS block")
+    probes = queries.selectExpr(
+        "*", f"pmod(xxhash64(vec_id), {last_block + 1}) AS block", f"explode(sequence(0L, {last_shard})) AS shard"
+    )
 
     def search_shard(rows: pa.Table) -> pa.Table:
-        return _search_shard(rows, k, relaxation, leaf_rows)
+        return _search_shard(rows, k, relaxation)
 
     return (
-        dealt(vectors.withColumn("is_query", F.lit(False)), "shard", shards, "block", blocks)
-        .unionByName(dealt(queries.withColumn("is_query", F.lit(True)), "block", blocks, "shard", shards))
-        .repartition(shuffle_partitions(vectors), "shard", "block")
+        trees.unionByName(probes, allowMissingColumns=True)
+        .repartition(shuffle_partitions(index), "shard", "block")
         .groupBy("shard", "block")
         .applyInArrow(search_shard, "query_id long, vec_id long, score double")
         .selectExpr("*", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank")
@@ -80,15 +108,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _search_shard(rows: pa.Table, k: int, relaxation: float, leaf_rows: int) -> pa.Table:
-    ids, is_query = rows["vec_id"].to_numpy(), rows["is_query"].to_numpy()
-    if is_query.all() or not is_query.any():
-        return pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": np.empty(0)})
+def _matrix(rows: pa.Table) -> np.ndarray:
     values, offsets = flat_values(rows["embedding"].combine_chunks())
-    matrix = np.zeros((len(ids), np.diff(offsets).max()))
+    matrix = np.zeros((len(rows), np.diff(offsets).max()))
     matrix[unroll(np.diff(offsets))] = values
+    return matrix
+
 
-    tree = VantageTree(ids[~is_query], matrix[~is_query], leaf_rows)
-    found = tree.search(ids[is_query], matrix[is_query], k, relaxation)
+def _search_shard(rows: pa.Table, k: int, relaxation: float) -> pa.Table:
+    # Queries have no place, so they are sorted behind the points of the tree.
+    rows = rows.sort_by("place")
+    ids, size = rows["vec_id"].to_numpy(), len(rows) - rows["place"].null_count
+    if size in (0, len(rows)):
+        return pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": np.empty(0)})
+    matrix = _matrix(rows)
+    tree = VantageTree(ids[:size], matrix[:size], rows["vantage"][:size].to_numpy(), rows["radius"][:size].to_numpy())
+    found = tree.search(ids[size:], matrix[size:], k, relaxation)
     filled = np.nonzero(found.scores > -np.inf)
-    return pa.table({"query_id": ids[is_query][filled[0]], "vec_id": found.ids[filled], "score": found.scores[filled]})
+    return pa.table({"query_id": ids[size:][filled[0]], "vec_id": found.ids[filled], "score": found.scores[filled]})

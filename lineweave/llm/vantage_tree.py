@@ -4,8 +4,6 @@ Inner products obey no triangle inequality, so the points get one more coordinat
 on a sphere. There, the Euclidean distance from a query falls as the inner product grows.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,13 +14,17 @@ _VANTAGE_CANDIDATES = 8
 _SLACK = 1e-12
 
 
-class _Split(NamedTuple):
-    """The points in ``inner`` are within ``radius`` of ``vantage``; those in ``outer`` are at least that far."""
+class Layout(NamedTuple):
+    """A tree as three columns, so that it can be stored beside its points once they are put in ``order``.
+
+    A subtree is a range of places, and is split before its ``_middle`` one. The points before are within
+    ``radii[middle]`` of the point at place ``vantages[middle]``; the others are at least that far. Places
+    at which no range is split have the vantage -1.
+    """
 
-    vantage: np.ndarray
-    radius: float
-    inner: _Split | np.ndarray
-    outer: _Split | np.ndarray
+    order: np.ndarray
+    vantages: np.ndarray
+    radii: np.ndarray
 
 
 class Found(NamedTuple):
@@ -33,16 +35,30 @@ class Found(NamedTuple):
     compared: np.ndarray
 
 
+def arrange(points: np.ndarray, leaf_size: int) -> Layout:
+    """Halve the rows of ``points`` by their distance from a vantage point until at most ``leaf_size`` are left."""
+    lifted, order = _on_sphere(points), np.arange(len(points))
+    vantages, radii, ranges = np.full(len(points), -1), np.zeros(len(points)), [(0, len(points))]
+    while ranges:
+        start, end = ranges.pop()
+        if end - start > max(leaf_size, 1):
+            rows, middle = order[start:end], _middle(start, end)
+            candidates = rows[:: -(-len(rows) // _VANTAGE_CANDIDATES)]
+            distances = _chord(lifted[candidates] @ lifted[rows].T)
+            best = distances.var(axis=1).argmax()
+            nearest_first = np.argsort(distances[best], kind="stable")
+            vantages[middle], radii[middle] = candidates[best], distances[best, nearest_first[middle - start]]
+            order[start:end] = rows[nearest_first]
+            ranges += [(start, middle), (middle, end)]
+    return Layout(order, np.where(vantages < 0, -1, np.argsort(order)[vantages]), radii)
+
+
 class VantageTree:
-    """The rows of ``points``, halved by their distance from a vantage point until at most ``leaf_size`` are left."""
+    """``points`` and their ``ids`` in the order of a ``Layout``, with its ``vantages`` and ``radii``."""
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int):
-        order = np.argsort(ids)
-        self._ids, self._points, self._leaf_size = ids[order], points[order], leaf_size
-        squares = (self._points**2).sum(axis=1)
-        self._longest = np.sqrt(squares.max())
-        self._lifted = np.column_stack([self._points / self._longest, np.sqrt(1 - squares / squares.max())])
-        self._root = self._build(np.arange(len(ids)))
+    def __init__(self, ids: np.ndarray, points: np.ndarray, vantages: np.ndarray, radii: np.ndarray):
+        self._ids, self._points, self._vantages, self._radii = ids, points, vantages, radii
+        self._longest, self._lifted = np.linalg.norm(points, axis=1).max(), _on_sphere(points)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> Found:
         """The ``k`` best points for each query, leaving out the one with its id; ties go to the smaller id.
@@ -54,20 +70,20 @@ class VantageTree:
         directions, scales = np.pad(queries / lengths[:, None], [(0, 0), (0, 1)]), lengths * self._longest
         found = Found(np.zeros((len(ids), k), np.int64), np.full((len(ids), k), -np.inf), np.zeros(len(ids), np.int64))
 
-        def descend(node: _Split | np.ndarray, rows: np.ndarray, bounds: np.ndarray, widen: bool) -> Iterator[tuple]:
+        def descend(start: int, end: int, rows: np.ndarray, bounds: np.ndarray, widen: bool) -> Iterator[tuple]:
             reach = _chord(found.scores[rows, -1] / scales[rows] - _SLACK) / relaxation if widen else 0
             within = bounds <= reach
-            rows, bounds = rows[within], bounds[within]
-            if not isinstance(node, _Split):
-                yield node, rows[bounds > 0] if widen else rows
+            rows, bounds, middle = rows[within], bounds[within], _middle(start, end)
+            if middle == end or self._vantages[middle] < 0:
+                yield np.arange(start, end), rows[bounds > 0] if widen else rows
             elif len(rows):
-                beyond = _chord(directions[rows] @ node.vantage) - node.radius
-                yield from descend(node.inner, rows, np.maximum(bounds, beyond - _SLACK**0.5), widen)
-                yield from descend(node.outer, rows, np.maximum(bounds, -beyond - _SLACK**0.5), widen)
+                beyond = _chord(directions[rows] @ self._lifted[self._vantages[middle]]) - self._radii[middle]
+                yield from descend(start, middle, rows, np.maximum(bounds, beyond - _SLACK**0.5), widen)
+                yield from descend(middle, end, rows, np.maximum(bounds, -beyond - _SLACK**0.5), widen)
 
         # Each query first visits the leaf that it falls into, which gives the wider search a radius.
         for widen in (False, True):
-            for leaf, rows in descend(self._root, np.arange(len(ids)), np.zeros(len(ids)), widen):
+            for leaf, rows in descend(0, len(self._ids), np.arange(len(ids)), np.zeros(len(ids)), widen):
                 found.compared[rows] += len(leaf)
                 least = found.scores[rows, -1] - _SLACK * scales[rows]
                 pairs = np.nonzero(queries[rows] @ self._points[leaf].T >= least[:, None])
@@ -77,14 +93,14 @@ class VantageTree:
                 _admit(found, rows, self._ids[hits], np.where(ids[rows] == self._ids[hits], -np.inf, scores))
         return found
 
-    def _build(self, rows: np.ndarray) -> _Split | np.ndarray:
-        if len(rows) <= self._leaf_size:
-            return rows
-        candidates = self._lifted[rows[:: -(-len(rows) // _VANTAGE_CANDIDATES)]]
-        distances = _chord(candidates @ self._lifted[rows].T)
-        best = distances.var(axis=1).argmax()
-        inner, outer = np.array_split(np.argsort(distances[best], kind="stable"), 2)
-        return _Split(candidates[best], distances[best, outer[0]], self._build(rows[inner]), self._build(rows[outer]))
+
+def _middle(start: int, end: int) -> int:
+    return (start + end + 1) // 2
+
+
+def _on_sphere(points: np.ndarray) -> np.ndarray:
+    squares = (points**2).sum(axis=1)
+    return np.column_stack([points / np.sqrt(squares.max()), np.sqrt(1 - squares / squares.max())])
 
 
 def _chord(cosines: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lineweave.llm import jobs, neighbours
-from lineweave.llm.vantage_tree import VantageTree
+from lineweave.llm.vantage_tree import VantageTree, arrange
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -25,7 +25,8 @@ def test_factor_one_is_exact_and_larger_factors_compare_less():
     points /= np.linalg.norm(points, axis=1, keepdims=True) * rng.uniform(1, 1.05, (6000, 1))
     ids = np.arange(6000)
     exact = np.reshape([row[2] for row in brute_force(dict(enumerate(points)), ids[:100], 10)], (100, 10))
-    tree = VantageTree(ids, points, leaf_size=neighbours.LEAF_ROWS)
+    order, vantages, radii = arrange(points, neighbours.LEAF_ROWS)
+    tree = VantageTree(ids[order], points[order], vantages, radii)
     factors = 1, neighbours.RELAXATION, 20
     strict, usual, loose = (tree.search(ids[:100], points[:100], 10, factor) for factor in factors)
     assert (strict.ids == exact).all()
@@ -47,6 +48,17 @@ def test_shards_and_blocks_give_the_exact_answer_with_ties_and_odd_vectors(spark
     assert neighbours.recall(found.where("rank > 1"), found) == pytest.approx(6 / 7)
 
 
+def test_a_stored_index_holds_every_vector_and_serves_later_queries(spark, tmp_path):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(400, 4)).tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), SCHEMA)
+    neighbours.build_index(rows, shard_rows=150, leaf_rows=1).repartition(5).write.parquet(str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    assert sorted(row.vec_id for row in index.collect()) == list(vectors)
+    for first, k in [(0, 3), (390, 12)]:
+        found = neighbours.search_index(index, rows.where(f"vec_id BETWEEN {first} AND {first + 9}"), k, relaxation=1)
+        assert sorted(found.collect()) == brute_force(vectors, range(first, first + 10), k)
+
+
 def test_few_or_no_candidates(spark):
     rows = spark.createDataFrame([(0, [1.0]), (1, [-2.0])], SCHEMA)
     assert sorted(neighbours.search(rows, rows, 20).collect()) == [(0, 1, 1, -2.0), (1, 1, 0, -2.0)]
