@@ -6,7 +6,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.llm import bpe, html_extraction, minhash, neighbours, packing, repeats, toxicity
+from lineweave.llm import bpe, chat, html_extraction, minhash, neighbours, packing, repeats, simhash, toxicity
+from lineweave.llm.corpus import stage
 from lineweave.llm.factorization import FactorizationMachine
 from lineweave.llm.token_store import TokenStore
 from lineweave.llm.vocabulary import Vocabulary, id_bytes
@@ -91,3 +92,16 @@ def token_files(
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """The group of near duplicates of every document, and whether it is the one to keep."""
     return minhash.near_duplicates(read_table(spark, input_dir, "documents"))
+
+
+def fingerprint_classes(spark: SparkSession, input_dir: str, radius: int = simhash.RADIUS) -> DataFrame:
+    """The fingerprint of every document, and the class of those linked by differing in at most ``radius`` bits."""
+    return simhash.near_classes(stage(simhash.fingerprints(read_table(spark, input_dir, "documents"))), radius)
+
+
+def formatted_conversations(spark: SparkSession, input_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every conversation as templated text with its loss mask, from the turns' ``parts`` or else their ``text``."""
+    turns = read_table(spark, input_dir, "conversations")
+    has_parts = dict(turns.dtypes).get("parts", "").startswith("array<struct")
+    turns = turns if has_parts else chat.with_text_parts(turns)
+    return chat.join_turns(chat.format_turns(turns, Vocabulary.load(tokenizer)))
