@@ -67,7 +67,7 @@ def _neighbour(value: str, shift: str, nearest: str) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ascending ``order`` within each ``key``. Key columns must not be null."""
+    """Rows in ascending ``order`` within each ``key``, in which null is a value like any other."""
 
     key: Sequence[str]
     order: Sequence[str]
@@ -134,8 +134,10 @@ class Timeline:
             summaries.append(f"{scan.slice_summary.format(value=scan.value, order=order)} AS {name}")
             carries.append(f"{scan.across_slices.format(value=name, window=over_slices)} AS _{name}")
             results.append(f"{scan.combined.format(own=name, carried='_' + name)} AS {name}")
-        carried = rows.groupBy(*slice_key).agg(*exprs(*summaries)).selectExpr(*slice_key, *carries)
-        scanned = self._scan_within(rows, slice_key, scans).join(carried, slice_key)
+        # Structs are equal also where both hold a null.
+        place = f"struct({', '.join(slice_key)}) AS _slice_key"
+        carried = rows.groupBy(*slice_key).agg(*exprs(*summaries)).selectExpr(place, *carries)
+        scanned = self._scan_within(rows.selectExpr("*", place), ["_slice_key"], scans).join(carried, "_slice_key")
         return scanned.selectExpr(*rows.columns, *results)
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from lineweave.plans import staging
 from lineweave.plans.joins import explode_range, join_summary
-from lineweave.plans.timeline import HOT_KEY_SETTING, Timeline, following, numbered, previous, running_count
+from lineweave.plans.timeline import HOT_KEY_SETTING, Timeline, following, numbered, previous, running_count, running_sum
 from lineweave.session import apply_defaults
 from tests.compare import rows_of
 from tests.estate import frame
@@ -31,6 +31,12 @@ def test_scans_match_a_walk_through_each_key(spark, either_slicing):
     assert rows_of(scanned.rows) == expected
 
 
+def test_a_null_key_is_summed_like_any_other(spark, either_slicing):
+    rows = spark.range(200).selectExpr("nullif(id % 2, 0) AS k", "id")
+    totals = Timeline.of(rows, ["k"], ["id"]).scan(total=running_sum("id")).rows
+    assert rows_of(totals, "id", "total") == [(n, sum(range(n % 2, n + 1, 2))) for n in range(200)]
+
+
 def test_a_hot_key_is_spread_evenly_even_if_all_its_times_are_equal(spark):
     session = spark.newSession()
     session.conf.set(HOT_KEY_SETTING, "100")
