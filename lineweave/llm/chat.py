@@ -90,8 +90,8 @@ def join_turns(formatted_turns: DataFrame, segment_chars: int = SEGMENT_CHARS) -
     Turns are in the order of ``turn``, nulls last, and tied ones in that of their formatted text.
     Repeated rows are repeated turns, rows without a ``conv_id`` form one conversation, and no rows give none.
     """
-    keyed = stage(formatted_turns).selectExpr("*", "struct(conv_id) AS conversation", "turn IS NULL AS is_unnumbered")
-    timeline = Timeline.of(keyed, ["conversation"], ["is_unnumbered", "turn", "formatted"])
+    turns = stage(formatted_turns).selectExpr("*", "turn IS NULL AS is_unnumbered")
+    timeline = Timeline.of(turns, ["conv_id"], ["is_unnumbered", "turn", "formatted"])
     placed = timeline.scan(reached=running_sum("char_length(formatted)")).rows
     gathered = "sort_array(collect_list(struct(base, formatted, loss_spans, attachments))) AS turns"
 
@@ -101,10 +101,10 @@ def join_turns(formatted_turns: DataFrame, segment_chars: int = SEGMENT_CHARS) -
 
     return (
         placed.selectExpr("*", "reached - char_length(formatted) AS base")
-        .groupBy(*exprs("conversation", f"base DIV {segment_chars} AS segment"))
+        .groupBy(*exprs("conv_id", f"base DIV {segment_chars} AS segment"))
         .agg(*exprs("min(base) AS offset", "count(*) AS n_turns", gathered, "sum(n_tokens) AS n_tokens"))
         .selectExpr(
-            "conversation.conv_id",
+            "conv_id",
             "offset",
             "n_turns",
             "array_join(turns.formatted, '') AS formatted",
