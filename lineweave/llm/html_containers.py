@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from lineweave.llm.html_outline import Element, Outline, is_paragraph
+from lineweave.llm.html_outline import HEADINGS, Element, Outline, is_paragraph
 
 # A container earns this share of the score of a container within it, so the tightest wrapper wins.
 _DECAY = 0.7
@@ -23,6 +23,7 @@ class _Content:
     link_chars: int
     headline_chars: int
     holds_main: bool
+    holds_heading: bool = False
     score: float = 0
 
     @property
@@ -46,6 +47,14 @@ def path_to(element: Element, loose: bool) -> list[str]:
     return steps[::-1]
 
 
+def _heads_article(element: Element, content: _Content, around: _Content) -> bool:
+    """Whether what looks like furniture is a header of the article, or the only holder of its headline."""
+    if element.is_article_header and content.holds_heading:
+        return True
+    is_own = element.tag == "header" or content.headline_chars == around.headline_chars
+    return content.headline_chars > 0 and is_own and element.parent.tag in ("article", "main")
+
+
 class Page:
     """A page whose containers are scored by the text outside links and furniture that they hold."""
 
@@ -97,7 +106,7 @@ class Page:
         for element in reversed(self._outline.elements):
             headline_chars = element.chars - element.link_chars if element.tag == "h1" else 0
             content = _Content(element.chars, element.link_chars, headline_chars, element.tag == "main")
-            content.score = content.prose
+            content.holds_heading, content.score = element.tag in HEADINGS, content.prose
             for child in element.children:
                 if with_furniture or not child.is_furniture:
                     part = contents[child]
@@ -105,6 +114,7 @@ class Page:
                     content.link_chars += part.link_chars
                     content.headline_chars += part.headline_chars
                     content.holds_main |= part.holds_main
+                    content.holds_heading |= part.holds_heading
                     content.score += part.score * (1 if is_paragraph(child) else _DECAY)
             contents[element] = content
         return contents
@@ -117,7 +127,7 @@ class Page:
             if element.is_furniture:
                 is_page_form = element.tag == "form" and content.prose >= max(_WHOLE_PAGE_FORM_CHARS, 0.9 * page_prose)
                 has_body = content.headline_chars and 2 * (content.prose - content.headline_chars) > page_prose
-                is_heading = content.headline_chars and element.parent.tag in ("article", "main")
+                is_heading = _heads_article(element, content, contents[element.parent])
                 element.is_furniture = not (content.holds_main or is_page_form or has_body or is_heading)
             elif element.tag in ("ul", "ol", "div", "section") and not content.headline_chars:
                 is_list = all(is_paragraph(child) or child.tag in ("ul", "ol") for child in element.children)

@@ -9,7 +9,8 @@ from html import unescape
 
 # HTML elements by how they shape the text. Any other element is inline.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 pre li dt dd caption figcaption address summary".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = HEADINGS | set("p pre li dt dd caption figcaption address summary".split())
 _BLOCKS = _PARAGRAPHS | set(
     """html body main article section div center header footer nav aside form fieldset dialog menu details
     blockquote figure hgroup ul ol dl table thead tbody tfoot tr td th br hr""".split()
@@ -20,16 +21,18 @@ _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th tr", "th": "
 _UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer header masthead menu nav navbar navigation newsletter notice
-    pagination popup promo related replies reply search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs
+    comment commentlist comments complementary consent contentinfo cookie cookies dialog footer header masthead menu
+    nav navbar navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Class words by which a header belongs to the article and not to the site.
+_ARTICLE_WORDS = set("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:
-        !--.*?(?:-->|\Z)
-        | (?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+        !--(?:-?>|.*?(?:--!?>|\Z))
+        | (?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
         | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
         | [!?][^>]*+>?
     )""",
@@ -50,6 +53,7 @@ class Element:
     classes: tuple[str, ...] = ()
     id: str = ""
     is_furniture: bool = False
+    is_article_header: bool = False
     is_unseen: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -89,12 +93,15 @@ class Outline:
                 self._end(self._container.tag)
         elif tag == "a":
             self._end(tag)
-        if tag in _VOID or tag in ("html", "head", "body") or (rest.endswith("/") and not is_block and tag != "a"):
+        if tag in _VOID or tag in ("html", "head", "body") or (not is_block and tag != "a" and _closes_itself(rest)):
             return
 
-        element = Element(tag, is_furniture=tag in _FURNITURE, is_unseen=tag in _UNSEEN or self._open[-1].is_unseen)
-        if rest:
-            _read_attributes(element, rest)
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+        # The target of a jump is no link, and is often left open.
+        if tag == "a" and "href" not in attributes and ("name" in attributes or "id" in attributes):
+            return
+        element = _element(tag, attributes, in_article=self._open_tags["article"] > 0)
+        element.is_unseen |= self._open[-1].is_unseen
         if is_block:
             element.parent, self._container = self._container, element
             element.parent.children.append(element)
@@ -107,6 +114,9 @@ class Outline:
     def _end(self, tag: str) -> None:
         """Close the innermost open element of that kind, if there is one, and all that are open within it."""
         still_open = self._open_tags[tag] - 1
+        # Browsers break the line at these end tags even if they close nothing.
+        if still_open < 0 and tag in ("p", "br") and not self._open[-1].is_unseen:
+            self._end_block()
         while self._open_tags[tag] > still_open >= 0:
             if self._open[-1] is self._container:
                 if tag not in _BLOCKS:
@@ -135,11 +145,23 @@ def is_paragraph(element: Element) -> bool:
     return element.tag in _PARAGRAPHS or (element.tag == "div" and element.n_blocks == 1 and not element.children)
 
 
-def _read_attributes(element: Element, rest: str) -> None:
-    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+def _closes_itself(rest: str) -> bool:
+    """Whether a start tag ends in a slash that isn't part of an unquoted value."""
+    return rest.endswith("/") and not any(value.endswith("/") for _, value in _ATTRIBUTE.findall(rest)[-1:])
+
+
+def _element(tag: str, attributes: dict[str, str], in_article: bool) -> Element:
+    element = Element(tag, is_furniture=tag in _FURNITURE, is_unseen=tag in _UNSEEN)
+    if not attributes and not element.is_furniture:
+        return element
     element.classes, element.id = tuple(attributes.get("class", "").split()), attributes.get("id", "")
     # Subjects of a post and anchors of headings are free words, and say nothing about the element's part in the page.
     names = [name for name in element.classes if not name.startswith(("tag-", "category-", "has-", "with-", "no-"))]
     names += [attributes.get("role", ""), "" if element.tag in _PARAGRAPHS else element.id]
-    element.is_furniture |= any(word.lower() in _FURNITURE_WORDS for word in _WORD.findall(" ".join(names)))
+    # One digit numbers a name, as in sidebar2; more are likely part of a hash.
+    words = {(word[:-1] if word[-1].isdigit() else word).lower() for word in _WORD.findall(" ".join(names))}
+    signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
+    element.is_furniture = bool(signs)
+    element.is_article_header = signs == {"header"} and (in_article or bool(words & _ARTICLE_WORDS))
     element.is_unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    return element

@@ -41,6 +41,44 @@ def test_a_page_on_its_own(html, text):
     assert on_its_own(html) == text
 
 
+@pytest.mark.parametrize("lead", ["<a name=top>", "<a id='top'/>", "<!-->", "<!-- x --!>", "<script>x</script y>"])
+def test_sloppy_markup_does_not_swallow_the_article_after_it(lead):
+    assert on_its_own(f"{lead}<article><p>{BODY}<p>{OTHER}</article><!-- end -->") == f"{BODY}\n{OTHER}"
+
+
+def test_stray_end_tags_break_the_line():
+    assert on_its_own("<article>one</p>two</br>three</article>") == "one\ntwo\nthree"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<header><h1>Site</h1></header><article><header><h2>Title</h2></header><p>{BODY}</article>",
+        f"<article><section><header><h3>Title</h3></header><p>{BODY}</section></article>",
+        f"<article><h2 class=section-header>Title</h2><p>{BODY}</article>",
+        f"<div class=post><div class=post-header><h1>Title</h1></div><div><p>{BODY}</div></div><footer>x</footer>",
+    ],
+    ids=range(4),
+)
+def test_the_headers_of_an_article_are_part_of_it(html):
+    assert on_its_own(html) == f"Title\n{BODY}"
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<div role=alert>We use cookies</div>",
+        "<div class=ad1>buy</div><div id=sidebar2>more</div>",
+        "<ol class=commentlist><li>agreed</ol>",
+        "<section id=comments><h1>Comments</h1><p>agreed</section>",
+        "<h3 class=comments-header>Two replies</h3>",
+        "<span hidden data-path=/a/>unseen</span>",
+    ],
+)
+def test_furniture_within_an_article_is_left_out(furniture):
+    assert on_its_own(f"<article class=css-ad93f><h1>Title</h1><p>{BODY}</p>{furniture}</article>") == f"Title\n{BODY}"
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_lines(pieces):
