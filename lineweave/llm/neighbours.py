@@ -33,8 +33,9 @@ def search(
 ) -> DataFrame:
     """For each ``query_id``, the ``k`` best ``vec_id`` other than its own, with ``rank`` from 1 and exact ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. Pruning assumes that a subtree is ``relaxation`` times
-    as far as the triangle inequality proves: 1 gives the exact answer, and more trades recall for time.
+    Both tables have ``vec_id`` and ``embedding``. Pruning assumes that a subtree's directions are ``relaxation``
+    times as far as the triangle inequality proves: 1 gives the exact answer, and more trades recall for time.
+    Differences in length are never relaxed.
 
     Equal scores go to the smaller id. Rows without an id, and vectors that are null, empty or zero or
     hold null or non-finite components, take no part. Of rows that share an id the greatest vector counts.

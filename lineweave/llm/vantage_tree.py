@@ -58,20 +58,21 @@ class VantageTree:
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, vantages: np.ndarray, radii: np.ndarray):
         self._ids, self._points, self._vantages, self._radii = ids, points, vantages, radii
-        self._longest, self._lifted = np.linalg.norm(points, axis=1).max(), _on_sphere(points)
+        lengths = np.linalg.norm(points, axis=1)
+        self._shortest, self._longest, self._lifted = lengths.min(), lengths.max(), _on_sphere(points)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> Found:
         """The ``k`` best points for each query, leaving out the one with its id; ties go to the smaller id.
 
-        A subtree is skipped if the triangle inequality shows that none of its points is ``relaxation``
-        times nearer than the last of those found so far. With 1, the search is exact.
+        A subtree is skipped if the triangle inequality shows that none of its points would beat the last of
+        those found so far with a direction ``relaxation`` times as far from the query's. With 1, the search is exact.
         """
         lengths = np.linalg.norm(queries, axis=1)
         directions, scales = np.pad(queries / lengths[:, None], [(0, 0), (0, 1)]), lengths * self._longest
         found = Found(np.zeros((len(ids), k), np.int64), np.full((len(ids), k), -np.inf), np.zeros(len(ids), np.int64))
 
         def descend(start: int, end: int, rows: np.ndarray, bounds: np.ndarray, widen: bool) -> Iterator[tuple]:
-            reach = _chord(found.scores[rows, -1] / scales[rows] - _SLACK) / relaxation if widen else 0
+            reach = self._reach(found.scores[rows, -1] / scales[rows], relaxation) if widen else 0
             within = bounds <= reach
             rows, bounds, middle = rows[within], bounds[within], _middle(start, end)
             if middle == end or self._vantages[middle] < 0:
@@ -93,6 +94,15 @@ class VantageTree:
                 _admit(found, rows, self._ids[hits], np.where(ids[rows] == self._ids[hits], -np.inf, scores))
         return found
 
+    def _reach(self, cosines: np.ndarray, relaxation: float) -> np.ndarray:
+        """How far to search on the sphere around queries whose last points lie at ``cosines``.
+
+        A short point is far from every query, whatever its direction. That part of a distance is never
+        relaxed, or a single long point would put all the others out of reach.
+        """
+        aligned = np.maximum(cosines, self._shortest / self._longest)
+        return _chord(aligned - (aligned - cosines) / relaxation**2 - _SLACK)
+
 
 def _middle(start: int, end: int) -> int:
     return (start + end + 1) // 2

@@ -34,6 +34,20 @@ def test_factor_one_is_exact_and_larger_factors_compare_less():
     assert loose.compared.sum() < usual.compared.sum() < strict.compared.sum() < 0.7 * 100 * 6000
 
 
+@pytest.mark.parametrize("dimensions", [8, 64])
+@pytest.mark.parametrize("spread, outlier", [(0, 2.5), (0, 1000), (0.5, 1), (1.5, 1)])
+def test_the_usual_factor_finds_the_neighbours_among_unequal_lengths(dimensions, spread, outlier):
+    rng, ids = np.random.default_rng(3), np.arange(4000)
+    points = rng.normal(size=(4000, dimensions))
+    points *= rng.lognormal(0, spread, (4000, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
+    points[-1] *= outlier
+    exact = np.reshape([row[2] for row in brute_force(dict(enumerate(points)), ids[:50], 20)], (50, 20))
+    order, vantages, radii = arrange(points, neighbours.LEAF_ROWS)
+    tree = VantageTree(ids[order], points[order], vantages, radii)
+    found = tree.search(ids[:50], points[:50], 20, neighbours.RELAXATION)
+    assert np.mean([np.isin(wanted, got) for wanted, got in zip(exact, found.ids)]) > 0.95
+
+
 def test_shards_and_blocks_give_the_exact_answer_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = {number: (rng.normal(size=3) * rng.uniform(0.1, 5)).tolist() for number in range(-100, 200)}
