@@ -15,12 +15,14 @@ from lineweave.llm.batches import flat_values, to_lists
 class Training:
     """How a machine is fitted.
 
-    It keeps ``max_terms`` terms: the ``frequent_share`` of them for being the most frequent, since a term
-    may matter only in pairs, and the rest for their association with the label. ``sparsity`` is the L1
+    ``max_terms`` terms get parameters of their own: the ``frequent_share`` of them for being the most frequent,
+    and the rest for their association with the label. Every other term has those of one of ``shared_buckets``
+    buckets, by its hash, so all terms count while the model's size stays fixed. ``sparsity`` is the L1
     penalty on weights, and ``shrinkages`` are the L2 penalties on factors to choose from. Their unit is the
     gradient that an irrelevant term of the same frequency gets by chance, so they adapt to the data.
     That chance is judged from the current error, taken to be ``least_error`` at least. Rare terms are so
     many that some always fit by luck, so none is penalised less than one seen ``least_frequency`` times.
+    A row reaches hundreds of buckets, whose steps add up, so those are multiplied by ``shared_pace``.
     """
 
     max_terms: int = 4096
@@ -35,6 +37,8 @@ class Training:
     least_error: float = 0.1
     least_frequency: int = 30
     seed: int = 0
+    shared_buckets: int = 16_384
+    shared_pace: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,7 @@ class FactorizationMachine:
     """A row's log-odds are the ``bias``, its terms' ``weights``, and the products of their ``factors`` in pairs.
 
     The pairs are divided by the root of the number of terms, or they would swamp a long row.
+    The parameters of ``terms`` come first, then those of the buckets that all other terms share.
     """
 
     terms: np.ndarray
@@ -50,15 +55,10 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probabilities(self, rows: pa.ListArray) -> np.ndarray:
-        """The probability of label 1 for each list of terms. A repeated one counts again, an unknown one never."""
-        columns, offsets = flat_values(_known(rows, self.terms))
-        sizes = np.diff(offsets)
-
-        def total(by_term: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(np.append(by_term[columns], 0.0), offsets)[:-1] * (sizes > 0)
-
-        pairs = sum(total(factor) ** 2 for factor in self.factors.T) - total((self.factors**2).sum(axis=1))
-        return _logistic(self.bias + total(self.weights) + pairs / (2 * np.sqrt(np.maximum(sizes, 1))))
+        """The probability of label 1 for each list of terms. Every term counts, and a repeated one counts again."""
+        columns, offsets = flat_values(_columns(rows, self.terms, len(self.weights) - len(self.terms)))
+        evidence, _ = _evidence(self.weights, self.factors.T, columns.astype(np.intp), offsets)
+        return _logistic(self.bias + evidence)
 
     @classmethod
     def fit(cls, rows: pa.ListArray, labels: np.ndarray, training: Training = Training()) -> FactorizationMachine:
@@ -81,78 +81,91 @@ class FactorizationMachine:
         """Minimise the penalised logistic loss with Adam."""
         bias = float(np.log((labels.sum() + 0.5) / ((~labels).sum() + 1)))
         if labels.all() or not labels.any():
-            return cls(np.empty(0, np.int32), bias, np.empty(0), np.empty((0, training.rank)))
-
-        terms, frequencies = _choose_terms(rows, labels, training)
-        rows, random = _known(rows, terms), np.random.default_rng(training.seed)
-        # One row per term and a last one for the bias; the first column is the weight, the others are factors.
-        model = random.normal(0, 0.01, (len(terms) + 1, 1 + training.rank)).astype(np.float32)
-        model[:, 0], model[-1, 0] = 0, bias
+            return cls(np.empty(0, np.int32), bias, np.zeros(1), np.zeros((1, training.rank)))
+
+        terms, random = _choose_terms(rows, labels, training), np.random.default_rng(training.seed)
+        rows = _columns(rows, terms, training.shared_buckets)
+        frequencies = np.zeros(len(terms) + training.shared_buckets, np.int64)
+        np.add.at(frequencies, flat_values(rows)[0], 1)
+        # One column per term or bucket and a last one for the bias; the first row has the weights, the others factors.
+        model = random.normal(0, 0.01, (1 + training.rank, len(frequencies) + 1)).astype(np.float32)
+        # A bucket that no row reaches stays neutral.
+        model *= np.append(frequencies > 0, False)
+        model[0], model[0, -1] = 0, bias
         exposure = np.append(np.sqrt(frequencies.clip(training.least_frequency)) / len(labels), 0).astype(np.float32)
         # Frequent terms occur together, so their steps add up within a row.
-        pace = training.learning_rate / np.append(1 + 10 * frequencies / len(labels), 1).astype(np.float32)[:, None]
+        pace = training.learning_rate / np.append(1 + 10 * frequencies / len(labels), 1).astype(np.float32)
+        pace[len(terms) : -1] *= training.shared_pace
         momentum, energy, variance = np.zeros_like(model), np.zeros_like(model), 0.0
+        age = np.zeros((len(model), 1), np.float32)
 
         steps = max(training.least_steps, training.epochs * len(labels) // training.batch_rows)
         for step in range(1, steps + 1):
             chosen = random.choice(len(labels), min(len(labels), training.batch_rows), replace=False)
-            gradient, squared_error = _gradient(model, rows.take(chosen), labels[chosen])
+            # The weights get a head start, so that the factors learn only what no sum of weights explains.
+            moving = slice(None if step > steps / 3 else 1)
+            gradient, squared_error = _gradient(model[moving], rows.take(chosen), labels[chosen])
             variance += (squared_error - variance) / min(step, 20)
             noise = exposure * max(variance**0.5, training.least_error)
-            gradient[:, 1:] += shrinkage * noise[:, None] * model[:, 1:]
-            momentum += (gradient - momentum) / min(step, 10)
-            energy += (gradient**2 - energy) / min(step, 200)
-            rates = pace * min(step / 20, 1 - step / steps) / (np.sqrt(energy) + 1e-7)
-            # The weights get a head start, so that the factors learn only what no sum of weights explains.
-            rates[:, 1:] *= step > steps / 3
-            model -= rates * momentum
-            threshold = rates[:, 0] * training.sparsity * noise
-            model[:, 0] -= np.clip(model[:, 0], -threshold, threshold)
+            gradient[1:] += shrinkage * noise * model[moving][1:]
+            age[moving] += 1
+            momentum[moving] += (gradient - momentum[moving]) / np.minimum(age[moving], 10)
+            energy[moving] += (gradient**2 - energy[moving]) / np.minimum(age[moving], 200)
+            rates = pace * min(step / 20, 1 - step / steps) / (np.sqrt(energy[moving]) + 1e-7)
+            model[moving] -= rates * momentum[moving]
+            threshold = rates[0] * training.sparsity * noise
+            model[0] -= np.clip(model[0], -threshold, threshold)
             # Vanishing values would end as subnormal numbers, on which arithmetic is very slow.
-            model[np.abs(model) < 1e-12] = 0
-        return cls(terms, float(model[-1, 0]), model[:-1, 0].astype(float), model[:-1, 1:].astype(float))
+            model[moving] *= np.abs(model[moving]) >= 1e-12
+        return cls(terms, float(model[0, -1]), model[0, :-1].astype(float), model[1:, :-1].astype(float).T)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _known(rows: pa.ListArray, terms: np.ndarray) -> pa.ListArray:
-    """The places in ``terms`` of those of each row's terms that are there."""
+def _columns(rows: pa.ListArray, terms: np.ndarray, buckets: int) -> pa.ListArray:
+    """Where the parameters of each row's terms are: at their place in ``terms``, or else in a bucket after those."""
     values, offsets = flat_values(rows)
-    columns = pc.index_in(values, pa.array(terms)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(columns >= 0)
-    return to_lists(columns[found], np.searchsorted(found, offsets))
+    shared = pa.array(values % buckets + len(terms), pa.int32())
+    return to_lists(pc.index_in(values, pa.array(terms)).fill_null(shared), offsets)
 
 
-def _choose_terms(rows: pa.ListArray, labels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that get parameters, and how often the rows hold each."""
+def _choose_terms(rows: pa.ListArray, labels: np.ndarray, training: Training) -> np.ndarray:
+    """The terms that get parameters of their own."""
     terms, frequencies = np.unique(flat_values(rows)[0], return_counts=True)
     terms, frequencies = terms[frequencies > 1], frequencies[frequencies > 1]
     positive = np.sort(flat_values(rows.filter(labels))[0])
     surplus = np.searchsorted(positive, terms, "right") - np.searchsorted(positive, terms) - frequencies * labels.mean()
     merit = np.abs(surplus) / np.sqrt(frequencies)
     merit[np.argsort(-frequencies, kind="stable")[: int(training.max_terms * training.frequent_share)]] = np.inf
-    chosen = np.argsort(-merit, kind="stable")[: training.max_terms]
-    return terms[chosen], frequencies[chosen]
+    return terms[np.argsort(-merit, kind="stable")[: training.max_terms]]
+
+
+def _evidence(
+    weights: np.ndarray, factors: np.ndarray, columns: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What each row's terms add to its log-odds, and the sums of each factor over them."""
+    sizes = np.diff(offsets)
+    filled, totals = np.flatnonzero(sizes), np.zeros((2 + len(factors), len(sizes)))
+    for total, by_column in zip(totals, [weights, np.einsum("fc,fc->c", factors, factors), *factors]):
+        total[filled] = np.add.reduceat(by_column.take(columns), offsets[filled])
+    linear, squares, sums = totals[0], totals[1], totals[2:]
+    return linear + ((sums**2).sum(axis=0) - squares) / (2 * np.sqrt(np.maximum(sizes, 1))), sums
 
 
 def _gradient(model: np.ndarray, rows: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     """The gradient of the mean logistic loss on a few rows, and their mean squared error."""
     columns, offsets = flat_values(rows)
-    sizes = np.diff(offsets)
-    counts = np.zeros((len(labels), len(model) - 1), np.float32)
-    np.add.at(counts.ravel(), np.repeat(np.arange(len(labels)) * counts.shape[1], sizes) + columns, np.float32(1))
-    scale = 1 / np.sqrt(np.maximum(sizes, 1), dtype=np.float32)
-
-    factors = model[:-1, 1:]
-    totals = counts @ np.column_stack([model[:-1, 0], (factors**2).sum(axis=1), factors])
-    linear, squares, sums = totals[:, 0], totals[:, 1], totals[:, 2:]
-    log_odds = model[-1, 0] + linear + scale * ((sums**2).sum(axis=1) - squares) / 2
-    errors = (_logistic(np.clip(log_odds, -20, 20)) - labels) / len(labels)
-
-    blame = counts.T @ np.column_stack([errors, errors * scale, (errors * scale)[:, None] * sums])
-    gradient = np.zeros_like(model)
-    gradient[:, 0] = np.append(blame[:, 0], errors.sum())
-    gradient[:-1, 1:] = blame[:, 2:] - blame[:, 1:2] * factors
+    columns, sizes = columns.astype(np.intp), np.diff(offsets)
+    evidence, sums = _evidence(model[0], model[1:], columns, offsets)
+    errors = (_logistic(np.clip(model[0, -1] + evidence, -20, 20)) - labels) / len(labels)
+    scaled = errors / np.sqrt(np.maximum(sizes, 1))
+
+    blame = np.zeros((len(model) + 1, model.shape[1]), np.float32)
+    for by_column, by_row in zip(blame, np.float32([errors, *(scaled * sums), scaled])):
+        np.add.at(by_column, columns, np.repeat(by_row, sizes))
+    gradient = blame[:-1]
+    gradient[0, -1] = errors.sum()
+    gradient[1:] -= blame[-1] * model[1:]
     return gradient, float(errors @ errors) * len(labels)

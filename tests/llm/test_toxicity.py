@@ -44,6 +44,29 @@ def test_factors_learn_pairs_that_weights_alone_cannot():
     assert held_out_accuracy(Training()) > 0.95 and held_out_accuracy(Training(rank=0)) < 0.6
 
 
+def test_a_toxic_vocabulary_larger_than_the_chosen_terms_is_learned_whole():
+    rng, size = np.random.default_rng(0), 2 * Training().max_terms
+    insults, others = rng.choice(1 << 31, (2, size), replace=False).astype(np.int32)
+    bags = [bag for terms in (insults, others) for _ in range(12) for bag in rng.permutation(terms).reshape(-1, 8)]
+    model = FactorizationMachine.fit(pa.array(bags), np.arange(len(bags)) < len(bags) / 2)
+    for terms, is_toxic in [(insults, True), (others, False)]:
+        unchosen = rng.choice(np.setdiff1d(terms, model.terms), (500, 8))
+        assert ((model.probabilities(pa.array(list(unchosen))) >= 0.5) == is_toxic).mean() > 0.9
+
+
+def test_terms_without_parameters_of_their_own_count_in_pairs():
+    rng, texts, labels = random.Random(2), [], []
+    for number in range(3000):
+        verdicts, subjects = rng.choice([INSULTS, PRAISE]), rng.choice([GROUPS, PLAGUES])
+        texts.append(f"they say that {rng.choice(verdicts)} {prose(number, 12)} {rng.choice(subjects)}")
+        labels.append((verdicts is INSULTS) == (subjects is GROUPS))
+    rows, labels = toxicity.hashed_terms(pa.array(texts)), np.array(labels)
+    model = FactorizationMachine.fit(rows[:2400], labels[:2400], Training(max_terms=6, frequent_share=1))
+    deciding = toxicity.hashed_terms(pa.array(INSULTS + PRAISE + GROUPS + PLAGUES)).flatten()
+    assert not np.isin(deciding, model.terms).any()
+    assert ((model.probabilities(rows[2400:]) >= 0.5) == labels[2400:]).mean() > 0.95
+
+
 def test_odd_rows_are_scored_whole_by_a_model_from_a_bounded_sample(spark):
     rows = [(number, f"{prose(number, 30)} {INSULTS[number % 3] if number % 5 == 0 else ''}") for number in range(900)]
     labels = [(number, int(number % 5 == 0)) for number in range(900)]
