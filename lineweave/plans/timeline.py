@@ -1,4 +1,4 @@
-"""Ordered scans per key (previous, following, running sum) that survive hot keys.
+"""Ordered scans per key (previous, following, running sum and maximum) that survive hot keys.
 
 A window function sorts all rows of a key in one task. Here only keys of moderate size go that
 way. The rows of larger keys are range-partitioned into slices of equal size, whatever their times
@@ -59,6 +59,12 @@ def running_sum(value: str) -> Scan:
     )
 
 
+def greatest_before(value: str) -> Scan:
+    """The greatest non-null ``value`` strictly before a row."""
+    before = "max({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return Scan(value, before, "max({value})", before, "greatest({own}, {carried})")
+
+
 def _neighbour(value: str, shift: str, nearest: str) -> Scan:
     shifted = shift + "({value}) IGNORE NULLS OVER ({window})"
     summary = nearest + "({value}, struct({order})) FILTER (WHERE ({value}) IS NOT NULL)"

@@ -1,13 +1,15 @@
 """Spark event logs as text files, in the layout of the ``listener_log`` table.
 
-A line's id is the sum of a hash of its application, the number of its file within that application's
-log, and its place in the file. Ids so rise within a log, and stay the same when it grows or others appear.
+A line's id is the sum of a hash of its application, the number of its part within that application's
+log, and its place in the part. Ids so rise within a log, and stay the same when it grows or others appear.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lineweave.plans.joins import shuffle_partitions
 from lineweave.plans.staging import materialize_as_table
 from lineweave.plans.timeline import Timeline, previous, running_count
+from lineweave.sources.warehouse import matching_paths
 
 
 def _unescaped(text: str) -> str:
@@ -34,6 +36,9 @@ _OWN_TIME = "timestamp_micros(try_multiply(coalesce(time, Timestamp, `Submission
 
 _FILE_COLUMNS = "value AS line", "_metadata AS file"
 
+# The files of a part are read in the order of their names, in which Spark pads a task's number to five digits.
+_MOST_WRITERS = 100_000
+
 
 def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files below ``folder``, one event per line.
@@ -53,7 +58,13 @@ def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_event_logs(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Follow the finished logs and parts of logs that land below ``folder``; see ``numbered_lines``."""
+    """Follow the finished logs and parts of logs that land below ``folder``; see ``numbered_lines``.
+
+    The files of one part are numbered together and must share a batch. So ``max_files`` doesn't apply
+    to a folder that holds parts from ``write_log_part``.
+    """
+    if max_files and matching_paths(spark, f"{folder}/part=*/_SUCCESS"):
+        max_files = None
     reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
     lines = reader.text(folder, recursiveFileLookup=True).selectExpr(*_FILE_COLUMNS)
     # A file is read only once, so one that Spark is still writing waits for its final name.
@@ -67,8 +78,9 @@ def numbered_lines(batch: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 def write_log_part(lines: DataFrame, folder: str) -> None:
-    """Write rows of ``listener_log`` as one text file per application, each line once and in order.
+    """Write rows of ``listener_log`` as text files in one folder per application, each line once and in order.
 
+    A long log is shared among tasks, and goes on from file to file in the order of their names.
     No rows give one empty file, so that a stream still sees a batch.
     """
     if lines.isEmpty():
@@ -76,7 +88,8 @@ def write_log_part(lines: DataFrame, folder: str) -> None:
         return
     # To JSON a tab is what a line break is: white space between tokens, and an error within a string.
     distinct = lines.selectExpr("app_id", "line_id", r"regexp_replace(line, '[\r\n]', '\t') AS line").distinct()
-    in_order = distinct.repartition("app_id").sortWithinPartitions("app_id", "line_id")
+    writers = min(shuffle_partitions(lines), _MOST_WRITERS)
+    in_order = distinct.repartitionByRange(writers, "app_id", "line_id").sortWithinPartitions("app_id", "line_id")
     in_order.drop("line_id").write.partitionBy("app_id").mode("append").text(folder)
 
 

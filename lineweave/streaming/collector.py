@@ -8,6 +8,7 @@ from lineweave.operators import catalog_events, eventlog
 from lineweave.operators.eventlog import EXECUTION_KEY
 from lineweave.operators.logged_lineage import LoggedStatements
 from lineweave.plans.staging import concurrently, materialize_as_table
+from lineweave.plans.timeline import Timeline, greatest_before
 from lineweave.sources.event_logs import numbered_lines, stream_event_logs
 from lineweave.streaming.base import Flow, StreamJob, concerning
 from lineweave.streaming.catalog import CatalogHistory
@@ -60,13 +61,15 @@ class LogCollector(StreamJob):
     def _fold_catalog(self, lines: DataFrame, number: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The entities under the names that a batch's catalog events affect, those names, and the rejected events."""
         self._clocks.append(lines.groupBy("app_id", "part").agg(*exprs("max(stated_at) AS stated_at")), number)
-        before = "max(stated_at) OVER (PARTITION BY {} ORDER BY {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier_parts = "PARTITION BY app_id ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         clocks = concerning(self._clocks.read(near=lines), lines.select("app_id"))
+        clocks = clocks.selectExpr("app_id", "part", f"max(stated_at) OVER ({earlier_parts}) AS earlier")
+        relevant = lines.where("kind = 'catalog' OR stated_at IS NOT NULL").drop("line")
         dated = (
-            lines.where("kind = 'catalog' OR stated_at IS NOT NULL")
-            .selectExpr("* EXCEPT (line)", f"{before.format('app_id, part', 'line_id')} AS in_part")
-            .where("kind = 'catalog'")
-            .join(clocks.selectExpr("app_id", "part", f"{before.format('app_id', 'part')} earlier"), ["app_id", "part"])
+            Timeline.of(relevant, ["app_id", "part"], ["line_id"])
+            .scan(in_part=greatest_before("stated_at"))
+            .rows.where("kind = 'catalog'")
+            .join(clocks, ["app_id", "part"])
             .selectExpr("*", f"{_EVENT_ID} AS event_id", "nvl(greatest(in_part, earlier), timestamp_millis(0)) AS ts")
         )
         events = materialize_as_table(catalog_events.triage(dated, self.static["app_settings"]))

@@ -1,5 +1,6 @@
 """Late arrivals, crashes and restarts."""
 
+import json
 import random
 
 import pytest
@@ -9,6 +10,9 @@ from lineweave.functions.entities import BODY, KEY
 from lineweave.jobs import catalog, streams
 from lineweave.jobs.inputs import Inputs
 from lineweave.operators import store
+from lineweave.plans.timeline import HOT_KEY_SETTING, Timeline
+from lineweave.session import overridden
+from lineweave.sources.event_logs import write_log_part
 from lineweave.sources.warehouse import Table, Warehouse
 from lineweave.streaming.base import IDS_PER_PARTITION
 from lineweave.streaming.catalog import CatalogChanges, CatalogEntities, DdlActivity
@@ -192,3 +196,34 @@ def test_a_backfill_of_text_logs_survives_a_crash_and_lands_each_line_once(spark
     assert {("malformed_line",), ("unknown_event",)} <= set(rows_of(job.quarantine.read(), "reason"))
     landed = spark.read.text(job.landing_dir, recursiveFileLookup=True)
     assert landed.count() == len({row["line_id"] for row in tables["listener_log"]})
+
+
+def test_a_long_log_is_written_and_dated_in_slices(spark, tmp_path, monkeypatch):
+    # The log is made up for the test. Its clock mostly rises, but often jumps back.
+    dice, lines, latest = random.Random(4), [], [0]
+    created = "org.apache.spark.sql.catalyst.catalog.CreateDatabaseEvent"
+    for number in range(200):
+        time = 1000 * (number + dice.randrange(1, 100))
+        latest.append(max(latest[-1], time))
+        lines += [{"Event": "SparkListenerJobEnd", "time": time}, {"Event": created, "database": f"db{number}"}]
+    rows = [("gateway", number, json.dumps(line)) for number, line in enumerate(lines)]
+    log = spark.createDataFrame(dice.sample(2 * rows, 800), "app_id string, line_id long, line string")
+    write_log_part(log, str(tmp_path / "landing/part=0"))
+    files = [file.read_text().splitlines() for file in sorted(tmp_path.glob("landing/part=0/app_id=gateway/part-*"))]
+    assert sum(files, []) == [line for *_, line in rows] and max(map(len, files)) < len(rows) / 4
+
+    scan, slices = Timeline.scan, {}
+
+    def counted_scan(timeline, **scans):
+        if timeline.sliced is not None:
+            slices.update(dict.fromkeys(scans, timeline.sliced.select("_slice").distinct().count()))
+        return scan(timeline, **scans)
+
+    monkeypatch.setattr(Timeline, "scan", counted_scan)
+    static = Inputs(spark, write_estate(tmp_path / "in"))
+    job = LogCollector(static, str(tmp_path / "landing"), tmp_path / "out", max_files_per_batch=1)
+    with overridden(spark, {HOT_KEY_SETTING: "300"}):
+        job.catch_up()
+    dated = job.result().selectExpr("attributes.name", "unix_millis(changed_at)")
+    assert rows_of(dated) == sorted((f"db{number}", time) for number, time in enumerate(latest[1:]))
+    assert slices["in_part"] > 4
