@@ -39,7 +39,8 @@ class CatalogFold:
         """
         movable = self._movable.selectExpr("event_id AS moved", "type_name", "saved")
         both_names = "stack(2, qualified_name, NULL, new_qualified_name, saved) AS (qualified_name, saved)"
-        moves = self._renames.join(movable, ["moved", "type_name"]).selectExpr("type_name", *ORDER, "name", both_names)
+        moved = join_large(self._renames, movable, ["moved", "type_name"])
+        moves = moved.selectExpr("type_name", *ORDER, "name", both_names)
         deletes = self.changes.where("op = 'delete'").selectExpr(*entities.KEY, *ORDER)
         return self._saves.unionByName(moves).unionByName(deletes, allowMissingColumns=True)
 

@@ -75,8 +75,9 @@ class CatalogHistory:
 
     def add(self, events: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
         """Take in a batch of triaged events; return the full entities under the names it affects, and those names."""
+        # Left to itself, Spark would gather and broadcast the whole crawl anew for every batch.
+        changes = catalog_events.entity_changes(events, self._crawls[1].hint("merge"))
         # Dotted names can spell the same qualified name from two databases, so those rewind together.
-        changes = catalog_events.entity_changes(events, self._crawls[1])
         self._changes.append(changes.selectExpr("*", "substring_index(db_name, '.', 1) AS scope"), number)
         arrived = self._changes.batch(number)
         (first_day,) = arrived.selectExpr(f"nvl(min({self._changes.partition}), {2**63 - 1})").first()

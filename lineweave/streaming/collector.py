@@ -44,8 +44,13 @@ class LogCollector(StreamJob):
 
     def _store(self, batch: DataFrame, number: int) -> None:
         lines = materialize_as_table(eventlog.indexed_lines(numbered_lines(batch, self.spark)))
+        settings, connections = concurrently(
+            self.spark, lambda: self._static_for("app_settings", lines), lambda: self._static_for("connections", lines)
+        )
         (entities, names, rejected), (statements, touched) = concurrently(
-            self.spark, lambda: self._fold_catalog(lines, number), lambda: self._touched_statements(lines, number)
+            self.spark,
+            lambda: self._fold_catalog(lines, settings, number),
+            lambda: self._touched_statements(lines, settings, connections, number),
         )
         keys = touched.selectExpr("'spark_process' AS type_name", "process_qn AS qualified_name")
         entities = entities.select(*_ENTITY).union(concerning(statements.process_entities(), keys).select(*_ENTITY))
@@ -58,7 +63,13 @@ class LogCollector(StreamJob):
             lambda: self.stored.upsert(entities, number, retire=names.union(keys)),
         )
 
-    def _fold_catalog(self, lines: DataFrame, number: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _static_for(self, table: str, lines: DataFrame) -> DataFrame:
+        """A static table's rows for the applications of a batch, so that its joins don't each broadcast all of it."""
+        return materialize_as_table(concerning(self.static[table], lines.select("app_id")))
+
+    def _fold_catalog(
+        self, lines: DataFrame, settings: DataFrame, number: int
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The entities under the names that a batch's catalog events affect, those names, and the rejected events."""
         self._clocks.append(lines.groupBy("app_id", "part").agg(*exprs("max(stated_at) AS stated_at")), number)
         earlier_parts = "PARTITION BY app_id ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -72,11 +83,13 @@ class LogCollector(StreamJob):
             .join(clocks, ["app_id", "part"])
             .selectExpr("*", f"{_EVENT_ID} AS event_id", "nvl(greatest(in_part, earlier), timestamp_millis(0)) AS ts")
         )
-        events = materialize_as_table(catalog_events.triage(dated, self.static["app_settings"]))
+        events = materialize_as_table(catalog_events.triage(dated, settings))
         rejected = catalog_events.rejected(events).selectExpr("bigint(right(event_id, 19))", "reason", "detail")
         return *self._catalog.add(events, number), rejected
 
-    def _touched_statements(self, lines: DataFrame, number: int) -> tuple[LoggedStatements, DataFrame]:
+    def _touched_statements(
+        self, lines: DataFrame, settings: DataFrame, connections: DataFrame, number: int
+    ) -> tuple[LoggedStatements, DataFrame]:
         """The statements to which a batch's lines belong, with all their lines so far, and their ``process_qn``."""
         relevant = lines.where("kind IN ('app_start', 'sql_start', 'sql_end')")
         self._lines.append(relevant.select("line_id", "kind", *EXECUTION_KEY, "root_id", "line"), number)
@@ -94,5 +107,5 @@ class LogCollector(StreamJob):
             .unionByName(concerning(known.where(is_introduction), roots.select("app_id")))
             .select("line_id", "app_id", "line")
         )
-        statements = LoggedStatements(log, self.static["app_settings"], self.static["connections"], self.stock_logs)
+        statements = LoggedStatements(log, settings, connections, self.stock_logs)
         return statements, roots.selectExpr("app_id || '.' || root_id AS process_qn")

@@ -12,7 +12,7 @@ from lineweave.jobs.inputs import Inputs
 from lineweave.operators import store
 from lineweave.plans.timeline import HOT_KEY_SETTING, Timeline
 from lineweave.session import overridden
-from lineweave.sources.event_logs import write_log_part
+from lineweave.sources.event_logs import read_event_logs, write_log_part
 from lineweave.sources.warehouse import Table, Warehouse
 from lineweave.streaming.base import IDS_PER_PARTITION
 from lineweave.streaming.catalog import CatalogChanges, CatalogEntities, DdlActivity
@@ -23,7 +23,7 @@ from lineweave.streaming.lineage import LineageEdges
 from lineweave.streaming.store import StoreUpserts
 from tests.compare import assert_same, rows_of, run_sql
 from tests.dirty_estate import dirty_tables
-from tests.estate import DAY, at, call, event, execution, leaf, write_estate, write_feed
+from tests.estate import DAY, at, call, event, execution, frame, leaf, write_estate, write_feed
 
 
 def crash_once(monkeypatch, table_name: str, batch: int, after_writing: bool) -> None:
@@ -227,3 +227,30 @@ def test_a_long_log_is_written_and_dated_in_slices(spark, tmp_path, monkeypatch)
     dated = job.result().selectExpr("attributes.name", "unix_millis(changed_at)")
     assert rows_of(dated) == sorted((f"db{number}", time) for number, time in enumerate(latest[1:]))
     assert slices["in_part"] > 4
+
+
+def test_many_logs_share_few_files_and_keep_their_lines_and_ids(spark, tmp_path):
+    # The names and the broken lines are made up for the test.
+    apps = [*(f"app{number}" for number in range(30)), "", "a b+c", "x/y=%41", "tab\tbed"]
+    texts = ['{"Event": "два"}', "", "\tcut\t", "again", "again"]
+    rows = [(app, 100 * place + n, text) for n, app in enumerate(apps) for place, text in enumerate(texts)]
+    log = frame(spark, "app_id string, line_id long, line string", 2 * rows[::-1])
+    write_log_part(log, str(tmp_path / "shared/part=1"))
+    assert len(list(tmp_path.glob("shared/**/part-*"))) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(len(apps))}):
+        write_log_part(log, str(tmp_path / "apart/part=1"))
+    shared, apart = (
+        rows_of(read_event_logs(spark, str(tmp_path / name)), "app_id", "line_id", "line")
+        for name in ("shared", "apart")
+    )
+    assert shared == apart
+    assert [(app, text) for app, _, text in shared] == [(app, text) for app, _, text in sorted(rows)]
+
+
+def test_a_backfill_of_more_logs_than_tasks_collects_the_same_entities(spark, tmp_path):
+    folder = write_estate(tmp_path / "in", **dirty_tables(seed=5))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        result = streams.stream_eventlog_collector(spark, folder, tmp_path / "out")
+    assert len(list(tmp_path.glob("out/landing/**/part-*"))) == 3 * 2
+    assert_same(result.toArrow(), run_sql("collected_log_entities", folder))
