@@ -1,5 +1,6 @@
 """The full entities of datasets, and the messages that carry them."""
 
+import gzip
 import json
 from datetime import timedelta
 
@@ -64,6 +65,23 @@ def test_a_message_carries_all_that_it_refers_to_and_is_sent_once(spark, folder,
     assert empty[:6] == ("app.3", at(3), 0, 0, 0, 0)
 
 
+def test_a_wide_table_that_all_messages_carry_takes_little_room_in_the_folder(spark, tmp_path):
+    columns = [{"name": f"column_{number}", "type": "int"} for number in range(100)]
+    folder = write_estate(
+        tmp_path / "in",
+        executions=[execution(number, out_table=f"t{number}") for number in range(100)],
+        plan_nodes=[leaf(number, "wide") for number in range(100)],
+        catalog_tables=[{"table_id": 1, "catalog_key": "app", "db": "db", "tbl": "wide", "columns": columns}],
+    )
+    payloads = [payload for (payload,) in rows_of(harvest.publish_lineage(spark, folder, tmp_path / "out"), "payload")]
+    assert len(payloads) == 100 and all("column_99:int" in payload for payload in payloads)
+
+    files = [file.read_bytes() for file in tmp_path.glob("out/lineage_messages/*/part-*")]
+    assert sum(map(len, files)) < sum(map(len, payloads)) / 5
+    lines = b"".join(map(gzip.decompress, files)).splitlines()
+    assert sorted(json.loads(line)["payload"] for line in lines) == payloads
+
+
 def test_the_collector_gives_a_table_that_is_only_read_its_crawled_body(spark, folder, tmp_path):
     collector.collect_all_entities(spark, folder, tmp_path)
     stored = {row.qualified_name: row for row in Warehouse(spark, tmp_path).table("entities").read().collect()}
