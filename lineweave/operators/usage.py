@@ -1,5 +1,6 @@
 """Who reads and writes what, how often, and by which route."""
 
+from collections.abc import Collection
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -118,28 +119,37 @@ def _files_read(runs: DataFrame, plan_nodes: DataFrame, *carry: str) -> DataFram
 def cross_system_flows(edges: DataFrame) -> DataFrame:
     """Count edges, processes and datasets by week and by the types at both ends, with all subtotals.
 
-    The members of each finest cell are made distinct first, so the cube multiplies those and not
-    the edges.
+    Each process and dataset gathers the finest cells that it occurs in, and counts once in every total
+    above them. Only counters are so kept per total, never its members. For the edges, a cell is its own member.
     """
     cell, member = ["week", "input_type", "output_type"], ["measure", "member_type", "member"]
-    subtotals = [[*kept, *member] for size in range(len(cell) + 1) for kept in combinations(cell, size)]
-    members = """stack(3, 'process', '', process_qn,
-                          'input', input_type, input_qn,
-                          'output', output_type, output_qn) AS (measure, member_type, member)"""
-    labels = [f"nvl({column}, 'ALL') AS {column}" for column in cell]
+
+    def label(kept: Collection[str]) -> str:
+        return " || char(0) || ".join(f"nvl(cell.{column}, '')" if column in kept else "'ALL'" for column in cell)
+
+    totals = ", ".join(label(kept) for size in range(len(cell) + 1) for kept in combinations(cell, size))
+    members = f"""stack(4, 'edge', '', {label(cell)},
+                           'process', '', process_qn,
+                           'input', input_type, input_qn,
+                           'output', output_type, output_qn) AS (measure, member_type, member)"""
+    labels = [f"nvl(nullif(split_part(total, char(0), {n}), ''), 'ALL') AS {name}" for n, name in enumerate(cell, 1)]
     return (
-        edges.selectExpr(f"string({times.utc_week('ended_at')}) AS week", "input_type", "output_type", members)
+        edges.selectExpr("*", f"struct(string({times.utc_week('ended_at')}) AS week, input_type, output_type) AS cell")
+        .selectExpr("cell.*", members)
         .groupBy(*cell, *member)
         .agg(*exprs("count(*) AS edges"))
-        .groupingSets(subtotals, *cell, *member)
-        .agg(*exprs("sum(edges) AS edges"))
+        .groupBy(*member)
+        .agg(*exprs(f"collect_list(struct({', '.join(cell)})) AS cells", "sum(edges) AS edges"))
+        .selectExpr("*", f"explode(array_distinct(flatten(transform(cells, cell -> array({totals}))))) AS total")
+        .groupBy("total", "measure")
+        .agg(*exprs("sum(IF(measure = 'edge', edges, 1)) AS n"))
         .groupBy(*exprs(*labels))
         .agg(
             *exprs(
-                "sum(IF(measure = 'process', edges, 0)) AS n_edges",
-                "count_if(measure = 'process') AS n_processes",
-                "count_if(measure = 'input') AS n_inputs",
-                "count_if(measure = 'output') AS n_outputs",
+                "sum(IF(measure = 'edge', n, 0)) AS n_edges",
+                "sum(IF(measure = 'process', n, 0)) AS n_processes",
+                "sum(IF(measure = 'input', n, 0)) AS n_inputs",
+                "sum(IF(measure = 'output', n, 0)) AS n_outputs",
             )
         )
     )
