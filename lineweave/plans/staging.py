incremental_edge_merge: read history once per run

Symptom: Catching up on several weeks read the same rows again for every week, so the cost grew with the square of the backlog.
Evidence: Each week scanned the staged facts of all weeks three times, and the stored process datasets three times more: 22.4 million rows read for 1.9 million input rows.
Fix: Let a week read only its own share. Runs and facts are staged by week, and the revised processes and the edges into their outputs are looked up once for all pending weeks. Every week is still its own atomic batch, in the same stored layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1072 -> 760 s, shuffle 4.19 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 2.52 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3540 -> 2496 s, shuffle 25.70 -> 16.47 GB, spill 0.00 -> 0.00 GB, read 27.56 -> 10.35 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 654 -> 554 MB; with hot keys, at 1 GB of input CPU 993 -> 810 s, shuffle 4.37 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 2.55 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -12,8 +12,13 @@ from weakref import WeakKeyDictionary
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lineweave.session import overridden
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task writes to this many partitions side by side, and sorts its rows only if it meets more.
+_OPEN_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 Result = TypeVar("Result")
 
 _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
@@ -56,6 +61,17 @@ def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) ->
     return table
 
 
+def materialize_partitioned(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize_as_table``, with a folder per value of ``column``, so that a filter on it skips the others."""
+    folder = scratch_folder(rows.sparkSession)
+    with overridden(rows.sparkSession, _OPEN_PARTITIONS):
+        rows.write.parquet(folder, partitionBy=column)
+    _tables_in_scope.get([]).append(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove results of ``materialize_as_table`` that nothing will read again. Other frames are left alone."""
     for table in tables:

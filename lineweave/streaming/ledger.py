@@ -1,5 +1,9 @@
 """The dataset graph, kept current by merging batches of executions into it."""
 
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from lineweave.functions import exprs, times
@@ -8,11 +12,26 @@ from lineweave.operators import mentions, processes
 from lineweave.operators.executions import slim_commands, with_verdict
 from lineweave.operators.processes import EDGE, OUTPUT
 from lineweave.plans.joins import join_summary
-from lineweave.plans.staging import concurrently, materialize_as_table, scratch_scope
+from lineweave.plans.staging import concurrently, materialize_as_table, materialize_partitioned, scratch_scope
 from lineweave.sources.warehouse import Warehouse
 from lineweave.streaming.base import concerning, id_range
 
 _ID_RANGE = id_range("bigint(substring_index(process_qn, '.', -1))")
+_RANGED = "*", f"{_ID_RANGE} AS id_range"
+_FACT = ["process_qn", "role", *KEY, "ended_at"]
+_TOTALS = "sum(n_processes) AS n_processes", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen"
+_NEVER = 2**31 - 1
+
+
+class _Revisions(NamedTuple):
+    """What it takes to correct the processes that come in several batches.
+
+    ``datasets`` are theirs after each of those batches, and ``edges`` counts all that lead into their outputs.
+    A row holds from its ``batch`` on, ``until`` the one that revises its process.
+    """
+
+    datasets: DataFrame
+    edges: DataFrame
 
 
 class EdgeLedger:
@@ -20,6 +39,7 @@ class EdgeLedger:
 
     Both are kept per range of execution ids. A batch opens only the ranges of its own processes, and
     if it revises a process, counts only the edges into that process's outputs again, within its range.
+    Batches that are merged in one run share these lookups, so the history is not read again for each.
 
     A batch is applied in atomic steps: first to the datasets, then to the graph and to the record of the
     executions that are done. A run that stopped in between is completed by the next one.
@@ -32,61 +52,85 @@ class EdgeLedger:
 
     def graph(self) -> DataFrame:
         """The dataset edges of all batches merged so far."""
-        totals = "sum(n_processes) AS n_processes", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen"
-        return self.edges.read().groupBy(*EDGE).agg(*exprs(*totals))
+        return self.edges.read().groupBy(*EDGE).agg(*exprs(*_TOTALS))
 
     def merge_weeks(self, runs: DataFrame, plan_nodes: DataFrame, max_batches: int | None = None) -> None:
         """Merge the runs that aren't done, whenever they arrived, one UTC week of arrival at a time."""
         with scratch_scope(runs.sparkSession):
             for number in set(self.datasets.numbers) - set(self.edges.numbers):
-                self._update_graph(number, self._known_before(number, self.datasets.batch(number)))
+                unfinished = self.datasets.batch(number).selectExpr("*", f"{number} AS batch")
+                self._update_graph(number, self._revisions(number, unfinished))
             runs = slim_commands(with_verdict(runs, "process"))
             if self.done.numbers:
                 runs = runs.join(self.done.read(), "execution_id", "left_anti")
-            runs = materialize_as_table(runs.selectExpr("*", f"{times.utc_week('received_at')} AS week"))
+            runs = materialize_partitioned(runs.selectExpr("*", f"{times.utc_week('received_at')} AS week"), "week")
             weeks = [f"DATE '{week}'" for (week,) in sorted(runs.select("week").distinct().collect())][:max_batches]
             if not weeks:
                 return
             # The plans are read once for all the weeks to catch up on.
-            facts = materialize_as_table(process_facts(runs.where(f"week <= {weeks[-1]}"), plan_nodes, "week"))
-            for week in weeks:
-                self.merge(facts.where(f"week = {week}").drop("week"), runs.where(f"week = {week}"))
-
-    def merge(self, facts: DataFrame, runs: DataFrame) -> None:
-        """Merge the ``process_facts`` of one batch of ``runs``. Facts that are already known change nothing."""
-        number = max(self.datasets.numbers, default=-1) + 1
-        known = self._known_before(number, facts)
-        revised = facts.select("process_qn").where("false")
-        if known is not None:
-            revised = known.where("role IS NULL").select("process_qn")
-            both = known.unionByName(facts.join(revised, "process_qn")).selectExpr("*", "role = 'input' AS is_input")
-            united = _gather(both.where("role IS NOT NULL"), both)
-            facts = facts.join(revised, "process_qn", "left_anti").unionByName(united)
-        self.datasets.upsert(facts, number, retire=revised)
-        merged = runs.select("execution_id")
-        concurrently(runs.sparkSession, lambda: self._update_graph(number, known), lambda: self.done.append(merged))
+            facts = process_facts(runs.where(f"week <= {weeks[-1]}"), plan_nodes, "week")
+            self.merge(materialize_partitioned(facts, "week"), runs, [f"week = {week}" for week in weeks])
+
+    def merge(self, facts: DataFrame, runs: DataFrame, batches: Sequence[str] = ("true",)) -> None:
+        """Merge the ``process_facts`` of ``runs``. Facts that are already known change nothing.
+
+        They form one batch, or one for each of the conditions ``batches``, which must split both alike.
+        """
+        first = max(self.datasets.numbers, default=-1) + 1
+        cases = " ".join(f"WHEN {in_batch} THEN {number}" for number, in_batch in enumerate(batches, first))
+        revisions = self._revisions(first, facts.selectExpr(*_FACT, f"CASE {cases} END AS batch"))
+        for number, in_batch in enumerate(batches, first):
+            self._update_datasets(number, facts.where(in_batch).select(*_FACT), revisions)
+            mark_done = partial(self.done.append, runs.where(in_batch).select("execution_id"))
+            concurrently(runs.sparkSession, partial(self._update_graph, number, revisions), mark_done)
+
+    def _stored_before(self, number: int, near: DataFrame) -> DataFrame | None:
+        """What earlier batches, if there are any, have stored in the ranges of some processes, as one batch."""
+        if min(self.datasets.numbers, default=number) >= number:
+            return None
+        return self.datasets.read(number - 1, near=near).selectExpr("*", f"{number - 1} AS batch")
 
     def _known_before(self, number: int, facts: DataFrame) -> DataFrame | None:
-        """What earlier batches have stored about the processes in ``facts``, if anything."""
-        if min(self.datasets.numbers, default=number) >= number:
+        """What earlier batches, if there are any, have stored about the processes in ``facts``."""
+        arrived = facts.where("role IS NULL").select("process_qn")
+        stored = self._stored_before(number, arrived)
+        return None if stored is None else materialize_as_table(stored.join(arrived, "process_qn", "left_semi"))
+
+    def _revisions(self, first: int, facts: DataFrame) -> _Revisions | None:
+        """What the batches from ``first`` on revise, if anything. Each of the ``facts`` names its ``batch``."""
+        known = self._known_before(first, facts)
+        seen = facts if known is None else facts.unionByName(known)
+        visits = materialize_as_table(_repeated_visits(seen))
+        (last,) = visits.selectExpr("max(batch)").first()
+        if last is None:
             return None
-        in_batch = facts.where("role IS NULL").select("process_qn")
-        known = materialize_as_table(self.datasets.read(number - 1, near=in_batch).join(in_batch, "process_qn"))
-        return None if known.isEmpty() else known
+        so_far = seen.selectExpr(*_FACT, "role = 'input' AS is_input", "batch AS seen_in").join(visits, "process_qn")
+        so_far = materialize_as_table(so_far.where("seen_in <= batch"))
+        datasets = materialize_as_table(_gather(so_far.where("role IS NOT NULL"), so_far, "batch", "until", "revises"))
 
-    def _update_graph(self, number: int, known: DataFrame | None) -> None:
+        stored, earlier = self._stored_before(first, visits), facts.where(f"batch < {last}")
+        earlier = earlier if stored is None else earlier.unionByName(stored)
+        return _Revisions(datasets, materialize_as_table(_edges_into_outputs(datasets, earlier)))
+
+    def _update_datasets(self, number: int, facts: DataFrame, revisions: _Revisions | None) -> None:
+        """A new process is stored as it comes, and a revised one with all that has been seen of it."""
+        revised = facts.select("process_qn").where("false")
+        if revisions is not None:
+            united = revisions.datasets.where(f"revises AND batch = {number}").select(*_FACT)
+            revised = united.where("role IS NULL").select("process_qn")
+            facts = facts.join(revised, "process_qn", "left_anti").unionByName(united)
+        self.datasets.upsert(facts, number, retire=revised)
+
+    def _update_graph(self, number: int, revisions: _Revisions | None) -> None:
         """New processes only add to the counts. The edges into what a revised one wrote are counted afresh."""
-        ranged = "*", f"{_ID_RANGE} AS id_range"
-        edges = processes.lineage_edges(self.datasets.batch(number).selectExpr(*ranged))
+        edges = _single_edges(self.datasets.batch(number).selectExpr(*_RANGED))
         doubtful = edges.select(*self.edges.key).where("false")
-        if known is not None:
-            written = known.where("role = 'output'").selectExpr(*ranged).select("id_range", *KEY)
-            stored = self.datasets.read(number, near=known).selectExpr(*ranged)
-            roles = concerning(stored.where("role = 'output'"), written).unionByName(stored.where("role = 'input'"))
-            doubtful = written.toDF(*self.edges.key)
-            edges = edges.join(doubtful, list(self.edges.key), "left_anti").unionByName(processes.lineage_edges(roles))
-        counts = "count(*) AS n_processes", "min(ended_at) AS first_seen", "max(ended_at) AS last_seen"
-        self.edges.upsert(edges.groupBy("id_range", *EDGE).agg(*exprs(*counts)), number, retire=doubtful)
+        if revisions is not None:
+            written = revisions.datasets.where(f"role = 'output' AND until = {number}")
+            doubtful = written.selectExpr(_ID_RANGE, *KEY).toDF(*self.edges.key)
+            standing = revisions.edges.where(f"batch < {number} AND until > {number}").drop("batch", "until")
+            edges = edges.unionByName(standing.join(doubtful, list(self.edges.key), "left_semi"))
+        self.edges.upsert(edges.groupBy("id_range", *EDGE).agg(*exprs(*_TOTALS)), number, retire=doubtful)
 
 
 def process_facts(runs: DataFrame, plan_nodes: DataFrame, *batch: str) -> DataFrame:
@@ -97,6 +141,33 @@ def process_facts(runs: DataFrame, plan_nodes: DataFrame, *batch: str) -> DataFr
 
 def _gather(datasets: DataFrame, times_seen: DataFrame, *batch: str) -> DataFrame:
     """Every process also gets a row without a dataset, which keeps its end while it has no other."""
-    unit = ["process_qn", *batch]
+    unit = [*batch, "process_qn"]
     ends = times_seen.groupBy(*unit).agg(*exprs("max(ended_at) AS ended_at"))
     return join_summary(processes.assign_roles(datasets, *unit), ends, unit).unionByName(ends, allowMissingColumns=True)
+
+
+def _repeated_visits(facts: DataFrame) -> DataFrame:
+    """Each ``batch`` of the processes that have several: whether it ``revises`` one, and ``until`` which it holds."""
+    in_order = "OVER (PARTITION BY process_qn ORDER BY batch)"
+    neighbours = f"lag(batch) {in_order} IS NOT NULL AS revises", f"lead(batch, 1, {_NEVER}) {in_order} AS until"
+    visits = facts.where("role IS NULL").selectExpr("process_qn", "batch", *neighbours)
+    return visits.where(f"revises OR until < {_NEVER}")
+
+
+def _edges_into_outputs(revised: DataFrame, facts: DataFrame) -> DataFrame:
+    """Count the edges of the ``revised`` processes, and those of all others in ``facts`` into the same outputs."""
+    revised, facts = revised.selectExpr(*_RANGED), facts.selectExpr(*_RANGED, f"{_NEVER} AS until")
+    written = revised.where(f"role = 'output' AND until < {_NEVER}").select("id_range", *KEY)
+    outputs = concerning(facts.where("role = 'output'"), written)
+    outputs = materialize_as_table(outputs.join(revised.where("role IS NULL"), "process_qn", "left_anti"))
+    roles = outputs.where("role = 'output'").unionByName(facts.where("role = 'input'"))
+    others = _single_edges(roles, "batch", "until")
+    # Inputs pair only with the outputs that their process had after the same batch.
+    own = _single_edges(revised.withColumn("process_qn", *exprs("struct(process_qn, batch)")), "batch", "until")
+    return own.unionByName(others).groupBy("batch", "until", "id_range", *EDGE).agg(*exprs(*_TOTALS))
+
+
+def _single_edges(roles: DataFrame, *carry: str) -> DataFrame:
+    """The edges of each process, in the layout of the stored counts."""
+    counts = "1L AS n_processes", "ended_at AS first_seen", "ended_at AS last_seen"
+    return processes.lineage_edges(roles).selectExpr("id_range", *EDGE, *counts, *carry)

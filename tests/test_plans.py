@@ -90,3 +90,14 @@ def test_a_scope_removes_only_the_tables_written_within_it(spark):
         assert inside.count() == 3
     assert not Path(urlparse(inside.inputFiles()[0]).path).parent.exists()
     assert outside.count() == 3
+
+
+def test_a_filter_on_a_partitioned_table_opens_only_its_own_folder(spark):
+    with staging.scratch_scope(spark):
+        table = staging.materialize_partitioned(spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS k"), "k")
+        files = [Path(urlparse(file).path) for file in table.inputFiles()]
+        # Corrupted for the test, so that reading them would fail.
+        assert [file.write_bytes(b"unreadable") for file in files if file.parent.name == "k=2"]
+        assert rows_of(table.where("k = 1 OR k IS NULL")) == [(0, None), (1, 1), (3, None), (4, 1)]
+        assert staging.materialize_partitioned(table.where("false"), "k").isEmpty()
+    assert not any(file.exists() for file in files)

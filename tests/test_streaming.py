@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -120,6 +121,43 @@ def test_weekly_merges_resume_withdraw_edges_and_ignore_replays(spark, tmp_path,
     assert merged() == [("app.db.b", 2, at(5), at(11))]
 
 
+@pytest.mark.parametrize("weeks_before, history_reads", [(0, 0), (2, 2)])
+def test_catching_up_looks_into_the_history_once_and_is_right_after_every_week(
+    spark, tmp_path, monkeypatch, weeks_before, history_reads
+):
+    dice, tables, n_weeks = random.Random(5), [*"abcdef", "", None], 5
+    roots = [None, *range(1, 25), *range(IDS_PER_PARTITION, IDS_PER_PARTITION + 25)]
+    executions = [
+        execution(
+            number,
+            root_execution_id=dice.choice(roots),
+            out_table=dice.choice(tables),
+            received_at=at(dice.randrange(n_weeks) * 7 * DAY),
+        )
+        for number in range(100, 190)
+    ]
+    nodes = [leaf(dice.randrange(100, 190), dice.choice(tables), number) for number in range(120)]
+    folder = write_estate(tmp_path / "in", executions=executions + executions[::3], plan_nodes=nodes + nodes[::3])
+    streams.incremental_edge_merge(spark, folder, tmp_path / "out", weeks_before)
+
+    read, opened = Table.read, []
+
+    def noted_read(table, *arguments, **options):
+        opened.append(table.folder)
+        return read(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "read", noted_read)
+    inputs, ledger = Inputs(spark, folder), EdgeLedger(Warehouse(spark, tmp_path / "out"))
+    ledger.merge_weeks(inputs.runs, inputs["plan_nodes"])
+
+    for week in range(n_weeks):
+        received = [row for row in executions if row["received_at"] <= at(week * 7 * DAY)]
+        expected = run_sql("dataset_edges", write_estate(tmp_path / str(week), executions=received, plan_nodes=nodes))
+        monkeypatch.setattr(ledger.edges, "read", partial(read, ledger.edges, week))
+        assert_same(ledger.graph().toArrow(), expected)
+    assert opened.count(ledger.datasets.folder) == history_reads
+
+
 def test_entities_are_right_after_every_batch_when_a_few_events_come_late(spark, tmp_path):
     dice = random.Random(4)
     kinds = ["CreateTable", "RenameTable", "RenameTable", "RenameTable", "DropDatabase"]
