@@ -7,7 +7,8 @@ from lineweave.functions.entities import BODY, KEY
 from lineweave.operators import catalog_events, eventlog
 from lineweave.operators.eventlog import EXECUTION_KEY
 from lineweave.operators.logged_lineage import LoggedStatements
-from lineweave.plans.staging import concurrently, materialize_as_table
+from lineweave.plans.joins import join_summary
+from lineweave.plans.staging import concurrently, materialize_as_table, materialize_partitioned
 from lineweave.plans.timeline import Timeline, greatest_before
 from lineweave.sources.event_logs import numbered_lines, stream_event_logs
 from lineweave.streaming.base import Flow, StreamJob, concerning
@@ -18,6 +19,18 @@ _ENTITY = [*KEY, *BODY, "changed_at"]
 # Events of equal time go by application and then by line.
 _EVENT_ID = "app_id || char(0) || lpad(string(line_id), 19, '0')"
 
+# The lines that each step reads. All others are left behind once they are numbered.
+_FOR_CATALOG = "kind = 'catalog' OR stated_at IS NOT NULL"
+_FOR_STATEMENTS = "kind IN ('app_start', 'sql_start', 'sql_end')"
+_FOR_QUARANTINE = "kind = 'malformed'"
+
+_IS_INTRODUCTION = "kind = 'app_start'"
+_PART_SUMMARY = (
+    "max(stated_at) AS stated_at",
+    f"bool_or({_FOR_STATEMENTS}) AS has_statements",
+    f"bool_or({_IS_INTRODUCTION}) AS has_introduction",
+)
+
 
 class LogCollector(StreamJob):
     """Follows the text logs below ``landing_dir`` itself, whose parts must land in their order.
@@ -43,19 +56,22 @@ class LogCollector(StreamJob):
         return {"logs": Flow(stream_event_logs(self.spark, self.landing_dir, self.max_files_per_batch), self._store)}
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        lines = materialize_as_table(eventlog.indexed_lines(numbered_lines(batch, self.spark)))
+        lines = eventlog.indexed_lines(numbered_lines(batch, self.spark))
+        needed = lines.where(f"{_FOR_CATALOG} OR {_FOR_STATEMENTS} OR {_FOR_QUARANTINE}")
+        lines = materialize_partitioned(needed, "kind")
+        parts = materialize_as_table(lines.groupBy("app_id", "part").agg(*exprs(*_PART_SUMMARY)))
         settings, connections = concurrently(
-            self.spark, lambda: self._static_for("app_settings", lines), lambda: self._static_for("connections", lines)
+            self.spark, lambda: self._static_for("app_settings", parts), lambda: self._static_for("connections", parts)
         )
         (entities, names, rejected), (statements, touched) = concurrently(
             self.spark,
-            lambda: self._fold_catalog(lines, settings, number),
-            lambda: self._touched_statements(lines, settings, connections, number),
+            lambda: self._fold_catalog(lines, parts, settings, number),
+            lambda: self._touched_statements(lines, parts, settings, connections, number),
         )
         keys = touched.selectExpr("'spark_process' AS type_name", "process_qn AS qualified_name")
         entities = entities.select(*_ENTITY).union(concerning(statements.process_entities(), keys).select(*_ENTITY))
         edges = concerning(statements.lineage_edges(), touched)
-        malformed = lines.where("kind = 'malformed'").selectExpr("line_id", "'malformed_line' reason", "line detail")
+        malformed = lines.where(_FOR_QUARANTINE).selectExpr("line_id", "'malformed_line' reason", "line detail")
         concurrently(
             self.spark,
             lambda: self.edges.upsert(edges, number, retire=touched),
@@ -63,19 +79,19 @@ class LogCollector(StreamJob):
             lambda: self.stored.upsert(entities, number, retire=names.union(keys)),
         )
 
-    def _static_for(self, table: str, lines: DataFrame) -> DataFrame:
+    def _static_for(self, table: str, parts: DataFrame) -> DataFrame:
         """A static table's rows for the applications of a batch, so that its joins don't each broadcast all of it."""
-        return materialize_as_table(concerning(self.static[table], lines.select("app_id")))
+        return materialize_as_table(concerning(self.static[table], parts.select("app_id")))
 
     def _fold_catalog(
-        self, lines: DataFrame, settings: DataFrame, number: int
+        self, lines: DataFrame, parts: DataFrame, settings: DataFrame, number: int
     ) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The entities under the names that a batch's catalog events affect, those names, and the rejected events."""
-        self._clocks.append(lines.groupBy("app_id", "part").agg(*exprs("max(stated_at) AS stated_at")), number)
+        self._clocks.append(parts.select("app_id", "part", "stated_at"), number)
         earlier_parts = "PARTITION BY app_id ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        clocks = concerning(self._clocks.read(near=lines), lines.select("app_id"))
+        clocks = concerning(self._clocks.read(near=parts), parts.select("app_id"))
         clocks = clocks.selectExpr("app_id", "part", f"max(stated_at) OVER ({earlier_parts}) AS earlier")
-        relevant = lines.where("kind = 'catalog' OR stated_at IS NOT NULL").drop("line")
+        relevant = lines.where(_FOR_CATALOG).drop("line")
         dated = (
             Timeline.of(relevant, ["app_id", "part"], ["line_id"])
             .scan(in_part=greatest_before("stated_at"))
@@ -88,24 +104,32 @@ class LogCollector(StreamJob):
         return *self._catalog.add(events, number), rejected
 
     def _touched_statements(
-        self, lines: DataFrame, settings: DataFrame, connections: DataFrame, number: int
+        self, lines: DataFrame, parts: DataFrame, settings: DataFrame, connections: DataFrame, number: int
     ) -> tuple[LoggedStatements, DataFrame]:
         """The statements to which a batch's lines belong, with all their lines so far, and their ``process_qn``."""
-        relevant = lines.where("kind IN ('app_start', 'sql_start', 'sql_end')")
-        self._lines.append(relevant.select("line_id", "kind", *EXECUTION_KEY, "root_id", "line"), number)
-        arrived = self._lines.batch(number)
-        known = self._lines.read(near=arrived)
-        starts, is_introduction = known.where("kind = 'sql_start' AND root_id IS NOT NULL"), "kind = 'app_start'"
-        roots = materialize_as_table(
-            concerning(starts, arrived.select(*EXECUTION_KEY))
-            .unionByName(concerning(starts, arrived.where(is_introduction).select("app_id")))
-            .select("app_id", "root_id")
-            .distinct()
-        )
-        log = materialize_as_table(
-            concerning(known.where(f"NOT {is_introduction}"), concerning(starts, roots).select(*EXECUTION_KEY))
-            .unionByName(concerning(known.where(is_introduction), roots.select("app_id")))
-            .select("line_id", "app_id", "line")
-        )
-        statements = LoggedStatements(log, settings, connections, self.stock_logs)
-        return statements, roots.selectExpr("app_id || '.' || root_id AS process_qn")
+        arrived = lines.where(_FOR_STATEMENTS)
+        self._lines.append(arrived.select("line_id", "kind", *EXECUTION_KEY, "root_id", "line"), number)
+        parts = parts.where("has_statements")
+        known = self._lines.read(near=parts)
+        starts = materialize_as_table(_marked_starts(known, arrived, parts))
+        roots = starts.where("touched").select("app_id", "root_id")
+        log = materialize_as_table(_lines_of(known, concerning(starts, roots)))
+        statements = LoggedStatements(log, settings, connections, self.stock_logs, described=True)
+        return statements, roots.selectExpr("app_id || '.' || root_id AS process_qn").distinct()
+
+
+def _marked_starts(known: DataFrame, arrived: DataFrame, parts: DataFrame) -> DataFrame:
+    """The starts of a batch's applications, ``touched`` if a line of their execution or an introduction arrived."""
+    applications = parts.groupBy("app_id").agg(*exprs("bool_or(has_introduction) AS introduced"))
+    executions = arrived.selectExpr(*EXECUTION_KEY, "true AS arrived").distinct()
+    starts = join_summary(known.where("kind = 'sql_start' AND root_id IS NOT NULL"), applications, "app_id")
+    return join_summary(starts, executions, EXECUTION_KEY, "left").selectExpr(
+        *EXECUTION_KEY, "root_id", "introduced OR arrived IS NOT NULL AS touched"
+    )
+
+
+def _lines_of(known: DataFrame, executions: DataFrame) -> DataFrame:
+    """The lines of some executions and the introductions of their applications, found in one scan."""
+    subject = f"IF({_IS_INTRODUCTION}, 'application', string(execution_id)) AS subject"
+    wanted = executions.selectExpr("app_id", "explode(array('application', string(execution_id))) AS subject")
+    return concerning(known.selectExpr("*", subject), wanted).select("line_id", "app_id", "line")

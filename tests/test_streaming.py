@@ -2,10 +2,12 @@
 
 import json
 import random
+import re
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from lineweave.functions.entities import BODY, KEY
 from lineweave.jobs import catalog, streams
@@ -292,3 +294,49 @@ def test_a_backfill_of_more_logs_than_tasks_collects_the_same_entities(spark, tm
         result = streams.stream_eventlog_collector(spark, folder, tmp_path / "out")
     assert len(list(tmp_path.glob("out/landing/**/part-*"))) == 3 * 2
     assert_same(result.toArrow(), run_sql("collected_log_entities", folder))
+
+
+def test_late_lines_revise_just_their_statements_from_two_scans_of_the_journal(spark, tmp_path, monkeypatch):
+    # The logs, their user and their broken lines are made up for the test.
+    def start(number, root, source, description=None):
+        scan = {"nodeName": f"Scan hive spark_catalog.db.{source}"}
+        plan = {"nodeName": "Execute InsertIntoHiveTable", "simpleString": "`spark_catalog`.`db`.`out`"}
+        fields = {"executionId": number, "rootExecutionId": root, "description": description}
+        return {"Event": "SparkListenerSQLExecutionStart", "sparkPlanInfo": plan | {"children": [scan]}} | fields
+
+    def end(number):
+        return {"Event": "SparkListenerSQLExecutionEnd", "executionId": number, "time": 1}
+
+    nested = [start(0, 0, "a", "first"), start(0, 0, "x", "again"), start(1, 0, "b"), start(None, 0, "c"), end(0)]
+    parts = [
+        {"one": [*nested, start(2, None, "a"), end(2)], "two": [start(0, 0, "a", ""), end(0), end(0), None]},
+        {"one": [{"Event": "SparkListenerTaskEnd"}]},
+        {"one": [end(1), end(None)], "two": [{"Event": "SparkListenerApplicationStart", "User": "ann"}]},
+    ]
+    new_writer, plans = DataFrameWriter.__init__, []
+
+    def noted_writer(writer, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        new_writer(writer, rows)
+
+    job = LogCollector(Inputs(spark, write_estate(tmp_path / "in")), str(tmp_path / "landing"), tmp_path / "out")
+    for number, logs in enumerate(parts):
+        (tmp_path / f"landing/part={number}").mkdir(parents=True)
+        for app, lines in logs.items():
+            (tmp_path / f"landing/part={number}/{app}").write_text("\n".join(map(json.dumps, lines)))
+        if logs is parts[-1]:
+            monkeypatch.setattr(DataFrameWriter, "__init__", noted_writer)
+        job.catch_up()
+
+    stored = job.result().selectExpr("qualified_name", "attributes.details", "attributes.currUser", "lists.inputs")
+    assert rows_of(stored) == [
+        ("one.0", "first", None, ["one.db.a", "one.db.b"]),
+        ("one.2", None, None, ["one.db.a"]),
+        ("two.0", "", "ann", ["two.db.a"]),
+    ]
+    assert rows_of(job.stored.batch(2), "qualified_name") == [("one.0",), ("two.0",)]
+    assert rows_of(job.edges.read(), "process_qn") == [("one.0",), ("one.0",), ("one.2",), ("two.0",)]
+    assert rows_of(job.quarantine.read(), "detail") == [("null",)]
+    journal_scans = re.findall(r"Relation \[line_id#\w+,kind#", "".join(plans))
+    pairings = re.findall(r"Aggregate .* AS start#", "\n".join(plans))
+    assert (len(journal_scans), len(pairings)) == (2, 1)
