@@ -17,12 +17,20 @@ IS_WRITE = "role != 'input'"
 
 def last_writers(datasets: DataFrame) -> DataFrame:
     """Each input row, with the ``writer`` that had last finished writing it when its process started."""
-    described = [column for column in datasets.columns if column not in (*KEY, "role", "started_at")]
-    moments = datasets.selectExpr("*", f"{IS_WRITE} AS writes", f"IF({IS_WRITE}, ended_at, started_at) AS moment")
+    others = [column for column in datasets.columns if column not in (*KEY, "process_qn", "role", "started_at")]
+    described = ["process_qn", *others]
+    # No value is shuffled twice. Sorting by `write` puts the reads of a moment first, and its writes by process.
+    moments = datasets.selectExpr(
+        *KEY,
+        f"IF({IS_WRITE}, ended_at, started_at) AS moment",
+        f"IF({IS_WRITE}, struct({', '.join(described)}), NULL) AS write",
+        *(f"IF({IS_WRITE}, NULL, {column}) AS {column}" for column in described),
+    )
     return (
-        Timeline.of(moments, KEY, ["moment", "writes", "process_qn"])
-        .scan(writer=previous(f"IF(writes, struct({', '.join(described)}), NULL)"))
-        .rows.where("NOT writes")
+        Timeline.of(moments, KEY, ["moment", "write", "process_qn"])
+        .scan(writer=previous("write"))
+        .rows.where("write IS NULL")
+        .selectExpr("*", "'input' AS role", "moment AS started_at")
         .selectExpr(
             *datasets.columns, "writer", f"{times.seconds_between('writer.ended_at', 'started_at')} AS age_seconds"
         )
@@ -31,8 +39,11 @@ def last_writers(datasets: DataFrame) -> DataFrame:
 
 def job_dependencies(datasets: DataFrame) -> DataFrame:
     """Per pair of jobs, how often and how fresh one read what the other had last written."""
+    # A reader's name only spreads the reads of one moment over slices, and its last digits are enough for that.
+    short_name = f"IF({IS_WRITE}, process_qn, right(process_qn, 2))"
+    relevant = datasets.where(f"{IS_WRITE} OR job IS NOT NULL").withColumn("process_qn", *exprs(short_name))
     return (
-        last_writers(datasets)
+        last_writers(relevant)
         .where("writer.job != job")
         .groupBy(*exprs("writer.job AS producer_job", "job AS consumer_job"))
         .agg(
