@@ -1,8 +1,9 @@
 """Handovers between jobs, and what is shuffled to find them."""
 
-from lineweave.operators import provenance
+from lineweave.jobs.inputs import Inputs
+from lineweave.operators import processes, provenance
 from tests.compare import rows_of
-from tests.estate import at, frame
+from tests.estate import at, execution, frame, leaf, write_estate
 
 DATASETS = "process_qn string, role string, qualified_name string, started_at timestamp, ended_at timestamp, job string"
 
@@ -37,3 +38,42 @@ def test_a_read_is_shuffled_with_one_time_only(spark):
     while node.nodeName() != "Window":
         node = node.child()
     assert [field.dataType().typeName() for field in node.child().schema().fields()].count("timestamp") == 1
+
+
+def harvested(spark, folder, settings):
+    """The rows of ``process_datasets`` when nothing is broadcast, and the plan that made them."""
+    session = spark.newSession()
+    for key, value in (settings | {"spark.sql.autoBroadcastJoinThreshold": "-1"}).items():
+        session.conf.set(key, value)
+    inputs = Inputs(session, folder)
+    datasets = processes.process_datasets(inputs.runs, inputs["plan_nodes"], "job")
+    rows = sorted(map(tuple, datasets.collect()))
+    return rows, datasets._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def test_the_datasets_of_processes_are_shuffled_once(spark, tmp_path):
+    executions = [
+        execution(1, out_table="b"),
+        execution(2, root_execution_id=1, out_table="a", app_name="nested"),
+        execution(3, out_table="", app_name="load"),
+        execution(4, None, root_execution_id=3),
+        execution(5, out_table="c", app_id=None),
+        execution(6),
+    ]
+    nodes = [leaf(1, "a"), leaf(2, "a"), leaf(3, None), leaf(4, "only queried"), leaf(5, "a")]
+    rows, plan = harvested(spark, write_estate(tmp_path, executions=2 * executions, plan_nodes=2 * nodes), {})
+    assert rows == [
+        ("app.1", "discarded", "spark_table", "app.db.a", None),
+        ("app.1", "input", "spark_table", "app.db.a", None),
+        ("app.1", "output", "spark_table", "app.db.b", None),
+        ("app.3", "output", "spark_table", "app.db.", "load"),
+    ]
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "qualified_name" in line]
+
+
+def test_a_process_with_very_many_inputs_is_split_among_tasks(spark, tmp_path):
+    executions = [execution(number, out_table="out") for number in range(20)]
+    folder = write_estate(tmp_path, executions=executions, plan_nodes=[leaf(0, f"t{n}", n) for n in range(5000)])
+    sizes = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    rows, plan = harvested(spark, folder, {f"spark.sql.adaptive.{size}": "100b" for size in sizes})
+    assert len(rows) == 5020 and "skew=true" in plan
